@@ -1,0 +1,19 @@
+"""Answering requests: from a URL to the verdict and sentiment of the page behind it."""
+
+from pyspark.sql import DataFrame
+
+from nudgescan.models.detector import Detector
+from nudgescan.operators.verdicts import analyze_texts, report_failures
+from nudgescan.sentiment.model import SentimentModel
+from nudgescan.sources.recorded_web import RecordedWeb
+
+
+def answer_requests(
+    requests: DataFrame,
+    web: RecordedWeb,
+    detector: Detector,
+    sentiment_model: SentimentModel | None = None,
+) -> DataFrame:
+    """Add ``prediction``, ``sentiment`` and ``error`` to distinct rows with a ``url``."""
+    answers = web.read(requests, lambda pages: analyze_texts(pages, detector, sentiment_model))
+    return report_failures(answers)
