@@ -22,6 +22,18 @@ def stored_entries(vector: Column) -> Column:
     return bind(F.unwrap_udt(vector), entries)
 
 
+def sparse_dot(vector: Column, weights: Column) -> Column:
+    """The dot product of a sparse vector and an array, summed by ascending place."""
+
+    def dot(parts: Column) -> Column:
+        products = F.zip_with(
+            parts["indices"], parts["values"], lambda place, value: value * weights[place]
+        )
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return bind(F.unwrap_udt(vector), dot)
+
+
 def class_one(per_class: Column) -> Column:
     """The entry for class 1 in a classifier's output; 0 if the classifier never saw that class."""
     return F.coalesce(F.get(vector_to_array(per_class), 1), F.lit(0.0))

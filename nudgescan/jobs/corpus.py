@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgescan.functions.keywords import EXTENDED_LISTS
-from nudgescan.models.trained import TrainedDetector
-from nudgescan.models.training import FeatureRows, train_and_select
+from nudgescan.models.training import FeatureRows, TrainingResult, train_and_select
 from nudgescan.operators.corpus import (
     clean_corpus,
     count_by_file,
@@ -40,14 +39,13 @@ def preprocess_corpus(spark: SparkSession, corpus: str, output: str) -> DataFram
 
 def train_from_files(
     spark: SparkSession, corpus: str, output: str, fit_features_on: FeatureRows = "all"
-) -> tuple[TrainedDetector, DataFrame]:
+) -> TrainingResult:
     """Fit both classifiers on annotation files, measure them and save the better one.
 
-    Returns the detector and the metrics, which are published as the next versions of
-    ``<output>/detector`` and ``<output>/metrics``.
+    Publishes the next versions of ``<output>/detector`` and ``<output>/metrics``.
     """
     records = keep_classes(clean_corpus(read_annotations(spark, corpus)))
     examples = checkpointed(with_content_ids(records.select("text", "label_index")))
     detector, metrics = train_and_select(split_at_random(examples), fit_features_on)
     detector.save(spark, join_path(output, "detector"))
-    return detector, replace_table(metrics, join_path(output, "metrics"))
+    return TrainingResult(detector, replace_table(metrics, join_path(output, "metrics")))

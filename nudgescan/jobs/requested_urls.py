@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nudgescan.jobs.corpus import train_from_files
 from nudgescan.models.detector import Detector
-from nudgescan.operators.answers import answer_requests
+from nudgescan.operators.verdicts import answer_requests
 from nudgescan.sentiment.model import SentimentModel
 from nudgescan.sources.http_client import FetchSettings
 from nudgescan.sources.live_web import crawl
@@ -80,7 +80,7 @@ def train_and_analyze(
     Publishes the next versions of ``detector``, ``metrics`` and ``results`` in ``output``. A new
     detector answers all requests anew, so one version never mixes two models.
     """
-    detector, _ = train_from_files(spark, corpus, output)
+    detector = train_from_files(spark, corpus, output).detector
     wanted = _distinct_requests(spark, requests).withColumn("model", F.lit(detector.name))
     answers = answer_requests(wanted, _recorded_web(spark, responses), detector, sentiment_model)
     return replace_table(answers, join_path(output, "results"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.functions.expressions import bind, constant_array, with_costly_column
-from nudgescan.functions.vectors import stored_entries
+from nudgescan.functions.vectors import sparse_dot
 from nudgescan.models.detector import LOGISTIC_REGRESSION, RANDOM_FOREST
 from nudgescan.models.vocabulary import term_counter
 from nudgescan.operators.features import SCALAR_FEATURES, add_text_features
@@ -22,6 +22,7 @@ from nudgescan.sources.tables import DETECTOR_FEATURES, DETECTOR_NODES, collect_
 MAX_FEATURES = 200_000
 MAX_NODES = 200_000
 
+_FEATURE_TYPE = f"struct<{DETECTOR_FEATURES.schema}>"
 _NODE_TYPE = (
     "struct<place: int, idf: double, threshold: double, low: int, high: int, share: double>"
 )
@@ -107,11 +108,11 @@ class LinearDetector:
 
     def score(self) -> Column:
         """The margin of a featurized row: the log-odds that its text is manipulative."""
-        return F.aggregate(
-            self._present_features(),
-            F.lit(self.features.intercept),
-            lambda margin, entry: margin + self._contribution(entry),
-        )
+        features = self.features
+        per_occurrence = constant_array([row.idf * row.weight for row in features.terms], "double")
+        scalars = (f"double({row.feature}) * double('{row.weight}')" for row in features.scalars)
+        others = F.expr(" + ".join([f"double('{features.intercept}')", *scalars]))
+        return sparse_dot(F.col("word_counts"), per_occurrence) + others
 
     def top_contributions(self, count: int) -> Column:
         """The ``count`` features that raise a featurized row's margin most, strongest first.
@@ -119,40 +120,29 @@ class LinearDetector:
         Each is a struct with ``feature``, ``feature_value`` and ``contribution``. Ties go to the
         lower ``feature_no``.
         """
-        features = self.features.by_place
-        names = constant_array([row.feature for row in features], "string")
-        numbers = constant_array([row.feature_no for row in features], "int")
-        raising = F.filter(self._present_features(), lambda entry: self._contribution(entry) > 0)
+        terms = constant_array([row.asDict() for row in self.features.terms], _FEATURE_TYPE)
+        scalars = constant_array([row.asDict() for row in self.features.scalars], _FEATURE_TYPE)
 
-        def described(entry: Column) -> Column:
-            contribution = self._contribution(entry)
+        def part(feature: Column, value: Column) -> Column:
+            contribution = value * feature["weight"]
             return F.struct(
                 (-contribution).alias("rank"),
-                numbers[entry["place"]].alias("feature_no"),
-                names[entry["place"]].alias("feature"),
-                entry["value"].alias("feature_value"),
+                feature["feature_no"].alias("feature_no"),
+                feature["feature"].alias("feature"),
+                value.alias("feature_value"),
                 contribution.alias("contribution"),
             )
 
-        return F.slice(F.sort_array(F.transform(raising, described)), 1, count)
-
-    def _present_features(self) -> Column:
-        """The ``(place, value)`` of the terms in a row and of all scalars."""
-        idf = constant_array([row.idf for row in self.features.terms], "double")
-        first_scalar = len(self.features.terms)
-        terms = F.transform(
-            stored_entries(F.col("word_counts")),
-            lambda entry: entry.withField("value", entry["value"] * idf[entry["place"]]),
+        counts = F.unwrap_udt("word_counts")
+        parts = F.concat(
+            F.zip_with(
+                counts["indices"],
+                counts["values"],
+                lambda place, times: part(terms[place], times * terms[place]["idf"]),
+            ),
+            F.zip_with(scalars, self.features.scalar_values(), part),
         )
-        scalars = F.transform(
-            self.features.scalar_values(),
-            lambda value, at: F.struct((at + first_scalar).alias("place"), value.alias("value")),
-        )
-        return F.concat(terms, scalars)
-
-    def _contribution(self, entry: Column) -> Column:
-        weights = constant_array([row.weight for row in self.features.by_place], "double")
-        return entry["value"] * weights[entry["place"]]
+        return F.slice(F.sort_array(F.filter(parts, lambda one: one["contribution"] > 0)), 1, count)
 
 
 @dataclass(frozen=True)

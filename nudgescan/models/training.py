@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
@@ -48,6 +48,13 @@ def random_forest(trees: int = 20, seed: int = SEED) -> RandomForestClassifier:
 CLASSIFIERS = {LOGISTIC_REGRESSION: logistic_regression, RANDOM_FOREST: random_forest}
 
 
+class TrainingResult(NamedTuple):
+    """The selected detector, and one row of metrics per classifier that was tried."""
+
+    detector: TrainedDetector
+    metrics: DataFrame
+
+
 @dataclass(frozen=True)
 class Trainer:
     """Examples together with the vocabulary that turns them into vectors."""
@@ -85,10 +92,8 @@ class Trainer:
         return self.vectorizer.transform(add_text_features(rows)).select(*rows.columns, "features")
 
 
-def train_and_select(
-    examples: DataFrame, fit_features_on: FeatureRows = "all"
-) -> tuple[TrainedDetector, DataFrame]:
-    """Fit both classifiers; return the one more accurate on the test side, and both's metrics."""
+def train_and_select(examples: DataFrame, fit_features_on: FeatureRows = "all") -> TrainingResult:
+    """Fit both classifiers and select the one that is more accurate on the test side."""
     trainer = Trainer.prepare(examples, fit_features_on)
     detectors = trainer.fit_detectors()
     classifiers = {name: detector.classifier for name, detector in detectors.items()}
@@ -106,7 +111,7 @@ def train_and_select(
             "selected",
         )
     )
-    return detectors[metrics.where("selected").first().model], metrics
+    return TrainingResult(detectors[metrics.where("selected").first().model], metrics)
 
 
 def compare_models(scored: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from nudgescan.models.detector import Detector
 from nudgescan.operators.pages import HAS_TEXT
 from nudgescan.sentiment.model import SentimentModel
+from nudgescan.sources.recorded_web import RecordedWeb
 
 FAILURE = "Failed to retrieve data"
 ANSWER_COLUMNS = ("prediction", "sentiment", "error")
@@ -28,6 +29,17 @@ def analyze_texts(
     return report_failures(answers)
 
 
+def answer_requests(
+    requests: DataFrame,
+    web: RecordedWeb,
+    detector: Detector,
+    sentiment_model: SentimentModel | None = None,
+) -> DataFrame:
+    """Add ``ANSWER_COLUMNS`` to distinct rows with a ``url``, analyzing each page once."""
+    answers = web.read(requests, lambda pages: analyze_texts(pages, detector, sentiment_model))
+    return report_failures(answers)
+
+
 def report_failures(answers: DataFrame) -> DataFrame:
     """Give the rows without a ``prediction`` an empty ``sentiment`` and the failure as ``error``."""
     failed = F.col("prediction").isNull()

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nudgescan.jobs import requested_urls as jobs
 from nudgescan.models.tabular import LinearDetector
-from nudgescan.operators.answers import answer_requests
 from nudgescan.operators.redirects import redirect_outcomes
+from nudgescan.operators.verdicts import answer_requests
 from nudgescan.plans import inputs
 from nudgescan.reports.monitoring import daily_requests
 from nudgescan.sources.recorded_web import RecordedWeb

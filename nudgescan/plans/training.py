@@ -25,8 +25,7 @@ from nudgescan.storage.scratch import scratch_folder
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a training run from annotation files to a saved detector."""
     output = scratch_folder(spark, "training")
-    _, metrics = train_from_files(spark, inputs.corpus_folder(spark, data_dir), output)
-    return metrics
+    return train_from_files(spark, inputs.corpus_folder(spark, data_dir), output).metrics
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:

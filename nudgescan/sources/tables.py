@@ -1,11 +1,15 @@
 """The input tables: their schemas, and how to read them at rest or as a stream."""
 
 from dataclasses import dataclass
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from nudgescan.storage.files import is_file, join_path
+from nudgescan.storage.files import is_file, join_path, size_in_bytes
 
+# Parquet's usual row group.
+ROW_GROUP_BYTES = 128 * 2**20
 # A micro-batch takes about this much input per core, so a backlog is committed in steps.
 STREAM_BYTES_PER_CORE = 512 * 2**20
 
@@ -88,11 +92,16 @@ def stream_options(spark: SparkSession) -> dict[str, int]:
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few files out to all cores before costly per-row work.
 
-    One row group is read by one task however long its rows take. A table with a file per core or
-    more is left alone, so large inputs are never shuffled for this.
+    One row group is read by one task however long its rows take. A table with a file or a row
+    group's worth of bytes per core is left alone, so large inputs are never shuffled for this.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    sizes = accumulate(size_in_bytes(spark, unquote(file)) for file in files)
+    is_large = any(total >= cores * ROW_GROUP_BYTES for total in sizes)
+    return rows if is_large else rows.repartition(cores)
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

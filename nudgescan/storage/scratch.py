@@ -35,6 +35,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder.path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A fresh path inside the shared folder, removed with its contents when the block ends."""
+    folder = OwnedFolder(spark, shared_folder(spark), purpose)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)

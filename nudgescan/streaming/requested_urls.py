@@ -1,14 +1,17 @@
-"""Answering requests as they arrive."""
+"""Answering requests as they arrive, each once, with models that are loaded once."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgescan.models.detector import Detector
-from nudgescan.operators.verdicts import analyze_texts, report_failures
+from nudgescan.operators.verdicts import analyze_texts, answer_requests, report_failures
 from nudgescan.sentiment.model import SentimentModel
+from nudgescan.sources.http_client import FetchSettings
+from nudgescan.sources.live_web import crawl
 from nudgescan.sources.recorded_web import RecordedWeb
 from nudgescan.sources.tables import PAGE_REQUESTS, PAGE_RESPONSES
 from nudgescan.storage.results import append_batch
-from nudgescan.streaming.runner import first_deliveries, reading_once, run_stream
+from nudgescan.storage.scratch import temporary_folder
+from nudgescan.streaming.runner import BatchHandler, first_deliveries, reading_once, run_stream
 
 _RESULT_SCHEMA = (
     "request_id bigint, url string, requested_at timestamp, prediction boolean, "
@@ -29,11 +32,35 @@ def follow_requests(
     web = RecordedWeb(PAGE_RESPONSES.read(spark, responses))
     look_up = web.prepared_reader(lambda pages: analyze_texts(pages, detector, sentiment_model))
 
-    @reading_once
     def answer(batch: DataFrame, batch_no: int) -> None:
         append_batch(report_failures(look_up(batch)), batch_no, output)
 
+    return _follow(spark, requests, output, answer, poll_seconds)
+
+
+def follow_live_requests(
+    spark: SparkSession,
+    requests: str,
+    output: str,
+    detector: Detector,
+    sentiment_model: SentimentModel | None = None,
+    settings: FetchSettings | None = None,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Append one answer per arriving request, fetching its page from the real web."""
+
+    def answer(batch: DataFrame, batch_no: int) -> None:
+        with temporary_folder(spark, "responses") as log:
+            web = RecordedWeb(crawl(batch, log, settings or FetchSettings()))
+            append_batch(answer_requests(batch, web, detector, sentiment_model), batch_no, output)
+
+    return _follow(spark, requests, output, answer, poll_seconds)
+
+
+def _follow(
+    spark: SparkSession, requests: str, output: str, answer: BatchHandler, poll_seconds: int | None
+) -> DataFrame:
     arriving = PAGE_REQUESTS.stream(spark, requests).select("request_id", "url", "requested_at")
-    writer = first_deliveries(arriving, "request_id").writeStream.foreachBatch(answer)
+    writer = first_deliveries(arriving, "request_id").writeStream.foreachBatch(reading_once(answer))
     run_stream(spark, writer, output, poll_seconds)
     return spark.read.schema(_RESULT_SCHEMA).parquet(output).drop("batch")
