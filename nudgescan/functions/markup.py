@@ -31,7 +31,7 @@ _NOT_CHARSETS = ("charmap", "idna", "punycode", "raw-unicode-escape", "undefined
 
 # The rest of a tag after its name. Quotes count only around a value, where they may hold ">".
 # Markup that never ends runs to the end of the page, which keeps matching linear.
-_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?"""
+_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?+"""
 _MARKUP = re.compile(
     rf"""<(?:
         (script|style)(?=[\s/>]) {_TAG_REST} (?: (?<=/>) | .*? (?: </\1(?=[\s/>]) [^>]*+>? | \Z))

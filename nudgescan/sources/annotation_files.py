@@ -7,10 +7,12 @@ from nudgescan.sources.tables import stream_options
 
 FIELDS = ("page_id", "text", "label", "category")
 LINES_PER_PIECE = 500_000
+# Spark's parser reserves room for a line's fields, also the ignored ones, and fails beyond it.
+MAX_FIELDS_PER_LINE = 250_000
 
 # Every field is read as text, so a bad value costs that value and never the row or the job.
 _SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
-_OPTIONS = {"sep": "\t", "header": True, "mode": "PERMISSIVE"}
+_OPTIONS = {"sep": "\t", "header": True, "mode": "PERMISSIVE", "maxColumns": MAX_FIELDS_PER_LINE}
 _PIECE = "piece"
 
 

@@ -1,7 +1,7 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -58,14 +58,26 @@ def data_dir(request) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Plan small inputs the way large ones are: no broadcast joins, no merged partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
+def set_conf(spark) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for one test."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
         spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+
+
+@pytest.fixture
+def as_if_large(set_conf) -> None:
+    """Plan small inputs the way large ones are: no broadcast joins, no merged partitions."""
+    set_conf(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )

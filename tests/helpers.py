@@ -1,13 +1,19 @@
 """Comparing results and looking at plans."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def text_frame(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
@@ -37,6 +43,11 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def partition_sizes(rows: DataFrame) -> list[int]:
+    placed = rows_of(rows.withColumn("partition", F.spark_partition_id()))
+    return list(Counter(row[-1] for row in placed).values())
+
+
 def _same_value(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
