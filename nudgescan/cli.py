@@ -24,6 +24,7 @@ JOBS: dict[str, Callable[..., DataFrame | TrainingResult]] = {
     "audit": corpus.audit_corpus,
     "preprocess": corpus.preprocess_corpus,
     "train": corpus.train_from_files,
+    "train-tables": corpus.train_tables,
     "crawl": requested_urls.crawl_requests,
     "fetch": requested_urls.fetch_requests,
     "scrape": requested_urls.scrape_requests,
@@ -52,7 +53,7 @@ _OPTIONS = {
     "output": {"help": "folder for the result"},
     "quarantine": {"help": "folder for the dropped records"},
     "fit_features_on": {"choices": ("all", "train"), "help": "rows for vocabulary and IDF"},
-    "batches": {"type": int, "help": "number of commits to catch up in"},
+    "batches": {"type": int, "help": "number of commits to do the work in"},
     "poll_seconds": {"type": int, "help": "keep running, and look for new files this often"},
     "refetch_before": {"type": datetime.fromisoformat, "help": "fetch older responses anew"},
     "name": {"choices": sorted(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.models.detector import Detector
+from nudgescan.models.selection import best_model
 from nudgescan.models.tabular import DetectorPair
-from nudgescan.models.training import compare_models
 from nudgescan.operators.corpus import clean_corpus
 from nudgescan.operators.pages import once_per_response, with_text
 from nudgescan.operators.splits import TEST_SIDE, split_by_key
@@ -33,8 +33,7 @@ def rescore_archive(
     """
     detectors = DetectorPair.load(spark, models)
     corpus = clean_corpus(spread(LABELED_TEXTS.read(spark, annotations)))
-    comparison = compare_models(detectors.scored(split_by_key(corpus).where(TEST_SIDE)))
-    best = detectors.named(comparison.where("selected").first().model)
+    best = detectors.named(best_model(detectors.scored(split_by_key(corpus).where(TEST_SIDE))))
     verdicts = analyze_texts(with_text(spread(PAGE_RESPONSES.read(spark, responses))), best)
     model = F.lit(best.name).alias("model")
     return replace_table(once_per_response(verdicts, "url", model, "prediction", "error"), output)

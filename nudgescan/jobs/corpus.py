@@ -3,7 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgescan.functions.keywords import EXTENDED_LISTS
-from nudgescan.models.training import FeatureRows, TrainingResult, train_and_select
+from nudgescan.models.export import feature_table, node_table
+from nudgescan.models.selection import compare_models
+from nudgescan.models.tabular import DetectorPair
+from nudgescan.models.training import (
+    FeatureRows,
+    Trainer,
+    TrainingResult,
+    logistic_regression,
+    random_forest,
+    train_and_select,
+)
 from nudgescan.operators.corpus import (
     clean_corpus,
     count_by_file,
@@ -11,8 +21,9 @@ from nudgescan.operators.corpus import (
     prepare_corpus,
     with_drop_reason,
 )
-from nudgescan.operators.splits import split_at_random, with_content_ids
+from nudgescan.operators.splits import TEST_SIDE, split_at_random, with_content_ids
 from nudgescan.sources.annotation_files import list_annotation_files, read_annotations
+from nudgescan.sources.tables import DETECTOR_FEATURES, DETECTOR_NODES
 from nudgescan.storage.files import join_path
 from nudgescan.storage.results import replace_table
 from nudgescan.storage.scratch import checkpointed
@@ -45,7 +56,26 @@ def train_from_files(
     Publishes the next versions of ``<output>/detector`` and ``<output>/metrics``.
     """
     records = keep_classes(clean_corpus(read_annotations(spark, corpus)))
-    examples = checkpointed(with_content_ids(records.select("text", "label_index")))
-    detector, metrics = train_and_select(split_at_random(examples), fit_features_on)
+    detector, metrics = train_and_select(_examples(records), fit_features_on)
     detector.save(spark, join_path(output, "detector"))
     return TrainingResult(detector, replace_table(metrics, join_path(output, "metrics")))
+
+
+def train_tables(spark: SparkSession, corpus: str, models: str) -> DataFrame:
+    """Fit both classifiers on annotation files and write them as detector tables.
+
+    The tables hold two classes, so every label above 0 counts as 1. Tables that are already in
+    ``models`` are never replaced. Returns how the written models do on the held-out records.
+    """
+    records = clean_corpus(read_annotations(spark, corpus))
+    examples = _examples(records.selectExpr("text", "int(label_index > 0) AS label_index"))
+    trainer = Trainer.prepare(examples, fit_features_on="train")
+    linear, forest = trainer.fit(logistic_regression(), random_forest())
+    feature_table(spark, trainer.vocabulary, linear).write.parquet(DETECTOR_FEATURES.path(models))
+    node_table(spark, trainer.vocabulary, forest).write.parquet(DETECTOR_NODES.path(models))
+    return compare_models(DetectorPair.load(spark, models).scored(examples.where(TEST_SIDE)))
+
+
+def _examples(records: DataFrame) -> DataFrame:
+    """Records have no key, so they get one that makes the random split repeatable."""
+    return split_at_random(checkpointed(with_content_ids(records.select("text", "label_index"))))

@@ -37,10 +37,18 @@ def crawl_requests(
     return RecordedWeb(log).fetch(wanted)
 
 
-def fetch_requests(spark: SparkSession, requests: str, responses: str, output: str) -> DataFrame:
-    """Store the final status and body, or the error, of every requested URL."""
-    web = _recorded_web(spark, responses)
-    return append_missing(_distinct_requests(spark, requests), "request_id", output, web.fetch)
+def fetch_requests(
+    spark: SparkSession, requests: str, responses: str, output: str, batches: int = 1
+) -> DataFrame:
+    """Store the final status and body, or the error, of every requested URL.
+
+    With several ``batches``, each commits its share of the URLs, and a stop loses one at most.
+    """
+    web, wanted = _recorded_web(spark, responses), _distinct_requests(spark, requests)
+    batch_no = F.pmod(F.xxhash64("url"), F.lit(batches))
+    for number in range(batches):
+        fetched = append_missing(wanted.where(batch_no == number), "request_id", output, web.fetch)
+    return fetched
 
 
 def scrape_requests(spark: SparkSession, requests: str, responses: str, output: str) -> DataFrame:

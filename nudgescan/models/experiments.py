@@ -1,23 +1,32 @@
 """Studies that fit several classifiers to the same examples and compare them."""
 
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import Classifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.concurrency import map_concurrently
 from nudgescan.functions.expressions import constant_rows
 from nudgescan.models.training import (
     CLASSIFIERS,
-    featurized,
+    arranged,
+    fit_side_by_side,
     logistic_regression,
     score_with_each,
-    union_all,
 )
-from nudgescan.models.vocabulary import Vocabulary
-from nudgescan.operators.features import KEYWORD_SCORES, SCALAR_FEATURES
-from nudgescan.operators.metrics import accuracy_and_auroc, confusion_counts, mark_most_accurate
+from nudgescan.models.vocabulary import EmptyVocabularyError, Vocabulary
+from nudgescan.operators.features import KEYWORD_SCORES, SCALAR_FEATURES, add_text_features
+from nudgescan.operators.metrics import (
+    accuracy_and_auroc,
+    confusion_counts,
+    for_every_key,
+    mark_most_accurate,
+)
 from nudgescan.operators.splits import BUCKETS, TEST_SIDE, TRAIN_SIDE
 from nudgescan.operators.terms import add_up_statistics, term_statistics
 from nudgescan.storage.scratch import cached, checkpointed
@@ -41,9 +50,11 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
     Terms are counted once per fold; each vocabulary is ranked from the sums of the other folds.
     """
     fold = F.floor(F.col("bucket") * folds / BUCKETS).cast("int")
-    with featurized(examples.withColumn("fold", fold)) as rows:
+    with _featurized(examples.withColumn("fold", fold)) as rows:
         statistics = checkpointed(term_statistics(rows, "fold"))
         fold_rows = dict(statistics.where("term = ''").select("fold", "row_count").collect())
+        if not fold_rows:
+            raise EmptyVocabularyError("the vocabulary is empty: there are no usable texts")
 
         def score_fold(number: int) -> DataFrame:
             held_out = F.col("fold") == number
@@ -53,7 +64,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
             scored = _fit_and_score(vectors, held_out, classifiers, "model")
             return scored.withColumn("fold", F.lit(number))
 
-        scored = union_all(map_concurrently(rows.sparkSession, score_fold, fold_rows or [0]))
+        scored = _all_rows(rows.sparkSession, score_fold, fold_rows)
     return accuracy_and_auroc(scored, ["model", "fold"]).selectExpr(
         "model",
         "fold",
@@ -71,7 +82,7 @@ def search_linear_settings(examples: DataFrame) -> DataFrame:
     """
     spark = examples.sparkSession
     validates = F.col("bucket") >= FIRST_VALIDATION_BUCKET
-    with featurized(examples.where(TRAIN_SIDE)) as rows:
+    with _featurized(examples.where(TRAIN_SIDE)) as rows:
         largest = Vocabulary.fit(rows.where(~validates), max(VOCABULARY_LIMITS))
 
         def score_limit(limit: int) -> DataFrame:
@@ -80,7 +91,7 @@ def search_linear_settings(examples: DataFrame) -> DataFrame:
             scored = _fit_and_score(vectors, validates, classifiers, "penalty")
             return scored.withColumn("vocabulary_limit", F.lit(limit))
 
-        scored = union_all(map_concurrently(spark, score_limit, VOCABULARY_LIMITS))
+        scored = _all_rows(spark, score_limit, VOCABULARY_LIMITS)
     grid = constant_rows(
         spark,
         [
@@ -91,11 +102,11 @@ def search_linear_settings(examples: DataFrame) -> DataFrame:
         "vocabulary_limit int, penalty string, strength double",
     )
     keys = ["vocabulary_limit", "penalty"]
-    measured = grid.join(F.broadcast(confusion_counts(scored, keys)), keys, "left")
+    measured = for_every_key(grid, confusion_counts(scored, keys))
     return mark_most_accurate(measured, "vocabulary_limit", "strength").selectExpr(
         *keys,
         f"least(vocabulary_limit, {len(largest.terms)}) AS vocabulary_size",
-        "coalesce(row_count, 0) AS validation_rows",
+        "row_count AS validation_rows",
         "accuracy",
         "selected",
     )
@@ -103,7 +114,7 @@ def search_linear_settings(examples: DataFrame) -> DataFrame:
 
 def measure_feature_sets(examples: DataFrame) -> DataFrame:
     """Fit logistic regression to each of ``FEATURE_SETS`` and measure it on the test side."""
-    with featurized(examples) as rows:
+    with _featurized(examples) as rows:
         vocabulary = Vocabulary.fit(rows)
         assemblers = [
             VectorAssembler(inputCols=list(columns), outputCol=name)
@@ -121,23 +132,32 @@ def measure_feature_sets(examples: DataFrame) -> DataFrame:
         ],
         "feature_set string, feature_count int",
     )
-    metrics = accuracy_and_auroc(scored, ["feature_set"])
-    return feature_sets.join(F.broadcast(metrics), "feature_set", "left").selectExpr(
-        "feature_set", "feature_count", "coalesce(row_count, 0) AS test_rows", "accuracy", "auroc"
+    return for_every_key(feature_sets, accuracy_and_auroc(scored, ["feature_set"])).selectExpr(
+        "feature_set", "feature_count", "row_count AS test_rows", "accuracy", "auroc"
     )
 
 
+@contextmanager
+def _featurized(examples: DataFrame) -> Iterator[DataFrame]:
+    """The arranged examples with their text features, cached for several fits."""
+    rows = add_text_features(arranged(examples, examples.count())).drop("text", "text_cleaned")
+    with cached(rows):
+        yield rows
+
+
+def _all_rows(
+    spark: SparkSession, trial: Callable[[int], DataFrame], settings: Iterable[int]
+) -> DataFrame:
+    return reduce(DataFrame.union, map_concurrently(spark, trial, settings))
+
+
 def _fit_and_score(
     vectors: DataFrame, held_out: Column, classifiers: dict[str, Classifier], name_column: str
 ) -> DataFrame:
     """Fit on the rows that are not held out, and store every classifier's scores for the others."""
     inputs = sorted({classifier.getFeaturesCol() for classifier in classifiers.values()})
-    with cached(vectors.select("label_index", *inputs, held_out.alias("held_out"))) as matrix:
-        training_rows = matrix.where("NOT held_out")
-        models = map_concurrently(
-            matrix.sparkSession,
-            lambda classifier: classifier.fit(training_rows),
-            classifiers.values(),
-        )
+    matrix = vectors.select("label_index", *inputs, held_out.alias("held_out"))
+    with cached(matrix) as row_count:
+        models = fit_side_by_side(classifiers.values(), matrix.where("NOT held_out"), row_count)
         fitted = dict(zip(classifiers, models, strict=True))
         return checkpointed(score_with_each(matrix.where("held_out"), fitted, name_column))

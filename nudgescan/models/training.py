@@ -5,10 +5,8 @@ and the ``bucket`` and ``side`` of a split.
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 from typing import Literal, NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -22,15 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgescan.concurrency import map_concurrently
-from nudgescan.models.detector import LOGISTIC_REGRESSION, MODEL_NAMES, RANDOM_FOREST
+from nudgescan.models.detector import LOGISTIC_REGRESSION, RANDOM_FOREST
+from nudgescan.models.selection import compare_models
 from nudgescan.models.trained import TextFeatures, TrainedDetector, apply_classifier
 from nudgescan.models.vocabulary import Vocabulary
 from nudgescan.operators.features import add_text_features
-from nudgescan.operators.metrics import accuracy_and_auroc, mark_most_accurate
 from nudgescan.operators.splits import SEED, TEST_SIDE, TRAIN_SIDE
 from nudgescan.storage.scratch import cached, checkpointed
 
 MAX_ROWS_PER_PARTITION = 250_000
+# The gradient of fewer rows takes less time to compute than a task takes to start.
+MIN_ROWS_PER_GRADIENT_TASK = 50_000
 
 FeatureRows = Literal["all", "train"]
 
@@ -71,12 +71,11 @@ class Trainer:
         return cls(examples, vocabulary, vocabulary.vectorizer())
 
     def fit(self, *classifiers: Classifier) -> list[ClassificationModel]:
-        """Fit the classifiers side by side on the training rows, which are vectorized once."""
+        """Fit the classifiers on the training rows, which are vectorized once."""
         rows = arranged(self.examples.where(TRAIN_SIDE), self.vocabulary.corpus_rows)
-        with cached(self._vectors(rows).select("label_index", "features")) as matrix:
-            return map_concurrently(
-                matrix.sparkSession, lambda classifier: classifier.fit(matrix), classifiers
-            )
+        matrix = self._vectors(rows).select("label_index", "features")
+        with cached(matrix) as row_count:
+            return fit_side_by_side(classifiers, matrix, row_count)
 
     def fit_detectors(self) -> dict[str, TrainedDetector]:
         """One detector per kind of classifier, by name."""
@@ -114,29 +113,16 @@ def train_and_select(examples: DataFrame, fit_features_on: FeatureRows = "all")
     return TrainingResult(detectors[metrics.where("selected").first().model], metrics)
 
 
-def compare_models(scored: DataFrame) -> DataFrame:
-    """Per ``model``: ``test_rows``, ``accuracy``, ``auroc`` and whether it is ``selected``.
+def fit_side_by_side(
+    classifiers: Iterable[Classifier], matrix: DataFrame, row_count: int
+) -> list[ClassificationModel]:
+    """Fit classifiers to the same cached matrix of about ``row_count`` rows, at the same time."""
+    coarse = matrix.coalesce(row_count // MIN_ROWS_PER_GRADIENT_TASK + 1)
 
-    The forest is selected only if it is strictly more accurate.
-    """
-    metrics = for_every_model(accuracy_and_auroc(scored, ["model"]))
-    return mark_most_accurate(metrics, F.col("model") != LOGISTIC_REGRESSION).selectExpr(
-        "model", "row_count AS test_rows", "accuracy", "auroc", "selected"
-    )
+    def fit(classifier: Classifier) -> ClassificationModel:
+        return classifier.fit(coarse if isinstance(classifier, LogisticRegression) else matrix)
 
-
-def for_every_model(metrics: DataFrame) -> DataFrame:
-    """Give each model a row even if nothing was scored, with counts of 0 and null rates."""
-    found = metrics.agg(F.collect_list(F.struct(*metrics.columns)).alias("found"))
-    columns = [
-        f"coalesce(row.{name}, 0) AS {name}" if data_type == "bigint" else f"row.{name}"
-        for name, data_type in metrics.drop("model").dtypes
-    ]
-    return (
-        found.withColumn("model", F.explode(F.lit(list(MODEL_NAMES))))
-        .selectExpr("model", "get(filter(found, row -> row.model = model), 0) AS row")
-        .selectExpr("model", *columns)
-    )
+    return map_concurrently(matrix.sparkSession, fit, classifiers)
 
 
 def score_with_each(
@@ -160,18 +146,5 @@ def arranged(examples: DataFrame, row_count: int) -> DataFrame:
     The partition count follows from the row count alone. It grows with its square root at first,
     which weighs the work in a task against the cost of each task in every iteration.
     """
-    partitions = max(math.sqrt(row_count / 1000), row_count / MAX_ROWS_PER_PARTITION)
+    partitions = max(1, math.sqrt(row_count / 1000), row_count / MAX_ROWS_PER_PARTITION)
     return examples.repartition(math.ceil(partitions), "text_id").sortWithinPartitions("text_id")
-
-
-@contextmanager
-def featurized(examples: DataFrame) -> Iterator[DataFrame]:
-    """The arranged examples with their text features, cached for several fits."""
-    rows = add_text_features(arranged(examples, max(examples.count(), 1)))
-    with cached(rows.drop("text", "text_cleaned")) as kept:
-        yield kept
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)

@@ -1,8 +1,9 @@
 """The text features that training and scoring share."""
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgescan.functions.keywords import BUILT_IN_LISTS, keyword_score
@@ -13,6 +14,8 @@ KEYWORD_SCORES = tuple(f"{name}_score" for name in BUILT_IN_LISTS)
 SCALAR_FEATURES = (*KEYWORD_SCORES, "text_length", "caps_ratio")
 TEXT_FEATURES = ("text_cleaned", *SCALAR_FEATURES, "words_array")
 
+_LOWERED = "_lowered"
+
 
 def add_text_features(
     rows: DataFrame, keyword_lists: Mapping[str, Sequence[str]] = BUILT_IN_LISTS
@@ -21,16 +24,18 @@ def add_text_features(
 
     All are built-in expressions, so features that nothing reads are never computed.
     """
-    text, lowered = F.col("text"), F.col("_lowered")
-    scores = {
-        f"{name}_score": keyword_score(lowered, keywords)
-        for name, keywords in keyword_lists.items()
-    }
-    features = {
+    lists = tuple((name, tuple(keywords)) for name, keywords in keyword_lists.items())
+    return rows.withColumn(_LOWERED, F.lower("text")).withColumns(_features(lists)).drop(_LOWERED)
+
+
+@lru_cache(maxsize=8)
+def _features(keyword_lists: tuple[tuple[str, tuple[str, ...]], ...]) -> dict[str, Column]:
+    """The expressions take a thousand calls into the JVM to build, so they are built once."""
+    text, lowered = F.col("text"), F.col(_LOWERED)
+    return {
         "text_cleaned": clean_text(lowered),
-        **scores,
+        **{f"{name}_score": keyword_score(lowered, keywords) for name, keywords in keyword_lists},
         "text_length": word_count(text),
         "caps_ratio": caps_ratio(text),
         "words_array": tokens(lowered),
     }
-    return rows.withColumn("_lowered", F.lower(text)).withColumns(features).drop("_lowered")

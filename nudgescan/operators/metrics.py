@@ -14,6 +14,7 @@ from nudgescan.functions.expressions import constant_array, constant_rows
 from nudgescan.operators.skew import SLICE, with_ordered_slices
 
 ROC_POINTS = 1000
+CALIBRATION_BINS = 10
 
 _CLASS_COUNTS = (
     "count_if(label_index > 0) AS positives",
@@ -112,6 +113,28 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
+    """Per equally wide band of ``probability`` that has rows: the promised and the observed rate."""
+    band = f"int(least(floor(probability * {bins}), {bins - 1}))"
+    return _aggregate(
+        scored.selectExpr("label_index", "probability", f"{band} AS band"),
+        ["band"],
+        "count(*) AS row_count",
+        "avg(probability) AS mean_probability",
+        "avg(int(label_index > 0)) AS positive_share",
+    )
+
+
+def for_every_key(keys: DataFrame, measured: DataFrame) -> DataFrame:
+    """Give each of a few fixed keys its row of ``measured``, or counts of 0 and null rates.
+
+    ``measured`` has no more rows than there are keys, which bounds the broadcast.
+    """
+    shared = [column for column in keys.columns if column in measured.columns]
+    counts = [column for column, data_type in measured.dtypes if data_type == "bigint"]
+    return keys.join(F.broadcast(measured), shared, "left").fillna(0, counts)
+
+
 def mark_most_accurate(candidates: DataFrame, *preference: str | Column) -> DataFrame:
     """Add ``selected`` to one row per candidate: best ``accuracy``, then first by preference."""
     ranking = Window.orderBy(F.desc_nulls_last("accuracy"), *preference)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgescan.functions.expressions import with_costly_column
-from nudgescan.functions.markup import body_passages, body_text
+from nudgescan.functions.markup import body_passages, body_text, html_text
 from nudgescan.functions.urls import OK_STATUS
 
 HAS_TEXT = "text != ''"
@@ -24,6 +24,11 @@ def with_text(responses: DataFrame) -> DataFrame:
     return with_costly_column(responses, "text", body_text(page_body())).drop("content")
 
 
+def with_html_text(pages: DataFrame) -> DataFrame:
+    """Replace the already decoded ``html`` by its ``text``."""
+    return with_costly_column(pages, "text", html_text(F.col("html"))).drop("html")
+
+
 def readable_pages(responses: DataFrame) -> DataFrame:
     """The responses that have a text, with it."""
     return with_text(responses.where(F.col("status") == OK_STATUS)).where(HAS_TEXT)

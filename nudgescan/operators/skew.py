@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from nudgescan.concurrency import task_count
 from nudgescan.storage.scratch import checkpointed
 
 SLICE = "_slice"
@@ -25,7 +26,7 @@ def per_distinct_key(
     to the salts that its key occurs with: a hot key is spread over all tasks, and a key that occurs
     once is not copied at all.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_task_count(rows.sparkSession)))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession)))
     salted = rows.withColumn(_SALT, salt)
     keys = salted.dropna(subset=key).groupBy(key).agg(F.collect_set(_SALT).alias(_SALT))
     results = compute(keys).withColumn(_SALT, F.explode(_SALT))
@@ -43,7 +44,7 @@ class LookupTable:
 
     @classmethod
     def build(cls, rows: DataFrame, key: str) -> "LookupTable":
-        """Store flat rows and hold their real size against the session's broadcast threshold."""
+        """Store rows and hold the real size of their texts against the session's broadcast threshold."""
         stored = checkpointed(rows)
         return cls(stored, key, _measured_bytes(stored) <= _broadcast_bytes(rows.sparkSession))
 
@@ -53,6 +54,12 @@ class LookupTable:
             return _left_join(rows, F.broadcast(self.rows), [self.key])
         return per_distinct_key(rows, self.key, lambda keys: keys.join(self.rows, self.key))
 
+    def prefilter(self, rows: DataFrame) -> DataFrame:
+        """Drop the rows whose key the table lacks, if that is possible without shuffling them."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi")
+        return rows
+
 
 def with_ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the sort order into stretches of about equal size, numbered upwards in ``SLICE``.
@@ -104,11 +111,6 @@ def _left_join(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(other, keys, "left").select(*rows.columns, *added)
 
 
-def _task_count(spark: SparkSession) -> int:
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def _measured_bytes(rows: DataFrame) -> int:
     row_bytes = F.lit(_FIELD_OVERHEAD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:

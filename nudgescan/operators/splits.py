@@ -6,6 +6,8 @@ Both splits put each row in a ``bucket`` from 0 to 99; the highest buckets are t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nudgescan.concurrency import task_count
+
 SEED = 42
 BUCKETS = 100
 TEST_PERCENT = 20
@@ -42,7 +44,7 @@ def with_content_ids(rows: DataFrame, name: str = "text_id") -> DataFrame:
         rows.groupBy(*columns)
         .count()
         .withColumn("_start", F.explode(block_starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns, "_start")
+        .repartition(task_count(rows.sparkSession), *columns, "_start")
         .withColumn("_copy", F.explode(copy_numbers))
         .select(F.xxhash64(*columns, "_copy").alias(name), *columns)
     )

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nudgescan.models.selection import compare_models, for_every_model
 from nudgescan.models.tabular import DetectorPair, LinearDetector
-from nudgescan.models.training import compare_models, for_every_model
 from nudgescan.operators import metrics
 from nudgescan.operators.splits import TEST_SIDE, split_by_key
 from nudgescan.plans import inputs
@@ -38,6 +38,12 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.sweep_thresholds(detector.classify(inputs.corpus(spark, data_dir)))
 
 
+def detector_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the saved linear model's probabilities can be taken at face value, in ten bands."""
+    detector = LinearDetector.load(spark, data_dir)
+    return metrics.calibration(detector.classify(inputs.corpus(spark, data_dir)))
+
+
 def detection_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which annotated kinds of wording the keyword lists and the classifiers catch."""
     detectors = DetectorPair.load(spark, data_dir)

@@ -61,6 +61,13 @@ FROM range(1, 100) AS cutoffs(cutoff_percent) LEFT JOIN trials USING (cutoff_per
 GROUP BY cutoffs.cutoff_percent
 """
 
+CALIBRATION_BANDS = f"""
+SELECT least(floor(probability * 10), 9)::INT AS band, count(*) AS row_count,
+       avg(probability) AS mean_probability, avg((label_index > 0)::INT) AS positive_share
+FROM {_LINEAR_ON_CORPUS}
+GROUP BY band
+"""
+
 DETECTION_BY_CATEGORY = f"""
 SELECT coalesce(nullif(lower(trim(category, ' ')), ''), 'unknown') AS category,
        count(*) AS row_count,

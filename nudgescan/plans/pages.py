@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.functions.expressions import with_costly_column
-from nudgescan.functions.markup import decode_body, html_text
+from nudgescan.functions.markup import decode_body
 from nudgescan.jobs.archive import refresh_verdicts, rescore_archive
 from nudgescan.models.tabular import ForestDetector, LinearDetector
 from nudgescan.operators.custom_keywords import score_keyword_lists
 from nudgescan.operators.features import SCALAR_FEATURES, add_text_features
-from nudgescan.operators.pages import once_per_response, readable_pages, with_text
+from nudgescan.operators.pages import once_per_response, readable_pages, with_html_text, with_text
+from nudgescan.operators.verdicts import analyze_texts
 from nudgescan.plans import inputs
 from nudgescan.reports import pages
 from nudgescan.sources.tables import KEYWORD_LISTS, LABELED_TEXTS, PAGE_RESPONSES, PAGES, spread
@@ -31,10 +32,19 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_wording_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword scores, length and capitals of every stored HTML page, without any model."""
-    texts = with_costly_column(spread(PAGES.load(spark, data_dir)), "text", html_text(F.col("html")))
+    texts = with_html_text(spread(PAGES.load(spark, data_dir)))
     return add_text_features(texts).select("page_id", "url", *SCALAR_FEATURES)
 
 
+def analyze_stored_html(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved linear model's verdict and the sentiment label of every stored HTML page."""
+    return analyze_texts(
+        with_html_text(spread(PAGES.load(spark, data_dir))),
+        LinearDetector.load(spark, data_dir),
+        inputs.sentiment_model(spark, data_dir),
+    )
+
+
 def custom_keyword_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable page scored against the user's own keyword lists."""
     readable = readable_pages(inputs.responses(spark, data_dir))

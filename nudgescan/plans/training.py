@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.concurrency import map_concurrently
-from nudgescan.jobs.corpus import train_from_files
+from nudgescan.jobs.corpus import train_from_files, train_tables
 from nudgescan.models.categories import predict_categories
 from nudgescan.models.experiments import (
     cross_validate,
@@ -28,6 +28,12 @@ def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_from_files(spark, inputs.corpus_folder(spark, data_dir), output).metrics
 
 
+def train_detector_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out metrics of both classifiers, fitted anew and read back from detector tables."""
+    models = scratch_folder(spark, "models")
+    return train_tables(spark, inputs.corpus_folder(spark, data_dir), models)
+
+
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out annotations, scored by a logistic regression fitted on the others."""
     return _held_out_scores(spark, data_dir, logistic_regression())

@@ -13,6 +13,7 @@ from nudgescan.functions.keywords import (
 from nudgescan.functions.labels import normalized_category
 from nudgescan.models.tabular import DetectorPair, LinearDetector
 from nudgescan.operators.features import KEYWORD_SCORES, SCALAR_FEATURES, add_text_features
+from nudgescan.operators.metrics import for_every_key
 from nudgescan.operators.skew import top_per_group
 
 MISTAKES_PER_KIND = 100
@@ -20,24 +21,20 @@ MISTAKES_PER_KIND = 100
 
 def keyword_hit_rates(corpus: DataFrame) -> DataFrame:
     """Per built-in entry: the rows it fires on, on how many as a whole word, and how many rightly."""
-    keys = ["list_name", "keyword"]
     lowered = F.col("lowered")
     hits = (
         corpus.select("label_index", F.lower("text").alias("lowered"))
         .select("*", F.inline(matched_entries(lowered)))
-        .groupBy(*keys)
+        .groupBy("list_name", "keyword")
         .agg(
             F.count("*").alias("hit_rows"),
             F.count_if(occurs_as_word(lowered, F.col("keyword"))).alias("whole_word_rows"),
             F.count_if(F.col("label_index") > 0).alias("positive_rows"),
         )
     )
-    return (
-        constant_rows(corpus.sparkSession, BUILT_IN_ENTRIES, ENTRY_SCHEMA)
-        .join(F.broadcast(hits), keys, "left")
-        .fillna(0)
-        .withColumn("positive_share", F.try_divide("positive_rows", "hit_rows"))
-    )
+    entries = constant_rows(corpus.sparkSession, BUILT_IN_ENTRIES, ENTRY_SCHEMA)
+    share = F.try_divide("positive_rows", "hit_rows")
+    return for_every_key(entries, hits).withColumn("positive_share", share)
 
 
 def feature_profile(corpus: DataFrame) -> DataFrame:

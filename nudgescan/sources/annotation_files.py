@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nudgescan.concurrency import task_count
 from nudgescan.sources.tables import stream_options
 
 FIELDS = ("page_id", "text", "label", "category")
-LINES_PER_PIECE = 500_000
+MIN_LINES_PER_PIECE = 5000
+MAX_LINES_PER_PIECE = 1_000_000
 # Spark's parser reserves room for a line's fields, also the ignored ones, and fails beyond it.
 MAX_FIELDS_PER_LINE = 250_000
 
@@ -37,27 +39,26 @@ def list_annotation_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_file_name(files)).distinct()
 
 
-def write_annotation_files(
-    lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE
-) -> None:
+def write_annotation_files(lines: DataFrame, folder: str) -> None:
     """Restore annotation files from a table of ``file_name``, ``line_no`` and ``raw_line``.
 
     A long file is cut into pieces with a header each, so that no task has to write it whole. A
     piece's folder, ``piece=<number>-<file name>``, tells the readers above where it belongs.
     """
+    tasks = task_count(lines.sparkSession)
+    half_a_task = lines.count() // (2 * tasks)
+    lines_per_piece = min(max(half_a_task, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
     piece_no = F.floor((F.col("line_no") - 1) / lines_per_piece)
     placed = lines.select(
         F.concat_ws("-", F.greatest(piece_no, F.lit(0)), F.url_encode("file_name")).alias(_PIECE),
         "line_no",
         "raw_line",
     )
-    headers = (
-        placed.select(_PIECE).distinct().withColumn("raw_line", F.lit("\t".join(FIELDS)))
-    )
+    headers = placed.select(_PIECE).distinct().withColumn("raw_line", F.lit("\t".join(FIELDS)))
     (
         placed.where("line_no != 1")
         .unionByName(headers, allowMissingColumns=True)
-        .repartition(_PIECE)
+        .repartition(tasks, _PIECE)
         .sortWithinPartitions(_PIECE, F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy(_PIECE)

@@ -15,6 +15,7 @@ from nudgescan.operators.redirects import MAX_REDIRECTS, redirect_target
 from nudgescan.sources.http_client import FetchSettings, HttpClient
 from nudgescan.sources.tables import PAGE_RESPONSES
 from nudgescan.storage.files import exists
+from nudgescan.storage.results import append_rows
 from nudgescan.storage.scratch import checkpointed
 
 # About this many URLs per core are fetched between two commits; a stop loses no more.
@@ -84,7 +85,7 @@ def _fetch_in_steps(urls: DataFrame, log_folder: str, settings: FetchSettings) -
     for step in range(steps):
         last_id = _read_log(spark, log_folder).agg(F.max("response_id")).first()[0] or 0
         share = urls.where(F.pmod(F.hash("url"), F.lit(steps)) == step)
-        _fetch(share, last_id + 1, settings).write.mode("append").parquet(log_folder)
+        append_rows(_fetch(share, last_id + 1, settings), log_folder)
 
 
 def _fetch(urls: DataFrame, first_id: int, settings: FetchSettings) -> DataFrame:

@@ -13,11 +13,16 @@ from nudgescan.operators.skew import LookupTable, per_distinct_key
 Transformation = Callable[[DataFrame], DataFrame]
 
 
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
 class RecordedWeb:
     """The web as a response log shows it: every URL answers with its latest response.
 
     The methods take distinct rows with a ``url``, follow redirects, and keep every row. A page is
-    handled once, however many requests or redirects lead to it.
+    handled once, however many requests or redirects lead to it. If few enough pages are asked for,
+    the others are dropped at the scan, before any body is shuffled.
     """
 
     def __init__(self, responses: DataFrame) -> None:
@@ -26,9 +31,8 @@ class RecordedWeb:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add the final response's ``status`` and ``content``, or the ``error`` that prevents one."""
-        answers = latest_per_url(self._responses, "status", "content", "transport_error")
-        fetched = per_distinct_key(
-            self._route(requests), "final_url", lambda urls: _join_pages(urls, answers)
+        fetched = self._per_final_page(
+            requests, lambda log: latest_per_url(log, "status", "content", "transport_error")
         )
         answered = F.col("status").isNotNull()
         error = (
@@ -41,16 +45,13 @@ class RecordedWeb:
             *requests.columns, "status", content.alias("content"), error.alias("error")
         )
 
-    def read(self, requests: DataFrame, digest: Transformation = lambda pages: pages) -> DataFrame:
+    def read(self, requests: DataFrame, digest: Transformation = _unchanged) -> DataFrame:
         """Add the ``text`` of the page that a request ends at with status 200; else null.
 
         ``digest`` may turn ``text`` into other columns before it is copied to the requests.
         """
-        pages = self._successful_pages()
-        return per_distinct_key(
-            self._route(requests),
-            "final_url",
-            lambda urls: digest(with_text(_join_pages(urls, pages)).drop("status")),
+        return self._per_final_page(
+            requests, _successful_pages, lambda pages: digest(with_text(pages).drop("status"))
         ).drop("final_url")
 
     def prepared_reader(self, digest: Transformation) -> Transformation:
@@ -58,19 +59,29 @@ class RecordedWeb:
 
         A batch then costs a lookup in the digests and never touches the bodies again.
         """
-        pages = with_text(self._successful_pages()).selectExpr("url AS final_url", "text")
+        pages = with_text(_successful_pages(self._responses)).selectExpr("url AS final_url", "text")
         digests = LookupTable.build(digest(pages), "final_url")
         return lambda requests: digests.attach(self._route(requests)).drop("final_url")
 
+    def _per_final_page(
+        self, requests: DataFrame, pages_of: Transformation, digest: Transformation = _unchanged
+    ) -> DataFrame:
+        """Add to the requests the digest of the row that ``pages_of`` the log has for their end."""
+
+        def visit(urls: DataFrame) -> DataFrame:
+            wanted = LookupTable.build(urls.withColumnRenamed("final_url", "url"), "url")
+            pages = pages_of(wanted.prefilter(self._responses))
+            # The pages are already partitioned by URL, so a merge join moves no body again.
+            found = wanted.rows.join(pages.hint("merge"), "url")
+            return digest(found.withColumnRenamed("url", "final_url"))
+
+        return per_distinct_key(self._route(requests), "final_url", visit)
+
     def _route(self, requests: DataFrame) -> DataFrame:
         return with_final_url(requests, self._chains).withColumn(
             "final_url", F.when(is_web_url(F.col("url")), F.col("final_url"))
         )
 
-    def _successful_pages(self) -> DataFrame:
-        return current_pages(self._responses).where(F.col("status") == OK_STATUS)
-
 
-def _join_pages(urls: DataFrame, pages: DataFrame) -> DataFrame:
-    # Both sides are already partitioned by URL, so a merge join moves no body a second time.
-    return urls.join(pages.withColumnRenamed("url", "final_url").hint("merge"), "final_url")
+def _successful_pages(responses: DataFrame) -> DataFrame:
+    return current_pages(responses).where(F.col("status") == OK_STATUS)

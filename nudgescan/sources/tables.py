@@ -104,6 +104,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if is_large else rows.repartition(cores)
 
 
+def spread_stream(rows: DataFrame, path: str) -> DataFrame:
+    """:func:`spread` for a stream, unless the backlog at ``path`` keeps all cores busy anyway."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    is_large = size_in_bytes(spark, path) >= cores * ROW_GROUP_BYTES
+    return rows if is_large else rows.repartition(cores)
+
+
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a model table that every task needs whole, refusing one too large to send to them."""
     collected = rows.limit(max_rows + 1).collect()

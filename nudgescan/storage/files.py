@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def list_data_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names inside a folder that Spark's readers do not skip as hidden."""
+    return [name for name in list_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything below a folder."""
     file_system, location = _resolve(spark, path)
@@ -47,14 +52,14 @@ class OwnedFolder:
 
     def move_to(self, destination: str) -> None:
         """Rename the folder, refusing to touch anything that is already at the destination."""
-        file_system, source = _resolve(self._spark, self.path)
-        _, target = _resolve(self._spark, destination)
-        if file_system.exists(target):
-            raise FileExistsError(f"{destination} exists; is another job writing this table?")
-        if not file_system.rename(source, target):
-            raise OSError(f"could not rename {self.path} to {destination}")
+        _rename(self._spark, self.path, destination)
         self.path = destination
 
+    def move_files_to(self, folder: str) -> None:
+        """Move the data files, whose names Spark made unique, into another folder one by one."""
+        for name in list_data_names(self._spark, self.path):
+            _rename(self._spark, join_path(self.path, name), join_path(folder, name))
+
     def remove(self) -> None:
         """Remove the folder now."""
         file_system, location = _resolve(self._spark, self.path)
@@ -82,6 +87,15 @@ def publishing(spark: SparkSession, parent: str, name: str) -> Iterator[OwnedFol
         raise
 
 
+def _rename(spark: SparkSession, path: str, destination: str) -> None:
+    file_system, source = _resolve(spark, path)
+    _, target = _resolve(spark, destination)
+    if file_system.exists(target):
+        raise FileExistsError(f"{destination} exists; is another job writing this table?")
+    if not file_system.rename(source, target):
+        raise OSError(f"could not rename {path} to {destination}")
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

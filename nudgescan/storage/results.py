@@ -11,7 +11,14 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nudgescan.storage.files import OwnedFolder, exists, join_path, list_names, publishing
+from nudgescan.storage.files import (
+    OwnedFolder,
+    exists,
+    join_path,
+    list_data_names,
+    list_names,
+    publishing,
+)
 
 _VERSION_NAME = re.compile(r"version-(\d+)")
 
@@ -25,17 +32,26 @@ def append_missing(
     picks up exactly the rows that did not arrive.
     """
     spark = wanted.sparkSession
-    if has_rows(spark, folder):
+    if list_data_names(spark, folder):
         stored_keys = spark.read.schema(wanted.select(key).schema).parquet(folder)
         wanted = wanted.join(stored_keys, key, "left_anti")
     rows = compute(wanted)
-    rows.write.mode("append").parquet(folder)
+    append_rows(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def has_rows(spark: SparkSession, folder: str) -> bool:
-    """Whether a Parquet folder holds anything that Spark would read."""
-    return any(not name.startswith(("_", ".")) for name in list_names(spark, folder))
+def append_rows(rows: DataFrame, folder: str) -> None:
+    """Add rows to a plain Parquet folder.
+
+    Spark's own append would also commit the finished tasks that a killed run left in the folder,
+    which doubles their rows. So every write gets a staging folder of its own.
+    """
+    staging = OwnedFolder(rows.sparkSession, folder, "_staging")
+    try:
+        rows.write.parquet(staging.path)
+        staging.move_files_to(folder)
+    finally:
+        staging.remove()
 
 
 def append_batch(rows: DataFrame, batch_no: int, folder: str) -> None:

@@ -52,11 +52,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors during the block; lost partitions are computed again."""
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep rows on the executors during the block, which gets their number.
+
+    The lineage stays, so partitions that are lost are computed again.
+    """
     rows.persist()
     try:
-        rows.count()
-        yield rows
+        yield rows.count()
     finally:
         rows.unpersist()

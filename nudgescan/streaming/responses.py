@@ -9,7 +9,7 @@ from nudgescan.operators.pages import readable_pages, with_text
 from nudgescan.operators.skew import top_per_group
 from nudgescan.operators.verdicts import ANSWER_COLUMNS, analyze_texts
 from nudgescan.sentiment.model import SentimentModel
-from nudgescan.sources.tables import PAGE_RESPONSES
+from nudgescan.sources.tables import PAGE_RESPONSES, spread_stream
 from nudgescan.storage.merged import MergedTable
 from nudgescan.streaming.runner import first_deliveries, reading_once, run_stream
 
@@ -30,7 +30,7 @@ def follow_responses(
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Append a verdict and a sentiment label for every arriving response."""
-    pages = with_text(PAGE_RESPONSES.stream(spark, responses))
+    pages = with_text(_arriving(spark, responses))
     answers = analyze_texts(pages, detector, sentiment_model).select(
         "response_id", "url", *ANSWER_COLUMNS
     )
@@ -48,7 +48,7 @@ def follow_hourly_counts(
 ) -> DataFrame:
     """Keep counts of fetched, failed and flagged pages per hour; late pages correct past hours."""
     table = hourly_table(spark, output)
-    verdicts = analyze_texts(with_text(PAGE_RESPONSES.stream(spark, responses)), detector).select(
+    verdicts = analyze_texts(with_text(_arriving(spark, responses)), detector).select(
         "response_id", utc_hour(F.col("fetched_at")).alias("hour_start"), "prediction"
     )
     increments = first_deliveries(verdicts, "response_id").selectExpr(
@@ -71,7 +71,7 @@ def follow_site_alerts(
 ) -> DataFrame:
     """Keep a row per site with a flagged page, and the time at which its third URL was flagged."""
     table = _alert_table(spark, output)
-    pages = readable_pages(PAGE_RESPONSES.stream(spark, responses))
+    pages = readable_pages(_arriving(spark, responses))
     # Each sighting is also sent without its time. That row gets through once per URL and counts it.
     sightings = (
         detector.classify(pages)
@@ -104,6 +104,10 @@ def read_site_alerts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _arriving(spark: SparkSession, path: str) -> DataFrame:
+    return spread_stream(PAGE_RESPONSES.stream(spark, path), path)
+
+
 def _add_up_hours(rows: DataFrame) -> DataFrame:
     counts = ("responses", "failed", "flagged")
     return rows.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in counts))

@@ -138,6 +138,12 @@ class Expected:
             text = " ".join(by_hand.passages(page.html or ""))
             yield page.page_id, page.url, *by_hand.scalar_features(text).values()
 
+    def analyze_stored_html(self):
+        for page in self.table("pages"):
+            text = " ".join(by_hand.passages(page.html or ""))
+            flagged = self.margin(text) > 0 if text else None
+            yield page.page_id, page.url, flagged, *self.sentiment_and_error(text)
+
     def custom_keyword_scores(self):
         entries = [row for row in self.table("keyword_lists") if row.term]
         for page in self.readable:

@@ -35,7 +35,8 @@ def test_huge_lines_do_not_stop_the_job(spark, tmp_path):
     )
 
 
-def test_files_restored_in_pieces_hold_the_same_records(spark, tmp_path):
+def test_files_restored_in_pieces_hold_the_same_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("nudgescan.sources.annotation_files.MAX_LINES_PER_PIECE", 1000)
     fields = ["", " ", "7", "#7", "a b", "é\x00", 'a"b', "a\\", '""', '" "', '"a\tb"', '"\\"a\\""']
     draw = random.Random(1)
     lines = [
@@ -46,7 +47,7 @@ def test_files_restored_in_pieces_hold_the_same_records(spark, tmp_path):
     rows += [(number, "f.tsv", 2 * number, line) for number, line in enumerate(lines, 3)]
     write_table(tmp_path / "corpus_lines.parquet", "corpus_lines", rows)
     folder = tmp_path / "files"
-    write_annotation_files(CORPUS_LINES.load(spark, str(tmp_path)), str(folder), 1000)
+    write_annotation_files(CORPUS_LINES.load(spark, str(tmp_path)), str(folder))
     assert len(list(folder.glob("*/part-*"))) == 8
     expected = rows_of(run_sql(ANNOTATION_RECORDS, str(tmp_path)))
     assert_same_rows(read_annotations(spark, str(folder)), expected)

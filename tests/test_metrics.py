@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from nudgescan.models.training import compare_models
+from nudgescan.models.selection import compare_models
 from nudgescan.operators.metrics import accuracy_and_auroc, binned_auroc, sweep_thresholds
 from tests import by_hand
 from tests.helpers import rows_of

@@ -40,6 +40,7 @@ STATEMENTS = {
     evaluation.detector_auroc: evaluation_sql.EXACT_AUROC,
     evaluation.select_best_model: evaluation_sql.MODEL_CHOICE,
     evaluation.threshold_sweep: evaluation_sql.RATES_BY_CUTOFF,
+    evaluation.detector_calibration: evaluation_sql.CALIBRATION_BANDS,
     evaluation.detection_by_category: evaluation_sql.DETECTION_BY_CATEGORY,
     evaluation.worst_mistakes: evaluation_sql.CONFIDENT_MISTAKES,
     evaluation.keyword_precision: evaluation_sql.KEYWORD_HIT_RATES,

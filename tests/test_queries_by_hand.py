@@ -17,6 +17,7 @@ EXACT_QUERIES = [
     pages.decode_page_bytes,
     pages.extract_page_text,
     pages.page_wording_features,
+    pages.analyze_stored_html,
     pages.custom_keyword_scores,
     pages.page_keyword_report,
     pages.flag_page_passages,

@@ -9,7 +9,9 @@ from nudgescan.jobs import archive, requested_urls
 from nudgescan.models.tabular import DetectorPair
 from nudgescan.plans import inputs
 from nudgescan.plans.corpus_sql import FILE_VOCABULARY
+from nudgescan.plans.requested_urls_sql import FETCHED_PAGES
 from nudgescan.sources import tables
+from nudgescan.sources.recorded_web import RecordedWeb
 from nudgescan.storage import merged
 from nudgescan.storage.results import read_current
 from nudgescan.streaming import responses
@@ -138,6 +140,24 @@ def test_a_rerun_fetches_only_the_missing_requests(spark, tmp_path):
     assert_same_rows(result.select("request_id", "content"), [(1, b"old"), (2, b"new")])
 
 
+def test_a_stopped_fetch_keeps_its_finished_batches(spark, odd_dir, tmp_path, monkeypatch):
+    locations = tables.PAGE_REQUESTS.path(odd_dir), tables.PAGE_RESPONSES.path(odd_dir), str(tmp_path)
+    fetch, batch_sizes = RecordedWeb.fetch, []
+
+    def stop_at_the_second_call(web, requests):
+        batch_sizes.append(requests.count())
+        if len(batch_sizes) == 2:
+            raise KeyboardInterrupt
+        return fetch(web, requests)
+
+    monkeypatch.setattr(RecordedWeb, "fetch", stop_at_the_second_call)
+    with pytest.raises(KeyboardInterrupt):
+        requested_urls.fetch_requests(spark, *locations, batches=2)
+    result = requested_urls.fetch_requests(spark, *locations, batches=2)
+    assert batch_sizes[0] > 0 and batch_sizes[2:] == [0, batch_sizes[1]]
+    assert_same_rows(result, rows_of(run_sql(FETCHED_PAGES, odd_dir)))
+
+
 def test_rescoring_twice_adds_no_duplicates(spark, odd_dir, tmp_path):
     sources = tables.LABELED_TEXTS.path(odd_dir), tables.PAGE_RESPONSES.path(odd_dir), odd_dir
     for _ in range(2):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nudgescan.storage import merged
 from nudgescan.storage.files import publishing
 from nudgescan.storage.merged import MergedTable
-from nudgescan.storage.results import append_batch, read_current, replace_table
+from nudgescan.storage.results import append_batch, append_missing, read_current, replace_table
 from nudgescan.storage.scratch import scratch_folder, shared_folder
 from tests.helpers import assert_same_rows
 
@@ -53,6 +53,13 @@ def test_publishing_never_touches_what_is_already_there(spark, tmp_path):
     assert names_in(tmp_path / "taken") == []
 
 
+def test_what_a_killed_write_left_behind_is_not_committed_later(spark, tmp_path):
+    for leftover in ("_temporary/0/task_202501010000_0001_m_000000", "_staging-0123"):
+        ones(spark, 2).write.parquet(str(tmp_path / leftover))
+    stored = append_missing(ones(spark, 2), "key", str(tmp_path), lambda missing: missing)
+    assert_same_rows(stored, [(0, 1), (1, 1)])
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     for batch_no in (0, 1, 1):
         append_batch(ones(spark, 1), batch_no, str(tmp_path))

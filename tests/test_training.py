@@ -8,11 +8,14 @@ import pytest
 
 from nudgescan.functions.keywords import BUILT_IN_LISTS
 from nudgescan.jobs.corpus import train_from_files
+from nudgescan.models.export import feature_table, node_table
 from nudgescan.models.inspection import keyword_coefficients
 from nudgescan.models.loading import load_detector
+from nudgescan.models.tabular import FeatureTable, ForestDetector, LinearDetector
 from nudgescan.models.training import Trainer
 from nudgescan.models.vocabulary import EmptyVocabularyError
 from nudgescan.operators.features import SCALAR_FEATURES
+from nudgescan.operators.splits import split_by_key
 from nudgescan.plans import corpus_sql, inputs, requested_urls, texts_sql, training
 from nudgescan.storage.results import read_current
 from tests import by_hand
@@ -95,6 +98,27 @@ def test_a_saved_detector_keeps_its_keyword_lists(spark, tmp_path, monkeypatch):
     assert_same_rows(verdicts.drop("probability"), [("a plain mug", False), ("hurry a mug", True)])
 
 
+def test_exported_tables_score_like_the_fitted_models(spark, small_dir):
+    corpus = inputs.corpus(spark, small_dir).where("label_index IN (0, 1)")
+    trainer = Trainer.prepare(split_by_key(corpus))
+    linear, forest = trainer.fit_detectors().values()
+    features = FeatureTable.from_frame(feature_table(spark, trainer.vocabulary, linear.classifier))
+    nodes = node_table(spark, trainer.vocabulary, forest.classifier)
+    for fitted, exported in [
+        (linear, LinearDetector(features)),
+        (forest, ForestDetector.from_frame(features, nodes)),
+    ]:
+        columns = ("text_id", "probability", "prediction")
+        expected = rows_of(fitted.classify(corpus).select(*columns))
+        assert_same_rows(exported.classify(corpus).select(*columns), expected)
+
+
+def test_newly_written_detector_tables_do_well_on_held_out_rows(spark, sample_dir):
+    rows = training.train_detector_tables(spark, sample_dir).collect()
+    assert sorted(row.selected for row in rows) == [False, True]
+    assert all(row.auroc >= 0.75 for row in rows)
+
+
 def test_features_can_be_fitted_on_the_training_side_alone(spark):
     rows = [(n, *(("seen", 0, "train"), ("hidden", 1, "test"))[n % 2]) for n in range(6)]
     examples = spark.createDataFrame(rows, EXAMPLES)
