@@ -17,7 +17,12 @@ from nudgescan.sentiment.loading import load_sentiment_model
 from nudgescan.session import build_session
 from nudgescan.sources.http_client import FetchSettings
 from nudgescan.streaming.requested_urls import follow_live_requests, follow_requests
-from nudgescan.streaming.responses import follow_hourly_counts, follow_responses, follow_site_alerts
+from nudgescan.streaming.responses import (
+    follow_hourly_counts,
+    follow_responses,
+    follow_site_alerts,
+    follow_verdicts,
+)
 from nudgescan.streaming.vocabulary import follow_vocabulary
 
 JOBS: dict[str, Callable[..., DataFrame | TrainingResult]] = {
@@ -36,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame | TrainingResult]] = {
     "follow-requests": follow_requests,
     "follow-live-requests": follow_live_requests,
     "follow-responses": follow_responses,
+    "follow-verdicts": follow_verdicts,
     "follow-hours": follow_hourly_counts,
     "follow-alerts": follow_site_alerts,
     "follow-vocabulary": follow_vocabulary,
@@ -76,8 +82,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("nudgescan", description="Find manipulative wording.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
             _add_options(command, parameter)

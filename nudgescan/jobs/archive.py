@@ -1,5 +1,7 @@
 """Jobs that score the pages of a response log without fetching anything."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from nudgescan.operators.splits import TEST_SIDE, split_by_key
 from nudgescan.operators.verdicts import analyze_texts
 from nudgescan.reports.pages import page_sentiments
 from nudgescan.sentiment.model import SentimentModel
-from nudgescan.sources.tables import LABELED_TEXTS, PAGE_RESPONSES, spread
+from nudgescan.sources.tables import LABELED_TEXTS, PAGE_RESPONSES
 from nudgescan.storage.merged import MergedTable
 from nudgescan.storage.results import replace_table
 
@@ -32,9 +34,9 @@ def rescore_archive(
     ``models`` is a folder of detector tables. ``output`` becomes a versioned table.
     """
     detectors = DetectorPair.load(spark, models)
-    corpus = clean_corpus(spread(LABELED_TEXTS.read(spark, annotations)))
+    corpus = clean_corpus(LABELED_TEXTS.read(spark, annotations, spread=True))
     best = detectors.named(best_model(detectors.scored(split_by_key(corpus).where(TEST_SIDE))))
-    verdicts = analyze_texts(with_text(spread(PAGE_RESPONSES.read(spark, responses))), best)
+    verdicts = analyze_texts(with_text(PAGE_RESPONSES.read(spark, responses, spread=True)), best)
     model = F.lit(best.name).alias("model")
     return replace_table(once_per_response(verdicts, "url", model, "prediction", "error"), output)
 
@@ -43,7 +45,7 @@ def label_archive(
     spark: SparkSession, responses: str, output: str, sentiment_model: SentimentModel
 ) -> DataFrame:
     """Label every readable page Positive or Negative. ``output`` becomes a versioned table."""
-    log = spread(PAGE_RESPONSES.read(spark, responses))
+    log = PAGE_RESPONSES.read(spark, responses, spread=True)
     return replace_table(page_sentiments(log, sentiment_model), output)
 
 
@@ -57,23 +59,14 @@ def refresh_verdicts(
     """Bring the table of each URL's current verdict up to date with the response log.
 
     What reached the log since the last run is merged in ``batches`` equal spans of ``stored_at``.
-    A batch is numbered by the microsecond at which it ends, so the table knows where to go on.
+    A batch is numbered by the microsecond at which it ends, so the table knows where to go on. For
+    files that may land with older times than the ones before, use ``follow_verdicts`` instead.
     """
     table = verdict_table(spark, output)
-    pending = PAGE_RESPONSES.read(spark, responses)
-    stored_at = F.col("stored_at")
-    if (merged_until := table.last_batch()) is not None:
-        # Rows of that very instant may have come after the last run, and merging twice is harmless.
-        pending = pending.where(stored_at >= F.timestamp_micros(F.lit(merged_until)))
-    first, last = pending.select(
-        F.unix_micros(F.min(stored_at)), F.unix_micros(F.max(stored_at))
-    ).first()
-    if first is not None:
-        start = first
-        for end in sorted({first + (last - first) * n // batches for n in range(1, batches + 1)}):
-            span = stored_at.between(*(F.timestamp_micros(F.lit(at)) for at in (start, end)))
-            table.merge(verdict_rows(spread(pending.where(span)), detector), end)
-            start = end
+    log = PAGE_RESPONSES.read(spark, responses, spread=True)
+    for start, end in _spans(PAGE_RESPONSES.read(spark, responses), table.last_batch(), batches):
+        in_span = f"stored_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
+        table.merge(verdict_rows(log.where(in_span), detector), end)
     return table.read()
 
 
@@ -89,6 +82,21 @@ def verdict_rows(responses: DataFrame, detector: Detector) -> DataFrame:
     )
 
 
+def _spans(log: DataFrame, since: int | None, count: int) -> list[tuple[int, int]]:
+    """Cut the log's ``stored_at`` from ``since`` on into spans, in microseconds.
+
+    Neighbours share their boundary: rows of that very instant may have come after the last run, and
+    merging a response twice is harmless.
+    """
+    if since is not None:
+        log = log.where(f"stored_at >= timestamp_micros({since})")
+    micros = F.unix_micros("stored_at")
+    first, last = log.agg(F.min(micros), F.max(micros)).first()
+    if first is None:
+        return []
+    return list(pairwise(first + (last - first) * step // count for step in range(count + 1)))
+
+
 def _latest_verdicts(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("url")

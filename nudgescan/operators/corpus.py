@@ -19,11 +19,10 @@ def clean_corpus(records: DataFrame) -> DataFrame:
     A row is usable if it has a text, even an empty one, and a label that is a decimal number.
     """
     return (
-        records.drop("page_id")
-        .dropna(subset=["text", "label"])
-        .withColumn("label", label_index(F.col("label")))
+        records.withColumn("label", label_index(F.col("label")))
+        .where("text IS NOT NULL AND label IS NOT NULL")
         .withColumnRenamed("label", "label_index")
-        .dropna(subset="label_index")
+        .drop("page_id")
     )
 
 

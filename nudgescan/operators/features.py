@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.functions.keywords import BUILT_IN_LISTS, keyword_score
@@ -25,12 +25,15 @@ def add_text_features(
     All are built-in expressions, so features that nothing reads are never computed.
     """
     lists = tuple((name, tuple(keywords)) for name, keywords in keyword_lists.items())
-    return rows.withColumn(_LOWERED, F.lower("text")).withColumns(_features(lists)).drop(_LOWERED)
+    features = _features(rows.sparkSession, lists)
+    return rows.withColumn(_LOWERED, F.lower("text")).withColumns(features).drop(_LOWERED)
 
 
 @lru_cache(maxsize=8)
-def _features(keyword_lists: tuple[tuple[str, tuple[str, ...]], ...]) -> dict[str, Column]:
-    """The expressions take a thousand calls into the JVM to build, so they are built once."""
+def _features(
+    spark: SparkSession, keyword_lists: tuple[tuple[str, tuple[str, ...]], ...]
+) -> dict[str, Column]:
+    """The expressions take a thousand calls into the JVM to build, so a session keeps them."""
     text, lowered = F.col("text"), F.col(_LOWERED)
     return {
         "text_cleaned": clean_text(lowered),

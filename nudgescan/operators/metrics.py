@@ -62,12 +62,13 @@ def binned_auroc(scored: DataFrame, by: Sequence[str], points: int = ROC_POINTS)
     """Exact ``positives`` and ``negatives``, and the ``auroc`` of a curve of ``points`` points.
 
     One pass sketches evenly spaced quantiles of each class's scores, and these stand in for the
-    rows. The error is about ``2 / points`` at most, however unbalanced or tied the classes are.
+    rows. The error is at most ``3 / points``, however unbalanced or tied the classes are.
     """
     per_class = points // 2
     shares = constant_array([(place + 0.5) / per_class for place in range(per_class)], "double")
     classes = scored.groupBy(*by, F.expr("int(label_index > 0) AS label_index")).agg(
-        F.count("*").alias("class_rows"), F.percentile_approx("score", shares).alias("scores")
+        F.count("*").alias("class_rows"),
+        F.percentile_approx("score", shares, accuracy=2 * points).alias("scores"),
     )
     levels = _aggregate(
         classes.select("*", F.posexplode_outer("scores").alias("place", "score")),
@@ -114,7 +115,7 @@ def sweep_thresholds(scored: DataFrame) -> DataFrame:
 
 
 def calibration(scored: DataFrame, bins: int = CALIBRATION_BINS) -> DataFrame:
-    """Per equally wide band of ``probability`` that has rows: the promised and the observed rate."""
+    """Per band of ``probability`` that has rows, from 0: the predicted and the observed rate."""
     band = f"int(least(floor(probability * {bins}), {bins - 1}))"
     return _aggregate(
         scored.selectExpr("label_index", "probability", f"{band} AS band"),

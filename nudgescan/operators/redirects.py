@@ -13,7 +13,7 @@ _BROADCAST_JUMPS_PER_PASS = 5
 
 
 def redirect_chains(responses: DataFrame) -> LookupTable:
-    """For each ``url`` that redirects: the ``final_url`` of its chain and the ``hops`` to get there.
+    """For each ``url`` that redirects: the ``final_url`` of its chain and its ``hops``.
 
     A loop or an overlong chain has more than ``MAX_REDIRECTS`` hops. Each pass extends the open
     chains by the chains found so far, which at least doubles their reach: five passes over the

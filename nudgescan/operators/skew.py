@@ -44,7 +44,7 @@ class LookupTable:
 
     @classmethod
     def build(cls, rows: DataFrame, key: str) -> "LookupTable":
-        """Store rows and hold the real size of their texts against the session's broadcast threshold."""
+        """Store rows and hold their measured size against the session's broadcast threshold."""
         stored = checkpointed(rows)
         return cls(stored, key, _measured_bytes(stored) <= _broadcast_bytes(rows.sparkSession))
 

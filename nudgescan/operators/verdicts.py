@@ -41,7 +41,7 @@ def answer_requests(
 
 
 def report_failures(answers: DataFrame) -> DataFrame:
-    """Give the rows without a ``prediction`` an empty ``sentiment`` and the failure as ``error``."""
+    """Give rows without a ``prediction`` an empty ``sentiment`` and the failure as ``error``."""
     failed = F.col("prediction").isNull()
     return answers.withColumns(
         {

@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder.
 
-Every public function of the modules here takes ``(spark, data_dir)``, finds its tables under their
-standard names in that folder, and returns a DataFrame. Queries that wrap a job give it a scratch
-folder for its output. A ``*_sql`` module states the results of its neighbour in DuckDB SQL.
+A query takes ``(spark, data_dir)``, finds its tables under their standard names in that folder, and
+returns a DataFrame. Queries that wrap a job give it a scratch folder for its output. A ``*_sql``
+module states the results of its neighbour in DuckDB SQL, which the tests compare them with.
 """

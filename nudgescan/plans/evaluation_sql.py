@@ -34,7 +34,9 @@ def _measures(corpus: str) -> str:
     GROUP BY model"""
 
 
-CONFUSION_COUNTS = f"SELECT * EXCLUDE (positives, negatives, auroc) FROM ({_measures(CLEAN_CORPUS)})"
+CONFUSION_COUNTS = f"""
+SELECT * EXCLUDE (positives, negatives, auroc) FROM ({_measures(CLEAN_CORPUS)})
+"""
 
 EXACT_AUROC = f"SELECT model, positives, negatives, auroc FROM ({_measures(CLEAN_CORPUS)})"
 

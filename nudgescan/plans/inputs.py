@@ -6,20 +6,14 @@ from nudgescan.operators.corpus import clean_corpus
 from nudgescan.sentiment.model import SentimentModel
 from nudgescan.sentiment.pieces import piece_model
 from nudgescan.sources.annotation_files import write_annotation_files
-from nudgescan.sources.tables import (
-    CORPUS_LINES,
-    LABELED_TEXTS,
-    PAGE_RESPONSES,
-    SUBWORD_PIECES,
-    spread,
-)
+from nudgescan.sources.tables import CORPUS_LINES, LABELED_TEXTS, PAGE_RESPONSES, SUBWORD_PIECES
 from nudgescan.storage.files import join_path
 from nudgescan.storage.scratch import scratch_folder
 
 
 def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All annotated snippets, as typed."""
-    return spread(LABELED_TEXTS.load(spark, data_dir))
+    return LABELED_TEXTS.load(spark, data_dir, spread=True)
 
 
 def texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +28,7 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response log, ready for work on every page."""
-    return spread(PAGE_RESPONSES.load(spark, data_dir))
+    return PAGE_RESPONSES.load(spark, data_dir, spread=True)
 
 
 def sentiment_model(spark: SparkSession, data_dir: str) -> SentimentModel:

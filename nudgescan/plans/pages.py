@@ -13,7 +13,7 @@ from nudgescan.operators.pages import once_per_response, readable_pages, with_ht
 from nudgescan.operators.verdicts import analyze_texts
 from nudgescan.plans import inputs
 from nudgescan.reports import pages
-from nudgescan.sources.tables import KEYWORD_LISTS, LABELED_TEXTS, PAGE_RESPONSES, PAGES, spread
+from nudgescan.sources.tables import KEYWORD_LISTS, LABELED_TEXTS, PAGE_RESPONSES, PAGES
 from nudgescan.storage.scratch import scratch_folder
 from nudgescan.streaming.responses import follow_responses
 
@@ -32,14 +32,14 @@ def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_wording_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword scores, length and capitals of every stored HTML page, without any model."""
-    texts = with_html_text(spread(PAGES.load(spark, data_dir)))
+    texts = with_html_text(PAGES.load(spark, data_dir, spread=True))
     return add_text_features(texts).select("page_id", "url", *SCALAR_FEATURES)
 
 
 def analyze_stored_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved linear model's verdict and the sentiment label of every stored HTML page."""
     return analyze_texts(
-        with_html_text(spread(PAGES.load(spark, data_dir))),
+        with_html_text(PAGES.load(spark, data_dir, spread=True)),
         LinearDetector.load(spark, data_dir),
         inputs.sentiment_model(spark, data_dir),
     )

@@ -12,7 +12,7 @@ from nudgescan.functions.keywords import (
 from nudgescan.models.tabular import ForestDetector, LinearDetector
 from nudgescan.operators.features import TEXT_FEATURES, add_text_features
 from nudgescan.plans import inputs
-from nudgescan.sources.tables import DOCUMENTS, spread
+from nudgescan.sources.tables import DOCUMENTS
 
 
 def clean_and_tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def social_proof_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def length_and_caps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word count and the share of capitals of every document."""
-    featurized = add_text_features(spread(DOCUMENTS.load(spark, data_dir)))
+    featurized = add_text_features(DOCUMENTS.load(spark, data_dir, spread=True))
     return featurized.select("doc_id", "text_length", "caps_ratio")
 
 

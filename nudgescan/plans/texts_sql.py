@@ -27,8 +27,10 @@ def feature_columns(social_proof: Sequence[str] = SOCIAL_PROOF) -> str:
     {_score(URGENCY)} AS urgency_score,
     {_score(SCARCITY)} AS scarcity_score,
     {_score(social_proof)} AS social_proof_score,
-    len(regexp_extract_all(coalesce(text, ''), '[^\pZ\x09-\x0D\x1C-\x1F\x85]+'))::INT AS text_length,
-    if(text != '', len(regexp_extract_all(text, '\p{{Lu}}')) / length(text), 0)::FLOAT AS caps_ratio,
+    len(regexp_extract_all(coalesce(text, ''), '[^\pZ\x09-\x0D\x1C-\x1F\x85]+'))::INT
+        AS text_length,
+    if(text != '', len(regexp_extract_all(text, '\p{{Lu}}')) / length(text), 0)::FLOAT
+        AS caps_ratio,
     regexp_extract_all(coalesce({LOWERED}, ''), '[a-z0-9]+') AS words_array"""
 
 

@@ -18,7 +18,7 @@ from nudgescan.models.training import Trainer, logistic_regression, random_fores
 from nudgescan.operators.corpus import keep_classes
 from nudgescan.operators.splits import split_by_key
 from nudgescan.plans import inputs
-from nudgescan.sources.tables import DOCUMENTS, spread
+from nudgescan.sources.tables import DOCUMENTS
 from nudgescan.storage.scratch import scratch_folder
 
 
@@ -60,7 +60,7 @@ def save_and_reload_detector(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in trained
     ]
     return (
-        score_side_by_side(spread(DOCUMENTS.load(spark, data_dir)), detectors)
+        score_side_by_side(DOCUMENTS.load(spark, data_dir, spread=True), detectors)
         .select("doc_id", F.inline(F.array(*pairs)))
         .selectExpr(
             "model",

@@ -20,7 +20,7 @@ MISTAKES_PER_KIND = 100
 
 
 def keyword_hit_rates(corpus: DataFrame) -> DataFrame:
-    """Per built-in entry: the rows it fires on, on how many as a whole word, and how many rightly."""
+    """Per built-in entry: the rows it fires on, how many as a whole word, and how many rightly."""
     lowered = F.col("lowered")
     hits = (
         corpus.select("label_index", F.lower("text").alias("lowered"))

@@ -77,6 +77,7 @@ def keyword_drift(responses: DataFrame, corpus: DataFrame) -> DataFrame:
     )
     expected = F.coalesce("expected", F.array_repeat(F.lit(1 / DRIFT_BINS), DRIFT_BINS))
     per_bin = F.zip_with("shares", expected, lambda p, q: (p - q) * F.ln(p / q))
+    # The baseline has a row per keyword list.
     return weeks.join(F.broadcast(baseline), "feature", "left").select(
         "week_start",
         "feature",
@@ -110,17 +111,18 @@ def sites_reached(responses: DataFrame) -> DataFrame:
 
 
 def feature_percentiles(responses: DataFrame, detector: LinearDetector) -> DataFrame:
-    """Percentiles 1 to 99 of each scalar feature and of the margin, within 0.01% in rank."""
+    """Percentiles 1 to 99 of each scalar feature and of the margin, within 0.1% in rank."""
     features = [*SCALAR_FEATURES, "margin"]
     pages = once_per_response(
         detector.classify(readable_pages(responses)),
         *(F.expr(f"double({name}) AS {name}") for name in features),
     )
     points = constant_array([percent / 100 for percent in range(1, 100)], "double")
+    percentiles = F.percentile_approx("value", points, accuracy=1000)
     return (
         pages.unpivot([], features, "feature", "value")
         .groupBy("feature")
-        .agg(F.count("*").alias("readable"), F.percentile_approx("value", points).alias("values"))
+        .agg(F.count("*").alias("readable"), percentiles.alias("values"))
         .select("*", F.posexplode("values").alias("position", "quantile_value"))
         .selectExpr("feature", "position + 1 AS percent_point", "readable", "quantile_value")
     )

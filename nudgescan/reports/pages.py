@@ -68,12 +68,12 @@ def changed_verdicts(responses: DataFrame, detector: Detector) -> DataFrame:
 
 
 def page_sentiments(responses: DataFrame, sentiment_model: SentimentModel) -> DataFrame:
-    """The logits and the label of every readable page, and whether the model saw only its start."""
-    return once_per_response(
-        sentiment_model.label(readable_pages(responses)),
-        "url",
-        "negative_logit",
-        "positive_logit",
-        "sentiment",
-        "truncated",
+    """The logits and the label of every readable page, and whether the model saw only its start.
+
+    Here copies are dropped first. A transformer costs far more than shuffling a text, and its
+    logits vary in the last bits with the other texts of a batch, so copies would not stay equal.
+    """
+    pages = once_per_response(readable_pages(responses), "url", "text")
+    return sentiment_model.label(pages).select(
+        "response_id", "url", "negative_logit", "positive_logit", "sentiment", "truncated"
     )

@@ -43,14 +43,14 @@ def write_annotation_files(lines: DataFrame, folder: str) -> None:
     """Restore annotation files from a table of ``file_name``, ``line_no`` and ``raw_line``.
 
     A long file is cut into pieces with a header each, so that no task has to write it whole. A
-    piece's folder, ``piece=<number>-<file name>``, tells the readers above where it belongs.
+    piece's folder, ``piece=<number>_<file name>``, tells the readers above where it belongs.
     """
     tasks = task_count(lines.sparkSession)
     half_a_task = lines.count() // (2 * tasks)
     lines_per_piece = min(max(half_a_task, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
     piece_no = F.floor((F.col("line_no") - 1) / lines_per_piece)
     placed = lines.select(
-        F.concat_ws("-", F.greatest(piece_no, F.lit(0)), F.url_encode("file_name")).alias(_PIECE),
+        F.concat_ws("_", F.greatest(piece_no, F.lit(0)), F.url_encode("file_name")).alias(_PIECE),
         "line_no",
         "raw_line",
     )
@@ -73,7 +73,7 @@ def _records(files: DataFrame) -> DataFrame:
 
 def _file_name(files: DataFrame) -> Column:
     if _PIECE in files.columns:
-        encoded = F.regexp_replace(_PIECE, r"\A[0-9]+-", "")
+        encoded = F.regexp_replace(_PIECE, r"\A[0-9]+_", "")
     else:
         # Spark reports the name as part of a URI, in which a plus sign stands for itself.
         encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))

@@ -30,7 +30,7 @@ class RecordedWeb:
         self._chains = redirect_chains(responses)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Add the final response's ``status`` and ``content``, or the ``error`` that prevents one."""
+        """Add the final response's ``status`` and ``content``, or else an ``error``."""
         fetched = self._per_final_page(
             requests, lambda log: latest_per_url(log, "status", "content", "transport_error")
         )

@@ -1,8 +1,6 @@
 """The input tables: their schemas, and how to read them at rest or as a stream."""
 
 from dataclasses import dataclass
-from itertools import accumulate
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -16,7 +14,12 @@ STREAM_BYTES_PER_CORE = 512 * 2**20
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table with a stated schema."""
+    """A Parquet table with a stated schema.
+
+    Ask for it ``spread`` before costly per-row work. One row group is read by one task however
+    long its rows take, so a table with less than a row group per core is then dealt out to all
+    cores. A larger table is never shuffled for this.
+    """
 
     name: str
     schema: str
@@ -25,21 +28,22 @@ class Table:
         """Where the table lies in a data folder."""
         return join_path(data_dir, f"{self.name}.parquet")
 
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read the table from a Parquet file or folder."""
-        return spark.read.schema(self.schema).parquet(path)
-
-    def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def load(self, spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
         """Read the table from its place in a data folder."""
-        return self.read(spark, self.path(data_dir))
+        return self.read(spark, self.path(data_dir), spread=spread)
+
+    def read(self, spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
+        """Read the table from a Parquet file or folder."""
+        rows = spark.read.schema(self.schema).parquet(path)
+        return _spread(rows, path) if spread else rows
 
-    def stream(self, spark: SparkSession, path: str) -> DataFrame:
+    def stream(self, spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
         """Read a Parquet file, or the files that land in a folder, as a stream."""
-        if is_file(spark, path):
-            # A file stream takes folders and patterns only, so name the file by a pattern.
-            folder, slash, name = path.rpartition("/")
-            path = f"{folder}{slash}{{{name}}}"
-        return spark.readStream.schema(self.schema).options(**stream_options(spark)).parquet(path)
+        # A file stream takes folders and patterns only, so a single file is named by a pattern.
+        folder, slash, name = path.rpartition("/")
+        source = f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path
+        rows = spark.readStream.schema(self.schema).options(**stream_options(spark)).parquet(source)
+        return _spread(rows, path) if spread else rows
 
 
 # Addresses sent in for analysis. Rows with one request_id are copies of each other.
@@ -89,32 +93,15 @@ def stream_options(spark: SparkSession) -> dict[str, int]:
     return {"maxBytesPerTrigger": STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few files out to all cores before costly per-row work.
-
-    One row group is read by one task however long its rows take. A table with a file or a row
-    group's worth of bytes per core is left alone, so large inputs are never shuffled for this.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return rows
-    sizes = accumulate(size_in_bytes(spark, unquote(file)) for file in files)
-    is_large = any(total >= cores * ROW_GROUP_BYTES for total in sizes)
-    return rows if is_large else rows.repartition(cores)
-
-
-def spread_stream(rows: DataFrame, path: str) -> DataFrame:
-    """:func:`spread` for a stream, unless the backlog at ``path`` keeps all cores busy anyway."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    is_large = size_in_bytes(spark, path) >= cores * ROW_GROUP_BYTES
-    return rows if is_large else rows.repartition(cores)
-
-
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     """Fetch a model table that every task needs whole, refusing one too large to send to them."""
     collected = rows.limit(max_rows + 1).collect()
     if len(collected) > max_rows:
         raise ValueError(f"{what} has more than {max_rows:,} rows, too many to send to every task")
     return collected
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES else rows

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.functions.dates import utc_hour
+from nudgescan.jobs.archive import verdict_rows, verdict_table
 from nudgescan.models.detector import Detector
 from nudgescan.operators.pages import readable_pages, with_text
 from nudgescan.operators.skew import top_per_group
 from nudgescan.operators.verdicts import ANSWER_COLUMNS, analyze_texts
 from nudgescan.sentiment.model import SentimentModel
-from nudgescan.sources.tables import PAGE_RESPONSES, spread_stream
+from nudgescan.sources.tables import PAGE_RESPONSES
 from nudgescan.storage.merged import MergedTable
 from nudgescan.streaming.runner import first_deliveries, reading_once, run_stream
 
@@ -39,6 +40,20 @@ def follow_responses(
     return spark.read.schema(answers.schema).parquet(output)
 
 
+def follow_verdicts(
+    spark: SparkSession,
+    responses: str,
+    output: str,
+    detector: Detector,
+    poll_seconds: int | None = None,
+) -> DataFrame:
+    """Keep the table of each URL's current verdict, in whatever order the files land."""
+    table = verdict_table(spark, output)
+    changes = verdict_rows(_arriving(spark, responses), detector)
+    run_stream(spark, changes.writeStream.foreachBatch(table.merge), output, poll_seconds)
+    return table.read()
+
+
 def follow_hourly_counts(
     spark: SparkSession,
     responses: str,
@@ -105,7 +120,7 @@ def read_site_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _arriving(spark: SparkSession, path: str) -> DataFrame:
-    return spread_stream(PAGE_RESPONSES.stream(spark, path), path)
+    return PAGE_RESPONSES.stream(spark, path, spread=True)
 
 
 def _add_up_hours(rows: DataFrame) -> DataFrame:
@@ -120,7 +135,9 @@ def _alert_table(spark: SparkSession, folder: str) -> MergedTable:
 def _host_changes(sightings: DataFrame) -> DataFrame:
     """Per host of a batch: a row counting its new URLs, and one for each of its earliest URLs."""
     new_urls = (
-        sightings.where("fetched_at IS NULL").groupBy("host").agg(F.count("*").alias("flagged_urls"))
+        sightings.where("fetched_at IS NULL")
+        .groupBy("host")
+        .agg(F.count("*").alias("flagged_urls"))
     )
     first_times = (
         sightings.dropna(subset="fetched_at")

@@ -44,7 +44,9 @@ class Expected:
         self.data_dir = data_dir
         self.features = {row.feature: row for row in self.table("detector_features")}
         self.terms = {name for name, row in self.features.items() if row.kind == "term"}
-        self.intercept = sum(row.weight for row in self.features.values() if row.kind == "intercept")
+        self.intercept = next(
+            row.weight for row in self.features.values() if row.kind == "intercept"
+        )
         self.nodes = {(row.tree_no, row.node_no): row for row in self.table("detector_nodes")}
         self.pieces = {row.piece: row for row in self.table("subword_pieces")}
         self.requests = {row.request_id: row for row in self.table("page_requests")}.values()
@@ -267,7 +269,8 @@ class Expected:
             total = sum(len(by_hand.tokens(page.text)) for page in pages)
             unknown = self.unknown_tokens(pages)
             known = total - len(unknown)
-            yield host, len(pages), total, known, len(set(unknown)), known / total if total else None
+            share = known / total if total else None
+            yield host, len(pages), total, known, len(set(unknown)), share
 
     def stream_site_alerts(self):
         flagged = [page for page in self.readable if page.flagged]

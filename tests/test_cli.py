@@ -11,7 +11,8 @@ from tests.odd_tables import START, write_table
 
 
 def run(spark, command: str, **options) -> None:
-    main([command, *(f"--{key.replace('_', '-')}={value}" for key, value in options.items())], spark)
+    flags = [f"--{key.replace('_', '-')}={value}" for key, value in options.items()]
+    main([command, *flags], spark)
 
 
 @pytest.mark.parametrize("command", JOBS)

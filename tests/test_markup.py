@@ -12,11 +12,11 @@ from tests import by_hand
 from tests.helpers import rows_of, text_frame
 
 FRAGMENTS = [
-    "<p>", "</p>", "<br/>", "<B class=x>", "<a title='a > b' href=\"?x=1&y=2\">", "<!-- <i>c</i> -->",
+    "<p>", "</p>", "<br/>", "<B class=x>", "<a title='a > b' href=\"?x=1&y=2\">",
     "<!DOCTYPE html>", "<?xml version='1.0'?>", "<script>if (a<b) f('</p>')</script>", "<script/>",
     "<STYLE media=all>p>b{}</STYLE >", "<template>", "</template>", "<template/>", "<scripted>",
     "hurry", " ", "\n", "\xa0", "1<2", "< ", "& ", ">", "&amp;", "&lt;p&gt;", "&nbsp;", "&#x20AC;",
-    "&#128;", "&copy ", "&notit;", "&nothing;", "é",
+    "&#128;", "&copy ", "&notit;", "&nothing;", "é", "<!-- <i>c</i> -->",
 ]
 
 
@@ -38,7 +38,8 @@ def test_text_is_what_stands_between_the_tags(spark):
         "a<template>never closed": "a",
         "a<script>never </scripts> closed": "a",
         "a<!-->b<!--->c<!-- x --!>d</>e</ f>g": "a b c d e g",
-        "&amp;lt; &#0; &#xD800; &#1114112; a&#31;b &#x0000041;": "&lt; \ufffd \ufffd \ufffd a\x1fb A",
+        "&amp;lt; &#0; &#xD800; &#1114112;": "&lt; \ufffd \ufffd \ufffd",
+        "a&#31;b &#x0000041;": "a\x1fb A",
         "&#" + "9" * 5000 + ";": "\ufffd",
         "<script>x</script>": "",
         "": "",

@@ -71,7 +71,6 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, query):
 
 
 def test_only_small_inputs_are_shuffled_to_use_all_cores(spark, small_dir, monkeypatch):
-    documents = tables.DOCUMENTS.load(spark, small_dir)
-    assert "Exchange" in physical_plan(tables.spread(documents))
+    assert "Exchange" in physical_plan(tables.DOCUMENTS.load(spark, small_dir, spread=True))
     monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 100)
-    assert "Exchange" not in physical_plan(tables.spread(documents))
+    assert "Exchange" not in physical_plan(tables.DOCUMENTS.load(spark, small_dir, spread=True))

@@ -117,6 +117,14 @@ def test_verdicts_merge_in_any_order(spark, odd_dir, tmp_path, detectors, either
     assert_same_rows(table.read(), expected_for(odd_dir).refresh_verdict_table())
 
 
+def test_an_older_response_that_lands_late_replaces_nothing(spark, odd_dir, tmp_path, detectors):
+    def job(source: str, output: str):
+        return responses.follow_verdicts(spark, source, output, detectors.linear)
+
+    result = run_with_a_crash(tmp_path, "page_responses", odd_responses(), job)
+    assert_same_rows(result, expected_for(odd_dir).refresh_verdict_table())
+
+
 def test_a_refresh_scores_only_what_is_new(spark, tmp_path, detectors):
     log, output = tmp_path / "log.parquet", str(tmp_path / "out")
 
@@ -132,16 +140,17 @@ def test_a_refresh_scores_only_what_is_new(spark, tmp_path, detectors):
 
 def test_a_rerun_fetches_only_the_missing_requests(spark, tmp_path):
     requests, log = tmp_path / "requests.parquet", tmp_path / "log.parquet"
+    output = str(tmp_path / "out")
     for request_ids, body in [([1], b"old"), ([1, 2, 2], b"new"), ([1, 2], b"newer")]:
         rows = [(number, "http://a.test/", START, START) for number in request_ids]
         write_table(requests, "page_requests", rows)
         write_table(log, "page_responses", [response(1, "http://a.test/", body)])
-        result = requested_urls.fetch_requests(spark, str(requests), str(log), str(tmp_path / "out"))
+        result = requested_urls.fetch_requests(spark, str(requests), str(log), output)
     assert_same_rows(result.select("request_id", "content"), [(1, b"old"), (2, b"new")])
 
 
 def test_a_stopped_fetch_keeps_its_finished_batches(spark, odd_dir, tmp_path, monkeypatch):
-    locations = tables.PAGE_REQUESTS.path(odd_dir), tables.PAGE_RESPONSES.path(odd_dir), str(tmp_path)
+    sources = tables.PAGE_REQUESTS.path(odd_dir), tables.PAGE_RESPONSES.path(odd_dir)
     fetch, batch_sizes = RecordedWeb.fetch, []
 
     def stop_at_the_second_call(web, requests):
@@ -152,8 +161,8 @@ def test_a_stopped_fetch_keeps_its_finished_batches(spark, odd_dir, tmp_path, mo
 
     monkeypatch.setattr(RecordedWeb, "fetch", stop_at_the_second_call)
     with pytest.raises(KeyboardInterrupt):
-        requested_urls.fetch_requests(spark, *locations, batches=2)
-    result = requested_urls.fetch_requests(spark, *locations, batches=2)
+        requested_urls.fetch_requests(spark, *sources, str(tmp_path), batches=2)
+    result = requested_urls.fetch_requests(spark, *sources, str(tmp_path), batches=2)
     assert batch_sizes[0] > 0 and batch_sizes[2:] == [0, batch_sizes[1]]
     assert_same_rows(result, rows_of(run_sql(FETCHED_PAGES, odd_dir)))
 
@@ -162,4 +171,5 @@ def test_rescoring_twice_adds_no_duplicates(spark, odd_dir, tmp_path):
     sources = tables.LABELED_TEXTS.path(odd_dir), tables.PAGE_RESPONSES.path(odd_dir), odd_dir
     for _ in range(2):
         archive.rescore_archive(spark, *sources, str(tmp_path))
-    assert_same_rows(read_current(spark, str(tmp_path)), expected_for(odd_dir).rescore_stored_pages())
+    stored = read_current(spark, str(tmp_path))
+    assert_same_rows(stored, expected_for(odd_dir).rescore_stored_pages())

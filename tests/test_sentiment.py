@@ -1,5 +1,7 @@
 """Subword encoding and the two kinds of sentiment model. All weights are made up for the tests."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,11 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import BertWordPieceTokenizer
 
+from nudgescan.jobs.archive import label_archive
+from nudgescan.plans import inputs
 from nudgescan.sentiment import transformer
 from nudgescan.sentiment.loading import load_sentiment_model
 from nudgescan.sentiment.pieces import WordPieceEncoder, piece_model
-from nudgescan.sources.tables import SUBWORD_PIECES
+from nudgescan.sources.tables import PAGE_RESPONSES, SUBWORD_PIECES
 from tests import by_hand
+from tests.expected import expected_for
 from tests.helpers import assert_same_rows, text_frame
 from tests.onnx_model import attention_graph, attention_logits
 
@@ -77,6 +82,17 @@ def test_padded_batches_give_each_text_its_own_logits(spark, transformer_folder)
         assert row.truncated == (len(pieces) > 510)
 
 
+def test_copies_of_a_response_get_one_row_even_from_an_unsteady_model(spark, odd_dir, tmp_path):
+    class Unsteady:
+        def open(self):
+            return lambda ids: np.random.default_rng().random((len(ids), 2))
+
+    model = replace(inputs.sentiment_model(spark, odd_dir), scorer=Unsteady())
+    labeled = label_archive(spark, PAGE_RESPONSES.path(odd_dir), str(tmp_path), model)
+    readable = [(page.response_id,) for page in expected_for(odd_dir).readable]
+    assert_same_rows(labeled.select("response_id"), readable)
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, transformer_folder, monkeypatch):
     monkeypatch.setattr(transformer, "MAX_FILE_BYTES", 10)
     with pytest.raises(ValueError, match="too large to broadcast"):

@@ -18,14 +18,14 @@ from tests.helpers import assert_same_rows, partition_sizes, rows_of, run_sql
 
 def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, as_if_large, set_conf):
     set_conf({"spark.sql.shuffle.partitions": "32"})
-    rows = spark.range(30_000).withColumn("key", F.expr("element_at(array(0, NULL, id), int(id % 3) + 1)"))
+    rows = [(number, (0, None, number)[number % 3]) for number in range(30_000)]
     joined = per_distinct_key(
-        rows, "key", lambda keys: keys.where("key != 5").withColumn("next", F.col("key") + 1)
-    )
-    keys = {number: (0, None, number)[number % 3] for number in range(30_000)}
-    assert_same_rows(
-        joined, [(number, key, None if key in (None, 5) else key + 1) for number, key in keys.items()]
+        spark.createDataFrame(rows, "id long, key long"),
+        "key",
+        lambda keys: keys.where("key != 5").withColumn("next", F.col("key") + 1),
     )
+    expected = [(number, key, None if key in (None, 5) else key + 1) for number, key in rows]
+    assert_same_rows(joined, expected)
     assert max(partition_sizes(joined)) < 3000
 
 
@@ -64,7 +64,8 @@ def test_redirects_and_requests_resolve_without_any_broadcast(spark, odd_dir, as
 
 
 def test_keyword_lists_too_large_for_one_pass_give_the_same_scores(spark, odd_dir):
-    pages, lists = readable_pages(inputs.responses(spark, odd_dir)), KEYWORD_LISTS.load(spark, odd_dir)
+    pages = readable_pages(inputs.responses(spark, odd_dir))
+    lists = KEYWORD_LISTS.load(spark, odd_dir)
     scores = score_keyword_lists(pages, "response_id", lists, characters_per_pass=25)
     assert_same_rows(scores, expected_for(odd_dir).custom_keyword_scores())
     assert score_keyword_lists(pages, "response_id", lists.limit(0)).isEmpty()

@@ -23,12 +23,13 @@ from tests.expected import expected_for, grouped
 from tests.helpers import assert_same_rows, rows_of, run_sql, text_frame
 
 EXAMPLES = "text_id long, text string, label_index int, side string"
+IS_CLASS = "label_index BETWEEN 0 AND 99"
 
 
 @pytest.fixture(scope="module")
 def buckets(sample_dir) -> dict[int, int]:
     """The bucket of every row that a classifier can learn from."""
-    sql = f"SELECT text_id, bucket FROM ({corpus_sql.TEXT_SIDES}) WHERE label_index BETWEEN 0 AND 99"
+    sql = f"SELECT text_id, bucket FROM ({corpus_sql.TEXT_SIDES}) WHERE {IS_CLASS}"
     return dict(rows_of(run_sql(sql, sample_dir)))
 
 
@@ -38,7 +39,8 @@ def buckets(sample_dir) -> dict[int, int]:
 )
 def test_classifiers_do_well_on_held_out_rows(spark, sample_dir, buckets, query, accuracy, auroc):
     rows = query(spark, sample_dir).collect()
-    assert sorted(row.text_id for row in rows) == sorted(key for key in buckets if buckets[key] >= 80)
+    held_out = [text_id for text_id, bucket in buckets.items() if bucket >= 80]
+    assert sorted(row.text_id for row in rows) == sorted(held_out)
     assert fmean(row.prediction == row.label_index for row in rows) >= accuracy
     assert by_hand.auroc((row.label_index, row.probability) for row in rows) >= auroc
     assert all(0 <= row.probability <= 1 for row in rows)
@@ -52,7 +54,7 @@ def test_a_training_run_repeats_and_saves_the_selected_model(spark, sample_dir,
     assert_same_rows(read_current(spark, str(tmp_path / "metrics")), first)
 
     linear, forest = first
-    usable = f"FROM ({corpus_sql.PREPARED_RECORDS}) WHERE label_index BETWEEN 0 AND 99"
+    usable = f"FROM ({corpus_sql.PREPARED_RECORDS}) WHERE {IS_CLASS}"
     for row in first:
         assert row.train_rows + row.test_rows == row.corpus_rows == len(run_sql(usable, sample_dir))
         assert row.test_rows / row.corpus_rows == pytest.approx(0.2, abs=0.04)
@@ -60,7 +62,8 @@ def test_a_training_run_repeats_and_saves_the_selected_model(spark, sample_dir,
     assert forest.selected == (forest.accuracy > linear.accuracy) != linear.selected
     assert max(linear.accuracy, forest.accuracy) >= 0.78
 
-    loaded, texts = load_detector(spark, str(tmp_path / "detector")), inputs.texts(spark, sample_dir)
+    loaded = load_detector(spark, str(tmp_path / "detector"))
+    texts = inputs.texts(spark, sample_dir)
     assert loaded.name == (forest if forest.selected else linear).model
     assert_same_rows(loaded.classify(texts), rows_of(detector.classify(texts)))
 
@@ -134,10 +137,10 @@ def test_a_corpus_of_one_class_gives_detectors_that_never_flag(spark):
 
 def test_categories_are_learned(spark, sample_dir):
     predicted = training.train_category_classifier(spark, sample_dir)
-    expected = f"""
+    sql = f"""
         SELECT text_id, lower(trim(category, ' ')) AS class FROM ({corpus_sql.TEST_ROWS})
         WHERE class != ''"""
-    assert_same_rows(predicted.select("text_id", "category"), rows_of(run_sql(expected, sample_dir)))
+    assert_same_rows(predicted.select("text_id", "category"), rows_of(run_sql(sql, sample_dir)))
     assert fmean(row.category == row.predicted_category for row in predicted.collect()) >= 0.75
 
 
@@ -162,7 +165,8 @@ def test_the_search_selects_the_simplest_of_the_most_accurate(spark, sample_dir,
 
 
 def test_terms_add_to_what_the_scalars_tell(spark, sample_dir):
-    rows = {row.feature_set: row for row in training.compare_feature_sets(spark, sample_dir).collect()}
+    compared = training.compare_feature_sets(spark, sample_dir)
+    rows = {row.feature_set: row for row in compared.collect()}
     terms = len(run_sql(corpus_sql.VOCABULARY, sample_dir))
     widths = {"keywords": 3, "scalars": 5, "tfidf": terms, "all": terms + 5}
     assert {name: row.feature_count for name, row in rows.items()} == widths

@@ -17,7 +17,8 @@ def test_a_worked_example(spark):
     assert (vocabulary.terms, vocabulary.corpus_rows) == (["a", "b"], 4)
     assert vocabulary.idf == pytest.approx([math.log(5 / 4), math.log(5 / 3)])
     vector = vocabulary.vectorizer().transform(rows).where("text = 'a A b'").first().features
-    assert vector.toArray() == pytest.approx([2 * math.log(5 / 4), math.log(5 / 3), 0, 0, 0, 3, 0.2])
+    weights, scalars = [2 * math.log(5 / 4), math.log(5 / 3)], [0, 0, 0, 3, 0.2]
+    assert vector.toArray() == pytest.approx(weights + scalars)
 
 
 def test_ties_at_the_cut_go_to_the_term_that_sorts_first(spark):
