@@ -50,6 +50,7 @@ JOBS: dict[str, Callable[..., DataFrame | TrainingResult]] = {
 
 _OPTIONS = {
     "corpus": {"help": "folder of tab-separated annotation files"},
+    "fields": {"type": lambda names: names.split(","), "help": "the files' columns, with commas"},
     "annotations": {"help": "Parquet table of annotated texts"},
     "requests": {"help": "Parquet table of requested URLs"},
     "responses": {"help": "Parquet log of HTTP exchanges"},

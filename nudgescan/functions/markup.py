@@ -39,7 +39,9 @@ _MARKUP = re.compile(
       | /?[a-z] {_TAG_REST}
       | !--(?: -?> | .*? (?: --!?> | \Z))
       | [/!?] [^>]*+>?
-    )""",
+    )
+    (?: \s*+ <(?!script|style|/?template) /?[a-z] {_TAG_REST} )*+  # plain tags right behind it
+    """,
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _CHARACTER_REFERENCE = re.compile(r"&(?:#(?:0*([0-9]+)|[xX]0*([0-9a-fA-F]+))|[0-9a-zA-Z]{2,32});?")

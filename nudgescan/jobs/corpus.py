@@ -1,4 +1,6 @@
-"""Jobs over a folder of annotation files."""
+"""Jobs over a folder of annotation files, whose columns are named by ``fields``."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,52 +24,65 @@ from nudgescan.operators.corpus import (
     with_drop_reason,
 )
 from nudgescan.operators.splits import TEST_SIDE, split_at_random, with_content_ids
-from nudgescan.sources.annotation_files import list_annotation_files, read_annotations
+from nudgescan.sources.annotation_files import FIELDS, list_annotation_files, read_annotations
 from nudgescan.sources.tables import DETECTOR_FEATURES, DETECTOR_NODES
-from nudgescan.storage.files import join_path
+from nudgescan.storage.files import exists, join_path
 from nudgescan.storage.results import replace_table
 from nudgescan.storage.scratch import checkpointed
 
 
-def audit_corpus(spark: SparkSession, corpus: str, quarantine: str) -> DataFrame:
+def audit_corpus(
+    spark: SparkSession, corpus: str, quarantine: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
     """Count the kept and dropped records of each file, and set the dropped ones aside.
 
     ``quarantine`` becomes a versioned table of the dropped records with file name and reason.
     """
-    records = read_annotations(spark, corpus)
+    records = read_annotations(spark, corpus, fields)
     replace_table(with_drop_reason(records).dropna(subset="reason"), quarantine)
     return count_by_file(records, list_annotation_files(spark, corpus))
 
 
-def preprocess_corpus(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+def preprocess_corpus(
+    spark: SparkSession, corpus: str, output: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
     """Clean annotation files and add the text features, with the extended social-proof list.
 
     ``output`` becomes a versioned table.
     """
-    records = read_annotations(spark, corpus).drop("file_name")
+    records = read_annotations(spark, corpus, fields).drop("file_name")
     return replace_table(prepare_corpus(records, EXTENDED_LISTS), output)
 
 
 def train_from_files(
-    spark: SparkSession, corpus: str, output: str, fit_features_on: FeatureRows = "all"
+    spark: SparkSession,
+    corpus: str,
+    output: str,
+    fit_features_on: FeatureRows = "all",
+    fields: Sequence[str] = FIELDS,
 ) -> TrainingResult:
     """Fit both classifiers on annotation files, measure them and save the better one.
 
     Publishes the next versions of ``<output>/detector`` and ``<output>/metrics``.
     """
-    records = keep_classes(clean_corpus(read_annotations(spark, corpus)))
+    records = keep_classes(clean_corpus(read_annotations(spark, corpus, fields)))
     detector, metrics = train_and_select(_examples(records), fit_features_on)
     detector.save(spark, join_path(output, "detector"))
     return TrainingResult(detector, replace_table(metrics, join_path(output, "metrics")))
 
 
-def train_tables(spark: SparkSession, corpus: str, models: str) -> DataFrame:
+def train_tables(
+    spark: SparkSession, corpus: str, models: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
     """Fit both classifiers on annotation files and write them as detector tables.
 
     The tables hold two classes, so every label above 0 counts as 1. Tables that are already in
     ``models`` are never replaced. Returns how the written models do on the held-out records.
     """
-    records = clean_corpus(read_annotations(spark, corpus))
+    for table in (DETECTOR_FEATURES, DETECTOR_NODES):
+        if exists(spark, table.path(models)):
+            raise FileExistsError(f"{table.path(models)} exists")
+    records = clean_corpus(read_annotations(spark, corpus, fields))
     examples = _examples(records.selectExpr("text", "int(label_index > 0) AS label_index"))
     trainer = Trainer.prepare(examples, fit_features_on="train")
     linear, forest = trainer.fit(logistic_regression(), random_forest())

@@ -4,6 +4,7 @@ A failed fetch stays a row. ``output`` is a keyed table: a rerun works only on t
 have no row in it yet.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from nudgescan.jobs.corpus import train_from_files
 from nudgescan.models.detector import Detector
 from nudgescan.operators.verdicts import answer_requests
 from nudgescan.sentiment.model import SentimentModel
+from nudgescan.sources.annotation_files import FIELDS
 from nudgescan.sources.http_client import FetchSettings
 from nudgescan.sources.live_web import crawl
 from nudgescan.sources.recorded_web import RecordedWeb
@@ -82,13 +84,14 @@ def train_and_analyze(
     responses: str,
     output: str,
     sentiment_model: SentimentModel | None = None,
+    fields: Sequence[str] = FIELDS,
 ) -> DataFrame:
     """Train a detector on annotation files, then answer every request with it.
 
     Publishes the next versions of ``detector``, ``metrics`` and ``results`` in ``output``. A new
     detector answers all requests anew, so one version never mixes two models.
     """
-    detector = train_from_files(spark, corpus, output).detector
+    detector = train_from_files(spark, corpus, output, fields=fields).detector
     wanted = _distinct_requests(spark, requests).withColumn("model", F.lit(detector.name))
     answers = answer_requests(wanted, _recorded_web(spark, responses), detector, sentiment_model)
     return replace_table(answers, join_path(output, "results"))

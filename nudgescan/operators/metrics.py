@@ -137,9 +137,14 @@ def for_every_key(keys: DataFrame, measured: DataFrame) -> DataFrame:
 
 
 def mark_most_accurate(candidates: DataFrame, *preference: str | Column) -> DataFrame:
-    """Add ``selected`` to one row per candidate: best ``accuracy``, then first by preference."""
-    ranking = Window.orderBy(F.desc_nulls_last("accuracy"), *preference)
-    return candidates.withColumn("selected", F.row_number().over(ranking) == 1)
+    """Add ``selected`` to a handful of rows: best ``accuracy``, then first by preference."""
+    row = F.struct(*candidates.columns).alias("row")
+    rank = F.struct(-F.coalesce("accuracy", F.lit(-1.0)), *preference, row)
+    return (
+        candidates.agg(F.sort_array(F.collect_list(rank)).alias("ranking"))
+        .select(F.posexplode("ranking"))
+        .selectExpr("col.row.*", "pos = 0 AS selected")
+    )
 
 
 def _aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame:

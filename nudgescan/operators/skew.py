@@ -49,10 +49,18 @@ class LookupTable:
         return cls(stored, key, _measured_bytes(stored) <= _broadcast_bytes(rows.sparkSession))
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Left-join the table to distinct rows: by broadcast if it fits, else by a salted join."""
+        """Left-join the table to distinct rows: by broadcast if it fits, else by a salted join.
+
+        If the rows have few keys, a large table is only scanned for them and not shuffled.
+        """
         if self.fits_broadcast:
             return _left_join(rows, F.broadcast(self.rows), [self.key])
-        return per_distinct_key(rows, self.key, lambda keys: keys.join(self.rows, self.key))
+
+        def find(keys: DataFrame) -> DataFrame:
+            wanted = LookupTable.build(keys, self.key)
+            return wanted.rows.join(wanted.prefilter(self.rows).hint("merge"), self.key)
+
+        return per_distinct_key(rows, self.key, find)
 
     def prefilter(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose key the table lacks, if that is possible without shuffling them."""

@@ -1,6 +1,6 @@
 """Counting and ranking the terms of a corpus."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOCABULARY_SIZE = 1000
@@ -42,19 +42,22 @@ def rank_terms(
     Adds ``term_no``, ``corpus_rows`` and ``idf``. Ties go to the term that sorts first, so the
     result does not depend on partitioning.
     """
-    order = [F.expr("term != ''"), F.desc("total_count"), F.col("term")]
-    # The window follows the limit, so it sees the empty term and at most `size` others.
-    ranked = Window.orderBy(*order)
+    # The empty term sorts first and is in every row. Only it and `size` others are collected.
+    entry = "struct(term != '', -total_count, term, total_count, row_count)"
     return (
         statistics.where(F.col("row_count") >= min_rows)
-        .orderBy(*order)
+        .selectExpr(f"{entry} AS entry")
+        .orderBy("entry")
         .limit(size + 1)
-        .withColumns(
-            {
-                "term_no": F.row_number().over(ranked) - 2,
-                "corpus_rows": F.first("row_count").over(ranked),
-            }
+        .selectExpr("sort_array(collect_list(entry)) AS entries")
+        .selectExpr("get(entries, 0).row_count AS corpus_rows", "posexplode(entries)")
+        .where("pos > 0")
+        .selectExpr(
+            "col.term",
+            "pos - 1 AS term_no",
+            "col.total_count",
+            "col.row_count",
+            "corpus_rows",
+            "ln((corpus_rows + 1) / (col.row_count + 1)) AS idf",
         )
-        .where("term_no >= 0")
-        .withColumn("idf", F.expr("ln((corpus_rows + 1) / (row_count + 1))"))
     )

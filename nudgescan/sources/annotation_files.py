@@ -1,7 +1,10 @@
 """Tab-separated annotation files: ``page_id``, ``text``, ``label``, ``category`` under a header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from nudgescan.concurrency import task_count
 from nudgescan.sources.tables import stream_options
@@ -12,25 +15,25 @@ MAX_LINES_PER_PIECE = 1_000_000
 # Spark's parser reserves room for a line's fields, also the ignored ones, and fails beyond it.
 MAX_FIELDS_PER_LINE = 250_000
 
-# Every field is read as text, so a bad value costs that value and never the row or the job.
-_SCHEMA = ", ".join(f"{field} string" for field in FIELDS)
 _OPTIONS = {"sep": "\t", "header": True, "mode": "PERMISSIVE", "maxColumns": MAX_FIELDS_PER_LINE}
 _PIECE = "piece"
 
 
-def read_annotations(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per record of the files in a folder: ``file_name`` and the four fields.
+def read_annotations(spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """One row per record of the files in a folder: ``file_name`` and the ``fields``.
 
     Fields are taken by position. Blank lines are skipped, missing and empty fields are null, extra
     fields are ignored, and an unclosed quote takes the rest of its line only.
     """
-    return _records(spark.read.schema(_SCHEMA).options(**_OPTIONS).csv(folder))
+    return _records(spark.read.schema(_schema(fields)).options(**_OPTIONS).csv(folder), fields)
 
 
-def stream_annotations(spark: SparkSession, folder: str) -> DataFrame:
+def stream_annotations(
+    spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS
+) -> DataFrame:
     """The records of :func:`read_annotations`, as the files land in the folder."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_OPTIONS, **stream_options(spark))
-    return _records(reader.csv(folder))
+    reader = spark.readStream.schema(_schema(fields)).options(**_OPTIONS, **stream_options(spark))
+    return _records(reader.csv(folder), fields)
 
 
 def list_annotation_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,9 +69,15 @@ def write_annotation_files(lines: DataFrame, folder: str) -> None:
     )
 
 
-def _records(files: DataFrame) -> DataFrame:
-    page_id = F.regexp_extract("page_id", r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
-    return files.select(_file_name(files), page_id.alias("page_id"), *FIELDS[1:])
+def _schema(fields: Sequence[str]) -> StructType:
+    """Every field is read as text, so a bad value costs that value and never the row or the job."""
+    return StructType([StructField(field, StringType()) for field in fields])
+
+
+def _records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
+    page_id = F.regexp_extract("page_id", r"\A[+-]?[0-9]+\z", 0).try_cast("bigint").alias("page_id")
+    columns = [page_id if field == "page_id" else field for field in fields]
+    return files.select(_file_name(files), *columns)
 
 
 def _file_name(files: DataFrame) -> Column:

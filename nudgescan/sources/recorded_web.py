@@ -57,7 +57,7 @@ class RecordedWeb:
     def prepared_reader(self, digest: Transformation) -> Transformation:
         """:meth:`read` for many batches of requests: all pages are digested once, up front.
 
-        A batch then costs a lookup in the digests and never touches the bodies again.
+        A batch then costs a scan of the digests at most, and never touches the bodies again.
         """
         pages = with_text(_successful_pages(self._responses)).selectExpr("url AS final_url", "text")
         digests = LookupTable.build(digest(pages), "final_url")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from nudgescan.storage.files import join_path
-from nudgescan.storage.scratch import cached
+from nudgescan.storage.scratch import temporary_folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -39,12 +39,14 @@ def reading_once(handler: BatchHandler) -> BatchHandler:
     """Wrap the handler of a stateful stream so that each batch is computed exactly once.
 
     The state advances only when a batch is computed, which a handler that skips a replay would not
-    do and one with a self-join would do twice.
+    do. One with a self-join would do it twice, even if the batch were cached, so it is written out.
     """
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with cached(batch):
-            handler(batch, batch_no)
+        spark = batch.sparkSession
+        with temporary_folder(spark, "batch") as folder:
+            batch.write.parquet(folder)
+            handler(spark.read.schema(batch.schema).parquet(folder), batch_no)
 
     return handle
 

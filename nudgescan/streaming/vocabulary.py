@@ -1,5 +1,7 @@
 """Keeping the vocabulary current as annotation files land."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nudgescan.operators.corpus import prepare_corpus
@@ -9,13 +11,17 @@ from nudgescan.operators.terms import (
     rank_terms,
     term_statistics,
 )
-from nudgescan.sources.annotation_files import stream_annotations
+from nudgescan.sources.annotation_files import FIELDS, stream_annotations
 from nudgescan.storage.merged import MergedTable
 from nudgescan.streaming.runner import run_stream
 
 
 def follow_vocabulary(
-    spark: SparkSession, corpus: str, output: str, poll_seconds: int | None = None
+    spark: SparkSession,
+    corpus: str,
+    output: str,
+    fields: Sequence[str] = FIELDS,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep running counts of all terms in the arriving files, and rank the vocabulary from them.
 
@@ -26,7 +32,7 @@ def follow_vocabulary(
     def count_terms(batch: DataFrame, batch_no: int) -> None:
         table.merge(term_statistics(batch), batch_no)
 
-    tokenized = prepare_corpus(stream_annotations(spark, corpus)).select("words_array")
+    tokenized = prepare_corpus(stream_annotations(spark, corpus, fields)).select("words_array")
     run_stream(spark, tokenized.writeStream.foreachBatch(count_terms), output, poll_seconds)
     return rank_terms(table.read()).select("term", "term_no", "total_count", "row_count", "idf")
 

@@ -42,6 +42,19 @@ def test_the_scoring_job_takes_what_the_training_job_saved(spark, small_dir, tmp
     assert answers.where("(prediction IS NULL) = (error IS NULL)").isEmpty()
 
 
+def test_files_with_other_columns_are_preprocessed(spark, tmp_path):
+    corpus, output = tmp_path / "one.tsv", tmp_path / "prepared"
+    corpus.write_text("class\twho\twording\n1\tann\tFake reviews\nx\tbob\tdropped\n")
+    run(spark, "preprocess", corpus=corpus, output=output, fields="label,annotator,text")
+    prepared = read_current(spark, str(output))
+    assert_same_rows(prepared.select("annotator", "social_proof_score"), [("ann", 2)])
+
+
+def test_detector_tables_are_never_replaced(spark, odd_dir, tmp_path):
+    with pytest.raises(FileExistsError, match="detector_features"):
+        run(spark, "train-tables", corpus=tmp_path, models=odd_dir)
+
+
 def test_a_stream_can_use_the_forest_of_the_detector_tables(spark, odd_dir, tmp_path):
     run(
         spark,
