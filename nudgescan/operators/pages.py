@@ -1,9 +1,12 @@
 """From recorded responses to the text of pages.
 
-A response log may hold copies of a row. The operators here keep them: callers score first and
-call :func:`once_per_response` on the few columns they need, so bodies are not shuffled for that.
+A response log may hold copies of a row. The operators here drop only those that meet in one batch,
+which needs no shuffle and keeps a much-repeated response from being scored over and over. Callers
+score first and then drop the rest with :func:`once_per_response`, from the few columns they need.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ def page_body() -> Column:
 
 def with_text(responses: DataFrame) -> DataFrame:
     """Replace ``content`` by ``text``: null unless the status is 200, '' for a page without any."""
-    return with_costly_column(responses, "text", body_text(page_body())).drop("content")
+    texts = _unless_copy(F.array(body_text(page_body())))
+    return responses.withColumn("text", F.explode(texts)).drop("content")
 
 
 def with_html_text(pages: DataFrame) -> DataFrame:
@@ -36,9 +40,10 @@ def readable_pages(responses: DataFrame) -> DataFrame:
 
 def page_passages(responses: DataFrame) -> DataFrame:
     """One row per passage of every readable page: its ``passage_no`` from 1 and its ``text``."""
+    passages = _unless_copy(body_passages(page_body()))
     return (
         responses.where(F.col("status") == OK_STATUS)
-        .select("*", F.posexplode(body_passages(page_body())).alias("passage_no", "text"))
+        .select("*", F.posexplode(passages).alias("passage_no", "text"))
         .withColumn("passage_no", F.col("passage_no") + 1)
         .drop("content")
     )
@@ -59,5 +64,18 @@ def latest_per_url(responses: DataFrame, *columns: str | Column) -> DataFrame:
 
 
 def current_pages(responses: DataFrame, *columns: str) -> DataFrame:
-    """Each URL's latest response with ``status`` and ``content``; error pages shed their body."""
-    return latest_per_url(responses, "status", page_body().alias("content"), *columns)
+    """Each URL's latest response with its id, status and content; error pages shed their body."""
+    body = page_body().alias("content")
+    return latest_per_url(responses, "response_id", "status", body, *columns)
+
+
+def _unless_copy(values: Column) -> Column:
+    """Null, which explodes into no row, if the Arrow batch has had this response before."""
+
+    @F.arrow_udf("boolean")
+    def is_first(response_ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(response_ids), bool)
+        first[np.unique(response_ids, return_index=True)[1]] = True
+        return pa.array(first)
+
+    return F.when(is_first("response_id"), values)

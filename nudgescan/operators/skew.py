@@ -12,6 +12,9 @@ from nudgescan.concurrency import task_count
 from nudgescan.storage.scratch import checkpointed
 
 SLICE = "_slice"
+# Every task reports the salts it saw for a hot key to one other task, so their number is limited.
+MAX_SALTS = 2048
+
 _SALT = "_salt"
 _FIELD_OVERHEAD_BYTES = 16
 
@@ -23,11 +26,11 @@ def per_distinct_key(
 
     ``compute`` gets one row per key, may drop rows and add columns, and keeps the columns it got.
     The join is salted by the content of the rows, which must be distinct. A result is copied only
-    to the salts that its key occurs with: a hot key is spread over all tasks, and a key that occurs
-    once is not copied at all.
+    to the salts that its key occurs with: a hot key is spread over many tasks, and a key that
+    occurs once is not copied at all.
     """
-    salt = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession)))
-    salted = rows.withColumn(_SALT, salt)
+    salts = min(task_count(rows.sparkSession), MAX_SALTS)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     keys = salted.dropna(subset=key).groupBy(key).agg(F.collect_set(_SALT).alias(_SALT))
     results = compute(keys).withColumn(_SALT, F.explode(_SALT))
     # Spark's size estimates know nothing of the copies, so it must not choose to broadcast them.

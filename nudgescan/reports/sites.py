@@ -64,7 +64,7 @@ def most_manipulative_pages(
     responses: DataFrame, detector: LinearDetector, count: int = PAGES_PER_SITE
 ) -> DataFrame:
     """Per host, the flagged current pages with the largest margins."""
-    pages = readable_pages(current_pages(responses, "host", "response_id"))
+    pages = readable_pages(current_pages(responses, "host"))
     flagged = detector.classify(pages).where("prediction")
     return top_per_group(flagged, "host", [F.desc("margin"), F.col("response_id")], count).select(
         "host", "place", "url", "response_id", "margin"

@@ -51,7 +51,7 @@ class RecordedWeb:
         ``digest`` may turn ``text`` into other columns before it is copied to the requests.
         """
         return self._per_final_page(
-            requests, _successful_pages, lambda pages: digest(with_text(pages).drop("status"))
+            requests, _successful_pages, lambda pages: digest(_texts(pages))
         ).drop("final_url")
 
     def prepared_reader(self, digest: Transformation) -> Transformation:
@@ -59,7 +59,7 @@ class RecordedWeb:
 
         A batch then costs a scan of the digests at most, and never touches the bodies again.
         """
-        pages = with_text(_successful_pages(self._responses)).selectExpr("url AS final_url", "text")
+        pages = _texts(_successful_pages(self._responses)).withColumnRenamed("url", "final_url")
         digests = LookupTable.build(digest(pages), "final_url")
         return lambda requests: digests.attach(self._route(requests)).drop("final_url")
 
@@ -85,3 +85,7 @@ class RecordedWeb:
 
 def _successful_pages(responses: DataFrame) -> DataFrame:
     return current_pages(responses).where(F.col("status") == OK_STATUS)
+
+
+def _texts(pages: DataFrame) -> DataFrame:
+    return with_text(pages).drop("response_id", "status")

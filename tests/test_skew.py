@@ -7,13 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from nudgescan.operators.custom_keywords import score_keyword_lists
-from nudgescan.operators.pages import readable_pages
+from nudgescan.operators.pages import page_passages, readable_pages
 from nudgescan.operators.skew import LookupTable, changed_rows, per_distinct_key
 from nudgescan.plans import inputs, requested_urls
 from nudgescan.plans.requested_urls_sql import FETCHED_PAGES, REDIRECT_OUTCOMES
 from nudgescan.sources.tables import KEYWORD_LISTS, collect_bounded
 from tests.expected import expected_for
-from tests.helpers import assert_same_rows, partition_sizes, rows_of, run_sql
+from tests.helpers import assert_same_rows, partition_sizes, physical_plan, rows_of, run_sql
 
 
 def test_hot_and_null_keys_are_spread_over_the_tasks_of_a_join(spark, as_if_large, set_conf):
@@ -39,6 +39,15 @@ def test_a_lookup_table_is_broadcast_only_below_the_threshold(spark, set_conf):
         assert_same_rows(table.attach(rows), expected)
 
 
+def test_a_much_repeated_response_reaches_scoring_once_per_batch(spark):
+    responses = spark.range(0, 9000, 1, 2).selectExpr(
+        "if(id % 3 = 0, 0, id) AS response_id", "200 AS status", "binary('<p>a<p>b') AS content"
+    )
+    assert readable_pages(responses).count() == 6000 + 2
+    assert page_passages(responses).count() == 2 * (6000 + 2)
+    assert physical_plan(readable_pages(responses)).count("ArrowEvalPython") == 1
+
+
 def test_changes_are_found_across_the_slices_of_a_hot_key(spark, as_if_large, set_conf):
     set_conf({"spark.sql.shuffle.partitions": "40"})
     draw = random.Random(3)
