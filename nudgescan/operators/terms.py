@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most terms that a vocabulary keeps, and the fewest rows that a term must occur in.
 VOCABULARY_SIZE = 1000
 MIN_ROWS = 2
+
 STATISTICS_SCHEMA = "term string, total_count bigint, row_count bigint"
 
 

@@ -8,6 +8,7 @@ from nudgescan.operators.pages import HAS_TEXT
 from nudgescan.sentiment.model import SentimentModel
 from nudgescan.sources.recorded_web import RecordedWeb
 
+# The error that a request gets when its page gives no text, for whatever reason.
 FAILURE = "Failed to retrieve data"
 ANSWER_COLUMNS = ("prediction", "sentiment", "error")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nudgescan.functions.expressions import with_costly_column
 
+# The input length of the model, special tokens included.
 MAX_TOKENS = 512
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nudgescan.functions.urls import is_web_url, url_host
 from nudgescan.operators.pages import latest_per_url
 from nudgescan.operators.redirects import MAX_REDIRECTS, redirect_target
+from nudgescan.operators.skew import LookupTable
 from nudgescan.sources.http_client import FetchSettings, HttpClient
 from nudgescan.sources.tables import PAGE_RESPONSES
 from nudgescan.storage.files import exists
@@ -50,27 +51,29 @@ def crawl(
     Responses from before ``refetch_before`` do not count as fetched.
     """
     spark = requests.sparkSession
-    frontier = visited = _web_urls(requests)
+    frontier = _web_urls(requests)
+    visited = frontier.rows
     for _ in range(MAX_REDIRECTS + 1):
-        if frontier.isEmpty():
+        if frontier.rows.isEmpty():
             break
-        known = _read_log(spark, log_folder)
+        known = frontier.prefilter(_read_log(spark, log_folder))
         if refetch_before is not None:
             known = known.where(F.col("fetched_at") >= refetch_before)
-        missing = frontier.join(known.select("url").distinct(), "url", "left_anti")
+        missing = frontier.rows.join(known.select("url").distinct(), "url", "left_anti")
         _fetch_in_steps(checkpointed(missing), log_folder, settings)
+        fetched = frontier.prefilter(_read_log(spark, log_folder))
         targets = (
-            latest_per_url(_read_log(spark, log_folder), redirect_target().alias("target"))
-            .join(frontier, "url", "left_semi")
+            latest_per_url(fetched, redirect_target().alias("target"))
+            .join(frontier.rows, "url", "left_semi")
             .selectExpr("target AS url")
         )
         frontier = _web_urls(targets.distinct().join(visited, "url", "left_anti"))
-        visited = visited.union(frontier)
+        visited = visited.union(frontier.rows)
     return _read_log(spark, log_folder)
 
 
-def _web_urls(rows: DataFrame) -> DataFrame:
-    return checkpointed(rows.select("url").where(is_web_url(F.col("url"))).distinct())
+def _web_urls(rows: DataFrame) -> LookupTable:
+    return LookupTable.build(rows.select("url").where(is_web_url(F.col("url"))).distinct(), "url")
 
 
 def _read_log(spark: SparkSession, folder: str) -> DataFrame:

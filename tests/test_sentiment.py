@@ -1,5 +1,7 @@
 """Subword encoding and the two kinds of sentiment model. All weights are made up for the tests."""
 
+import subprocess
+import sys
 from dataclasses import replace
 
 import numpy as np
@@ -7,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import BertWordPieceTokenizer
 
 from nudgescan.jobs.archive import label_archive
@@ -41,6 +44,17 @@ def test_a_vocabulary_needs_the_special_pieces():
         WordPieceEncoder(PIECES[:2], np.arange(2))
 
 
+def test_an_encoder_runs_where_the_library_is_not_installed():
+    script = """
+import pickle, sys, pyarrow
+sys.modules["nudgescan"] = None
+print(pickle.load(sys.stdin.buffer).encode(pyarrow.array(["Good"]))[0].to_pylist())
+"""
+    encoder = cloudpickle.dumps(WordPieceEncoder(PIECES, np.arange(len(PIECES))))
+    printed = subprocess.check_output([sys.executable, "-c", script], input=encoder)
+    assert printed.strip() == b"[[2, 4, 3]]"
+
+
 def test_ties_are_negative_and_only_510_pieces_count(spark):
     rows = [(n, one, float(one == "bad"), float(one == "good")) for n, one in enumerate(PIECES)]
     model = piece_model(spark.createDataFrame(rows, SUBWORD_PIECES.schema))
