@@ -1,19 +1,23 @@
 """Models that are fitted to be read: which features matter, and by how much."""
 
+import math
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nudgescan.functions.keywords import BUILT_IN_LISTS
 from nudgescan.operators.features import KEYWORD_SCORES, add_text_features
-from nudgescan.storage.scratch import checkpointed
+from nudgescan.sources.tables import collect_bounded
 
 _TESTED_FEATURE = re.compile(r"If \(feature (\d+) ")
+_SCORE_COMBINATIONS = math.prod(len(keywords) + 1 for keywords in BUILT_IN_LISTS.values())
+_MAX_NEWTON_STEPS = 100
+_TOLERANCE = 1e-10
 
 
 def forest_importances(
@@ -34,22 +38,47 @@ def forest_importances(
 def keyword_coefficients(corpus: DataFrame) -> DataFrame:
     """The maximum-likelihood log-odds per point of each keyword score, and the intercept.
 
-    The scores are small integers, so a corpus of any size collapses into a few thousand weighted
-    rows in one pass, and the iterations run on those. An empty corpus gives null coefficients.
+    The scores are small integers, so one pass collapses a corpus of any size into counts for a few
+    thousand combinations at most, which is all that the likelihood depends on.
     """
-    cells = checkpointed(
+    combinations = (
         add_text_features(corpus)
-        .groupBy(*KEYWORD_SCORES, F.expr("double(label_index > 0) AS label"))
-        .count()
+        .groupBy(*KEYWORD_SCORES)
+        .agg(F.count_if(F.col("label_index") > 0), F.count("*"))
     )
-    coefficients = [None] * (1 + len(KEYWORD_SCORES))
-    if not cells.isEmpty():
-        assembler = VectorAssembler(inputCols=list(KEYWORD_SCORES), outputCol="features")
-        regression = GeneralizedLinearRegression(family="binomial", weightCol="count", tol=1e-9)
-        model = regression.fit(assembler.transform(cells))
-        coefficients = [model.intercept, *model.coefficients]
+    rows = sorted(collect_bounded(combinations, _SCORE_COMBINATIONS, "the table of scores"))
+    *scores, positives, totals = np.array(rows, float).reshape(-1, len(combinations.columns)).T
+    design = np.column_stack([np.ones(len(rows)), *scores])
     columns = {
         "feature": ["intercept", *KEYWORD_SCORES],
-        "coefficient": pa.array(coefficients, pa.float64()),
+        "coefficient": _maximize_likelihood(design, positives, totals),
     }
     return corpus.sparkSession.createDataFrame(pa.table(columns))
+
+
+def _maximize_likelihood(
+    design: np.ndarray, positives: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """Newton's method, halving any step that makes the fit worse.
+
+    Spark's generalized linear model takes full steps, and diverges when a few long, harmless texts
+    hold most of the keywords.
+    """
+
+    def loss(coefficients: np.ndarray) -> float:
+        margins = design @ coefficients
+        return totals @ np.logaddexp(0, margins) - positives @ margins
+
+    fitted = np.zeros(design.shape[1])
+    for _ in range(_MAX_NEWTON_STEPS):
+        chances = np.exp(-np.logaddexp(0, -design @ fitted))
+        gradient = design.T @ (positives - totals * chances)
+        curvature = design.T * (totals * chances * (1 - chances)) @ design
+        step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
+        acceptable = loss(fitted) + _TOLERANCE * totals.sum()
+        while loss(fitted + step) > acceptable:
+            step /= 2
+        fitted += step
+        if np.abs(step).max() < _TOLERANCE:
+            break
+    return fitted

@@ -182,13 +182,14 @@ def test_importances_add_up_over_the_features_that_split(spark, sample_dir):
     assert all((row.importance > 0) == (row.splits > 0) for row in rows)
 
 
-def test_the_keyword_model_maximizes_the_likelihood(spark, sample_dir):
-    fitted = dict(rows_of(training.fit_keyword_model(spark, sample_dir)))
+@pytest.mark.parametrize("data_dir", ["sample_dir", "large_dir", "odd_dir"], indirect=True)
+def test_the_keyword_model_maximizes_the_likelihood(spark, data_dir):
+    fitted = dict(rows_of(training.fit_keyword_model(spark, data_dir)))
     sql = f"""
         SELECT (label_index > 0)::INT, {", ".join(fitted)}
         FROM (SELECT 1 AS intercept, * FROM ({corpus_sql.CLEAN_CORPUS}))
         JOIN ({texts_sql.TEXT_FEATURES}) USING (text_id)"""
-    data = np.array(rows_of(run_sql(sql, sample_dir)))
+    data = np.array(rows_of(run_sql(sql, data_dir)))
     labels, design = data[:, 0], data[:, 1:]
     residuals = labels - 1 / (1 + np.exp(-design @ list(fitted.values())))
     assert design.T @ residuals == pytest.approx(np.zeros(4), abs=1e-7)
