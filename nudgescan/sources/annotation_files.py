@@ -75,9 +75,16 @@ def _schema(fields: Sequence[str]) -> StructType:
 
 
 def _records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    page_id = F.regexp_extract("page_id", r"\A[+-]?[0-9]+\z", 0).try_cast("bigint").alias("page_id")
-    columns = [page_id if field == "page_id" else field for field in fields]
-    return files.select(_file_name(files), *columns)
+    values = {field: _value(field, fields[at + 1 :]) for at, field in enumerate(fields)}
+    if "page_id" in values:
+        values["page_id"] = F.regexp_extract("page_id", r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
+    return files.select(_file_name(files), *(value.alias(name) for name, value in values.items()))
+
+
+def _value(field: str, later_fields: Sequence[str]) -> Column:
+    """A quote that ends its line opens an empty field, but Spark's parser returns it as text."""
+    ends_the_line = F.coalesce(*later_fields, F.lit(None)).isNull()
+    return F.when((F.col(field) != '"') | ~ends_the_line, F.col(field))
 
 
 def _file_name(files: DataFrame) -> Column:

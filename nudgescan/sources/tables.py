@@ -88,9 +88,13 @@ PAGES = Table("pages", "page_id bigint, url string, html string")
 DOCUMENTS = Table("documents", "doc_id bigint, text string")
 
 
-def stream_options(spark: SparkSession) -> dict[str, int]:
-    """Options that size the micro-batches of a file stream to the cluster."""
-    return {"maxBytesPerTrigger": STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+def stream_options(spark: SparkSession) -> dict[str, int | str]:
+    """Options that size a file stream's batches to the cluster and let no late file be skipped."""
+    return {
+        "maxBytesPerTrigger": STREAM_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # By default, a file that is dated a week before the newest one is never read.
+        "maxFileAge": "36500d",
+    }
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:

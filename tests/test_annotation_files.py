@@ -38,9 +38,11 @@ def test_huge_lines_do_not_stop_the_job(spark, tmp_path):
 def test_files_restored_in_pieces_hold_the_same_records(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("nudgescan.sources.annotation_files.MAX_LINES_PER_PIECE", 1000)
     fields = ["", " ", "7", "#7", "a b", "é\x00", 'a"b', "a\\", '""', '" "', '"a\tb"', '"\\"a\\""']
+    fields += [' "a"', 'a"', '"a, b "', "\u2028\x85", "\x1f", "-0", "null", "'"]
+    endings = [[], [], ['"open\t1'], ['"'], ['"open \t '], ['"open \\"a\\"'], ['"\\"a\\" b\t1']]
     draw = random.Random(1)
     lines = [
-        "\t".join(draw.choices(fields, k=draw.randrange(7)) + ['"open\t1'] * draw.randrange(2))
+        "\t".join(draw.choices(fields, k=draw.randrange(7)) + draw.choice(endings))
         for _ in range(3000)
     ]
     rows = [(0, "f.tsv", 1, HEADER), (1, "", 1, HEADER), (2, "", 9, "1\tnameless\t1")]

@@ -1,6 +1,8 @@
 """Jobs and streams give the same tables however their input is cut, repeated or interrupted."""
 
+import os
 import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -49,9 +51,14 @@ def forget_last_commit(output: Path) -> None:
 
 
 def run_with_a_crash(tmp_path: Path, table: str, rows: list[dict], job):
-    """Start a job after each delivery; the second run ends in a crash."""
+    """Start a job after each delivery; the second run ends in a crash.
+
+    Each file is dated a month before the one that came before it, as a late copy might be.
+    """
     for number, delivery in enumerate(deliveries(rows)):
-        write_table(tmp_path / "in" / f"{number}.parquet", table, delivery)
+        path, written_at = tmp_path / "in" / f"{number}.parquet", START - timedelta(30 * number)
+        write_table(path, table, delivery)
+        os.utime(path, (written_at.timestamp(), written_at.timestamp()))
         result = job(str(tmp_path / "in"), str(tmp_path / "out"))
         if number == 1:
             forget_last_commit(tmp_path / "out")
