@@ -65,6 +65,7 @@ def write_annotation_files(lines: DataFrame, folder: str) -> None:
         .sortWithinPartitions(_PIECE, F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy(_PIECE)
+        .option("maxRecordsPerFile", 0)  # A file that Spark cut would have no header.
         .text(folder)
     )
 

@@ -55,7 +55,8 @@ def test_files_restored_in_pieces_hold_the_same_records(spark, tmp_path, monkeyp
     assert_same_rows(read_annotations(spark, str(folder)), expected)
 
 
-def test_a_short_file_is_restored_line_for_line(spark, tmp_path):
+def test_a_short_file_is_restored_line_for_line(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxRecordsPerFile": "2"})
     lines = [HEADER, "2\tb\t0", "", "1\ta\t1"]
     rows = [("f.tsv", number, line) for number, line in enumerate(lines, 1)]
     table = spark.createDataFrame(rows[::-1], "file_name string, line_no int, raw_line string")
