@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from nudgescan.storage.files import is_file, join_path, size_in_bytes
+from nudgescan.storage.files import is_file, join_path
 
 # Parquet's usual row group.
 ROW_GROUP_BYTES = 128 * 2**20
@@ -18,7 +18,7 @@ class Table:
 
     Ask for it ``spread`` before costly per-row work. One row group is read by one task however
     long its rows take, so a table with less than a row group per core is then dealt out to all
-    cores. A larger table is never shuffled for this.
+    cores. A larger table, or a folder that may grow under a stream, is never shuffled for this.
     """
 
     name: str
@@ -33,17 +33,19 @@ class Table:
         return self.read(spark, self.path(data_dir), spread=spread)
 
     def read(self, spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
-        """Read the table from a Parquet file or folder."""
+        """Read the table from a Parquet file, a folder or a glob pattern."""
         rows = spark.read.schema(self.schema).parquet(path)
-        return _spread(rows, path) if spread else rows
+        return _dealt_out(rows) if spread and _leaves_cores_idle(rows) else rows
 
     def stream(self, spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
         """Read a Parquet file, or the files that land in a folder, as a stream."""
+        reader = spark.readStream.schema(self.schema).options(**stream_options(spark))
+        if not is_file(spark, path):
+            return reader.parquet(path)
         # A file stream takes folders and patterns only, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
-        source = f"{folder}{slash}{{{name}}}" if is_file(spark, path) else path
-        rows = spark.readStream.schema(self.schema).options(**stream_options(spark)).parquet(source)
-        return _spread(rows, path) if spread else rows
+        rows = reader.parquet(f"{folder}{slash}{{{name}}}")
+        return _dealt_out(rows) if spread and _leaves_cores_idle(self.read(spark, path)) else rows
 
 
 # Addresses sent in for analysis. Rows with one request_id are copies of each other.
@@ -105,7 +107,12 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
     return collected
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size_in_bytes(spark, path) < cores * ROW_GROUP_BYTES else rows
+def _leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a scan has fewer row groups than there are cores, by its own listing of files."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    return size < cores * ROW_GROUP_BYTES and len(scan.inputFiles()) < cores
+
+
+def _dealt_out(rows: DataFrame) -> DataFrame:
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)

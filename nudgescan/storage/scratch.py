@@ -7,22 +7,28 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nudgescan.storage.files import OwnedFolder
+from nudgescan.session import changed_setting
+from nudgescan.storage.files import OwnedFolder, join_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset, and then gets a temporary folder that goes
+    when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="nudgescan-")
+        own = OwnedFolder(spark, tempfile.gettempdir(), "nudgescan")
+        own.remove_at_exit()
+        folder = own.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -51,6 +57,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once into a Parquet table, at a new path or else in a scratch folder.
+
+    Unlike a checkpoint, the table is compressed, can be pruned and tells the planner its true size.
+    The shuffle files that led to it are freed at once.
+    """
+    spark = rows.sparkSession
+    folder = folder or join_path(scratch_folder(spark, "rows"), "table")
+    with changed_setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[int]:
     """Keep rows on the executors during the block, which gets their number.
