@@ -25,24 +25,36 @@ _BYTE_ORDER_MARKS = {
 }
 _LAST_RESORT_ENCODING = "windows-1252"
 _DECLARATION_BYTES = 2048
-_META_CHARSET = re.compile(rb"""<meta[\s/][^>]*?charset\s*=\s*["']?\s*([\w.:+-]+)""", re.IGNORECASE)
+# A comment, which declares nothing, or a meta tag with the name of a charset.
+_META_CHARSET = re.compile(
+    rb"""<!--(?:-?>|.*?(?:--!?>|\Z))|<meta[\s/][^>]*?charset\s*=\s*["']?\s*([\w.:+-]+)""",
+    re.DOTALL | re.IGNORECASE,
+)
 # Text codecs of Python that are not character sets.
 _NOT_CHARSETS = ("charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape")
 
-# The rest of a tag after its name. Quotes count only around a value, where they may hold ">".
-# Markup that never ends runs to the end of the page, which keeps matching linear.
-_TAG_REST = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)[^>=]*+)*+>?+"""
+# Quotes count only around a value, where they may hold ">". Markup that never ends runs to the end
+# of the page, which keeps matching linear.
+_VALUE = r"""\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+# The rest of a tag after its name.
+TAG_REST = rf"[^>=]*+(?:={_VALUE}[^>=]*+)*+>?+"
+# The rest of a tag that closes itself. A slash at the end of an unquoted value is part of the value.
+SELF_CLOSING_REST = rf"(?:[^>=/]++|={_VALUE}|/(?!>))*+/>"
+# A comment, a declaration or a stray end tag, after its "<".
+NON_ELEMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[/!?][^>]*+>?"
+MARKUP_FLAGS = re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE
+
+_SCRIPT_OR_STYLE = rf"""(script|style)(?=[\s/>])
+    (?: {SELF_CLOSING_REST} | {TAG_REST} .*? (?: </\1(?=[\s/>]) [^>]*+>? | \Z))"""
+_TEMPLATE_TAG = rf"(/?)template(?=[\s/>]) (?!{SELF_CLOSING_REST}) {TAG_REST}"
 _MARKUP = re.compile(
-    rf"""<(?:
-        (script|style)(?=[\s/>]) {_TAG_REST} (?: (?<=/>) | .*? (?: </\1(?=[\s/>]) [^>]*+>? | \Z))
-      | (/?)template(?=[\s/>]) {_TAG_REST} (?<!/>)
-      | /?[a-z] {_TAG_REST}
-      | !--(?: -?> | .*? (?: --!?> | \Z))
-      | [/!?] [^>]*+>?
-    )
-    (?: \s*+ <(?!script|style|/?template) /?[a-z] {_TAG_REST} )*+  # plain tags right behind it
+    rf"""<(?: {_SCRIPT_OR_STYLE} | {_TEMPLATE_TAG} | /?[a-z] {TAG_REST} | {NON_ELEMENT} )
+    (?: \s*+ <(?!script|style|/?template) /?[a-z] {TAG_REST} )*+  # plain tags right behind it
     """,
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    MARKUP_FLAGS,
+)
+_ATTRIBUTE = re.compile(
+    r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""", re.ASCII
 )
 _CHARACTER_REFERENCE = re.compile(r"&(?:#(?:0*([0-9]+)|[xX]0*([0-9a-fA-F]+))|[0-9a-zA-Z]{2,32});?")
 
@@ -72,6 +84,17 @@ def html_text(page: Column) -> Column:
     return _apply(_html_text, page, pa.string())
 
 
+def decode_references(text: str) -> str:
+    """Text with its character references replaced by what they stand for."""
+    return _CHARACTER_REFERENCE.sub(_character, text) if "&" in text else text
+
+
+def tag_attributes(tag_rest: str) -> dict[str, str]:
+    """The raw values in the rest of a tag by lower-case name; of a repeated name, the first."""
+    found = reversed(_ATTRIBUTE.findall(tag_rest))
+    return {name.lower(): "".join(value) for name, *value in found}
+
+
 def _apply(function: Callable, column: Column, result_type: pa.DataType) -> Column:
     def read_markup(values: pa.Array) -> pa.Array:
         distinct = values.dictionary_encode()
@@ -110,7 +133,10 @@ def _decode(body: bytes) -> tuple[str, str]:
 
 
 def _declared_charsets(body: bytes) -> Iterator[str]:
-    for declaration in _META_CHARSET.finditer(body, 0, _DECLARATION_BYTES):
+    # One byte more shows whether a name goes on beyond the window.
+    for declaration in _META_CHARSET.finditer(body, 0, _DECLARATION_BYTES + 1):
+        if not declaration[1] or declaration.end() > _DECLARATION_BYTES:
+            continue
         name = declaration[1].decode().lower()
         try:
             if codecs.lookup(name).name not in _NOT_CHARSETS and " ".encode(name):
@@ -127,11 +153,8 @@ def _passages(page: str) -> list[str]:
     for template_tag, stretch in zip([None, *pieces[2::3]], pieces[::3], strict=True):
         if template_tag is not None:
             open_templates = max(open_templates - 1, 0) if template_tag else open_templates + 1
-        if stretch and not open_templates:
-            if "&" in stretch:
-                stretch = _CHARACTER_REFERENCE.sub(_character, stretch)
-            if stretch := stretch.strip():
-                passages.append(stretch)
+        if stretch and not open_templates and (passage := decode_references(stretch).strip()):
+            passages.append(passage)
     return passages
 
 

@@ -60,6 +60,10 @@ class OwnedFolder:
         for name in list_data_names(self._spark, self.path):
             _rename(self._spark, join_path(self.path, name), join_path(folder, name))
 
+    def rename_inside(self, name: str, new_name: str) -> None:
+        """Rename something below the folder, given by paths relative to it."""
+        _rename(self._spark, join_path(self.path, name), join_path(self.path, new_name))
+
     def remove(self) -> None:
         """Remove the folder now."""
         file_system, location = _resolve(self._spark, self.path)
