@@ -1,16 +1,31 @@
 """Ready-made queries: each applies one operator to a whole table of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.llm.anchor_dedup import remove_repeated_windows
+from nudgescan.llm.bpe import decode_documents, encode_documents
+from nudgescan.llm.bpe_stream import BpeModel
+from nudgescan.llm.embedding_dedup import embedding_groups
+from nudgescan.llm.fertility import Vocabulary
+from nudgescan.llm.main_text import extract_main_text, fit_token_weights, label_by_markup
 from nudgescan.llm.mixing import count_copies, repeating_weights
+from nudgescan.llm.quality import judge_quality
 from nudgescan.llm.simhash import near_duplicate_groups
 from nudgescan.llm.suffix_dedup import remove_repeated_passages
-from nudgescan.llm.tables import DOCUMENTS
+from nudgescan.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS
+from nudgescan.llm.toxicity import THRESHOLD, ToxicityModel, score_toxicity, train_toxicity
+from nudgescan.llm.vocabularies import tokenizer_file
+from nudgescan.llm.warc import read_archives, write_archives
 from nudgescan.llm.words import single_spaced
+from nudgescan.sources.tables import PAGES
+from nudgescan.storage.files import join_path
+from nudgescan.storage.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+BPE_FILE = "word_bpe_49k.json"
+FERTILITY_FILES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
+FOLDS = 5
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +35,16 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return decided.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of what they decode to."""
+    return encode_and_decode(_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hexadecimal, and the first document of its near copies."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
@@ -32,12 +57,58 @@ def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", "removed_spans", "text")
 
 
-def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses with the 13-word windows of earlier ones; a digest of the rest."""
-    cleaned = remove_repeated_windows(_documents(spark, data_dir))
-    digest = F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256")
-    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, as read back from WARC archives that are written to a scratch folder."""
+    folder = join_path(scratch_folder(spark, "warc"), "archives")
+    write_archives(PAGES.load(spark, data_dir, spread=True), folder)
+    digest = F.substring_index("payload_digest", ":", -1).alias("payload_digest")
+    records = read_archives(spark, folder, payloads=False)
+    return records.select("page_id", "payload_bytes", digest, "record_type", "refers_to")
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of near copies, and the first vector that it reaches through them."""
+    return embedding_groups(EMBEDDINGS.load(spark, data_dir))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, by weights learned from the pages that mark theirs."""
+    weights = fit_token_weights(label_by_markup(PAGES.load(spark, data_dir)))
+    texts = extract_main_text(PAGES.load(spark, data_dir, spread=True), weights)
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and fertility under two vocabularies, and whether it is kept."""
+    vocabularies = [Vocabulary.load(tokenizer_file(name)) for name in FERTILITY_FILES]
+    judged = judge_quality(_documents(spark, data_dir), vocabularies)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    leading = ["doc_id", *counts, "base_failed", "kept"]
+    return judged.select(*leading, *judged.drop(*leading).columns)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of the held-out fifth are not learned from."""
+    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of a data folder's labelled documents, but for the held-out ones."""
+    labels = LABELS.load(spark, data_dir).where(~_held_out())
+    return train_toxicity(DOCUMENTS.load(spark, data_dir), labels)
+
+
+def encode_and_decode(docs: DataFrame) -> DataFrame:
+    """Add ``token_ids``, ``n_tokens`` and ``decoded``, as the standard tokenizer file defines them."""
+    model = BpeModel.load(tokenizer_file(BPE_FILE))
+    return decode_documents(encode_documents(docs, model), model, token_names=True)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return DOCUMENTS.load(spark, data_dir, spread=True)
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0

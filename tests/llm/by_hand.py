@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 import xxhash
 
@@ -34,6 +35,14 @@ def components(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[i
     return {node: root(node) for node in parent}
 
 
+def simhash_groups_of(docs: Sequence[tuple], max_distance: int = 3) -> list[tuple]:
+    prints = {doc_id: simhash(text) for doc_id, text in docs}
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
+    smallest = components(prints, links)
+    return [(doc_id, prints[doc_id], smallest[doc_id]) for doc_id, _ in docs]
+
+
 def without_repeats(docs: Sequence[tuple], length: int) -> list[tuple]:
     """``(doc_id, n_words, n_removed, kept words)`` after cutting the windows of earlier documents."""
     split = [(doc_id, words_of(text)) for doc_id, text in docs]

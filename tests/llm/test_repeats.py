@@ -10,8 +10,9 @@ import pytest
 from nudgescan.llm.anchor_dedup import remove_repeated_windows
 from nudgescan.llm.parcels import pack, unpack
 from nudgescan.llm.queries import passage_dedup, substring_dedup
+from nudgescan.llm.queries_sql import WORDS_LEFT_BY_EARLIER_WINDOWS
 from nudgescan.llm.suffix_dedup import minimisers, remove_repeated_passages
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.llm.by_hand import without_repeats, words_of
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -98,6 +99,11 @@ def test_passages_of_the_sample_corpus(spark, sample_dir):
     assert_as_by_hand(passage_dedup(spark, sample_dir), docs, 50)
 
 
+def test_windows_of_the_sample_corpus(spark, sample_dir):
+    wanted = rows_of(run_sql(WORDS_LEFT_BY_EARLIER_WINDOWS, sample_dir))
+    assert_same_rows(substring_dedup(spark, sample_dir), wanted)
+
+
 def test_the_three_joins_share_one_shuffle_of_the_texts(spark, small_dir, as_if_large):
     cleaned = substring_dedup(spark, small_dir)
     cleaned.collect()

@@ -12,7 +12,7 @@ from nudgescan.llm.hamming_trie import Tries
 from nudgescan.llm.queries import simhash_groups
 from nudgescan.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.helpers import rows_of
-from tests.llm.by_hand import components, simhash
+from tests.llm.by_hand import components, simhash, simhash_groups_of
 from tests.llm.corpora import (
     ODD_TEXTS,
     documents,
@@ -23,14 +23,6 @@ from tests.llm.corpora import (
 )
 
 
-def groups_by_hand(docs, max_distance=3):
-    prints = {doc_id: simhash(text) for doc_id, text in docs}
-    pairs = combinations(prints, 2)
-    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= max_distance]
-    smallest = components(prints, links)
-    return [(doc_id, prints[doc_id], smallest[doc_id]) for doc_id, _ in docs]
-
-
 def unsigned(groups):
     return Counter((doc_id, value % 2**64, group) for doc_id, value, group in rows_of(groups))
 
@@ -64,7 +56,7 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark):
 
 
 def test_the_sample_corpus(spark, sample_dir):
-    wanted = groups_by_hand(table_rows(sample_dir, "documents", "doc_id", "text"))
+    wanted = simhash_groups_of(table_rows(sample_dir, "documents", "doc_id", "text"))
     found = rows_of(simhash_groups(spark, sample_dir))
     assert sorted(found) == sorted((i, f"{value:016x}", group) for i, value, group in wanted)
 
@@ -76,7 +68,7 @@ def test_dividing_the_subtries_of_many_near_copies_loses_no_link(spark, as_if_la
     for doc_id in range(400):
         place = rng.randrange(120)
         docs.append((doc_id, " ".join([*words[:place], f"edit{doc_id}", *words[place + 1 :]])))
-    wanted = groups_by_hand(docs)
+    wanted = simhash_groups_of(docs)
     assert 1 < len({group for *_, group in wanted}) < 300
     found = near_duplicate_groups(documents(spark, docs), max_subtrie_size=60)
     assert unsigned(found) == Counter(wanted)
@@ -86,7 +78,7 @@ def test_odd_rows(spark):
     long_text = " ".join(random_words(random.Random(3), 70_000))
     docs = [*enumerate([*ODD_TEXTS, "padded and BROKEN", "éTÉ", "été", long_text]), (3, "one")]
     found = near_duplicate_groups(with_clashing_columns(documents(spark, [*docs, (None, "one")])))
-    assert unsigned(found) == Counter([*groups_by_hand(docs), (None, simhash("one"), None)])
+    assert unsigned(found) == Counter([*simhash_groups_of(docs), (None, simhash("one"), None)])
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, as_if_large):
