@@ -24,6 +24,8 @@ THRESHOLD = 0.5
 
 _WEIGHTS = "feature int, weight double"
 _INTERCEPT = FEATURE_COUNT
+# Learning starts from these log-odds, so a model of too few examples holds every text harmless.
+_PRIOR_MARGIN = -2.0
 _TEXTS_PER_STEP = 256
 
 
@@ -32,15 +34,15 @@ class FtrlSettings:
     """The learner's rates and penalties, and the bound on what it reads."""
 
     # A coordinate's rate is alpha / (beta + the root of its summed squared gradients).
-    alpha: float = 0.5
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 16.0
     l2: float = 0.1
     # At most so many labelled documents of each class are learned from.
     max_examples_per_class: int = 8000
     # The sample is passed over until so many examples are seen, but at most max_passes times.
     min_steps: int = 20_000
-    max_passes: int = 10
+    max_passes: int = 30
 
 
 @dataclass(frozen=True)
@@ -64,8 +66,9 @@ class ToxicityModel:
 class FtrlLearner:
     """Online logistic regression whose weights follow from two sums per coordinate."""
 
-    def __init__(self, size: int, settings: FtrlSettings) -> None:
+    def __init__(self, size: int, settings: FtrlSettings, offset: float = 0.0) -> None:
         self._settings = settings
+        self._offset = offset
         self._pull = np.zeros(size, np.float32)
         self._root_of_squares = np.zeros(size, np.float32)
 
@@ -78,7 +81,7 @@ class FtrlLearner:
     def learn(self, features: np.ndarray, values: np.ndarray, label: int) -> None:
         """Take one step on an example with distinct features."""
         weights, before = self.weights(features), self._root_of_squares[features]
-        gradient = (_logistic((weights * values).sum()) - label) * values
+        gradient = (_logistic(self._offset + (weights * values).sum()) - label) * values
         self._root_of_squares[features] = after = np.sqrt(before**2 + gradient**2)
         self._pull[features] += gradient - (after - before) / self._settings.alpha * weights
 
@@ -98,7 +101,7 @@ def train_toxicity(
     with temporary_folder(docs.sparkSession, "examples") as folder:
         examples = stored(texts.select("text", "toxic").distinct(), folder)
         if not (count := examples.count()):
-            return ToxicityModel(np.array([_INTERCEPT]), np.array([-1.0]))
+            return ToxicityModel(np.array([_INTERCEPT]), np.array([_PRIOR_MARGIN]))
         passes = min(math.ceil(settings.min_steps / count), settings.max_passes)
         stream = (
             examples.coalesce(1)
@@ -137,7 +140,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _learn(settings: FtrlSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    learner = FtrlLearner(FEATURE_COUNT + 1, settings)
+    learner = FtrlLearner(FEATURE_COUNT + 1, settings, _PRIOR_MARGIN)
     for batch in batches:
         for start in range(0, len(batch), _TEXTS_PER_STEP):
             part = batch[start : start + _TEXTS_PER_STEP]
@@ -147,6 +150,7 @@ def _learn(settings: FtrlSettings, batches: Iterator[pa.RecordBatch]) -> Iterato
                 own = slice(bounds[row], bounds[row + 1])
                 learner.learn(np.append(features[own], _INTERCEPT), np.append(values[own], 1), label)
     weights = learner.weights()
+    weights[_INTERCEPT] += _PRIOR_MARGIN
     yield {"feature": np.flatnonzero(weights), "weight": weights[weights != 0]}
 
 

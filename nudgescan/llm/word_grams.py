@@ -16,12 +16,12 @@ from nudgescan.llm.words import ODD_MULTIPLIER, Words, hash_strings
 FEATURE_BITS = 22
 FEATURE_COUNT = 2**FEATURE_BITS
 # A word also counts cut to these lengths, so that its inflected forms share what is learned.
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = (4, 5, 6, 7)
 # The places of the words in a bigram, a trigram, and the bigrams that skip one and two words.
 COMBINATIONS = ((0, 1), (0, 1, 2), (0, 2), (0, 3))
 
 _HALF = FEATURE_COUNT // 2
-_COMBINATION_VALUE = 0.25
+_COMBINATION_VALUE = 0.5
 # A word that occurs once has the value 1 in a text of the typical length. Lengths are padded so
 # that the words of a very short text do not count without limit.
 _TYPICAL_WORDS = 250
