@@ -41,8 +41,8 @@ def remove_repeated_windows(
     numbers from 0. Windows are judged on the input, and repeats inside one document do not count.
     What stays keeps its white space, so a text without repeats is unchanged, whatever its length.
 
-    A null text stays null and has no words. Rows with equal ``doc_id`` take nothing from each other.
-    A row without a ``doc_id`` is left alone and is nobody's source.
+    A null text stays null and has no words. Rows with equal ``doc_id`` take nothing from each
+    other. A row without a ``doc_id`` is left alone and is nobody's source.
 
     An anchor that occurs in more than ``max_variants`` surroundings is crowded (see ``repeats``).
     That changes the work, never the result.
@@ -94,7 +94,9 @@ class _AnchorSearch:
         )
         # Equal words around a block at the very start would not put it in the same position.
         surroundings += place[block] == 0
-        yield pack(_BLOCK, bucket[block], [anchor[block], doc_id[block], place[block], surroundings])
+        yield pack(
+            _BLOCK, bucket[block], [anchor[block], doc_id[block], place[block], surroundings]
+        )
 
     def probe(self, parcels: pa.Table) -> Iterator[dict]:
         """Index the blocks of a bucket and look every probe up."""

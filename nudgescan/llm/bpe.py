@@ -23,8 +23,8 @@ _BLOCK_IDS = 2**16
 def encode_documents(docs: DataFrame, model: BpeModel) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for the whole ``text``, as the tokenizers library would.
 
-    Nothing is added, cut off or padded; the name of a special token in a text gives its id. Null and
-    blank texts have no tokens. Every row is encoded by itself, whatever its other columns hold.
+    Nothing is added, cut off or padded; the name of a special token in a text gives its id. Null
+    and blank texts have no tokens. Every row is encoded by itself, whatever its other columns hold.
     """
     merges, special_ids = model.merges, model.special_ids
 
@@ -60,7 +60,9 @@ def decode_documents(rows: DataFrame, model: BpeModel, *, token_names: bool = Fa
         def decode(packed: bytes | None) -> str:
             ids = np.frombuffer(packed or b"", TOKEN_ID)
             blocks = range(0, len(ids), _BLOCK_IDS)
-            parts = (decoder.feed(ids[at : at + _BLOCK_IDS], last=at == blocks[-1]) for at in blocks)
+            parts = (
+                decoder.feed(ids[at : at + _BLOCK_IDS], last=at == blocks[-1]) for at in blocks
+            )
             return "".join(parts).removesuffix(" ")
 
         return lambda column: {"decoded": [decode(packed) for packed in column.to_pylist()]}

@@ -19,7 +19,7 @@ def byte_letters() -> list[str]:
     A visible Latin-1 character stands for itself; the other bytes are numbered from U+0100.
     """
     spare = map(chr, range(256, 512))
-    return [chr(byte) if byte != 32 and chr(byte).isprintable() else next(spare) for byte in range(256)]
+    return [x if x != " " and x.isprintable() else next(spare) for x in map(chr, range(256))]
 
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
@@ -28,7 +28,8 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     Unseen input can take the last token of a prefix into a merge. That may change the partner of
     the token before it, and so on to the left, but only along rules of rising rank, each of whose
     right side begins with the left side of the one before. Every such rule reaches back by the
-    length of its left side, so the longest chain is a bound (after Berglund and van der Merwe, 2023).
+    length of its left side, so the longest chain is a bound (after Berglund and van der Merwe,
+    2023).
     """
     reach_by_left: dict[str, int] = {}
     used = set()
@@ -44,7 +45,9 @@ def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
 class MergeList:
     """The rules of a vocabulary whose words end in a token marked with ``suffix``."""
 
-    def __init__(self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str) -> None:
+    def __init__(
+        self, ids: Mapping[str, int], merges: Sequence[Sequence[str]], suffix: str
+    ) -> None:
         self.lookahead = sufficient_lookahead(merges)
         self._id_count = max(ids.values()) + 1
         # The bytes that each token covers; the spare last entry gives NO_TOKEN none.

@@ -1,8 +1,8 @@
 """Streaming transducers from text to token ids and back, whose state does not grow with the text.
 
 They follow a ``tokenizer.json`` of the lower-casing, byte-level kind with word ends: text is put in
-NFC and lower case, and cut into words, which are English contractions, runs of letters, single digits
-and runs of other signs. White space is dropped.
+NFC and lower case, and cut into words, which are English contractions, runs of letters, single
+digits and runs of other signs. White space is dropped.
 """
 
 import codecs
@@ -84,7 +84,7 @@ class Encoder:
         self.held = np.zeros(0, np.uint8)
 
     def feed(self, fragments: Sequence[str]) -> list[np.ndarray]:
-        """The ids that each fragment makes stable. After every fragment but the last, a text ends."""
+        """The ids that each fragment makes stable. A text ends with each fragment but the last."""
         data, begins, fragment_bounds = self._splitter.feed(fragments)
         fragment_bounds[1:] += len(self.held)
         if len(self.held):
@@ -193,7 +193,7 @@ class _WordSplitter:
         for cut in range(len(text) - self._longest_special, 0, -1):
             next_one = text[cut]
             # Marks, and the vowels and finals of Hangul, compose with what stands before them.
-            composes = unicodedata.category(next_one)[0] == "M" or "ᅠ" <= next_one <= "ᇿ"
+            composes = unicodedata.category(next_one)[0] == "M" or 0x1160 <= ord(next_one) < 0x1200
             in_contraction = next_one != "'" and "'" in text[max(cut - 3, 0) : cut]
             near = self._special.finditer(
                 text, max(cut - self._longest_special, 0), cut + self._longest_special
@@ -210,7 +210,7 @@ class _WordSplitter:
             if not unicodedata.is_normalized("NFC", part):
                 part = normalizers.NFC().normalize_str(part)
             # This is the only capital whose lower case has two characters.
-            parts += [part.replace("İ", "i̇"), stand_in]
+            parts += [part.replace("İ", "İ".lower()), stand_in]
         return "".join(parts)
 
     def _classify(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

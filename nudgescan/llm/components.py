@@ -1,4 +1,4 @@
-"""Connected components: first inside a task, so that few links leave it, then across the cluster."""
+"""Connected components: inside a task, so that few links leave it, then across the cluster."""
 
 import numpy as np
 from pyspark.sql import DataFrame

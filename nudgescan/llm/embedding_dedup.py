@@ -7,7 +7,8 @@ into tiles of bounded size, and ``quantised_tiles`` compares a tile's residents
 A task reports counts and one link per vector, never the pairs.
 
 How many cells a vector visits depends on the data: few if it is clustered, and a share that falls
-slowly with their number if it is spread evenly over many dimensions. The result is exact either way.
+slowly with their number if it is spread evenly over many dimensions. The result is exact either
+way.
 """
 
 import math
@@ -44,10 +45,10 @@ def embedding_groups(
     """For every row of ``vec_id`` and ``embedding``: ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows whose cosine with it is at least ``threshold``, a repeated row
-    included. A component is named by its smallest ``vec_id``, which alone is kept. Other columns are
-    ignored. Vectors of different lengths never link. One that is null, empty or zero, or has a null or
-    non-finite component, links with nothing. So does a row without a ``vec_id``, which is kept and has
-    no component. ``tile_rows`` sizes the work of a task and never changes the result.
+    included. A component is named by its smallest ``vec_id``, which alone is kept. Other columns
+    are ignored. Vectors of different lengths never link. One that is null, empty or zero, or has a
+    null or non-finite component, links with nothing. So does a row without a ``vec_id``, which is
+    kept and has no component. ``tile_rows`` sizes the work of a task and never changes the result.
     """
     if not -1 <= threshold < 1:
         raise ValueError("threshold must be at least -1 and below 1")
@@ -55,7 +56,9 @@ def embedding_groups(
     usable = vec_id.isNotNull() & _has_direction(F.col("embedding"))
     rows = embeddings.select(vec_id, F.when(usable, F.col("embedding")).alias("vector"))
     distinct = stored(
-        rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("rows"))
+        rows.dropna()
+        .groupBy("vector")
+        .agg(F.min("vec_id").alias("node"), F.count("*").alias("rows"))
     )
 
     compared = map_groups(
@@ -94,7 +97,9 @@ def _routed(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     return stored(map_partitions(distinct, partial(_route, pivots, threshold), schema))
 
 
-def _route(pivots: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _route(
+    pivots: np.ndarray, threshold: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
     half_distance = math.sqrt(2 - 2 * threshold) / 2
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_PRODUCT):
@@ -140,7 +145,8 @@ def _tasks(routed: DataFrame, tile_rows: int) -> DataFrame:
 
     residents = stays.where(at_home).withColumns({"tile": own_tile, "resident": F.lit(True)})
     visitors = stays.withColumns({"shift": own_shift, "resident": F.lit(False)})
-    visitors = visitors.withColumn("tile", every("tiles")).where(~at_home | (own_tile < F.col("tile")))
+    visitors = visitors.withColumn("tile", every("tiles"))
+    visitors = visitors.where(~at_home | (own_tile < F.col("tile")))
     copies = residents.withColumn("shift", every("shifts")).unionByName(
         visitors.drop("visits"), allowMissingColumns=True
     )
@@ -148,7 +154,7 @@ def _tasks(routed: DataFrame, tile_rows: int) -> DataFrame:
 
 
 def _compare(threshold: float, group: pa.Table) -> Iterator[dict]:
-    """Per linked vector of a group, how many rows it links with here and the smallest it reaches."""
+    """Per linked vector, how many rows of the group it links with and the smallest it reaches."""
     group = group.sort_by([("resident", "descending")])
     residents = pc.sum(group["resident"]).as_py()
     if not residents:
@@ -178,4 +184,6 @@ def _compare(threshold: float, group: pa.Table) -> Iterator[dict]:
         np.add.at(n_links, host, weights[guest])
         forest.link(guest, host)
     linked = n_links > 0
-    yield {"node": nodes[linked], "parent": forest.smallest(nodes)[linked], "n_links": n_links[linked]}
+    yield {
+        "node": nodes[linked], "parent": forest.smallest(nodes)[linked], "n_links": n_links[linked]
+    }

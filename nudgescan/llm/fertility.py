@@ -102,8 +102,12 @@ def _load_pieces(content: bytes) -> tuple[Callable[[list[str]], Sequence], np.nd
 def _load_ranks(content: bytes) -> tuple[Callable[[list[str]], Sequence], np.ndarray]:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    model = tiktoken.Encoding("", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    model = tiktoken.Encoding(
+        "", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     # A byte-level vocabulary falls back on tokens that are not whole characters.
     is_byte = np.zeros(model.n_vocab, bool)
-    is_byte[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
+    is_byte[list(ranks.values())] = [
+        token.decode(errors="ignore").encode() != token for token in ranks
+    ]
     return lambda words: [model.encode_ordinary(f" {word}") for word in words], is_byte

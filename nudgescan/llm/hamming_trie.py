@@ -12,8 +12,8 @@ class Tries:
     """Path-compressed binary tries over 64-bit keys, all in one set of arrays.
 
     ``keys`` holds the distinct, sorted keys of one trie after the other, and ``begins`` flags the
-    first key of each. Node ``i`` is the leaf of key ``i``; node ``len(keys) + i`` is the fork at which
-    the keys ``i`` and ``i + 1`` part.
+    first key of each. Node ``i`` is the leaf of key ``i``; node ``len(keys) + i`` is the fork at
+    which the keys ``i`` and ``i + 1`` part.
     """
 
     def __init__(self, keys: np.ndarray, begins: np.ndarray) -> None:
@@ -28,7 +28,8 @@ class Tries:
         self._height[self._forks] = heights = _bit_lengths(keys[gaps] ^ keys[gaps + 1])
         self._children = np.zeros((2, 2 * size), np.int64)
 
-        # Forks are built from the leaves up. Both end keys of a subtree know its top and each other.
+        # Forks are built from the leaves up. Both end keys of a subtree know its top and each
+        # other.
         top, other_end = np.arange(size), np.arange(size)
         for height in np.unique(heights):
             gap = gaps[heights == height]

@@ -1,9 +1,9 @@
 """The main text of web pages, as the maximum-scoring subsequence of their tokens.
 
 Labelled pages tell how likely each kind of token in each zone (see ``page_tokens``) is to belong to
-the article. With that probability ``p``, a word scores ``-log(1 - p)``, always above zero, and a tag
-``log(p)``, always below. One scan finds the stretch with the highest sum (after Pasternack and Roth,
-2009). Fitting is one small aggregation, and extraction is a narrow step without a shuffle.
+the article. With that probability ``p``, a word scores ``-log(1 - p)``, always above zero, and a
+tag ``log(p)``, always below. One scan finds the stretch with the highest sum (after Pasternack and
+Roth, 2009). Fitting is one small aggregation, and extraction is a narrow step without a shuffle.
 """
 
 import math
@@ -59,17 +59,21 @@ def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Da
     sample = hashed.where(F.col("lot") <= F.lit(lots.agg(F.max("lot")).first()[0]))
 
     def label(html: pa.Array) -> dict:
-        articles = ([x for x in page_tokens(page) if x.zone == "article"] for page in html.to_pylist())
+        articles = (
+            [x for x in page_tokens(page) if x.zone == "article"] for page in html.to_pylist()
+        )
         return {"main_text": [_text_of(tokens) for tokens in articles]}
 
-    return with_computed(sample.select("html").distinct(), lambda: label, ["html"], "main_text string")
+    return with_computed(
+        sample.select("html").distinct(), lambda: label, ["html"], "main_text string"
+    )
 
 
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:
     """Learn from pages of ``html`` and ``main_text``, a line per block. Null rows are passed over.
 
-    Every page also counts with its ``<article>`` tags turned into ``<div>``, to teach the weights for
-    pages that mark nothing.
+    Every page also counts with its ``<article>`` tags turned into ``<div>``, to teach the weights
+    for pages that mark nothing.
     """
     schema = "zone string, kind string, in_article boolean, tokens bigint"
     counts = map_texts(labelled.select("html", "main_text").dropna(), _count_tokens, schema, "html")
@@ -103,7 +107,7 @@ def main_text(html: str, weights: TokenWeights) -> str:
 
 
 def best_subsequence(scores: Iterable[float]) -> tuple[int, int]:
-    """The half-open range with the highest sum; of equals the first, and empty if none is positive."""
+    """The half-open range with the highest sum; of equals the first. It may be empty."""
     best, best_range, running, start = 0.0, (0, 0), 0.0, 0
     for end, score in enumerate(scores, 1):
         running += score
@@ -146,4 +150,6 @@ def _count_tokens(batch: pa.RecordBatch) -> Iterator[dict]:
                 else:
                     counts[token.zone, token.kind, bool(runs) and runs[0] < i < runs[-1]] += 1
     if counts:
-        yield dict(zip(("zone", "kind", "in_article"), zip(*counts))) | {"tokens": [*counts.values()]}
+        yield dict(zip(("zone", "kind", "in_article"), zip(*counts))) | {
+            "tokens": [*counts.values()]
+        }

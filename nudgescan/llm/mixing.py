@@ -49,7 +49,7 @@ def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Column:
 
 
 def repeating_weights(cycle: Sequence[float]) -> Column:
-    """The weights of ``cycle`` over and over, for the sources in code point order with null last."""
+    """The weights of ``cycle`` over and over, for the sources by code point and null last."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return constant_array(cycle, "double")[place % len(cycle)]
 
@@ -72,7 +72,9 @@ def count_copies(
     return decided.select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
-def mix_sources(docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, weight: Column, settings: MixSettings = MixSettings()
+) -> DataFrame:
     """The mix itself: every row, unchanged, as often as ``count_copies`` says."""
     plan = _plan(stored(_sizes(docs)), weight, settings)
     decided = _with_copies(plan.attach(_sizes(docs, F.struct("*").alias("row"))), settings)
@@ -148,7 +150,7 @@ def _with_level(
 
 
 def _last_bins(undecided: DataFrame, settings: MixSettings) -> DataFrame:
-    """Per source the best ``draw``, the ``bin`` where its sample ends, and how many that must give."""
+    """Per source the best ``draw``, the ``bin`` where its sample ends, and what is ``missing``."""
     drawn = undecided.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(settings.draws))))
     bins = drawn.groupBy(
         "key", "sample_size", "sample_words", "draw", _bin(_rank(settings)).alias("bin")

@@ -44,11 +44,11 @@ _ENDS = {
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _FURNITURE_NAME = re.compile(
     r"""(?<![a-z]) (?<!has[-_]) (?<!with[-_]) (?<!no[-_])
-    (?: ad | advert(?:isement|ising)? | alert | banner | breadcrumb | comment(?:list)? | complementary
-      | consent | contentinfo | cookie | dialog | disqus | foot(?:er)? | gdpr | header | masthead
-      | menu(?:bar)? | modal | nav(?:bar|igation)? | newsletter | notice | pager | pagination | popup
-      | promo | related | repl(?:y|ie) | search | share | side(?:bar)? | signup | social
-      | sponsor(?:ed)? | subscribe | toolbar | topbar | widget
+    (?: ad | advert(?:isement|ising)? | alert | banner | breadcrumb | comment(?:list)?
+      | complementary | consent | contentinfo | cookie | dialog | foot(?:er)? | gdpr | header
+      | masthead | menu(?:bar)? | modal | nav(?:bar|igation)? | newsletter | notice | pager
+      | pagination | popup | promo | related | repl(?:y|ie) | search | share | side(?:bar)?
+      | signup | social | sponsor(?:ed)? | subscribe | toolbar | topbar | widget
     ) s? (?![a-z])""",
     re.VERBOSE,
 )
@@ -205,8 +205,10 @@ def _assign_zones(elements: list[_Element], pieces: list[tuple]) -> None:
         # An article within the article is, by the HTML standard, a comment on it.
         if element.furniture or element.name == above == "article":
             element.zone = "inset" if above in (inside, "inset") else "furniture"
+        elif element in core:
+            element.zone = inside
         else:
-            element.zone = inside if element in core else "headline" if element is headline else above
+            element.zone = "headline" if element is headline else above
 
 
 def _densest(candidates: list[_Element], pieces: list[tuple]) -> set[_Element]:

@@ -42,20 +42,20 @@ _HISTOGRAM_DIGITS = 3
 def judge_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
     """``doc_id``, ``lang``, the measurements, and the verdict by bands fitted on these documents.
 
-    A null or blank text has counts of 0 and no fertility, and fails the basic rules. A null ``lang``
-    is judged by its script. A repeated row counts, and is judged, each time. Texts are read whole,
-    ``doc_id`` may be null, and other columns are ignored.
+    A null or blank text has counts of 0 and no fertility, and fails the basic rules. A null
+    ``lang`` is judged by its script. A repeated row counts, and is judged, each time. Texts are
+    read whole, ``doc_id`` may be null, and other columns are ignored.
     """
     measured = stored(measure(docs.select("doc_id", "lang", "text"), vocabularies).drop("text"))
     return apply_bands(measured, fit_bands(measured, vocabularies), vocabularies)
 
 
 def measure(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    """Add the counts, ``base_failed``, the main ``script`` and each vocabulary's measures of ``text``.
+    """Add the counts, ``base_failed``, the ``script`` and the fertility measures of ``text``.
 
     ``word_chars`` counts the code points in words and ``n_symbols`` those of ``SYMBOLS``.
-    ``n_dup_lines`` counts the lines with a word that equal an earlier one, and ``n_repeat_words`` the
-    words in runs of three that the text has more than once.
+    ``n_dup_lines`` counts the lines with a word that equal an earlier one, and ``n_repeat_words``
+    the words in runs of three that the text has more than once.
     """
 
     def start() -> Callable[[pa.Array], dict]:
@@ -70,7 +70,7 @@ def measure(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
 
 
 def fit_bands(measured: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFrame:
-    """A row per ``group``, "script" or "script/lang", with ``struct<low, high>`` for each measure."""
+    """Per ``group``, "script" or "script/lang", a ``struct<low, high>`` for each measure."""
     names = [name for name, _ in _measures(vocabularies)]
     values = (
         measured.where(~F.col("base_failed"))
@@ -79,7 +79,8 @@ def fit_bands(measured: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFr
     )
     value = F.round("value", _HISTOGRAM_DIGITS).alias("value")
     whole = Window.partitionBy("group", "measure")
-    shares = {"total": F.sum("count").over(whole), "so_far": F.sum("count").over(whole.orderBy("value"))}
+    so_far = whole.orderBy("value")
+    shares = {"total": F.sum("count").over(whole), "so_far": F.sum("count").over(so_far)}
     histograms = values.groupBy("group", "measure", value).count().withColumns(shares)
     large_enough = ~F.col("group").contains("/") | (F.col("total") >= MIN_LANGUAGE_DOCUMENTS)
     bands = [_band(name, kind).alias(name) for name, kind in _measures(vocabularies)]

@@ -2,8 +2,8 @@
 
 A unit vector ``x`` is kept as ``scale * code``, which misses it by a vector of known length
 ``error``. By Cauchy-Schwarz, a cosine differs from the product of the two approximations by at most
-``error_x + error_y + error_x * error_y``. Only pairs which that bound cannot rule out are computed in
-double precision, so no link is lost and none is invented.
+``error_x + error_y + error_x * error_y``. Only pairs which that bound cannot rule out are computed
+in double precision, so no link is lost and none is invented.
 """
 
 from dataclasses import dataclass

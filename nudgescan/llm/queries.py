@@ -108,7 +108,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens`` and ``decoded``, as the standard tokenizer file defines them."""
+    """Add ``token_ids``, ``n_tokens`` and ``decoded`` by the standard tokenizer file."""
     model = BpeModel.load(tokenizer_file(BPE_FILE))
     return decode_documents(encode_documents(docs, model), model, token_names=True)
 

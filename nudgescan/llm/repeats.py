@@ -1,9 +1,9 @@
 """From suspected repeats to cleaned texts: the steps that follow an anchor or a suffix search.
 
 A search reports *hits*. A hit says that the words ``start`` to ``end`` of a document may repeat
-those that stand ``shift`` places further on in the earlier document ``source_id``. Just that part of
-the source is fetched, and the hit is extended over the real words, so a clash of fingerprints never
-removes anything.
+those that stand ``shift`` places further on in the earlier document ``source_id``. Just that part
+of the source is fetched, and the hit is extended over the real words, so a clash of fingerprints
+never removes anything.
 
 A phrase that occurs in very many surroundings, such as a license line, would pair every occurrence
 with every other. A search reports such a *crowded* place once, without a source. Each window there
@@ -48,7 +48,7 @@ def searchable(docs: DataFrame) -> DataFrame:
 
 
 def chain_hits(hits: dict) -> dict:
-    """Merge hits of one length that follow and overlap each other and agree in all other columns."""
+    """Merge hits of one length that overlap the one before and agree in all other columns."""
     start, end = hits["start"], hits["end"]
     begins = changes(*(values for name, values in hits.items() if name not in ("start", "end")))
     begins[1:] |= (start[1:] > end[:-1]) | (start[1:] < start[:-1])

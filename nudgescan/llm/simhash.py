@@ -4,9 +4,9 @@ Texts are read once and only fingerprints move. Equal fingerprints are folded in
 search, so a group of exact copies costs as much as one document.
 
 One trie of all fingerprints would not fit a task. But two fingerprints that differ in at most ``d``
-bits agree on one of any ``d + 1`` disjoint sets of bits. So there are ``d + 1`` tries that each read
-another set first, and the subtries below those first bits are joined on their own. A subtrie that
-is too large, as among many near copies, is divided again by its remaining bits.
+bits agree on one of any ``d + 1`` disjoint sets of bits. So there are ``d + 1`` tries that each
+read another set first, and the subtries below those first bits are joined on their own. A subtrie
+that is too large, as among many near copies, is divided again by its remaining bits.
 """
 
 from collections.abc import Iterator
@@ -99,7 +99,8 @@ def drop_near_duplicates(
     keyed = docs.withColumn(key, F.coalesce("doc_id", F.xxhash64("text")))
     has_id = F.col("doc_id").isNotNull()
     firsts = keyed.join(copies, (keyed[key] == copies[key]) & has_id, "left_anti")
-    numbered = firsts.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy("text")))
+    same_id = Window.partitionBy(key).orderBy("text")
+    numbered = firsts.withColumn(place, F.row_number().over(same_id))
     return numbered.where((F.col(place) == 1) | ~has_id).drop(key, place)
 
 
@@ -118,7 +119,7 @@ def _fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def _subtries(fingerprints: DataFrame, max_distance: int, max_size: int) -> DataFrame:
-    """Copy fingerprints into subtries of at most ``max_size`` so that every close pair shares one."""
+    """Copy fingerprints into subtries of up to ``max_size`` so that each close pair shares one."""
     pending, masks, settled = fingerprints.withColumn("mask", F.lit(0).cast("bigint")), [0], []
     while True:
         longer = [_longer_masks(mask, max_distance + 1) for mask in masks]

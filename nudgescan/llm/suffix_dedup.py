@@ -37,11 +37,11 @@ def remove_repeated_passages(
     """Cut from ``text`` every run of ``passage_words`` or more words that an earlier document has.
 
     Earlier means a smaller ``doc_id``, so the first occurrence stays. Adds ``n_words`` (before the
-    cut), ``n_removed`` and ``removed_spans``, half-open ranges of word numbers from 0. Repeats inside
-    one document do not count. A text without repeats is unchanged, whatever its length.
+    cut), ``n_removed`` and ``removed_spans``, half-open ranges of word numbers from 0. Repeats
+    inside one document do not count. A text without repeats is unchanged, whatever its length.
 
-    A null text stays null and has no words. Rows with equal ``doc_id`` take nothing from each other.
-    A row without a ``doc_id`` is left alone and is nobody's source.
+    A null text stays null and has no words. Rows with equal ``doc_id`` take nothing from each
+    other. A row without a ``doc_id`` is left alone and is nobody's source.
 
     A suffix whose head more than ``max_neighbours`` different ones share is crowded (see
     ``repeats``). That changes the work, never the result.

@@ -89,7 +89,7 @@ class FtrlLearner:
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, settings: FtrlSettings = FtrlSettings()
 ) -> ToxicityModel:
-    """Learn ``toxic`` (0 or 1) of ``labels`` from the ``text`` of the same ``doc_id`` and nothing else.
+    """Learn ``toxic`` (0 or 1) of ``labels`` from the ``text`` of the same ``doc_id`` alone.
 
     Rows with a null id, text or label are passed over. Copies of a text with one label count once,
     so that a much-copied text is not learned by heart. Sample and order come from hashes, so reruns
@@ -148,7 +148,9 @@ def _learn(settings: FtrlSettings, batches: Iterator[pa.RecordBatch]) -> Iterato
             bounds = np.searchsorted(rows, np.arange(len(part) + 1))
             for row, label in enumerate(part["toxic"].to_pylist()):
                 own = slice(bounds[row], bounds[row + 1])
-                learner.learn(np.append(features[own], _INTERCEPT), np.append(values[own], 1), label)
+                learner.learn(
+                    np.append(features[own], _INTERCEPT), np.append(values[own], 1), label
+                )
     weights = learner.weights()
     weights[_INTERCEPT] += _PRIOR_MARGIN
     yield {"feature": np.flatnonzero(weights), "weight": weights[weights != 0]}

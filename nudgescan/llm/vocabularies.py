@@ -1,4 +1,4 @@
-"""Finding the files of public tokenizers. They are read where a job starts and sent with its tasks."""
+"""Finding public tokenizers. Their files are read where a job starts and sent with its tasks."""
 
 import os
 from pathlib import Path

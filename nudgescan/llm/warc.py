@@ -49,9 +49,10 @@ def write_archives(
 
     Of rows with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
     ``page_id`` is a response and the others are revisits of it. Rows that tie for that id are all
-    responses, and a row without an id is never referred to. Null HTML is an empty payload, a null URL
-    is ``about:blank``, and other columns are ignored. An archive is closed after the record that
-    takes it to ``archive_bytes``. The folder appears complete or not at all, on any file system.
+    responses, and a row without an id is never referred to. Null HTML is an empty payload, a null
+    URL is ``about:blank``, and other columns are ignored. An archive is closed after the record
+    that takes it to ``archive_bytes``. The folder appears complete or not at all, on any file
+    system.
     """
     spark = pages.sparkSession
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -73,8 +74,8 @@ def write_archives(
     members = map_partitions(
         rows, partial(_members, date, archive_bytes), "archive int, member binary"
     )
-    parent, _, name = folder.rstrip("/").rpartition("/")
-    with publishing(spark, parent or ".", name) as staging:
+    parent, slash, name = folder.rstrip("/").rpartition("/")
+    with publishing(spark, parent + slash or ".", name) as staging:
         # The text writer copies bytes as they are, and commits them safely when tasks are retried.
         lines = members.withColumn("member", F.col("member").cast("string"))
         lines.write.partitionBy("archive").text(staging.path, compression="none", lineSep="\0")

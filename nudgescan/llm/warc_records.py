@@ -1,4 +1,4 @@
-"""WARC 1.1 records (ISO 28500), each a gzip member of its own: writing one, and reading a stream."""
+"""WARC 1.1 records (ISO 28500), a gzip member each: writing one, and reading a stream."""
 
 import base64
 import hashlib
@@ -39,7 +39,7 @@ def gzip_member(data: bytes) -> bytes:
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
-    """A record with these headers, but for the null ones, and with its block's digest and length."""
+    """A record with those of the headers that are not null, and its block's digest and length."""
     digest = f"sha256:{hashlib.sha256(block).hexdigest()}"
     headers = {**headers, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
@@ -87,9 +87,10 @@ class _Members:
 
     def inflate(self, size: int) -> bytes:
         """Up to ``size`` more bytes of the current member; none only at its end."""
+        inflater = self._inflater
         while not self.ended:
-            data = self._inflater.decompress(self._input, size)
-            self._input = self._inflater.unused_data if self.ended else self._inflater.unconsumed_tail
+            data = inflater.decompress(self._input, size)
+            self._input = inflater.unused_data if self.ended else inflater.unconsumed_tail
             if data:
                 return data
             if not self.ended and not self._read_more():
@@ -131,7 +132,8 @@ class _Inflated(io.RawIOBase):
 def _read_record(member: BinaryIO, offset: int) -> Record:
     version, headers = _read_headers(member)
     length = headers.get("content-length", "")
-    if not version.startswith("WARC/") or not length.isdecimal() or float(length) > _MAX_BLOCK_BYTES:
+    has_length = length.isdecimal() and float(length) <= _MAX_BLOCK_BYTES
+    if not version.startswith("WARC/") or not has_length:
         raise DamagedRecord("no WARC header with a usable Content-Length")
     block = member.read(int(length))
     if member.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:

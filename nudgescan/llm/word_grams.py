@@ -39,7 +39,7 @@ class Features(NamedTuple):
 
 
 def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Features:
-    """The features of whole texts, whatever their case and punctuation; with ``wanted``, only those.
+    """The features of whole texts, whatever their case and punctuation, or only the ``wanted``.
 
     A value is ``1 + log(count)`` over the root of the text's length.
     """
@@ -60,7 +60,7 @@ def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Featur
 
 
 def _grams(words: Words) -> Iterator[tuple[int, np.ndarray]]:
-    """For each kind of gram, its width in words and the feature of the one that starts at each word."""
+    """Per kind of gram, its width in words and the feature of the one that starts at each word."""
     numbers, distinct = words.encode()
     forms = pc.utf8_trim(pc.utf8_lower(distinct.view(pa.large_string())), _OTHER_PUNCTUATION)
     for length in STEM_LENGTHS:

@@ -30,8 +30,8 @@ def single_spaced(text: Column) -> Column:
 class Words:
     """The words of a batch of texts, numbered through the whole batch. Null has no words.
 
-    Text ``t`` has the words from ``first[t]`` up to ``first[t + 1]``, and the bytes of ``data`` from
-    ``bounds[t]`` up to ``bounds[t + 1]``, the last of which is an added space.
+    Text ``t`` has the words from ``first[t]`` up to ``first[t + 1]``, and the bytes of ``data``
+    from ``bounds[t]`` up to ``bounds[t + 1]``, the last of which is an added space.
     """
 
     def __init__(self, texts: pa.Array) -> None:

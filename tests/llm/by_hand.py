@@ -44,7 +44,7 @@ def simhash_groups_of(docs: Sequence[tuple], max_distance: int = 3) -> list[tupl
 
 
 def without_repeats(docs: Sequence[tuple], length: int) -> list[tuple]:
-    """``(doc_id, n_words, n_removed, kept words)`` after cutting the windows of earlier documents."""
+    """``(doc_id, n_words, n_removed, kept words)`` without the windows of earlier documents."""
     split = [(doc_id, words_of(text)) for doc_id, text in docs]
     first = {}
     for doc_id, words in sorted(row for row in split if row[0] is not None):

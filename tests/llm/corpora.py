@@ -63,7 +63,9 @@ def patchwork(seed: int, count: int, length: int) -> list[tuple[int, str]]:
             cut = rng.randrange(len(passage) + 1)
             loop = random_words(rng, rng.randint(1, 3), 3) * rng.randint(1, length)
             fresh = random_words(rng, rng.randint(1, length))
-            words += rng.choice([passage, passage, passage[cut:], passage[:cut], loop, fresh, fresh])
+            words += rng.choice(
+                [passage, passage, passage[cut:], passage[:cut], loop, fresh, fresh]
+            )
         if texts and rng.random() < 0.2:
             words = [word if rng.random() > 0.02 else "edit" for word in rng.choice(texts).split()]
         texts.append("".join(word + rng.choice([" ", " ", " ", "\n", "\t "]) for word in words))

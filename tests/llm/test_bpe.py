@@ -51,7 +51,9 @@ def encode_in_pieces(encoder, text, size):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from(AWKWARD), min_size=20, max_size=60).map("".join), st.integers(1, 30))
+@given(
+    st.lists(st.sampled_from(AWKWARD), min_size=20, max_size=60).map("".join), st.integers(1, 30)
+)
 def test_any_cuts_give_the_ids_of_the_whole_text(encoder, library, text, size):
     assert encode_in_pieces(encoder, text, size) == ids_of(library, text)
 
@@ -114,9 +116,13 @@ def test_the_sample_corpus(spark, sample_dir, library):
 
 
 def test_odd_rows_and_a_text_of_several_blocks(spark, model, library):
-    docs = [*enumerate(ODD_TEXTS), (3, "one"), (None, "It's <|endoftext|>"), (99, "don't é " * 600_000)]
+    docs = [
+        *enumerate(ODD_TEXTS), (3, "one"), (None, "It's <|endoftext|>"), (99, "don't é " * 600_000)
+    ]
     encoded = encode_documents(with_clashing_columns(documents(spark, docs, parts=1)), model)
-    rows = rows_of(decode_documents(encoded, model).select("doc_id", "text", "token_ids", "decoded"))
+    rows = rows_of(
+        decode_documents(encoded, model).select("doc_id", "text", "token_ids", "decoded")
+    )
     assert len(rows) == len(docs)
     for doc_id, text, packed, _ in rows:
         wanted = ids_of(library, "don't é") * 600_000 if doc_id == 99 else ids_of(library, text)

@@ -37,7 +37,9 @@ def test_the_sample_table(spark, large_dir):
 @pytest.mark.parametrize(("dimensions", "noise"), [(5, 0.1), (64, 0.23)])
 def test_links_across_cells_tiles_and_shifts_count_once(spark, as_if_large, dimensions, noise):
     rng = np.random.default_rng(dimensions)
-    centres = rng.normal(size=(150, dimensions))[np.append(np.zeros(300, int), rng.integers(0, 150, 500))]
+    centres = rng.normal(size=(150, dimensions))[
+        np.append(np.zeros(300, int), rng.integers(0, 150, 500))
+    ]
     vectors = (centres + rng.normal(0, noise, centres.shape)) * rng.uniform(0.1, 9, (800, 1))
     vectors = np.vstack([vectors, vectors[rng.integers(295, 310, 100)]])
     rows = list(zip(rng.permutation(900).tolist(), vectors.tolist(), strict=True))

@@ -33,7 +33,7 @@ LAYOUTS = [
     f"<h1>The title</h1>{BODY}</div><div id=comments>{f'<p>{CHATTER}</p>' * 9}</div></div>",
     f"<div>{LINKS}</div><div><h1>The title</h1><div class=x1>{BODY}</div></div>"
     f"<div>{f'<div><b>Name</b><p>{CHATTER}</p></div>' * 4}</div><div>All rights reserved</div>",
-    f"<form><table><tr><td>{LINKS}<td><h1>The title</h1>{ONE}<br><br>{TWO}<br>End.<td>Advert</table>",
+    f"<form><table><tr><td>{LINKS}<td><h1>The title</h1>{ONE}<br><br>{TWO}<br>End.<td>Ad</table>",
     f"<h1>The title</h1><div class=part><p>{ONE}</div><div class=part><p>{TWO}<p>End.</div>{LINKS}",
 ]
 
@@ -56,7 +56,9 @@ def test_pages_beyond_the_training_sample(spark, large_dir):
 
 def test_the_query_has_a_row_per_page(spark, small_dir):
     rows = rows_of(page_main_text(spark, small_dir))
-    assert sorted(row[:2] for row in rows) == sorted(table_rows(small_dir, "pages", "page_id", "url"))
+    assert sorted(row[:2] for row in rows) == sorted(
+        table_rows(small_dir, "pages", "page_id", "url")
+    )
     assert all(len(text) == n_chars > 0 for _, _, text, n_chars in rows)
 
 

@@ -29,7 +29,9 @@ def counts_by_hand(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        i + step for i, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
     duplicates = len(lines) - len(set(lines))
@@ -78,7 +80,8 @@ def test_a_text_is_held_to_its_language_or_else_its_script(spark, vocabularies,
 
 
 def test_odd_rows(spark, vocabularies):
-    texts = [*ODD_TEXTS, "a\na\n \n \na\r\na", "a a a a", "1 2 3 " * 9, "x" * 300_000, "a b c d " * 600_000]
+    texts = [*ODD_TEXTS, "a\na\n \n \na\r\na", "a a a a", "1 2 3 " * 9]
+    texts += ["x" * 300_000, "a b c d " * 600_000]
     docs = [(i, text, None) for i, text in enumerate(texts)] + [(None, "<no id>", "en")] * 2
     judged = judge_quality(with_clashing_columns(frame(spark, docs, SCHEMA)), vocabularies)
     assert Counter(rows_of(judged.select("doc_id", *COUNTS, "kept"))) == Counter(

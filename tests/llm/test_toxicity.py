@@ -47,7 +47,9 @@ def model(spark):
     docs, labels = made_up_remarks(1, 400)
     docs += [(1000, None), (None, "no id"), docs[0], (1001, "")]
     labels += [(1000, 1), (None, 1), (0, None), (1, 1), (1001, 0), (2, 7)]
-    return train_toxicity(with_clashing_columns(documents(spark, docs)), frame(spark, labels, LABELS))
+    return train_toxicity(
+        with_clashing_columns(documents(spark, docs)), frame(spark, labels, LABELS)
+    )
 
 
 def test_steps_follow_the_published_update():
