@@ -1,8 +1,8 @@
 """From raw documents to a tokenized training mix, in five stages.
 
-A stage takes the session, all that the stage before it kept, and the data folder ``sf_dir``. All but
-the last return the columns they got, extra ones included. What nulls, empty texts and repeated rows
-give is stated by the operator that a stage calls; an empty table passes through every stage.
+A stage takes the session, all that the stage before it kept, and the data folder ``sf_dir``. All
+but the last return the columns they got, extra ones included. What nulls, empty texts and repeated
+rows give is stated by the operator that a stage calls; an empty table passes through every stage.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT
 """
