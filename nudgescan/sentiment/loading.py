@@ -3,14 +3,29 @@
 from pyspark.sql import SparkSession
 
 from nudgescan.sentiment.model import SentimentModel
-from nudgescan.sentiment.pieces import piece_model
-from nudgescan.sentiment.transformer import MODEL_FILE, transformer_model
-from nudgescan.sources.tables import SUBWORD_PIECES
+from nudgescan.sentiment.pieces import MAX_PIECES, piece_model
+from nudgescan.sentiment.transformer import (
+    MAX_FILE_BYTES,
+    MODEL_FILE,
+    model_files,
+    transformer_model,
+)
+from nudgescan.sources.tables import SENTIMENT_MODEL_FILES, SUBWORD_PIECES
 from nudgescan.storage.files import exists, join_path
 
 
-def load_sentiment_model(spark: SparkSession, path: str) -> SentimentModel:
-    """The ONNX transformer in a folder, or the model of a ``subword_pieces`` table."""
+def load_sentiment_model(
+    spark: SparkSession,
+    path: str,
+    max_file_bytes: int = MAX_FILE_BYTES,
+    max_pieces: int = MAX_PIECES,
+) -> SentimentModel:
+    """The ONNX transformer in a folder or in a table of files, or the model of a table of pieces.
+
+    Every task gets the model whole, so one beyond these limits is refused.
+    """
     if exists(spark, join_path(path, MODEL_FILE)):
-        return transformer_model(spark, path)
-    return piece_model(SUBWORD_PIECES.read(spark, path))
+        return transformer_model(model_files(spark, path), max_file_bytes)
+    if "file_name" in spark.read.parquet(path).columns:
+        return transformer_model(SENTIMENT_MODEL_FILES.read(spark, path), max_file_bytes)
+    return piece_model(SUBWORD_PIECES.read(spark, path), max_pieces)

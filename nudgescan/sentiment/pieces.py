@@ -20,12 +20,15 @@ UNKNOWN, START, END = "[UNK]", "[CLS]", "[SEP]"
 
 _INVISIBLE = r"[\p{C}\x{FFFD}&&[^\t\n\r]]"
 _NON_SPACING_MARK = r"\p{Mn}"
-_PUNCTUATION = r"[\p{P}$+<=>^`|~]"
+# Punctuation, ASCII symbols, and the blocks and planes of the CJK ideographs.
+_WORD_OF_ITS_OWN = (
+    r"[\p{P}$+<=>^`|~\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}]"
+)
 
 
-def piece_model(pieces: DataFrame) -> SentimentModel:
-    """The model that a ``subword_pieces`` table describes."""
-    rows = collect_bounded(pieces, MAX_PIECES, "the table of subword pieces")
+def piece_model(pieces: DataFrame, max_pieces: int = MAX_PIECES) -> SentimentModel:
+    """The model of a ``subword_pieces`` table. Every task gets it, so ``max_pieces`` is a limit."""
+    rows = collect_bounded(pieces, max_pieces, "the table of subword pieces")
     rows.sort(key=lambda row: row.token_id)
     token_ids = np.array([row.token_id for row in rows], np.int64)
     weights = np.array([(row.negative_weight, row.positive_weight) for row in rows], np.float64)
@@ -63,6 +66,9 @@ class WordPieceEncoder:
         return self._framed(pc.list_slice(by_text, 0, self._max_pieces)), truncated
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
+        # The tokenizer lower-cases letter by letter, but a sigma depends on its place in the word.
+        visible = normalizers.Replace(Regex(_INVISIBLE), "").normalize_str
+        words = [visible(word).lower() if "Σ" in word else word for word in words]
         encoding = self._tokenizer.encode(words, is_pretokenized=True)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.ListArray.from_arrays(offsets, self._token_ids[encoding.ids])
@@ -100,12 +106,15 @@ def _tokenizer(positions: dict[str, int]) -> Tokenizer:
     tokenizer.normalizer = normalizers.Sequence(
         [
             normalizers.Replace(Regex(_INVISIBLE), ""),
-            normalizers.BertNormalizer(clean_text=False, strip_accents=False, lowercase=True),
+            normalizers.Lowercase(),
             normalizers.NFD(),
             normalizers.Replace(Regex(_NON_SPACING_MARK), ""),
         ]
     )
     tokenizer.pre_tokenizer = pre_tokenizers.Sequence(
-        [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.Split(Regex(_PUNCTUATION), "isolated")]
+        [
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.Split(Regex(_WORD_OF_ITS_OWN), "isolated"),
+        ]
     )
     return tokenizer

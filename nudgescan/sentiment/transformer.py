@@ -7,11 +7,12 @@ import numpy as np
 import onnxruntime
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from nudgescan.sentiment.model import MAX_TOKENS, SentimentModel
-from nudgescan.storage.files import join_path, size_in_bytes
+from nudgescan.storage.files import join_path
 from nudgescan.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -24,17 +25,24 @@ TEXTS_PER_CALL = 32
 _INPUT_TYPES = {"tensor(int64)": np.int64, "tensor(int32)": np.int32}
 
 
-def transformer_model(spark: SparkSession, folder: str) -> SentimentModel:
-    """The model in a folder with ``model.onnx`` and ``tokenizer.json``.
+def transformer_model(files: DataFrame, max_file_bytes: int = MAX_FILE_BYTES) -> SentimentModel:
+    """The model in rows of ``file_name`` and ``content`` for ``model.onnx`` and ``tokenizer.json``.
 
     The graph takes ``input_ids`` and ``attention_mask``, and may take ``token_type_ids``. Its first
-    output is the two logits. The weights are broadcast, and loaded once per task.
+    output is the two logits. The weights are broadcast, and loaded once per task, so a file of more
+    than ``max_file_bytes`` is refused.
     """
-    tokenizer = Tokenizer.from_buffer(_read_file(spark, join_path(folder, TOKENIZER_FILE)))
-    graph = spark.sparkContext.broadcast(_read_file(spark, join_path(folder, MODEL_FILE)))
+    tokenizer = Tokenizer.from_buffer(_content(files, TOKENIZER_FILE, max_file_bytes))
+    graph = files.sparkSession.sparkContext.broadcast(_content(files, MODEL_FILE, max_file_bytes))
     return SentimentModel(PretrainedEncoder(tokenizer), OnnxScorer(graph))
 
 
+def model_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The two files of a transformer in a folder, as :func:`transformer_model` takes them."""
+    paths = [join_path(folder, name) for name in (MODEL_FILE, TOKENIZER_FILE)]
+    return spark.read.format("binaryFile").load(paths).select("_metadata.file_name", "content")
+
+
 class PretrainedEncoder:
     """A model's own tokenizer, cut off at the model's input length."""
 
@@ -93,7 +101,11 @@ def _logits(session: onnxruntime.InferenceSession, ids: pa.ListArray) -> np.ndar
     return logits
 
 
-def _read_file(spark: SparkSession, path: str) -> bytes:
-    if size_in_bytes(spark, path) > MAX_FILE_BYTES:
-        raise ValueError(f"{path} is over {MAX_FILE_BYTES:,} bytes, too large to broadcast")
-    return bytes(spark.read.format("binaryFile").load(path).first().content)
+def _content(files: DataFrame, name: str, max_bytes: int) -> bytes:
+    within_limit = F.when(F.length("content") <= max_bytes, F.col("content"))
+    found = files.where(F.col("file_name") == name).select(within_limit).first()
+    if found is None:
+        raise FileNotFoundError(f"the model has no {name}")
+    if found[0] is None:
+        raise ValueError(f"{name} is over {max_bytes:,} bytes, too large to broadcast")
+    return bytes(found[0])

@@ -35,7 +35,7 @@ class Table:
     def read(self, spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
         """Read the table from a Parquet file, a folder or a glob pattern."""
         rows = spark.read.schema(self.schema).parquet(path)
-        return _dealt_out(rows) if spread and _leaves_cores_idle(rows) else rows
+        return spread_if_small(rows) if spread else rows
 
     def stream(self, spark: SparkSession, path: str, *, spread: bool = False) -> DataFrame:
         """Read a Parquet file, or the files that land in a folder, as a stream."""
@@ -84,12 +84,27 @@ SUBWORD_PIECES = Table(
     "subword_pieces",
     "token_id bigint, piece string, negative_weight double, positive_weight double",
 )
+# How each address answers: after how long, after how many lost connections, and with which cookie.
+WEB_ENDPOINTS = Table(
+    "web_endpoints",
+    "endpoint_id bigint, url string, host string, status int, redirect_url string, content binary, "
+    "delay_ms int, resets int, sets_cookie boolean, consent_url string",
+)
+# The files of a two-class transformer and its tokenizer, each whole in one row.
+SENTIMENT_MODEL_FILES = Table(
+    "sentiment_model_files", "file_id bigint, file_name string, content binary"
+)
 # Pages whose HTML is already decoded.
 PAGES = Table("pages", "page_id bigint, url string, html string")
 # Plain texts of any length and language.
 DOCUMENTS = Table("documents", "doc_id bigint, text string")
 
 
+def spread_if_small(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a scan out to all cores if it has too few row groups to keep them busy."""
+    return _dealt_out(scan) if _leaves_cores_idle(scan) else scan
+
+
 def stream_options(spark: SparkSession) -> dict[str, int | str]:
     """Options that size a file stream's batches to the cluster and let no late file be skipped."""
     return {
@@ -110,7 +125,7 @@ def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> list[Row]:
 def _leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a scan has fewer row groups than there are cores, by its own listing of files."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = scan._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    size = scan._jdf.queryExecution().analyzed().collectLeaves().head().stats().sizeInBytes()
     return size < cores * ROW_GROUP_BYTES and len(scan.inputFiles()) < cores
 
 
