@@ -37,16 +37,19 @@ BUILT_IN_ENTRIES = tuple(
     for name, keywords in BUILT_IN_LISTS.items()
     for keyword in sorted(set(keywords))
 )
+BUILT_IN_KEYWORDS = tuple(sorted({entry["keyword"] for entry in BUILT_IN_ENTRIES}))
 
 
 def keyword_score(lowered: Column, keywords: Sequence[str]) -> Column:
     """The number of list entries found in a lower-cased text; 0 for null."""
-    return F.size(_found(lowered, keywords))
+    hits = (lowered.contains(keyword.lower()).cast("int") for keyword in keywords)
+    return F.coalesce(sum(hits, F.lit(0)), F.lit(0))
 
 
 def matched_keywords(lowered: Column, keywords: Sequence[str]) -> Column:
     """The distinct list entries found in a lower-cased text, in ascending order."""
-    return _found(lowered, sorted(set(keywords)))
+    entries = constant_array(sorted({keyword.lower() for keyword in keywords}), "string")
+    return bind(lowered, lambda text: F.filter(entries, lambda entry: F.contains(text, entry)))
 
 
 def matched_entries(lowered: Column) -> Column:
@@ -62,11 +65,10 @@ def occurrences(lowered: Column, keyword: Column) -> Column:
 
 
 def occurs_as_word(lowered: Column, keyword: Column) -> Column:
-    """Whether a keyword occurs at least once with no a-z or 0-9 directly before or after it."""
-    pattern = F.concat(F.lit(r"(?<!\p{Alnum})\Q"), keyword, F.lit(r"\E(?!\p{Alnum})"))
-    return F.regexp_like(lowered, pattern)
-
-
-def _found(lowered: Column, keywords: Sequence[str]) -> Column:
-    entries = constant_array([keyword.lower() for keyword in keywords], "string")
-    return bind(lowered, lambda text: F.filter(entries, lambda entry: F.contains(text, entry)))
+    """Whether a built-in keyword occurs with no a-z or 0-9 right before or after it."""
+    # Spark compiles a literal pattern once, and any other whenever it changes from row to row.
+    tests = (
+        F.when(keyword == known, lowered.rlike(rf"(?<!\p{{Alnum}})\Q{known}\E(?!\p{{Alnum}})"))
+        for known in BUILT_IN_KEYWORDS
+    )
+    return F.coalesce(*tests)

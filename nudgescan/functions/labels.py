@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The category of harmless wording.
+NO_CATEGORY = "none"
+
 _DECIMAL = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
 
 

@@ -6,6 +6,7 @@ Python, over Arrow batches. A body that repeats within a batch is processed once
 
 import codecs
 import html
+import html.entities
 import re
 from collections.abc import Callable, Iterator
 
@@ -38,7 +39,7 @@ _NOT_CHARSETS = ("charmap", "idna", "punycode", "raw-unicode-escape", "undefined
 _VALUE = r"""\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 # The rest of a tag after its name.
 TAG_REST = rf"[^>=]*+(?:={_VALUE}[^>=]*+)*+>?+"
-# The rest of a tag that closes itself. A slash at the end of an unquoted value is part of the value.
+# The rest of a tag that closes itself. A slash that ends an unquoted value is part of the value.
 SELF_CLOSING_REST = rf"(?:[^>=/]++|={_VALUE}|/(?!>))*+/>"
 # A comment, a declaration or a stray end tag, after its "<".
 NON_ELEMENT = r"!--(?:-?>|.*?(?:--!?>|\Z))|[/!?][^>]*+>?"
@@ -53,6 +54,11 @@ _MARKUP = re.compile(
     """,
     MARKUP_FLAGS,
 )
+_LINK_MARKUP = re.compile(
+    rf"""<(?: {_SCRIPT_OR_STYLE} | {_TEMPLATE_TAG} | a(?=[\s/]) ({TAG_REST}) | /?[a-z] {TAG_REST}
+    | {NON_ELEMENT} )""",
+    MARKUP_FLAGS,
+)
 _ATTRIBUTE = re.compile(
     r"""([^\s/>=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s>]*+)))?""", re.ASCII
 )
@@ -95,6 +101,17 @@ def tag_attributes(tag_rest: str) -> dict[str, str]:
     return {name.lower(): "".join(value) for name, *value in found}
 
 
+def link_targets(body: bytes) -> Iterator[str]:
+    """The ``href`` of every link in a body, outside comments, scripts, styles and templates."""
+    open_templates = 0
+    for tag in _LINK_MARKUP.finditer(_decode(body)[1]):
+        _, template_tag, link = tag.groups()
+        if template_tag is not None:
+            open_templates = max(open_templates - 1, 0) if template_tag else open_templates + 1
+        elif link and not open_templates and (href := tag_attributes(link).get("href")) is not None:
+            yield _CHARACTER_REFERENCE.sub(_character_in_value, href)
+
+
 def _apply(function: Callable, column: Column, result_type: pa.DataType) -> Column:
     def read_markup(values: pa.Array) -> pa.Array:
         distinct = values.dictionary_encode()
@@ -158,6 +175,14 @@ def _passages(page: str) -> list[str]:
     return passages
 
 
+def _character_in_value(match: re.Match) -> str:
+    """In an attribute, "&copy=1" and "&notes" are parts of a query and no references."""
+    name = match[0][1:]
+    before_value = not name.endswith(";") and match.string.startswith("=", match.end())
+    is_reference = name.startswith("#") or name in html.entities.html5 and not before_value
+    return _character(match) if is_reference else match[0]
+
+
 def _character(match: re.Match) -> str:
     digits = match[1] or match[2]
     if not digits:

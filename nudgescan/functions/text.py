@@ -21,6 +21,12 @@ def tokens(lowered: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_TOKEN), 0)
 
 
+def phrases(lowered: Column, length: int) -> Column:
+    """Every run of ``length`` tokens that stand exactly one plain space apart; runs may overlap."""
+    run = " ".join([f"{_TOKEN}+"] * length)
+    return F.regexp_extract_all(lowered, F.lit(rf"(?<!\p{{Alnum}})(?=({run})){_TOKEN}"), 1)
+
+
 def word_count(text: Column) -> Column:
     """The number of words between white space, in any script; 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(_WORD))

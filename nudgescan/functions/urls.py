@@ -15,9 +15,14 @@ def is_web_url(url: Column) -> Column:
     return F.coalesce(url.rlike(_WEB_SCHEME), F.lit(False))
 
 
+def written_host(url: Column) -> Column:
+    """The host of a web address as it is written, without credentials and port."""
+    return F.regexp_extract(url, _HOST, 1)
+
+
 def url_host(url: Column) -> Column:
-    """The lower-cased host of a web address, without credentials and port."""
-    return F.lower(F.regexp_extract(url, _HOST, 1))
+    """The host of a web address in lower case."""
+    return F.lower(written_host(url))
 
 
 def is_redirect_status(status: Column) -> Column:

@@ -9,7 +9,15 @@ from html.parser import HTMLParser
 
 import numpy as np
 
-from nudgescan.functions.keywords import BUILT_IN_LISTS
+# The keyword lists, written out again so that a slip in the library's own shows.
+BUILT_IN_LISTS = {
+    "urgency": "deadline, ending, exclusive, expire, fast, final, flash, hurry, last, limited, "
+    "now, now or never, quick, soon, today, urgent".split(", "),
+    "scarcity": "almost gone, exclusive, few, last chance, left, limited, only, popular, rare, "
+    "remaining, running out, sell out, shortage, stock".split(", "),
+    "social_proof": "best seller, customers, everyone, favorite, join, others, people, popular, "
+    "rating, recommended, reviews, trending, trending".split(", "),
+}
 
 
 def tokens(text: str) -> list[str]:
@@ -46,6 +54,7 @@ class _PassageCollector(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.stretches = [""]
+        self.hrefs = []
         self.hidden = 0
 
     def handle_data(self, data: str) -> None:
@@ -54,6 +63,8 @@ class _PassageCollector(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self.cut()
+        if tag == "a" and not self.hidden:
+            self.hrefs += [value or "" for name, value in attrs if name == "href"][:1]
         self.hidden += tag in ("script", "style", "template")
 
     def handle_endtag(self, tag: str) -> None:
@@ -73,6 +84,12 @@ def passages(html: str) -> list[str]:
     return [stretch.strip() for stretch in collector.stretches if stretch.strip()]
 
 
+def hrefs(html: str) -> list[str]:
+    collector = _PassageCollector()
+    collector.feed(html)
+    return collector.hrefs
+
+
 def subword_pieces(text: str, vocabulary: Container[str]) -> list[str]:
     """All pieces of a text, without the two that frame it."""
     visible = "".join(

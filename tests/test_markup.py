@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nudgescan.functions.markup import body_passages, decode_body, html_text
+from nudgescan.functions.links import resolve
+from nudgescan.functions.markup import body_passages, decode_body, html_text, link_targets
 from tests import by_hand
 from tests.helpers import rows_of, text_frame
 
@@ -16,7 +17,8 @@ FRAGMENTS = [
     "<!DOCTYPE html>", "<?xml version='1.0'?>", "<script>if (a<b) f('</p>')</script>", "<script/>",
     "<STYLE media=all>p>b{}</STYLE >", "<template>", "</template>", "<template/>", "<scripted>",
     "hurry", " ", "\n", "\xa0", "1<2", "< ", "& ", ">", "&amp;", "&lt;p&gt;", "&nbsp;", "&#x20AC;",
-    "&#128;", "&copy ", "&notit;", "&nothing;", "é", "<!-- <i>c</i> -->",
+    "&#128;", "&copy ", "&notit;", "&nothing;", "é", "<!-- <i>c</i> -->", "<a href=/x/>",
+    "<script src=x/>f()</script>", "<template id=t/>", "<style a='b'/>", "<script a=b />",
 ]
 
 
@@ -41,6 +43,8 @@ def test_text_is_what_stands_between_the_tags(spark):
         "&amp;lt; &#0; &#xD800; &#1114112;": "&lt; \ufffd \ufffd \ufffd",
         "a&#31;b &#x0000041;": "a\x1fb A",
         "&#" + "9" * 5000 + ";": "\ufffd",
+        "a<script src=x/>hurry()</script>b": "a b",
+        "a<template id=x/>hurry</template>b<script src='x'/>c": "a b c",
         "<script>x</script>": "",
         "": "",
         None: None,
@@ -69,6 +73,9 @@ def test_the_first_encoding_that_fits_all_bytes_is_used(spark):
         return page.encode(stored_as), (used, page)
 
     late = " " * 2048 + "<meta charset=koi8-r>é"
+    cut_name = "<meta charset=iso-8859-1".rjust(2048) + "5>é"
+    last_name = "<meta charset=iso-8859-15".rjust(2048) + ">€"
+    commented = "<!-- <meta charset=latin1> --><meta charset=utf-8>é"
     expected = dict(
         [
             (b"", ("utf-8", "")),
@@ -79,6 +86,9 @@ def test_the_first_encoding_that_fits_all_bytes_is_used(spark):
             (b"\x80\x81\r\n", ("windows-1252", "€\ufffd\r\n")),
             (b"<p>charset=koi8-r \xe9", ("windows-1252", "<p>charset=koi8-r é")),
             (late.encode(), ("utf-8", late)),
+            (cut_name.encode(), ("utf-8", cut_name)),
+            (last_name.encode("iso-8859-15"), ("iso-8859-15", last_name)),
+            (commented.encode(), ("utf-8", commented)),
             declared("Shift_JIS", "ランプ", "shift_jis", "shift_jis"),
             declared("ISO-8859-1", "\x80", "latin-1", "iso-8859-1"),
             declared("utf-8", "é", "latin-1", "windows-1252"),
@@ -91,3 +101,28 @@ def test_the_first_encoding_that_fits_all_bytes_is_used(spark):
     bodies = spark.createDataFrame([(body,) for body in expected], "content binary")
     found = rows_of(bodies.select("content", decode_body(F.col("content"))))
     assert {body: tuple(decoded.values()) for body, decoded in found} == expected
+
+
+def test_links_resolve_as_in_the_examples_of_rfc_3986():
+    expected = {
+        "g:h": "g:h",
+        "./g": "http://a/b/c/g",
+        "//g": "http://g",
+        "?y": "http://a/b/c/d;p?y",
+        "#s": "http://a/b/c/d;p?q",
+        "g?y/../x#s": "http://a/b/c/g?y/../x",
+        ".": "http://a/b/c/",
+        "../..": "http://a/",
+        "../../../g": "http://a/g",
+        "/./g/.": "http://a/g/",
+        "..g//h?": "http://a/b/c/..g//h?",
+        "HTTP://A/b/../c": "HTTP://A/c",
+    }
+    assert {link: resolve("http://a/b/c/d;p?q", link) for link in expected} == expected
+    assert resolve("http://a", "g") == "http://a/g"
+
+
+def test_a_query_parameter_that_is_named_like_an_entity_stays():
+    assert list(link_targets(b"<a href='?a&amp;b&copy=1&notes&#65;&copy'>")) == [
+        "?a&b&copy=1&notesA©"
+    ]

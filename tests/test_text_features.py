@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from nudgescan.functions.keywords import EXTENDED_LISTS
+from nudgescan.functions.keywords import BUILT_IN_LISTS, EXTENDED_LISTS
 from nudgescan.functions.labels import label_index
 from nudgescan.operators.corpus import clean_corpus
 from nudgescan.operators.features import KEYWORD_SCORES, TEXT_FEATURES, add_text_features
@@ -39,8 +39,13 @@ def test_keywords_count_once_per_entry_and_ignore_word_boundaries(spark):
     assert_same_rows(found, [(text, *expected) for text, expected in scores.items()])
 
 
+def test_the_built_in_lists_hold_exactly_these_entries():
+    lists = {name: list(entries) for name, entries in BUILT_IN_LISTS.items()}
+    assert lists == by_hand.BUILT_IN_LISTS
+
+
 def test_a_text_with_every_entry_reaches_the_length_of_each_list(spark):
-    text = ", ".join(entry for entries in EXTENDED_LISTS.values() for entry in entries)
+    text = ", ".join(sum(by_hand.BUILT_IN_LISTS.values(), ["fake"]))
     rows = text_frame(spark, [text])
     assert rows_of(add_text_features(rows).select(*KEYWORD_SCORES)) == [(16, 14, 13)]
     extended = add_text_features(rows, EXTENDED_LISTS)
