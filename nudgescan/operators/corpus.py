@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgescan.functions.keywords import BUILT_IN_LISTS
-from nudgescan.functions.labels import label_index
+from nudgescan.functions.labels import label_index, normalized_category
 from nudgescan.operators.features import add_text_features
 
 MAX_CLASSES = 100
@@ -38,6 +38,12 @@ def keep_classes(corpus: DataFrame) -> DataFrame:
     return corpus.where(F.col("label_index").between(0, MAX_CLASSES - 1))
 
 
+def categorized(corpus: DataFrame) -> DataFrame:
+    """The rows that have a ``category``, with it trimmed and in lower case."""
+    normalized = corpus.withColumn("category", normalized_category(F.col("category")))
+    return normalized.dropna(subset="category")
+
+
 def with_drop_reason(records: DataFrame) -> DataFrame:
     """Add ``reason``: the first of ``DROP_REASONS`` that applies, or null if the row is usable."""
     reason = (
@@ -65,4 +71,4 @@ def count_by_file(records: DataFrame, files: DataFrame) -> DataFrame:
             F.count_if(other_class).alias("other_class"),
         )
     )
-    return files.join(counts, "file_name", "left").fillna(0)
+    return files.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)

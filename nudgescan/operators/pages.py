@@ -5,16 +5,24 @@ which needs no shuffle and keeps a much-repeated response from being scored over
 score first and then drop the rest with :func:`once_per_response`, from the few columns they need.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nudgescan.functions.expressions import with_costly_column
-from nudgescan.functions.markup import body_passages, body_text, html_text
+from nudgescan.functions.markup import body_passages, body_text, decode_body, html_text
 from nudgescan.functions.urls import OK_STATUS
+from nudgescan.operators.skew import bloom_filter
+from nudgescan.sources.tables import spread_if_small
 
 HAS_TEXT = "text != ''"
+# What it takes to tell which response of a URL is its latest.
+RESPONSE_KEYS = ("url", "fetched_at", "response_id")
+
+Transformation = Callable[[DataFrame], DataFrame]
 
 
 def page_body() -> Column:
@@ -28,6 +36,12 @@ def with_text(responses: DataFrame) -> DataFrame:
     return responses.withColumn("text", F.explode(texts)).drop("content")
 
 
+def decoded_pages(responses: DataFrame) -> DataFrame:
+    """The responses that have a body, whatever their status, with its ``encoding`` and ``html``."""
+    decoded = _unless_copy(F.array(decode_body(F.col("content"))))
+    return responses.dropna(subset="content").select("*", F.inline(decoded)).drop("content")
+
+
 def with_html_text(pages: DataFrame) -> DataFrame:
     """Replace the already decoded ``html`` by its ``text``."""
     return with_costly_column(pages, "text", html_text(F.col("html"))).drop("html")
@@ -38,6 +52,12 @@ def readable_pages(responses: DataFrame) -> DataFrame:
     return with_text(responses.where(F.col("status") == OK_STATUS)).where(HAS_TEXT)
 
 
+def with_passages(responses: DataFrame) -> DataFrame:
+    """Replace ``content`` by the list of its ``passages``; none unless the status is 200."""
+    lists = _unless_copy(F.array(body_passages(F.coalesce(page_body(), F.lit(b"")))))
+    return responses.withColumn("passages", F.explode(lists)).drop("content")
+
+
 def page_passages(responses: DataFrame) -> DataFrame:
     """One row per passage of every readable page: its ``passage_no`` from 1 and its ``text``."""
     passages = _unless_copy(body_passages(page_body()))
@@ -54,6 +74,12 @@ def once_per_response(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select("response_id", *columns).distinct()
 
 
+def one_row_per_response(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """:func:`once_per_response` for rows of whole texts, which it never hashes or compares."""
+    chosen = rows.select("response_id", *columns)
+    return chosen.repartition("response_id").dropDuplicates(["response_id"])
+
+
 def latest_per_url(responses: DataFrame, *columns: str | Column) -> DataFrame:
     """``url`` and the given columns of each URL's latest response; the greater id breaks a tie.
 
@@ -63,10 +89,19 @@ def latest_per_url(responses: DataFrame, *columns: str | Column) -> DataFrame:
     return responses.groupBy("url").agg(latest.alias("latest")).select("url", "latest.*")
 
 
-def current_pages(responses: DataFrame, *columns: str) -> DataFrame:
-    """Each URL's latest response with its id, status and content; error pages shed their body."""
-    body = page_body().alias("content")
-    return latest_per_url(responses, "response_id", "status", body, *columns)
+def current_digests(
+    responses: DataFrame, digest: Transformation, urls: DataFrame | None = None
+) -> DataFrame:
+    """What ``digest`` makes of each URL's latest response; given ``urls``, of those and few others.
+
+    The latest responses are found without reading a body, and are then digested at the scan, so
+    only the digests are sorted and shuffled. ``digest`` keeps every response and its
+    ``RESPONSE_KEYS``.
+    """
+    wanted = responses if urls is None else bloom_filter(responses, urls, "url")
+    latest = latest_per_url(wanted, "response_id")
+    digests = digest(bloom_filter(spread_if_small(responses), latest, "response_id"))
+    return latest_per_url(digests, *digests.drop("url", "fetched_at").columns)
 
 
 def _unless_copy(values: Column) -> Column:

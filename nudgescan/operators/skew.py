@@ -14,6 +14,8 @@ from nudgescan.storage.scratch import checkpointed
 SLICE = "_slice"
 # Every task reports the salts it saw for a hot key to one other task, so their number is limited.
 MAX_SALTS = 2048
+# A Bloom filter has at most so many 64-bit words, which tell some 20 million keys from the rest.
+BLOOM_WORDS = 2**21
 
 _SALT = "_salt"
 _FIELD_OVERHEAD_BYTES = 16
@@ -37,6 +39,19 @@ def per_distinct_key(
     return _left_join(salted, results.hint("merge"), [key, _SALT]).drop(_SALT)
 
 
+def bloom_filter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among those of ``wanted``, and a few others, without a shuffle of rows.
+
+    The filter's words are broadcast, and their number is bounded however many keys there are. Too
+    many only let more of the other rows through, so an exact join has to follow in any case.
+    """
+    word = f"pmod(xxhash64(`{key}`), {BLOOM_WORDS})"
+    bits = " | ".join(f"(1L << int(xxhash64(`{key}`) >>> {shift}))" for shift in (40, 46, 52, 58))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0")
+    return rows.join(F.broadcast(words), all_set, "left_semi")
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """A checkpointed table of one row per key, measured so that it can be joined the right way."""
@@ -60,17 +75,11 @@ class LookupTable:
             return _left_join(rows, F.broadcast(self.rows), [self.key])
 
         def find(keys: DataFrame) -> DataFrame:
-            wanted = LookupTable.build(keys, self.key)
-            return wanted.rows.join(wanted.prefilter(self.rows).hint("merge"), self.key)
+            wanted = checkpointed(keys)
+            return wanted.join(bloom_filter(self.rows, wanted, self.key).hint("merge"), self.key)
 
         return per_distinct_key(rows, self.key, find)
 
-    def prefilter(self, rows: DataFrame) -> DataFrame:
-        """Drop the rows whose key the table lacks, if that is possible without shuffling them."""
-        if self.fits_broadcast:
-            return rows.join(F.broadcast(self.rows.select(self.key)), self.key, "left_semi")
-        return rows
-
 
 def with_ordered_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut the sort order into stretches of about equal size, numbered upwards in ``SLICE``.

@@ -9,7 +9,7 @@ from nudgescan.functions.urls import OK_STATUS
 from nudgescan.models.detector import Detector
 from nudgescan.models.tabular import FeatureTable, LinearDetector
 from nudgescan.operators.features import KEYWORD_SCORES, SCALAR_FEATURES, add_text_features
-from nudgescan.operators.pages import once_per_response, readable_pages
+from nudgescan.operators.pages import once_per_response, one_row_per_response, readable_pages
 from nudgescan.sentiment.model import SentimentModel
 from nudgescan.storage.scratch import checkpointed
 
@@ -137,7 +137,7 @@ def frequent_unknown_terms(
     """
     pages = features.with_unknown_words(readable_pages(responses))
     counts = checkpointed(
-        once_per_response(pages, F.array_join("unknown_words", " ").alias("words"))
+        one_row_per_response(pages, F.array_join("unknown_words", " ").alias("words"))
         .select(F.explode(F.split("words", " ")).alias("term"))
         .where("term != ''")
         .groupBy("term")

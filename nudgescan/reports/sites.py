@@ -5,13 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nudgescan.functions.expressions import with_costly_column
 from nudgescan.functions.keywords import URGENCY, keyword_score
 from nudgescan.functions.urls import OK_STATUS, is_redirect_status
 from nudgescan.models.detector import Detector
 from nudgescan.models.tabular import DetectorPair, FeatureTable, LinearDetector
+from nudgescan.operators.features import KEYWORD_SCORES
 from nudgescan.operators.pages import (
     HAS_TEXT,
-    current_pages,
+    RESPONSE_KEYS,
+    current_digests,
     once_per_response,
     page_passages,
     readable_pages,
@@ -44,9 +47,9 @@ def fetch_outcomes(responses: DataFrame) -> DataFrame:
 
 def site_ratings(responses: DataFrame, detector: LinearDetector) -> DataFrame:
     """Per host, how many of its current pages are flagged, and their mean keyword scores."""
-    readable = F.expr(HAS_TEXT)
+    readable = F.col("readable")
     return (
-        detector.classify(with_text(current_pages(responses, "host")))
+        _current_verdicts(responses, detector, *KEYWORD_SCORES)
         .groupBy("host")
         .agg(
             F.count("*").alias("urls"),
@@ -64,8 +67,7 @@ def most_manipulative_pages(
     responses: DataFrame, detector: LinearDetector, count: int = PAGES_PER_SITE
 ) -> DataFrame:
     """Per host, the flagged current pages with the largest margins."""
-    pages = readable_pages(current_pages(responses, "host"))
-    flagged = detector.classify(pages).where("prediction")
+    flagged = _current_verdicts(responses, detector, "margin").where("readable AND prediction")
     return top_per_group(flagged, "host", [F.desc("margin"), F.col("response_id")], count).select(
         "host", "place", "url", "response_id", "margin"
     )
@@ -78,7 +80,8 @@ def lasting_urgency(
 
     Equal passages get equal verdicts, so only the few that last are classified, once each.
     """
-    urgent = page_passages(responses).where(keyword_score(F.lower("text"), URGENCY) > 0)
+    passages = with_costly_column(page_passages(responses), "lowered", F.lower("text"))
+    urgent = passages.where(keyword_score(F.col("lowered"), URGENCY) > 0)
     span = F.unix_micros("last_seen") - F.unix_micros("first_seen")
     lasting = (
         once_per_response(urgent, "host", "text", "url", "fetched_at")
@@ -138,3 +141,11 @@ def known_wording(responses: DataFrame, features: FeatureTable) -> DataFrame:
         )
         .withColumn("known_share", F.try_divide("known_tokens", "tokens"))
     )
+
+
+def _current_verdicts(responses: DataFrame, detector: LinearDetector, *columns: str) -> DataFrame:
+    """Per URL its ``host``, whether it is ``readable``, its ``prediction`` and these columns."""
+    kept = [*RESPONSE_KEYS, "host", f"{HAS_TEXT} AS readable", "prediction", *columns]
+    return current_digests(
+        responses, lambda log: detector.classify(with_text(log)).selectExpr(kept)
+    )

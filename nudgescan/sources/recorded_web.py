@@ -1,16 +1,21 @@
 """Answering requests from a log of recorded HTTP exchanges."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nudgescan.functions.urls import OK_STATUS, is_web_url
-from nudgescan.operators.pages import current_pages, latest_per_url, with_text
+from nudgescan.functions.urls import is_web_url
+from nudgescan.operators.pages import (
+    RESPONSE_KEYS,
+    Transformation,
+    current_digests,
+    latest_per_url,
+    with_text,
+)
 from nudgescan.operators.redirects import redirect_chains, with_final_url
-from nudgescan.operators.skew import LookupTable, per_distinct_key
-
-Transformation = Callable[[DataFrame], DataFrame]
+from nudgescan.operators.skew import LookupTable, bloom_filter, per_distinct_key
+from nudgescan.sources.tables import spread_if_small
+from nudgescan.storage.results import append_missing
+from nudgescan.storage.scratch import checkpointed
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -21,19 +26,17 @@ class RecordedWeb:
     """The web as a response log shows it: every URL answers with its latest response.
 
     The methods take distinct rows with a ``url``, follow redirects, and keep every row. A page is
-    handled once, however many requests or redirects lead to it. If few enough pages are asked for,
-    the others are dropped at the scan, before any body is shuffled.
+    handled once, however many requests or redirects lead to it, and right where it is read. Pages
+    that nobody asked for and older fetches are dropped at the scan.
     """
 
-    def __init__(self, responses: DataFrame) -> None:
+    def __init__(self, responses: DataFrame, chains: LookupTable | None = None) -> None:
         self._responses = responses
-        self._chains = redirect_chains(responses)
+        self._chains = chains or redirect_chains(responses)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Add the final response's ``status`` and ``content``, or else an ``error``."""
-        fetched = self._per_final_page(
-            requests, lambda log: latest_per_url(log, "status", "content", "transport_error")
-        )
+        fetched = self._visit(requests, _unchanged, "transport_error")
         answered = F.col("status").isNotNull()
         error = (
             F.when(~is_web_url(F.col("url")), "invalid_url")
@@ -48,44 +51,53 @@ class RecordedWeb:
     def read(self, requests: DataFrame, digest: Transformation = _unchanged) -> DataFrame:
         """Add the ``text`` of the page that a request ends at with status 200; else null.
 
-        ``digest`` may turn ``text`` into other columns before it is copied to the requests.
+        ``digest`` may turn ``text`` into other columns before anything is shuffled.
         """
-        return self._per_final_page(
-            requests, _successful_pages, lambda pages: digest(_texts(pages))
-        ).drop("final_url")
+        return self.digest(requests, lambda pages: digest(with_text(pages).drop("status")))
 
-    def prepared_reader(self, digest: Transformation) -> Transformation:
-        """:meth:`read` for many batches of requests: all pages are digested once, up front.
+    def digest(self, requests: DataFrame, digest: Transformation) -> DataFrame:
+        """Add the columns that ``digest`` puts in place of the final ``status`` and ``content``.
 
-        A batch then costs a scan of the digests at most, and never touches the bodies again.
+        It keeps every response and its ``RESPONSE_KEYS``. Without a final response they are null.
         """
-        pages = _texts(_successful_pages(self._responses)).withColumnRenamed("url", "final_url")
-        digests = LookupTable.build(digest(pages), "final_url")
-        return lambda requests: digests.attach(self._route(requests)).drop("final_url")
+        return self._visit(requests, digest).drop("final_url")
 
-    def _per_final_page(
-        self, requests: DataFrame, pages_of: Transformation, digest: Transformation = _unchanged
-    ) -> DataFrame:
-        """Add to the requests the digest of the row that ``pages_of`` the log has for their end."""
+    def remembering_reader(self, digest: Transformation, folder: str) -> Transformation:
+        """:meth:`read` for many batches of requests, which keeps its digests in a keyed table.
 
-        def visit(urls: DataFrame) -> DataFrame:
-            wanted = LookupTable.build(urls.withColumnRenamed("final_url", "url"), "url")
-            pages = pages_of(wanted.prefilter(self._responses))
-            # The pages are already partitioned by URL, so a merge join moves no body again.
-            found = wanted.rows.join(pages.hint("merge"), "url")
-            return digest(found.withColumnRenamed("url", "final_url"))
+        A page is digested when it is first asked for and never again, not even after a restart.
+        """
+        latest = latest_per_url(self._responses, "response_id")
+        current = LookupTable.build(latest.withColumnRenamed("url", "final_url"), "final_url")
 
-        return per_distinct_key(self._route(requests), "final_url", visit)
+        def compute(missing: DataFrame) -> DataFrame:
+            missing = checkpointed(missing)
+            pages = bloom_filter(spread_if_small(self._responses), missing, "response_id")
+            digests = digest(with_text(pages).select("response_id", "text"))
+            return digests.dropDuplicates(["response_id"]).join(missing, "response_id", "left_semi")
 
-    def _route(self, requests: DataFrame) -> DataFrame:
-        return with_final_url(requests, self._chains).withColumn(
-            "final_url", F.when(is_web_url(F.col("url")), F.col("final_url"))
-        )
+        def look_up(ids: DataFrame) -> DataFrame:
+            ids = checkpointed(ids)
+            known = append_missing(ids.select("response_id"), "response_id", folder, compute)
+            return ids.join(bloom_filter(known, ids, "response_id").hint("merge"), "response_id")
+
+        def read(requests: DataFrame) -> DataFrame:
+            routed = current.attach(self._route(requests))
+            return per_distinct_key(routed, "response_id", look_up).drop("final_url", "response_id")
 
+        return read
 
-def _successful_pages(responses: DataFrame) -> DataFrame:
-    return current_pages(responses).where(F.col("status") == OK_STATUS)
+    def _visit(self, requests: DataFrame, digest: Transformation, *columns: str) -> DataFrame:
+        responses = self._responses.select(*RESPONSE_KEYS, "status", "content", *columns)
 
+        def per_page(urls: DataFrame) -> DataFrame:
+            wanted = checkpointed(urls.withColumnRenamed("final_url", "url"))
+            pages = current_digests(responses, digest, wanted).drop("response_id")
+            return wanted.join(pages.hint("merge"), "url").withColumnRenamed("url", "final_url")
 
-def _texts(pages: DataFrame) -> DataFrame:
-    return with_text(pages).drop("response_id", "status")
+        return per_distinct_key(self._route(requests), "final_url", per_page)
+
+    def _route(self, requests: DataFrame) -> DataFrame:
+        return with_final_url(requests, self._chains).withColumn(
+            "final_url", F.when(is_web_url(F.col("url")), F.col("final_url"))
+        )

@@ -6,11 +6,12 @@ at a time.
 """
 
 import re
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nudgescan.operators.skew import bloom_filter
 from nudgescan.storage.files import (
     OwnedFolder,
     exists,
@@ -34,22 +35,32 @@ def append_missing(
     spark = wanted.sparkSession
     if list_data_names(spark, folder):
         stored_keys = spark.read.schema(wanted.select(key).schema).parquet(folder)
-        wanted = wanted.join(stored_keys, key, "left_anti")
+        wanted = wanted.join(bloom_filter(stored_keys, wanted, key), key, "left_anti")
     rows = compute(wanted)
     append_rows(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def append_rows(rows: DataFrame, folder: str) -> None:
-    """Add rows to a plain Parquet folder.
+    """Add rows to a plain Parquet folder."""
+    with appending(rows, folder):
+        pass
+
+
+@contextmanager
+def appending(rows: DataFrame, folder: str) -> Iterator[DataFrame]:
+    """Write rows, let the block read them as written, and then add them to a plain Parquet folder.
 
     Spark's own append would also commit the finished tasks that a killed run left in the folder,
     which doubles their rows. So every write gets a staging folder of its own.
     """
-    staging = OwnedFolder(rows.sparkSession, folder, "_staging")
+    spark = rows.sparkSession
+    staging = OwnedFolder(spark, folder, "_staging")
+    written = OwnedFolder(spark, staging.path, "rows")
     try:
-        rows.write.parquet(staging.path)
-        staging.move_files_to(folder)
+        rows.write.parquet(written.path)
+        yield spark.read.schema(rows.schema).parquet(written.path)
+        written.move_files_to(folder)
     finally:
         staging.remove()
 
@@ -88,6 +99,11 @@ def current_version(spark: SparkSession, folder: str) -> str:
     return join_path(folder, _version_name(number))
 
 
+def current_or_itself(spark: SparkSession, folder: str) -> str:
+    """The newest complete version in a folder, or the folder itself if it has no versions."""
+    return current_version(spark, folder) if _last_version(spark, folder) else folder
+
+
 def _last_version(spark: SparkSession, folder: str) -> int:
     matches = map(_VERSION_NAME.fullmatch, list_names(spark, folder))
     return max((int(match[1]) for match in matches if match), default=0)

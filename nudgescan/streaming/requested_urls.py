@@ -9,6 +9,7 @@ from nudgescan.sources.http_client import FetchSettings
 from nudgescan.sources.live_web import crawl
 from nudgescan.sources.recorded_web import RecordedWeb
 from nudgescan.sources.tables import PAGE_REQUESTS, PAGE_RESPONSES
+from nudgescan.storage.files import join_path
 from nudgescan.storage.results import append_batch
 from nudgescan.storage.scratch import temporary_folder
 from nudgescan.streaming.runner import BatchHandler, first_deliveries, reading_once, run_stream
@@ -28,9 +29,16 @@ def follow_requests(
     sentiment_model: SentimentModel | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Append one answer per arriving request, from the response log as it is at the start."""
+    """Append one answer per arriving request, from the response log as it is at the start.
+
+    A page is scored when it is first requested. Its answer is kept in ``<output>/_digests`` for
+    later requests and later runs, so other models need another ``output``.
+    """
     web = RecordedWeb(PAGE_RESPONSES.read(spark, responses))
-    look_up = web.prepared_reader(lambda pages: analyze_texts(pages, detector, sentiment_model))
+    look_up = web.remembering_reader(
+        lambda pages: analyze_texts(pages, detector, sentiment_model),
+        join_path(output, "_digests", "pages"),
+    )
 
     def answer(batch: DataFrame, batch_no: int) -> None:
         append_batch(report_failures(look_up(batch)), batch_no, output)

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from nudgescan.models.tabular import DetectorPair
+from nudgescan.operators.features import add_text_features
 from nudgescan.operators.pages import with_text
-from nudgescan.operators.verdicts import analyze_texts
+from nudgescan.operators.verdicts import analyze_texts, answer_requests
 from nudgescan.plans import evaluation, inputs, monitoring, pages, requested_urls, sites
 from nudgescan.sources import tables
+from nudgescan.sources.recorded_web import RecordedWeb
 from tests.helpers import physical_plan
 
 PAGE_QUERIES = [
@@ -40,6 +42,37 @@ def test_texts_are_scored_without_python_and_without_a_shuffle(spark, small_dir)
     assert "ReadSchema: struct<text:string>" in plan
 
 
+def test_the_text_features_are_generated_code(spark, small_dir):
+    plan = physical_plan(add_text_features(tables.LABELED_TEXTS.load(spark, small_dir)))
+    assert "lambdafunction" not in plan
+    assert plan.count("Project") == plan.count("*(1) Project") > 0
+
+
+def moved_columns(rows) -> set[str]:
+    """The names of all columns that enter a sort or an exchange."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(
+        rows._jdf.queryExecution(), "formatted"
+    )
+    inputs = re.findall(r"^\(\d+\) (?:Sort|\w*Exchange)\b.*\nInput.*", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_no_page_is_sorted_or_shuffled_to_get_its_verdict(
+    spark, small_dir, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 100)
+    answers = answer_requests(
+        tables.PAGE_REQUESTS.load(spark, small_dir).select("url").distinct(),
+        RecordedWeb(tables.PAGE_RESPONSES.load(spark, small_dir)),
+        DetectorPair.load(spark, small_dir).linear,
+        inputs.sentiment_model(spark, small_dir),
+    )
+    reports = (sites.site_report, sites.top_pages_per_site, requested_urls.daily_request_report)
+    for result in (answers, *(report(spark, small_dir) for report in reports)):
+        assert "prediction" in moved_columns(result)
+        assert not moved_columns(result) & {"content", "text"}
+
+
 def test_pages_are_analyzed_without_a_shuffle(spark, small_dir):
     answers = analyze_texts(
         with_text(tables.PAGE_RESPONSES.load(spark, small_dir)),
@@ -74,3 +107,9 @@ def test_only_small_inputs_are_shuffled_to_use_all_cores(spark, small_dir, monke
     assert "Exchange" in physical_plan(tables.DOCUMENTS.load(spark, small_dir, spread=True))
     monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 100)
     assert "Exchange" not in physical_plan(tables.DOCUMENTS.load(spark, small_dir, spread=True))
+
+
+def test_a_glob_pattern_can_be_spread(spark, small_dir):
+    whole = tables.DOCUMENTS.load(spark, small_dir)
+    matched = tables.DOCUMENTS.read(spark, f"{small_dir}/doc*.parquet", spread=True)
+    assert matched.count() == whole.count()

@@ -6,12 +6,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from nudgescan.operators import skew
 from nudgescan.operators.custom_keywords import score_keyword_lists
-from nudgescan.operators.pages import page_passages, readable_pages
-from nudgescan.operators.skew import LookupTable, changed_rows, per_distinct_key
-from nudgescan.plans import inputs, requested_urls
+from nudgescan.operators.pages import current_digests, page_passages, readable_pages
+from nudgescan.operators.skew import LookupTable, bloom_filter, changed_rows, per_distinct_key
+from nudgescan.plans import inputs, requested_urls, sites
 from nudgescan.plans.requested_urls_sql import FETCHED_PAGES, REDIRECT_OUTCOMES
-from nudgescan.sources.tables import KEYWORD_LISTS, collect_bounded
+from nudgescan.sources.tables import KEYWORD_LISTS, PAGE_RESPONSES, collect_bounded
 from tests.expected import expected_for
 from tests.helpers import assert_same_rows, partition_sizes, physical_plan, rows_of, run_sql
 
@@ -39,6 +40,29 @@ def test_a_lookup_table_is_broadcast_only_below_the_threshold(spark, set_conf):
         assert_same_rows(table.attach(rows), expected)
 
 
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BLOOM_WORDS", 256)
+    kept = bloom_filter(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    assert kept.where("id % 100 = 0").count() == 1000
+    assert kept.count() < 2000
+
+
+def test_only_the_latest_fetches_of_the_wanted_urls_leave_the_scan(spark, odd_dir):
+    scanned = []
+    wanted = spark.createDataFrame([("http://shop.test/",)], "url string")
+    current_digests(
+        PAGE_RESPONSES.load(spark, odd_dir), lambda log: scanned.append(log) or log, wanted
+    )
+    latest = expected_for(odd_dir).latest["http://shop.test/"]
+    assert set(rows_of(scanned[0].select("response_id"))) == {(latest.response_id,)}
+
+
+def test_a_bloom_filter_that_is_full_changes_no_result(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BLOOM_WORDS", 1)
+    for query in (sites.site_report, requested_urls.analyze_requested_pages):
+        assert_same_rows(query(spark, odd_dir), getattr(expected_for(odd_dir), query.__name__)())
+
+
 def test_a_much_repeated_response_reaches_scoring_once_per_batch(spark):
     responses = spark.range(0, 9000, 1, 2).selectExpr(
         "if(id % 3 = 0, 0, id) AS response_id", "200 AS status", "binary('<p>a<p>b') AS content"
