@@ -1,12 +1,12 @@
 """The HTTP requests of one task, within limits of time, size and politeness."""
 
+import heapq
 import ipaddress
 import socket
-import threading
 import time
 from collections import defaultdict, deque
 from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -14,11 +14,16 @@ from urllib.parse import urljoin
 
 import urllib3
 
+from nudgescan.functions.urls import REDIRECT_STATUSES
+from nudgescan.sources.cookies import cookie_header, with_cookies
 from nudgescan.workers import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 USER_AGENT = "nudgescan"
+# The errors after which another try may succeed.
+TRANSIENT_ERRORS = ("timeout", "connection_error")
+
 _READ_BYTES = 64 * 1024
 
 
@@ -29,6 +34,7 @@ class FetchSettings:
     timeout_seconds: float = 10.0
     deadline_seconds: float = 60.0
     max_body_bytes: int = 10 * 2**20
+    tries: int = 3
     connections_per_host: int = 4
     pause_seconds: float = 0.5
     threads_per_task: int = 16
@@ -40,71 +46,86 @@ class _Refused(Exception):
     """A limit ended the exchange; the message is the error to record."""
 
 
-class _Host:
-    """One task's single line to a host."""
-
-    def __init__(self) -> None:
-        self.turn = threading.Lock()
-        self.quiet_until = 0.0
-
-
 class HttpClient:
     """Asks many hosts at once, but each over one connection and with pauses in between."""
 
     def __init__(self, settings: FetchSettings) -> None:
         self._settings = settings
         self._pool = settings.connect()
-        self._hosts = defaultdict(_Host)
         self._refusals: dict[str, str | None] = {}
 
     def exchanges(self, targets: Iterable[dict]) -> Iterator[dict]:
-        """For each ``url`` and ``host``, in order: the response, or its ``transport_error``."""
-        threads = self._settings.threads_per_task
-        with ThreadPoolExecutor(threads) as executor:
-            under_way = deque()
-            for target in targets:
-                host = self._hosts[target["host"]]
-                under_way.append(executor.submit(self._exchange, target, host))
-                if len(under_way) >= 2 * threads:
-                    yield under_way.popleft().result()
-            yield from (exchange.result() for exchange in under_way)
-
-    def _exchange(self, target: dict, host: _Host) -> dict:
-        with host.turn:
-            try:
-                answer = self._get(target["url"], host)
-            except _Refused as refusal:
-                answer = {"transport_error": str(refusal)}
-            except (urllib3.exceptions.HTTPError, OSError, ValueError) as error:
-                answer = {"transport_error": _error_name(error)}
-        return {**target, **answer, "fetched_at": datetime.now(UTC)}
-
-    def _get(self, url: str, host: _Host) -> dict:
+        """For each ``url`` and ``host``: the response, or its ``transport_error``, as it comes in.
+
+        Every host has a queue of its own and takes a thread only while it is being asked, so a slow
+        or much-requested one holds up no other. After a transient error a URL queues up again.
+        """
+        settings, queues = self._settings, defaultdict(deque)
+        for target in targets:
+            queues[target["host"]].append((target, 1))
+        # The hosts that have work and no request under way, by the time at which they may be asked.
+        resting, under_way = sorted((0.0, host) for host in queues), {}
+        with ThreadPoolExecutor(settings.threads_per_task) as executor:
+            while resting or under_way:
+                may_start = resting and len(under_way) < settings.threads_per_task
+                patience = resting[0][0] - time.monotonic() if may_start else None
+                if may_start and (patience <= 0 or not under_way):
+                    time.sleep(max(patience, 0))
+                    target, attempt = queues[heapq.heappop(resting)[1]].popleft()
+                    under_way[executor.submit(self._exchange, target)] = target, attempt
+                    continue
+                for future in wait(under_way, patience, FIRST_COMPLETED).done:
+                    (target, attempt), exchange = under_way.pop(future), future.result()
+                    host, error = target["host"], exchange.get("transport_error")
+                    if error in TRANSIENT_ERRORS and attempt < settings.tries:
+                        queues[host].append((target, attempt + 1))
+                    else:
+                        yield exchange
+                    if queues[host]:
+                        heapq.heappush(resting, (time.monotonic() + self._pause(exchange), host))
+
+    def _pause(self, exchange: dict) -> float:
+        """How long to leave a host alone; not at all if it was never contacted."""
+        contacted = exchange.get("transport_error") not in ("unknown_host", "private_address")
+        return self._settings.pause_seconds if contacted else 0.0
+
+    def _exchange(self, target: dict) -> dict:
+        try:
+            answer = self._get(target["url"], target["host"], target.get("cookies"))
+        except _Refused as refusal:
+            answer = {"transport_error": str(refusal)}
+        except (urllib3.exceptions.HTTPError, OSError, ValueError) as error:
+            answer = {"transport_error": _error_name(error)}
+        return {**target, "cookies": None, **answer, "fetched_at": datetime.now(UTC)}
+
+    def _get(self, url: str, host: str, cookies: str | None) -> dict:
+        """The answer; for a redirect, with the ``cookies`` to take along."""
         settings = self._settings
         if not settings.allow_private_hosts:
             self._require_public(urllib3.util.parse_url(url).host or "")
-        time.sleep(max(host.quiet_until - time.monotonic(), 0))
+        headers = urllib3.make_headers(user_agent=USER_AGENT, accept_encoding=True)
+        if owed := cookie_header(cookies, host):
+            headers["Cookie"] = owed
         deadline = time.monotonic() + settings.deadline_seconds
-        try:
-            response = self._pool.request(
-                "GET",
-                url,
-                headers=urllib3.make_headers(user_agent=USER_AGENT, accept_encoding=True),
-                timeout=settings.timeout_seconds,
-                retries=False,
-                redirect=False,
-                preload_content=False,
-            )
-            with closing(response):
-                content = self._read_body(response, deadline)
-        finally:
-            host.quiet_until = time.monotonic() + settings.pause_seconds
+        response = self._pool.request(
+            "GET",
+            url,
+            headers=headers,
+            timeout=settings.timeout_seconds,
+            retries=False,
+            redirect=False,
+            preload_content=False,
+        )
+        with closing(response):
+            content = self._read_body(response, deadline)
         location = response.headers.get("Location")
+        cookies = with_cookies(cookies, host, response.headers.getlist("Set-Cookie"))
         return {
             "status": response.status,
             "redirect_url": urljoin(url, location) if location else None,
             "content_type": response.headers.get("Content-Type"),
             "content": content,
+            "cookies": cookies if response.status in REDIRECT_STATUSES else None,
         }
 
     def _read_body(self, response: urllib3.BaseHTTPResponse, deadline: float) -> bytes:

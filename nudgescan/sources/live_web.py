@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator
 from datetime import datetime
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,22 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from nudgescan.functions.urls import is_web_url, url_host
 from nudgescan.operators.pages import latest_per_url
 from nudgescan.operators.redirects import MAX_REDIRECTS, redirect_target
-from nudgescan.operators.skew import LookupTable
-from nudgescan.sources.http_client import FetchSettings, HttpClient
+from nudgescan.operators.skew import LookupTable, bloom_filter
+from nudgescan.sources.http_client import TRANSIENT_ERRORS, FetchSettings, HttpClient
 from nudgescan.sources.tables import PAGE_RESPONSES
-from nudgescan.storage.files import exists
-from nudgescan.storage.results import append_rows
-from nudgescan.storage.scratch import checkpointed
+from nudgescan.storage.files import exists, join_path, list_data_names
+from nudgescan.storage.results import appending
+from nudgescan.storage.scratch import checkpointed, temporary_folder
 
 # About this many URLs per core are fetched between two commits; a stop loses no more.
 URLS_PER_CORE = 5000
+# A host with more URLs than its connections can take in a step has them dealt over more steps.
+URLS_PER_CONNECTION = 250
+MAX_STEPS_PER_HOST = 1000
 
 _OUTPUT_BATCH_BYTES = 16 * 2**20
+# "trail" has a hash for each earlier hop of a redirect chain, of its address and its cookies.
+_TARGET = "url string, cookies string, trail array<bigint>"
 _EXCHANGE = pa.schema(
     {
         "response_id": pa.int64(),
@@ -34,6 +40,8 @@ _EXCHANGE = pa.schema(
         "content": pa.binary(),
         "transport_error": pa.string(),
         "fetched_at": pa.timestamp("us", "UTC"),
+        "cookies": pa.string(),
+        "trail": pa.list_(pa.int64()),
     }
 )
 
@@ -46,54 +54,73 @@ def crawl(
 ) -> DataFrame:
     """Fetch each distinct ``url``, and what it redirects to, unless the log has it; return the log.
 
-    A redirect is recorded as an exchange of its own, and its target is fetched in the next wave. So
-    the limits per host hold for targets too, and a page that many URLs lead to is fetched once.
-    Responses from before ``refetch_before`` do not count as fetched.
+    The log is read once, to plan the steps. A redirect is recorded as an exchange of its own, and
+    its target joins the next step with the cookies gathered so far. So the limits per host hold for
+    targets too, and a page that many URLs of a step lead to is fetched once.
+
+    Redirects, transient errors and responses from before ``refetch_before`` do not count as
+    fetched.
     """
     spark = requests.sparkSession
-    frontier = _web_urls(requests)
-    visited = frontier.rows
-    for _ in range(MAX_REDIRECTS + 1):
-        if frontier.rows.isEmpty():
-            break
-        known = frontier.prefilter(_read_log(spark, log_folder))
-        if refetch_before is not None:
-            known = known.where(F.col("fetched_at") >= refetch_before)
-        missing = frontier.rows.join(known.select("url").distinct(), "url", "left_anti")
-        _fetch_in_steps(checkpointed(missing), log_folder, settings)
-        fetched = frontier.prefilter(_read_log(spark, log_folder))
-        targets = (
-            latest_per_url(fetched, redirect_target().alias("target"))
-            .join(frontier.rows, "url", "left_semi")
-            .selectExpr("target AS url")
-        )
-        frontier = _web_urls(targets.distinct().join(visited, "url", "left_anti"))
-        visited = visited.union(frontier.rows)
+    log = _read_log(spark, log_folder)
+    next_id = (log.agg(F.max("response_id")).first()[0] or 0) + 1
+    with temporary_folder(spark, "frontier") as folder:
+        steps = _plan_steps(_missing_urls(requests, log, refetch_before), folder, settings)
+        redirected = []
+        while steps or redirected:
+            planned = [spark.read.schema(_TARGET).parquet(steps.pop(0))] if steps else []
+            targets = reduce(DataFrame.unionByName, planned + redirected)
+            with appending(_fetch(targets, next_id, settings), log_folder) as exchanges:
+                next_id = exchanges.agg(F.max("response_id")).first()[0] + 1
+                onward = checkpointed(_onward_targets(exchanges))
+            redirected = [] if onward.isEmpty() else [onward]
     return _read_log(spark, log_folder)
 
 
-def _web_urls(rows: DataFrame) -> LookupTable:
-    return LookupTable.build(rows.select("url").where(is_web_url(F.col("url"))).distinct(), "url")
-
-
 def _read_log(spark: SparkSession, folder: str) -> DataFrame:
     if exists(spark, folder):
         return PAGE_RESPONSES.read(spark, folder)
     return spark.createDataFrame([], PAGE_RESPONSES.schema).limit(0)
 
 
-def _fetch_in_steps(urls: DataFrame, log_folder: str, settings: FetchSettings) -> None:
+def _missing_urls(requests: DataFrame, log: DataFrame, fresh_from: datetime | None) -> DataFrame:
+    urls = checkpointed(requests.select("url").where(is_web_url(F.col("url"))).distinct())
+    if fresh_from is not None:
+        log = log.where(F.col("fetched_at") >= fresh_from)
+    transient = F.coalesce(F.col("transport_error").isin(*TRANSIENT_ERRORS), F.lit(False))
+    is_final = (redirect_target().isNull() & ~transient).alias("is_final")
+    known = latest_per_url(bloom_filter(log, urls, "url"), is_final).where("is_final")
+    return checkpointed(urls.join(known, "url", "left_anti"))
+
+
+def _plan_steps(urls: DataFrame, folder: str, settings: FetchSettings) -> list[str]:
+    """Write the URLs once, a folder for each step, and return those folders in order.
+
+    All other hosts are done in the first steps, however many more a much-requested one needs.
+    """
     spark = urls.sparkSession
     steps = math.ceil(urls.count() / (URLS_PER_CORE * spark.sparkContext.defaultParallelism))
-    for step in range(steps):
-        last_id = _read_log(spark, log_folder).agg(F.max("response_id")).first()[0] or 0
-        share = urls.where(F.pmod(F.hash("url"), F.lit(steps)) == step)
-        append_rows(_fetch(share, last_id + 1, settings), log_folder)
+    needed = F.ceil(F.count("*") / (URLS_PER_CONNECTION * settings.connections_per_host))
+    hosted = urls.withColumn("host", url_host(F.col("url")))
+    by_host = hosted.groupBy("host").agg(F.least(needed, F.lit(MAX_STEPS_PER_HOST)).alias("steps"))
+    slow_hosts = LookupTable.build(by_host.where(F.col("steps") > steps), "host")
+    step = F.pmod(F.hash("url"), F.coalesce("steps", F.lit(steps))).alias("step")
+    dealt = slow_hosts.attach(hosted).select("url", step)
+    dealt.repartition("step").write.partitionBy("step").parquet(folder)
+    names = sorted(list_data_names(spark, folder), key=lambda name: int(name.removeprefix("step=")))
+    return [join_path(folder, name) for name in names]
+
+
+def _onward_targets(exchanges: DataFrame) -> DataFrame:
+    """Where the redirects lead, unless a chain is too long or has been there with these cookies."""
+    targets = exchanges.select(redirect_target().alias("url"), "cookies", "trail")
+    is_loop = F.array_contains("trail", F.xxhash64("url", "cookies"))
+    return targets.where(is_web_url(F.col("url")) & ~is_loop & (F.size("trail") <= MAX_REDIRECTS))
 
 
-def _fetch(urls: DataFrame, first_id: int, settings: FetchSettings) -> DataFrame:
+def _fetch(targets: DataFrame, first_id: int, settings: FetchSettings) -> DataFrame:
     """One exchange per URL. A host's URLs go to as many tasks as it may have connections."""
-    tasks = urls.sparkSession.sparkContext.defaultParallelism
+    tasks = targets.sparkSession.sparkContext.defaultParallelism
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         targets = (target for batch in batches for target in batch.to_pylist())
@@ -106,9 +133,16 @@ def _fetch(urls: DataFrame, first_id: int, settings: FetchSettings) -> DataFrame
                 held, held_bytes = [], 0
         yield pa.RecordBatch.from_pylist(held, _EXCHANGE)
 
+    # Of the chains that meet at a URL, the shortest goes on, since it may go furthest.
+    trail = F.coalesce("trail", F.array()).alias("trail")
+    shortest = F.min(F.struct(F.size(trail), trail, "cookies")).alias("chain")
+    longer_trail = F.array_append("chain.trail", F.xxhash64("url", "chain.cookies"))
     scatter = F.xxhash64("url")
     return (
-        urls.withColumn("host", url_host(F.col("url")))
+        targets.groupBy("url")
+        .agg(shortest)
+        .select("url", "chain.cookies", longer_trail.alias("trail"))
+        .withColumn("host", url_host(F.col("url")))
         .repartition(tasks, "host", F.pmod(scatter, F.lit(settings.connections_per_host)))
         .sortWithinPartitions(scatter)
         .withColumn("task", F.spark_partition_id())

@@ -34,7 +34,12 @@ class FakeWeb:
         start = time.time()
         time.sleep(self.seconds_per_request)
         (self.journal / f"{uuid.uuid4()}.json").write_text(json.dumps([start, time.time(), url]))
-        status, headers, body = _answer(urllib3.util.parse_url(url).path)
+        path = urllib3.util.parse_url(url).path
+        if path == "/flaky" and sum(asked == url for *_, asked in self.requests()) < 3:
+            path = "/slow"
+        if path == "/guarded" and options["headers"].get("Cookie") != "agreed=yes":
+            path = "/ask"
+        status, headers, body = _answer(path)
         return urllib3.HTTPResponse(io.BytesIO(body), headers, status, preload_content=False)
 
 
@@ -50,6 +55,11 @@ def _answer(path: str) -> tuple[int, dict, bytes]:
         "/moved": (301, {"Location": "/again"}, b""),
         "/again": (302, {"Location": "http://other.test/pushy"}, b""),
         "/loop": (302, {"Location": "/loop"}, b""),
+        "/ask": (302, {"Location": "http://consent.a.test/agree"}, b""),
+        "/agree": (
+            302, {"Location": "//a.test/guarded", "Set-Cookie": "agreed=yes;Domain=a.test"}, b""
+        ),
+        "/index": (200, {}, b"<a href=moved>shipping</a><a href=http://b.test/><a href=index>"),
         "/escape": (302, {"Location": "file:///etc/hosts"}, b""),
         "/missing": (404, {}, b"gone"),
         "/zipped": (200, {"Content-Encoding": "gzip"}, gzip.compress(b"shipping")),
