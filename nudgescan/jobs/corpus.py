@@ -1,4 +1,7 @@
-"""Jobs over a folder of annotation files, whose columns are named by ``fields``."""
+"""Jobs over a folder of annotation files.
+
+Columns are found by the names in each file's header, unless ``fields`` names them by position.
+"""
 
 from collections.abc import Sequence
 
@@ -24,15 +27,15 @@ from nudgescan.operators.corpus import (
     with_drop_reason,
 )
 from nudgescan.operators.splits import TEST_SIDE, split_at_random, with_content_ids
-from nudgescan.sources.annotation_files import FIELDS, list_annotation_files, read_annotations
+from nudgescan.sources.annotation_files import Headers, list_annotation_files, read_annotations
 from nudgescan.sources.tables import DETECTOR_FEATURES, DETECTOR_NODES
 from nudgescan.storage.files import exists, join_path
-from nudgescan.storage.results import replace_table
+from nudgescan.storage.results import next_version, replace_table
 from nudgescan.storage.scratch import checkpointed
 
 
 def audit_corpus(
-    spark: SparkSession, corpus: str, quarantine: str, fields: Sequence[str] = FIELDS
+    spark: SparkSession, corpus: str, quarantine: str, fields: Sequence[str] | None = None
 ) -> DataFrame:
     """Count the kept and dropped records of each file, and set the dropped ones aside.
 
@@ -43,8 +46,20 @@ def audit_corpus(
     return count_by_file(records, list_annotation_files(spark, corpus))
 
 
+def import_corpus(spark: SparkSession, corpus: str, output: str) -> DataFrame:
+    """Combine annotation files whose columns differ in order and number into one clean corpus.
+
+    Publishes the next versions of ``<output>/corpus`` and of ``<output>/refused``, which lists the
+    files that give no rows, each with the required column that it lacks.
+    """
+    headers = Headers.read(spark, corpus)
+    refused = headers.lacking(list_annotation_files(spark, corpus)).drop("file_path").distinct()
+    replace_table(refused, join_path(output, "refused"))
+    return replace_table(clean_corpus(headers.records(corpus)), join_path(output, "corpus"))
+
+
 def preprocess_corpus(
-    spark: SparkSession, corpus: str, output: str, fields: Sequence[str] = FIELDS
+    spark: SparkSession, corpus: str, output: str, fields: Sequence[str] | None = None
 ) -> DataFrame:
     """Clean annotation files and add the text features, with the extended social-proof list.
 
@@ -59,7 +74,7 @@ def train_from_files(
     corpus: str,
     output: str,
     fit_features_on: FeatureRows = "all",
-    fields: Sequence[str] = FIELDS,
+    fields: Sequence[str] | None = None,
 ) -> TrainingResult:
     """Fit both classifiers on annotation files, measure them and save the better one.
 
@@ -72,12 +87,13 @@ def train_from_files(
 
 
 def train_tables(
-    spark: SparkSession, corpus: str, models: str, fields: Sequence[str] = FIELDS
+    spark: SparkSession, corpus: str, models: str, fields: Sequence[str] | None = None
 ) -> DataFrame:
     """Fit both classifiers on annotation files and write them as detector tables.
 
-    The tables hold two classes, so every label above 0 counts as 1. Tables that are already in
-    ``models`` are never replaced. Returns how the written models do on the held-out records.
+    The tables hold two classes, so every label above 0 counts as 1. Both appear together as the
+    next version in ``models``, which must not hold such tables itself. Returns how the written
+    models do on the held-out records.
     """
     for table in (DETECTOR_FEATURES, DETECTOR_NODES):
         if exists(spark, table.path(models)):
@@ -86,8 +102,12 @@ def train_tables(
     examples = _examples(records.selectExpr("text", "int(label_index > 0) AS label_index"))
     trainer = Trainer.prepare(examples, fit_features_on="train")
     linear, forest = trainer.fit(logistic_regression(), random_forest())
-    feature_table(spark, trainer.vocabulary, linear).write.parquet(DETECTOR_FEATURES.path(models))
-    node_table(spark, trainer.vocabulary, forest).write.parquet(DETECTOR_NODES.path(models))
+    with next_version(spark, models) as version:
+        for table, rows in (
+            (DETECTOR_FEATURES, feature_table(spark, trainer.vocabulary, linear)),
+            (DETECTOR_NODES, node_table(spark, trainer.vocabulary, forest)),
+        ):
+            rows.write.parquet(table.path(version.path))
     return compare_models(DetectorPair.load(spark, models).scored(examples.where(TEST_SIDE)))
 
 

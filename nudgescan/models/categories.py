@@ -1,13 +1,19 @@
 """Learning which kind of wording a text uses, not only whether it uses any."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import ClassificationModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgescan.functions.expressions import constant_array
-from nudgescan.functions.labels import normalized_category
 from nudgescan.models.trained import apply_classifier
 from nudgescan.models.training import Trainer, logistic_regression
-from nudgescan.operators.splits import TRAIN_SIDE
+from nudgescan.operators.corpus import categorized
+from nudgescan.operators.features import add_text_features
+from nudgescan.operators.splits import TEST_SIDE, TRAIN_SIDE
 from nudgescan.sources.tables import collect_bounded
 
 MAX_CATEGORIES = 10_000
@@ -15,20 +21,39 @@ MAX_CATEGORIES = 10_000
 PENALTY = 0.01
 
 
-def predict_categories(examples: DataFrame) -> DataFrame:
-    """Fit a multinomial model to ``category`` and add ``predicted_category`` to the test rows.
+@dataclass(frozen=True)
+class CategoryModel:
+    """A multinomial model over the text features, and the names of its classes."""
+
+    names: Sequence[str]
+    vectorizer: PipelineModel
+    classifier: ClassificationModel
+
+    @classmethod
+    def fit(cls, examples: DataFrame, max_categories: int = MAX_CATEGORIES) -> "CategoryModel":
+        """Learn ``category`` from the training side.
+
+        Every task holds a row of weights per category, so more than ``max_categories`` are refused.
+        """
+        seen = examples.where(TRAIN_SIDE).select("category").distinct()
+        names = sorted(name for (name,) in collect_bounded(seen, max_categories, "the class list"))
+        label = F.array_position(constant_array(names, "string"), F.col("category")).cast("int") - 1
+        trainer = Trainer.prepare(examples.withColumn("label_index", label))
+        return cls(names, trainer.vectorizer, *trainer.fit(logistic_regression(PENALTY)))
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Add the ``predicted_category`` of ``text``, without a shuffle."""
+        vectors = self.vectorizer.transform(add_text_features(rows))
+        name = constant_array(self.names, "string")[F.col("predicted")]
+        scored = apply_classifier(self.classifier, vectors)
+        return scored.select(*rows.columns, name.alias("predicted_category"))
+
+
+def predict_categories(examples: DataFrame, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+    """Fit a model to ``category`` and add ``predicted_category`` to the test rows.
 
     Categories are trimmed and lower-cased; rows without one take no part.
     """
-    rows = examples.withColumn("category", normalized_category(F.col("category"))).dropna(
-        subset="category"
-    )
-    seen = rows.where(TRAIN_SIDE).select("category").distinct()
-    names = sorted(row.category for row in collect_bounded(seen, MAX_CATEGORIES, "the class list"))
-    classes = constant_array(names, "string")
-    label = F.array_position(classes, F.col("category")).cast("int") - 1
-    trainer = Trainer.prepare(rows.withColumn("label_index", label))
-    (model,) = trainer.fit(logistic_regression(PENALTY))
-    return apply_classifier(model, trainer.test_vectors()).select(
-        "text_id", "category", classes[F.col("predicted")].alias("predicted_category")
-    )
+    rows = categorized(examples)
+    tested = CategoryModel.fit(rows, max_categories).classify(rows.where(TEST_SIDE))
+    return tested.select("text_id", "category", "predicted_category")

@@ -7,12 +7,13 @@ from nudgescan.models.tabular import ForestDetector, LinearDetector
 from nudgescan.models.trained import TrainedDetector
 from nudgescan.sources.tables import DETECTOR_FEATURES
 from nudgescan.storage.files import exists
+from nudgescan.storage.results import current_or_itself
 
 _TABULAR = {LOGISTIC_REGRESSION: LinearDetector, RANDOM_FOREST: ForestDetector}
 
 
 def load_detector(spark: SparkSession, folder: str, model: str = LOGISTIC_REGRESSION) -> Detector:
     """The detector that a training run saved to a folder, or ``model`` of the tables in it."""
-    if exists(spark, DETECTOR_FEATURES.path(folder)):
+    if exists(spark, DETECTOR_FEATURES.path(current_or_itself(spark, folder))):
         return _TABULAR[model].load(spark, folder)
     return TrainedDetector.load(spark, folder)

@@ -18,7 +18,9 @@ from nudgescan.models.detector import LOGISTIC_REGRESSION, RANDOM_FOREST
 from nudgescan.models.vocabulary import term_counter
 from nudgescan.operators.features import SCALAR_FEATURES, add_text_features
 from nudgescan.sources.tables import DETECTOR_FEATURES, DETECTOR_NODES, collect_bounded
+from nudgescan.storage.results import current_or_itself
 
+# Every task gets a model whole, so by default larger tables are refused.
 MAX_FEATURES = 200_000
 MAX_NODES = 200_000
 
@@ -40,9 +42,9 @@ class FeatureTable:
     intercept: float
 
     @classmethod
-    def from_frame(cls, features: DataFrame) -> "FeatureTable":
-        """Load the table, which every task needs whole."""
-        rows = collect_bounded(features, MAX_FEATURES, "the feature table")
+    def from_frame(cls, features: DataFrame, max_features: int = MAX_FEATURES) -> "FeatureTable":
+        """Load the table, unless it has more than ``max_features`` rows."""
+        rows = collect_bounded(features, max_features, "the feature table")
         rows.sort(key=lambda row: row.feature_no)
         scalars = [row for row in rows if row.kind == "scalar"]
         if unknown := {row.feature for row in scalars}.difference(SCALAR_FEATURES):
@@ -54,9 +56,12 @@ class FeatureTable:
         )
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "FeatureTable":
-        """Load the ``detector_features`` table of a folder."""
-        return cls.from_frame(DETECTOR_FEATURES.load(spark, folder))
+    def load(
+        cls, spark: SparkSession, folder: str, max_features: int = MAX_FEATURES
+    ) -> "FeatureTable":
+        """Load the ``detector_features`` table of a folder, or of its current version."""
+        features = DETECTOR_FEATURES.load(spark, current_or_itself(spark, folder))
+        return cls.from_frame(features, max_features)
 
     @property
     def by_place(self) -> list[Row]:
@@ -92,9 +97,11 @@ class LinearDetector:
     cutoff = 0.0
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "LinearDetector":
+    def load(
+        cls, spark: SparkSession, folder: str, max_features: int = MAX_FEATURES
+    ) -> "LinearDetector":
         """Load the model from the ``detector_features`` table of a folder."""
-        return cls(FeatureTable.load(spark, folder))
+        return cls(FeatureTable.load(spark, folder, max_features))
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the features, ``margin``, ``probability`` and ``prediction`` for ``text``."""
@@ -155,17 +162,27 @@ class ForestDetector:
     cutoff = 0.5
 
     @classmethod
-    def from_frame(cls, features: FeatureTable, nodes: DataFrame) -> "ForestDetector":
-        """Load the nodes, which every task needs whole."""
-        rows = collect_bounded(nodes, MAX_NODES, "the node table")
+    def from_frame(
+        cls, features: FeatureTable, nodes: DataFrame, max_nodes: int = MAX_NODES
+    ) -> "ForestDetector":
+        """Load the nodes, unless there are more than ``max_nodes``."""
+        rows = collect_bounded(nodes, max_nodes, "the node table")
         if not rows:
             raise ValueError("the forest has no tree")
         return cls(features, sorted(rows, key=lambda row: (row.tree_no, row.node_no)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "ForestDetector":
+    def load(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        max_features: int = MAX_FEATURES,
+        max_nodes: int = MAX_NODES,
+    ) -> "ForestDetector":
         """Load the model from the ``detector_features`` and ``detector_nodes`` of a folder."""
-        return cls.from_frame(FeatureTable.load(spark, folder), DETECTOR_NODES.load(spark, folder))
+        folder = current_or_itself(spark, folder)
+        features = FeatureTable.load(spark, folder, max_features)
+        return cls.from_frame(features, DETECTOR_NODES.load(spark, folder), max_nodes)
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the features, ``probability`` and ``prediction`` for ``text``."""
@@ -237,9 +254,9 @@ class DetectorPair:
     forest: ForestDetector
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "DetectorPair":
-        """Load both models from the tables of a folder."""
-        forest = ForestDetector.load(spark, folder)
+    def load(cls, spark: SparkSession, folder: str, **limits: int) -> "DetectorPair":
+        """Load both models from a folder, within the ``limits`` of :meth:`ForestDetector.load`."""
+        forest = ForestDetector.load(spark, folder, **limits)
         return cls(LinearDetector(forest.features), forest)
 
     def named(self, name: str) -> LinearDetector | ForestDetector:

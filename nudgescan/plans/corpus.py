@@ -8,7 +8,7 @@ from nudgescan.operators.corpus import clean_corpus
 from nudgescan.operators.features import add_text_features
 from nudgescan.operators.splits import TEST_SIDE, TRAIN_SIDE, split_at_random, split_by_key
 from nudgescan.plans import inputs
-from nudgescan.sources.annotation_files import read_annotations
+from nudgescan.sources.annotation_files import FIELDS, read_annotations
 from nudgescan.sources.tables import LABELED_TEXTS
 from nudgescan.storage.scratch import scratch_folder
 from nudgescan.streaming.vocabulary import follow_vocabulary
@@ -22,13 +22,13 @@ def read_labeled_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per annotation file, the records that cleaning keeps or drops."""
     quarantine = scratch_folder(spark, "quarantine")
-    return audit_corpus(spark, inputs.corpus_folder(spark, data_dir), quarantine)
+    return audit_corpus(spark, inputs.corpus_folder(spark, data_dir), quarantine, FIELDS)
 
 
 def preprocess_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable records of the annotation files with their text features."""
     output = scratch_folder(spark, "prepared")
-    return preprocess_corpus(spark, inputs.corpus_folder(spark, data_dir), output)
+    return preprocess_corpus(spark, inputs.corpus_folder(spark, data_dir), output, FIELDS)
 
 
 def clean_labeled_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary and IDF, kept current while the annotation files are read as a stream."""
     output = scratch_folder(spark, "term-counts")
-    return follow_vocabulary(spark, inputs.corpus_folder(spark, data_dir), output)
+    return follow_vocabulary(spark, inputs.corpus_folder(spark, data_dir), output, FIELDS)
 
 
 def _featurized(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,8 @@ FROM (
 
 ANNOTATION_RECORDS = f"SELECT * EXCLUDE text_id FROM ({_NUMBERED_RECORDS})"
 
+CLEAN_RECORDS = _usable(ANNOTATION_RECORDS)
+
 RECORD_COUNTS_BY_FILE = f"""
 WITH fates AS (
     SELECT file_name, {_LABEL_INDEX} AS label_index,
@@ -76,7 +78,7 @@ GROUP BY file_name
 
 PREPARED_RECORDS = f"""
 SELECT text, label_index, category, {feature_columns(SOCIAL_PROOF_EXTENDED)}
-FROM ({_usable(_NUMBERED_RECORDS)})
+FROM ({CLEAN_RECORDS})
 """
 
 FILE_VOCABULARY = f"""

@@ -18,20 +18,21 @@ from nudgescan.models.training import Trainer, logistic_regression, random_fores
 from nudgescan.operators.corpus import keep_classes
 from nudgescan.operators.splits import split_by_key
 from nudgescan.plans import inputs
+from nudgescan.sources.annotation_files import FIELDS
 from nudgescan.sources.tables import DOCUMENTS
 from nudgescan.storage.scratch import scratch_folder
 
 
 def train_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics of a training run from annotation files to a saved detector."""
-    output = scratch_folder(spark, "training")
-    return train_from_files(spark, inputs.corpus_folder(spark, data_dir), output).metrics
+    corpus, output = inputs.corpus_folder(spark, data_dir), scratch_folder(spark, "training")
+    return train_from_files(spark, corpus, output, fields=FIELDS).metrics
 
 
 def train_detector_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out metrics of both classifiers, fitted anew and read back from detector tables."""
     models = scratch_folder(spark, "models")
-    return train_tables(spark, inputs.corpus_folder(spark, data_dir), models)
+    return train_tables(spark, inputs.corpus_folder(spark, data_dir), models, FIELDS)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:

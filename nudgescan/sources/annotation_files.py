@@ -1,66 +1,159 @@
-"""Tab-separated annotation files: ``page_id``, ``text``, ``label``, ``category`` under a header."""
+"""Tab-separated annotation files: ``page_id``, ``text``, ``label``, ``category`` under a header.
 
-from collections.abc import Sequence
+Blank lines are skipped, missing and empty fields are null, and extra fields are ignored. A field
+that starts with a double quote may hold tabs, and a backslash in it escapes a quote or a backslash.
+An unclosed quote takes the rest of its line only. No line, however long or broken, stops a job.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from nudgescan.concurrency import task_count
+from nudgescan.functions.expressions import with_costly_column
+from nudgescan.operators.skew import LookupTable
 from nudgescan.sources.tables import stream_options
+from nudgescan.storage.files import join_path
 
 FIELDS = ("page_id", "text", "label", "category")
+REQUIRED_FIELDS = ("text", "label")
 MIN_LINES_PER_PIECE = 5000
 MAX_LINES_PER_PIECE = 1_000_000
-# Spark's parser reserves room for a line's fields, also the ignored ones, and fails beyond it.
-MAX_FIELDS_PER_LINE = 250_000
 
-_OPTIONS = {"sep": "\t", "header": True, "mode": "PERMISSIVE", "maxColumns": MAX_FIELDS_PER_LINE}
+# Only the CSV source can skip a header. With line ends as its only signs, it cuts nothing.
+_WHOLE_LINES = {"schema": "value string", "header": True, "sep": "\r", "quote": "\n"}
+_QUOTED = r'"((?:[^"\\]++|\\["\\]?+)*+)'
+_FIELD = rf"\G\t((?:{_QUOTED})?+[^\t]*+)"
+_NAMES_A_FIELD = rf"(?i)(?:\A|\t)\W*+(?:{'|'.join(REQUIRED_FIELDS)})[ \"]*+(?:\t|\z)"
 _PIECE = "piece"
+_NAMES_TABLE = "_pieces/names"
 
 
-def read_annotations(spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """One row per record of the files in a folder: ``file_name`` and the ``fields``.
+def read_annotations(
+    spark: SparkSession, folder: str, fields: Sequence[str] | None = FIELDS
+) -> DataFrame:
+    """One row per record of the files in a folder: ``file_name`` and the ``fields``, by position.
 
-    Fields are taken by position. Blank lines are skipped, missing and empty fields are null, extra
-    fields are ignored, and an unclosed quote takes the rest of its line only.
+    With ``fields=None``, ``FIELDS`` are found by each file's header, which must name the required.
     """
-    return _records(spark.read.schema(_schema(fields)).options(**_OPTIONS).csv(folder), fields)
+    if fields is None:
+        return Headers.read(spark, folder).checked().records(folder)
+    return split_by_position(_read_lines(spark, folder), fields, "file_name")
 
 
-def stream_annotations(
-    spark: SparkSession, folder: str, fields: Sequence[str] = FIELDS
-) -> DataFrame:
-    """The records of :func:`read_annotations`, as the files land in the folder."""
-    reader = spark.readStream.schema(_schema(fields)).options(**_OPTIONS, **stream_options(spark))
-    return _records(reader.csv(folder), fields)
+def stream_lines(spark: SparkSession, folder: str, fields: Sequence[str] | None) -> DataFrame:
+    """The lines of the files that land in a folder, for :func:`batch_records`."""
+    reader = spark.readStream.options(**stream_options(spark))
+    lines = reader.text(folder) if fields is None else reader.csv(folder, **_WHOLE_LINES)
+    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start")
+
+
+def batch_records(lines: DataFrame, fields: Sequence[str] | None) -> DataFrame:
+    """The records in a batch of such a stream. With ``fields=None`` the headers are among them."""
+    if fields is None:
+        return Headers.among(lines).checked().split(lines)
+    return split_by_position(lines, fields)
+
+
+def split_by_position(lines: DataFrame, fields: Sequence[str], *kept: str) -> DataFrame:
+    """Cut the lines in ``value`` into ``fields``, and keep the columns named."""
+    return _records(lines, {field: F.lit(place) for place, field in enumerate(fields, 1)}, *kept)
 
 
 def list_annotation_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One ``file_name`` per file in a folder, also for files without a record."""
+    """The ``file_path`` and ``file_name`` of every file in a folder, also of empty ones."""
     files = spark.read.format("binaryFile").load(folder)
-    return files.select(_file_name(files)).distinct()
+    return _with_file_names(files, folder).select("file_path", "file_name")
+
+
+@dataclass(frozen=True)
+class Headers:
+    """For each ``file_path``, the place from 1 of each of ``FIELDS`` in its header, or null."""
+
+    places: LookupTable
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Headers":
+        """The headers of the files in a folder."""
+        lines = spark.read.text(folder)
+        return cls.among(lines.select("value", "_metadata.file_path", "_metadata.file_block_start"))
+
+    @classmethod
+    def among(cls, lines: DataFrame) -> "Headers":
+        """The first lines that are not blank. Case and padding of names do not matter."""
+        # The lines that name no required field fold into one row per file before the shuffle.
+        candidate = F.when(F.col("value").rlike(_NAMES_A_FIELD), F.col("value")).otherwise("")
+        first_lines = (
+            lines.where((F.col("file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
+            .select(
+                "file_path", candidate.alias("line"), F.monotonically_increasing_id().alias("n")
+            )
+            .groupBy("file_path", "line")
+            .agg(F.min("n").alias("n"))
+            .groupBy("file_path")
+            .agg(F.min_by("line", "n").alias("line"))
+        )
+        names = F.transform(_split(F.col("line")), lambda name: F.lower(F.trim(_unquoted(name))))
+        places = (F.nullif(F.array_position(names, name), F.lit(0)).alias(name) for name in FIELDS)
+        return cls(LookupTable.build(first_lines.select("file_path", *places), "file_path"))
+
+    def lacking(self, files: DataFrame) -> DataFrame:
+        """The rows of ``files``, by ``file_path``, once for each required ``missing_column``."""
+        missing = F.array(*(F.when(F.col(name).isNull(), name) for name in REQUIRED_FIELDS))
+        return self.places.attach(files).select(
+            *files.columns, F.explode(F.array_compact(missing)).alias("missing_column")
+        )
+
+    def checked(self) -> "Headers":
+        """The headers, unless one of them lacks a required column."""
+        if fault := self.lacking(self.places.rows.select("file_path")).first():
+            raise ValueError(
+                f"the header of {fault.file_path} names no column '{fault.missing_column}'; "
+                "state the fields to read the files by position"
+            )
+        return self
+
+    def records(self, folder: str) -> DataFrame:
+        """``file_name`` and ``FIELDS`` of all records. A column that a file lacks is null."""
+        return self.split(_read_lines(self.places.rows.sparkSession, folder), "file_name")
+
+    def split(self, lines: DataFrame, *kept: str) -> DataFrame:
+        """Cut lines into ``FIELDS``, each by the header of its file."""
+        places = {name: F.col(name).cast("int") for name in FIELDS}
+        return _records(self.places.attach(lines), places, *kept)
+
+
+def format_line(*values: Column) -> Column:
+    """Values without line ends as one line that reads back as these values."""
+    fields = []
+    for value in (F.coalesce(value.cast("string"), F.lit("")) for value in values):
+        quoted = F.format_string('"%s"', F.regexp_replace(value, r'["\\]', r"\\$0"))
+        fields.append(F.when(value.rlike(r'\A"|\t'), quoted).otherwise(value))
+    return F.concat_ws("\t", *fields)
 
 
 def write_annotation_files(lines: DataFrame, folder: str) -> None:
     """Restore annotation files from a table of ``file_name``, ``line_no`` and ``raw_line``.
 
-    A long file is cut into pieces with a header each, so that no task has to write it whole. A
-    piece's folder, ``piece=<number>_<file name>``, tells the readers above where it belongs.
+    A long file is cut into pieces, each under the file's line 1, so that no task has to write it
+    whole. A piece is named by a hash, and a hidden table tells the readers above the real name.
     """
     tasks = task_count(lines.sparkSession)
     half_a_task = lines.count() // (2 * tasks)
     lines_per_piece = min(max(half_a_task, MIN_LINES_PER_PIECE), MAX_LINES_PER_PIECE)
-    piece_no = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    placed = lines.select(
-        F.concat_ws("_", F.greatest(piece_no, F.lit(0)), F.url_encode("file_name")).alias(_PIECE),
-        "line_no",
-        "raw_line",
-    )
-    headers = placed.select(_PIECE).distinct().withColumn("raw_line", F.lit("\t".join(FIELDS)))
+    piece_no = F.greatest(F.floor((F.col("line_no") - 1) / lines_per_piece), F.lit(0))
+    numbered = lines.select("file_name", piece_no.alias("piece_no"), "line_no", "raw_line")
+    piece = F.concat_ws("_", "piece_no", F.md5("file_name")).alias(_PIECE)
+
+    pieces = numbered.select("file_name", "piece_no").distinct()
+    first_lines = lines.where((F.col("line_no") == 1) & F.col("raw_line").rlike(r"[^\x00-\x20]"))
+    headers = pieces.join(first_lines.select("file_name", "raw_line"), "file_name", "left")
     (
-        placed.where("line_no != 1")
-        .unionByName(headers, allowMissingColumns=True)
+        numbered.where("line_no != 1")
+        .unionByName(headers.fillna({"raw_line": "\t".join(FIELDS)}), allowMissingColumns=True)
+        .select(piece, "line_no", "raw_line")
         .repartition(tasks, _PIECE)
         .sortWithinPartitions(_PIECE, F.asc_nulls_first("line_no"))
         .drop("line_no")
@@ -68,30 +161,41 @@ def write_annotation_files(lines: DataFrame, folder: str) -> None:
         .option("maxRecordsPerFile", 0)  # A file that Spark cut would have no header.
         .text(folder)
     )
+    pieces.select(piece, "file_name").write.parquet(join_path(folder, _NAMES_TABLE))
 
 
-def _schema(fields: Sequence[str]) -> StructType:
-    """Every field is read as text, so a bad value costs that value and never the row or the job."""
-    return StructType([StructField(field, StringType()) for field in fields])
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return _with_file_names(spark.read.csv(folder, **_WHOLE_LINES), folder)
 
 
-def _records(files: DataFrame, fields: Sequence[str]) -> DataFrame:
-    values = {field: _value(field, fields[at + 1 :]) for at, field in enumerate(fields)}
+def _with_file_names(rows: DataFrame, folder: str) -> DataFrame:
+    located = rows.select("*", "_metadata.file_path", "_metadata.file_name")
+    if _PIECE not in rows.columns:
+        # Spark reports the name as part of a URI, in which a plus sign stands for itself.
+        encoded = F.replace("file_name", F.lit("+"), F.lit("%2B"))
+        return located.withColumn("file_name", F.url_decode(encoded))
+    reader = rows.sparkSession.read.schema(f"{_PIECE} string, file_name string")
+    # Seeing that pieces are distinct, Spark leaves the join out wherever no name is used.
+    names = reader.parquet(join_path(folder, _NAMES_TABLE)).dropDuplicates([_PIECE])
+    return located.drop("file_name").join(names, _PIECE, "left")
+
+
+def _records(lines: DataFrame, places: Mapping[str, Column], *kept: str) -> DataFrame:
+    """Every field is read as text, so a bad value costs that value and never the row or the job."""
+    values = {name: _unquoted(F.try_element_at("_fields", place)) for name, place in places.items()}
     if "page_id" in values:
-        values["page_id"] = F.regexp_extract("page_id", r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
-    return files.select(_file_name(files), *(value.alias(name) for name, value in values.items()))
+        digits = F.regexp_extract(values["page_id"], r"\A[+-]?[0-9]+\z", 0)
+        values["page_id"] = digits.try_cast("bigint")
+    split = with_costly_column(lines, "_fields", _split(F.col("value")))
+    return split.select(*kept, *(value.alias(name) for name, value in values.items()))
 
 
-def _value(field: str, later_fields: Sequence[str]) -> Column:
-    """A quote that ends its line opens an empty field, but Spark's parser returns it as text."""
-    ends_the_line = F.coalesce(*later_fields, F.lit(None)).isNull()
-    return F.when((F.col(field) != '"') | ~ends_the_line, F.col(field))
+def _split(line: Column) -> Column:
+    """The fields of a line as written, quotes included."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit("\t"), line), F.lit(_FIELD), 1)
+    return F.when(line.contains('"'), around_quotes).otherwise(F.split(line, "\t"))
 
 
-def _file_name(files: DataFrame) -> Column:
-    if _PIECE in files.columns:
-        encoded = F.regexp_replace(_PIECE, r"\A[0-9]+_", "")
-    else:
-        # Spark reports the name as part of a URI, in which a plus sign stands for itself.
-        encoded = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(encoded).alias("file_name")
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_replace(F.regexp_extract(field, _QUOTED, 1), r'\\(["\\])', "$1")
+    return F.nullif(F.when(field.startswith('"'), inside).otherwise(field), F.lit(""))

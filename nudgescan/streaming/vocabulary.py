@@ -11,7 +11,7 @@ from nudgescan.operators.terms import (
     rank_terms,
     term_statistics,
 )
-from nudgescan.sources.annotation_files import FIELDS, stream_annotations
+from nudgescan.sources.annotation_files import batch_records, stream_lines
 from nudgescan.storage.merged import MergedTable
 from nudgescan.streaming.runner import run_stream
 
@@ -20,7 +20,7 @@ def follow_vocabulary(
     spark: SparkSession,
     corpus: str,
     output: str,
-    fields: Sequence[str] = FIELDS,
+    fields: Sequence[str] | None = None,
     poll_seconds: int | None = None,
 ) -> DataFrame:
     """Keep running counts of all terms in the arriving files, and rank the vocabulary from them.
@@ -30,10 +30,10 @@ def follow_vocabulary(
     table = term_count_table(spark, output)
 
     def count_terms(batch: DataFrame, batch_no: int) -> None:
-        table.merge(term_statistics(batch), batch_no)
+        table.merge(term_statistics(prepare_corpus(batch_records(batch, fields))), batch_no)
 
-    tokenized = prepare_corpus(stream_annotations(spark, corpus, fields)).select("words_array")
-    run_stream(spark, tokenized.writeStream.foreachBatch(count_terms), output, poll_seconds)
+    lines = stream_lines(spark, corpus, fields)
+    run_stream(spark, lines.writeStream.foreachBatch(count_terms), output, poll_seconds)
     return rank_terms(table.read()).select("term", "term_no", "total_count", "row_count", "idf")
 
 

@@ -2,12 +2,15 @@
 
 import random
 
-from nudgescan.jobs.corpus import audit_corpus
+import pytest
+from pyspark.sql import functions as F
+
+from nudgescan.jobs.corpus import audit_corpus, import_corpus
 from nudgescan.plans.corpus_sql import ANNOTATION_RECORDS
-from nudgescan.sources.annotation_files import read_annotations, write_annotation_files
+from nudgescan.sources.annotation_files import format_line, read_annotations, write_annotation_files
 from nudgescan.sources.tables import CORPUS_LINES
 from nudgescan.storage.results import read_current
-from tests.helpers import assert_same_rows, rows_of, run_sql
+from tests.helpers import assert_same_rows, rows_of, run_sql, text_frame
 from tests.odd_tables import HEADER, write_table
 
 
@@ -28,17 +31,23 @@ def test_a_plain_folder_is_read_by_position(spark, tmp_path):
 def test_huge_lines_do_not_stop_the_job(spark, tmp_path):
     long_text = "word " * 500_000
     lines = [HEADER, f"1\t{long_text}\t1\tnone", "2\ttabs\t0\tnone" + "\tx" * 50_000]
+    lines += ["3\tplain\t1" + "\t" * 1_000_000, f'4\t"{long_text}"' + "\t" * 1_000_000]
     (tmp_path / "huge.tsv").write_text("\n".join(lines))
     assert_same_rows(
         read_annotations(spark, str(tmp_path)).drop("file_name"),
-        [(1, long_text, "1", "none"), (2, "tabs", "0", "none")],
+        [
+            (1, long_text, "1", "none"),
+            (2, "tabs", "0", "none"),
+            (3, "plain", "1", None),
+            (4, long_text, None, None),
+        ],
     )
 
 
 def test_files_restored_in_pieces_hold_the_same_records(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("nudgescan.sources.annotation_files.MAX_LINES_PER_PIECE", 1000)
     fields = ["", " ", "7", "#7", "a b", "é\x00", 'a"b', "a\\", '""', '" "', '"a\tb"', '"\\"a\\""']
-    fields += [' "a"', 'a"', '"a, b "', "\u2028\x85", "\x1f", "-0", "null", "'"]
+    fields += [' "a"', 'a"', '"a, b "', "\u2028\x85", "\x1f", "-0", "null", "'", '"\\""', "\x00a"]
     endings = [[], [], ['"open\t1'], ['"'], ['"open \t '], ['"open \\"a\\"'], ['"\\"a\\" b\t1']]
     draw = random.Random(1)
     lines = [
@@ -77,3 +86,45 @@ def test_the_audit_sets_dropped_records_aside_with_their_reason(spark, tmp_path)
         read_current(spark, quarantine).select("file_name", "page_id", "reason"),
         [("a.tsv", 1, "no_text"), ("a.tsv", 2, "no_label"), ("a.tsv", 3, "bad_label")],
     )
+
+
+def test_a_file_name_of_255_bytes_and_a_last_field_of_one_quote_survive(spark, tmp_path):
+    name = "разметка" * 15 + "_тексты.v"
+    rows = [(name, 1, HEADER), (name, 2, '1\t"\\""')]
+    table = spark.createDataFrame(rows, "file_name string, line_no int, raw_line string")
+    write_annotation_files(table, str(tmp_path / "files"))
+    assert len(name.encode()) == 255
+    assert_same_rows(read_annotations(spark, str(tmp_path / "files")), [(name, 1, '"', None, None)])
+
+
+def test_formatted_values_read_back_unchanged(spark, tmp_path):
+    texts = ["plain", '"', 'a"b', "tab\there\\", '"\\"\t\\\\', " ", "\\", None]
+    lines = text_frame(spark, texts).select(format_line(F.lit(1), F.col("text")))
+    (tmp_path / "a.tsv").write_text("\n".join([HEADER, *(line for (line,) in rows_of(lines))]))
+    assert_same_rows(read_annotations(spark, str(tmp_path)).select("text"), zip(texts))
+
+
+def test_columns_are_found_by_name_and_files_that_lack_one_are_listed(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "100"})
+    corpus, output = tmp_path / "corpus", tmp_path / "output"
+    corpus.mkdir()
+    (corpus / "a.tsv").write_text(
+        "text\tlabel\tpage_id\n" + "Only 2 left\t1\t7\nlabel\ttext\n" * 20
+    )
+    (corpus / "b.tsv").write_text(
+        '\n"Category"\t LABEL\tnote\tText\nnone\t0\t\t"a\tb"\nnone\tno\t\tc'
+    )
+    assert_same_rows(
+        read_annotations(spark, str(corpus), fields=None).where("page_id = 7").distinct(),
+        [("a.tsv", 7, "Only 2 left", "1", None)],
+    )
+    (corpus / "c.tsv").write_text("page_id\ttext\n1\t1\n")
+    (corpus / "d.tsv").write_text("1\t1\ntext\tlabel\nlate header\t1\n")
+    with pytest.raises(ValueError, match="names no column"):
+        read_annotations(spark, str(corpus), fields=None)
+    assert_same_rows(
+        import_corpus(spark, str(corpus), str(output)),
+        [("a.tsv", "Only 2 left", 1, None)] * 20 + [("b.tsv", "a\tb", 0, "none")],
+    )
+    refused = read_current(spark, str(output / "refused"))
+    assert_same_rows(refused, [("c.tsv", "label"), ("d.tsv", "text"), ("d.tsv", "label")])
