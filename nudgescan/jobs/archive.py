@@ -1,7 +1,5 @@
 """Jobs that score the pages of a response log without fetching anything."""
 
-from itertools import pairwise
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +15,7 @@ from nudgescan.sentiment.model import SentimentModel
 from nudgescan.sources.tables import LABELED_TEXTS, PAGE_RESPONSES
 from nudgescan.storage.merged import MergedTable
 from nudgescan.storage.results import replace_table
-
-CATCH_UP_BATCHES = 3
+from nudgescan.streaming.runner import run_stream
 
 _VERDICT_SCHEMA = (
     "url string, response_id bigint, fetched_at timestamp, first_fetched_at timestamp, "
@@ -54,19 +51,17 @@ def refresh_verdicts(
     responses: str,
     output: str,
     detector: Detector,
-    batches: int = CATCH_UP_BATCHES,
+    poll_seconds: int | None = None,
 ) -> DataFrame:
     """Bring the table of each URL's current verdict up to date with the response log.
 
-    What reached the log since the last run is merged in ``batches`` equal spans of ``stored_at``.
-    A batch is numbered by the microsecond at which it ends, so the table knows where to go on. For
-    files that may land with older times than the ones before, use ``follow_verdicts`` instead.
+    A checkpoint beside the table lists the files that have been merged. Every other file is scored
+    and merged, in batches of bounded size, whatever times it bears and in whatever order it landed.
+    A file must not change once it has landed.
     """
     table = verdict_table(spark, output)
-    log = PAGE_RESPONSES.read(spark, responses, spread=True)
-    for start, end in _spans(PAGE_RESPONSES.read(spark, responses), table.last_batch(), batches):
-        in_span = f"stored_at BETWEEN timestamp_micros({start}) AND timestamp_micros({end})"
-        table.merge(verdict_rows(log.where(in_span), detector), end)
+    changes = verdict_rows(PAGE_RESPONSES.stream(spark, responses, spread=True), detector)
+    run_stream(spark, changes.writeStream.foreachBatch(table.merge), output, poll_seconds)
     return table.read()
 
 
@@ -82,21 +77,6 @@ def verdict_rows(responses: DataFrame, detector: Detector) -> DataFrame:
     )
 
 
-def _spans(log: DataFrame, since: int | None, count: int) -> list[tuple[int, int]]:
-    """Cut the log's ``stored_at`` from ``since`` on into spans, in microseconds.
-
-    Neighbours share their boundary: rows of that very instant may have come after the last run, and
-    merging a response twice is harmless.
-    """
-    if since is not None:
-        log = log.where(f"stored_at >= timestamp_micros({since})")
-    micros = F.unix_micros("stored_at")
-    first, last = log.agg(F.min(micros), F.max(micros)).first()
-    if first is None:
-        return []
-    return list(pairwise(first + (last - first) * step // count for step in range(count + 1)))
-
-
 def _latest_verdicts(rows: DataFrame) -> DataFrame:
     return (
         rows.groupBy("url")

@@ -53,11 +53,6 @@ class MergedTable:
         rows = self._scan(self._spark, parts)
         return self._combine(rows) if len(parts) > 1 else rows
 
-    def last_batch(self) -> int | None:
-        """The number of the last merged batch, if there is one."""
-        parts = self._current_parts()
-        return parts[-1].batch_no if parts else None
-
     def merge(self, changes: DataFrame, batch_no: int) -> None:
         """Merge a batch in. Numbers must rise; one that has been passed is a replay and skipped."""
         parts = self._current_parts()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nudgescan.functions.dates import utc_hour
-from nudgescan.jobs.archive import verdict_rows, verdict_table
 from nudgescan.models.detector import Detector
 from nudgescan.operators.pages import readable_pages, with_text
 from nudgescan.operators.skew import top_per_group
@@ -40,20 +39,6 @@ def follow_responses(
     return spark.read.schema(answers.schema).parquet(output)
 
 
-def follow_verdicts(
-    spark: SparkSession,
-    responses: str,
-    output: str,
-    detector: Detector,
-    poll_seconds: int | None = None,
-) -> DataFrame:
-    """Keep the table of each URL's current verdict, in whatever order the files land."""
-    table = verdict_table(spark, output)
-    changes = verdict_rows(_arriving(spark, responses), detector)
-    run_stream(spark, changes.writeStream.foreachBatch(table.merge), output, poll_seconds)
-    return table.read()
-
-
 def follow_hourly_counts(
     spark: SparkSession,
     responses: str,
@@ -87,18 +72,24 @@ def follow_site_alerts(
     """Keep a row per site with a flagged page, and the time at which its third URL was flagged."""
     table = _alert_table(spark, output)
     pages = readable_pages(_arriving(spark, responses))
-    # Each sighting is also sent without its time. That row gets through once per URL and counts it.
-    sightings = (
+    # The state has one entry per flagged URL. All rows of a batch get the same current time, so a
+    # URL is new exactly while its first and its last batch are the same.
+    urls = (
         detector.classify(pages)
         .where("prediction")
-        .selectExpr("host", "url", "explode(array(fetched_at, NULL)) AS fetched_at")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("host", "url")
+        .agg(
+            F.min("fetched_at").alias("fetched_at"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
     )
 
     @reading_once
     def update_hosts(batch: DataFrame, batch_no: int) -> None:
         table.merge(_host_changes(batch), batch_no)
 
-    writer = first_deliveries(sightings, *sightings.columns).writeStream.foreachBatch(update_hosts)
+    writer = urls.writeStream.outputMode("update").foreachBatch(update_hosts)
     run_stream(spark, writer, output, poll_seconds)
     return read_site_alerts(spark, output)
 
@@ -132,22 +123,13 @@ def _alert_table(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, folder, _ALERT_SCHEMA, _combine_hosts)
 
 
-def _host_changes(sightings: DataFrame) -> DataFrame:
+def _host_changes(urls: DataFrame) -> DataFrame:
     """Per host of a batch: a row counting its new URLs, and one for each of its earliest URLs."""
-    new_urls = (
-        sightings.where("fetched_at IS NULL")
-        .groupBy("host")
-        .agg(F.count("*").alias("flagged_urls"))
-    )
-    first_times = (
-        sightings.dropna(subset="fetched_at")
-        .groupBy("host", "url")
-        .agg(F.min("fetched_at").alias("fetched_at"))
-    )
-    earliest = top_per_group(
-        first_times, "host", [F.col("fetched_at"), F.col("url")], ALERT_URLS
-    ).selectExpr("host", "0 AS flagged_urls", "array(struct(fetched_at, url)) AS earliest")
-    return earliest.unionByName(new_urls, allowMissingColumns=True)
+    new_urls = urls.where("is_new").groupBy("host").agg(F.count("*").alias("flagged_urls"))
+    earliest = top_per_group(urls, "host", [F.col("fetched_at"), F.col("url")], ALERT_URLS)
+    return earliest.selectExpr(
+        "host", "0 AS flagged_urls", "array(struct(fetched_at, url)) AS earliest"
+    ).unionByName(new_urls, allowMissingColumns=True)
 
 
 def _combine_hosts(rows: DataFrame) -> DataFrame:
