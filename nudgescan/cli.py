@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nudgescan.jobs import archive, corpus, requested_urls
+from nudgescan.jobs import archive, corpus, requested_urls, sites
 from nudgescan.models.detector import LOGISTIC_REGRESSION, MODEL_NAMES
 from nudgescan.models.loading import load_detector
 from nudgescan.models.training import TrainingResult
@@ -17,31 +17,29 @@ from nudgescan.sentiment.loading import load_sentiment_model
 from nudgescan.session import build_session
 from nudgescan.sources.http_client import FetchSettings
 from nudgescan.streaming.requested_urls import follow_live_requests, follow_requests
-from nudgescan.streaming.responses import (
-    follow_hourly_counts,
-    follow_responses,
-    follow_site_alerts,
-    follow_verdicts,
-)
+from nudgescan.streaming.responses import follow_hourly_counts, follow_responses, follow_site_alerts
 from nudgescan.streaming.vocabulary import follow_vocabulary
 
 JOBS: dict[str, Callable[..., DataFrame | TrainingResult]] = {
     "audit": corpus.audit_corpus,
+    "import": corpus.import_corpus,
     "preprocess": corpus.preprocess_corpus,
     "train": corpus.train_from_files,
     "train-tables": corpus.train_tables,
     "crawl": requested_urls.crawl_requests,
+    "rehearse": requested_urls.rehearse_crawl,
     "fetch": requested_urls.fetch_requests,
     "scrape": requested_urls.scrape_requests,
     "analyze": requested_urls.analyze_requests,
     "train-and-analyze": requested_urls.train_and_analyze,
+    "report": requested_urls.report_patterns,
+    "scan": sites.scan_sites,
     "rescore": archive.rescore_archive,
     "refresh": archive.refresh_verdicts,
     "label": archive.label_archive,
     "follow-requests": follow_requests,
     "follow-live-requests": follow_live_requests,
     "follow-responses": follow_responses,
-    "follow-verdicts": follow_verdicts,
     "follow-hours": follow_hourly_counts,
     "follow-alerts": follow_site_alerts,
     "follow-vocabulary": follow_vocabulary,
@@ -50,13 +48,16 @@ JOBS: dict[str, Callable[..., DataFrame | TrainingResult]] = {
 
 _OPTIONS = {
     "corpus": {"help": "folder of tab-separated annotation files"},
-    "fields": {"type": lambda names: names.split(","), "help": "the files' columns, with commas"},
+    "fields": {"type": lambda names: names.split(","), "help": "columns by position, with commas"},
     "annotations": {"help": "Parquet table of annotated texts"},
     "requests": {"help": "Parquet table of requested URLs"},
     "responses": {"help": "Parquet log of HTTP exchanges"},
+    "endpoints": {"help": "Parquet table of how servers answer, in place of the real web"},
+    "max_depth": {"type": int, "help": "follow at most this many links from a requested URL"},
+    "max_categories": {"type": int, "help": "refuse annotations with more kinds of wording"},
     "models": {"help": "folder with the tables detector_features and detector_nodes"},
     "detector": {"help": "folder that a training run saved, or one with detector tables"},
-    "sentiment_model": {"help": "folder with an ONNX transformer, or a table of subword pieces"},
+    "sentiment_model": {"help": "ONNX transformer as a folder or a table, or a table of pieces"},
     "output": {"help": "folder for the result"},
     "quarantine": {"help": "folder for the dropped records"},
     "fit_features_on": {"choices": ("all", "train"), "help": "rows for vocabulary and IDF"},

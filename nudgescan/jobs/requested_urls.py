@@ -10,15 +10,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nudgescan.functions.labels import NO_CATEGORY
 from nudgescan.jobs.corpus import train_from_files
+from nudgescan.models.categories import MAX_CATEGORIES, CategoryModel
 from nudgescan.models.detector import Detector
+from nudgescan.operators.corpus import categorized, clean_corpus
 from nudgescan.operators.verdicts import answer_requests
+from nudgescan.reports.pages import page_patterns
 from nudgescan.sentiment.model import SentimentModel
-from nudgescan.sources.annotation_files import FIELDS
+from nudgescan.sources.endpoint_web import endpoint_web
 from nudgescan.sources.http_client import FetchSettings
 from nudgescan.sources.live_web import crawl
 from nudgescan.sources.recorded_web import RecordedWeb
-from nudgescan.sources.tables import PAGE_REQUESTS, PAGE_RESPONSES
+from nudgescan.sources.tables import LABELED_TEXTS, PAGE_REQUESTS, PAGE_RESPONSES, WEB_ENDPOINTS
 from nudgescan.storage.files import join_path
 from nudgescan.storage.results import append_missing, replace_table
 
@@ -39,6 +43,18 @@ def crawl_requests(
     return RecordedWeb(log).fetch(wanted)
 
 
+def rehearse_crawl(
+    spark: SparkSession,
+    requests: str,
+    endpoints: str,
+    output: str,
+    settings: FetchSettings | None = None,
+) -> DataFrame:
+    """Store what a crawl with these limits would give every request, by a table of endpoints."""
+    web = endpoint_web(WEB_ENDPOINTS.read(spark, endpoints), settings or FetchSettings())
+    return append_missing(_distinct_requests(spark, requests), "request_id", output, web.fetch)
+
+
 def fetch_requests(
     spark: SparkSession, requests: str, responses: str, output: str, batches: int = 1
 ) -> DataFrame:
@@ -84,7 +100,7 @@ def train_and_analyze(
     responses: str,
     output: str,
     sentiment_model: SentimentModel | None = None,
-    fields: Sequence[str] = FIELDS,
+    fields: Sequence[str] | None = None,
 ) -> DataFrame:
     """Train a detector on annotation files, then answer every request with it.
 
@@ -97,6 +113,27 @@ def train_and_analyze(
     return replace_table(answers, join_path(output, "results"))
 
 
+def report_patterns(
+    spark: SparkSession,
+    annotations: str,
+    requests: str,
+    responses: str,
+    output: str,
+    detector: Detector,
+    max_categories: int = MAX_CATEGORIES,
+) -> DataFrame:
+    """Report every requested URL's score, its kinds of manipulative wording and an example of each.
+
+    The kinds are learned first, from the annotations alone. ``output`` becomes a versioned table.
+    """
+    corpus = categorized(clean_corpus(LABELED_TEXTS.read(spark, annotations, spread=True)))
+    examples = corpus.where(F.col("category") != NO_CATEGORY).withColumn("side", F.lit("train"))
+    categories = CategoryModel.fit(examples, max_categories)
+    urls = PAGE_REQUESTS.read(spark, requests).select("url").dropna().distinct()
+    report = page_patterns(urls, _recorded_web(spark, responses), detector, categories)
+    return replace_table(report, output)
+
+
 def _distinct_requests(spark: SparkSession, path: str) -> DataFrame:
     return PAGE_REQUESTS.read(spark, path).select("request_id", "url").distinct()
 

@@ -61,6 +61,11 @@ def keyword_precision(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotations.keyword_hit_rates(inputs.corpus(spark, data_dir))
 
 
+def suggest_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telling words and phrases of each kind of wording that the built-in lists miss."""
+    return annotations.keyword_suggestions(inputs.corpus(spark, data_dir))
+
+
 def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five scalar features, compared between the labels."""
     return annotations.feature_profile(inputs.corpus(spark, data_dir))

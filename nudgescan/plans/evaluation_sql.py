@@ -1,6 +1,6 @@
 """The evaluation queries stated in DuckDB SQL, over views named like the tables."""
 
-from nudgescan.functions.keywords import BUILT_IN_ENTRIES
+from nudgescan.functions.keywords import BUILT_IN_ENTRIES, BUILT_IN_KEYWORDS
 from nudgescan.plans.corpus_sql import CLEAN_CORPUS, TEST_ROWS
 from nudgescan.plans.texts_sql import FOREST_VERDICTS, LINEAR_VERDICTS, LOWERED, TEXT_FEATURES
 
@@ -115,3 +115,29 @@ SELECT label_index, feature, count(*) AS row_count, count(*) FILTER (amount != 0
 FROM (UNPIVOT scalars ON COLUMNS(* EXCLUDE label_index) INTO NAME feature VALUE amount)
 GROUP BY label_index, feature
 """
+
+KEYWORD_SUGGESTIONS = f"""
+WITH runs AS (
+    SELECT text_id, lower(trim(category, ' ')) AS kind,
+           string_split(unnest(regexp_extract_all({LOWERED}, '[a-z0-9]+( [a-z0-9]+)*')), ' ') AS run
+    FROM ({CLEAN_CORPUS})
+    WHERE trim(category, ' ') != ''
+),
+terms AS (
+    SELECT DISTINCT text_id, kind, array_to_string(run[start:start + more], ' ') AS term
+    FROM (SELECT *, generate_subscripts(run, 1) AS start FROM runs), range(3) AS lengths(more)
+    WHERE start + more <= len(run)
+),
+counts AS (
+    SELECT kind, term, count(*) AS hit_rows,
+           (sum(count(*)) OVER (PARTITION BY term) - count(*))::BIGINT AS other_rows
+    FROM terms GROUP BY kind, term
+)
+SELECT kind AS category,
+       (row_number() OVER (PARTITION BY kind ORDER BY hit_rows DESC, term))::INT AS place,
+       term, hit_rows, other_rows
+FROM counts
+WHERE kind != 'none' AND hit_rows >= 2 AND hit_rows >= 3 * other_rows
+  AND NOT regexp_matches(term, '{"|".join(BUILT_IN_KEYWORDS)}')
+QUALIFY place <= 50
+"""

@@ -6,10 +6,14 @@ from nudgescan.operators.corpus import clean_corpus
 from nudgescan.sentiment.model import SentimentModel
 from nudgescan.sentiment.pieces import piece_model
 from nudgescan.sources.annotation_files import write_annotation_files
+from nudgescan.sources.http_client import FetchSettings
 from nudgescan.sources.tables import CORPUS_LINES, LABELED_TEXTS, PAGE_RESPONSES, SUBWORD_PIECES
 from nudgescan.storage.files import join_path
 from nudgescan.storage.scratch import scratch_folder
 
+# The limits under which the ready-made queries ask a data folder's endpoints.
+ENDPOINT_LIMITS = FetchSettings(timeout_seconds=10, max_body_bytes=2**20, tries=3)
+
 
 def annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All annotated snippets, as typed."""

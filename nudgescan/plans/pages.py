@@ -1,33 +1,42 @@
 """Queries that read, score and explain fetched pages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from nudgescan.functions.expressions import with_costly_column
-from nudgescan.functions.markup import decode_body
-from nudgescan.jobs.archive import refresh_verdicts, rescore_archive
+from nudgescan.jobs.archive import label_archive, refresh_verdicts, rescore_archive
 from nudgescan.models.tabular import ForestDetector, LinearDetector
 from nudgescan.operators.custom_keywords import score_keyword_lists
 from nudgescan.operators.features import SCALAR_FEATURES, add_text_features
-from nudgescan.operators.pages import once_per_response, readable_pages, with_html_text, with_text
+from nudgescan.operators.pages import (
+    decoded_pages,
+    one_row_per_response,
+    readable_pages,
+    with_html_text,
+    with_text,
+)
 from nudgescan.operators.verdicts import analyze_texts
 from nudgescan.plans import inputs
 from nudgescan.reports import pages
-from nudgescan.sources.tables import KEYWORD_LISTS, LABELED_TEXTS, PAGE_RESPONSES, PAGES
+from nudgescan.sentiment.transformer import transformer_model
+from nudgescan.sources.tables import (
+    KEYWORD_LISTS,
+    LABELED_TEXTS,
+    PAGE_RESPONSES,
+    PAGES,
+    SENTIMENT_MODEL_FILES,
+)
 from nudgescan.storage.scratch import scratch_folder
 from nudgescan.streaming.responses import follow_responses
 
 
 def decode_page_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched body as Unicode, with the encoding that was used."""
-    bodies = inputs.responses(spark, data_dir).dropna(subset="content")
-    decoded = with_costly_column(bodies, "decoded", decode_body(F.col("content")))
-    return once_per_response(decoded, "decoded.encoding", "decoded.html")
+    decoded = decoded_pages(inputs.responses(spark, data_dir))
+    return one_row_per_response(decoded, "encoding", "html")
 
 
 def extract_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text of every fetched page, without markup and scripts; null for failed fetches."""
-    return once_per_response(with_text(inputs.responses(spark, data_dir)), "text")
+    return one_row_per_response(with_text(inputs.responses(spark, data_dir)), "text")
 
 
 def page_wording_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +95,7 @@ def rescore_stored_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_verdict_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each URL's current verdict, merged from the response log batch by batch."""
+    """Each URL's current verdict, merged from the files of the response log as they land."""
     return refresh_verdicts(
         spark,
         PAGE_RESPONSES.path(data_dir),
@@ -95,6 +104,14 @@ def refresh_verdict_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def transformer_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every readable page labelled by the two-class transformer of the data folder."""
+    model = transformer_model(SENTIMENT_MODEL_FILES.load(spark, data_dir))
+    return label_archive(
+        spark, PAGE_RESPONSES.path(data_dir), scratch_folder(spark, "labels"), model
+    )
+
+
 def analyze_response_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's verdict and the sentiment label of every response, read as a stream."""
     return follow_responses(

@@ -8,8 +8,9 @@ from nudgescan.operators.redirects import redirect_outcomes
 from nudgescan.operators.verdicts import answer_requests
 from nudgescan.plans import inputs
 from nudgescan.reports.monitoring import daily_requests
+from nudgescan.sources.annotation_files import FIELDS
 from nudgescan.sources.recorded_web import RecordedWeb
-from nudgescan.sources.tables import PAGE_REQUESTS, PAGE_RESPONSES
+from nudgescan.sources.tables import LABELED_TEXTS, PAGE_REQUESTS, PAGE_RESPONSES, WEB_ENDPOINTS
 from nudgescan.storage.scratch import scratch_folder
 from nudgescan.streaming.requested_urls import follow_requests
 
@@ -30,6 +31,13 @@ def fetch_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.crawl_requests(spark, PAGE_REQUESTS.path(data_dir), log)
 
 
+def rehearse_live_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the crawler would get for every request from the servers that the endpoints describe."""
+    requests, _, output = _locations(spark, data_dir)
+    endpoints = WEB_ENDPOINTS.path(data_dir)
+    return jobs.rehearse_crawl(spark, requests, endpoints, output, inputs.ENDPOINT_LIMITS)
+
+
 def scrape_requested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page text of every requested URL."""
     return jobs.scrape_requests(spark, *_locations(spark, data_dir))
@@ -62,6 +70,17 @@ def train_and_analyze_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.corpus_folder(spark, data_dir),
         *_locations(spark, data_dir),
         inputs.sentiment_model(spark, data_dir),
+        FIELDS,
+    )
+
+
+def report_page_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested URL's score, its kinds of manipulative wording and an example of each."""
+    return jobs.report_patterns(
+        spark,
+        LABELED_TEXTS.path(data_dir),
+        *_locations(spark, data_dir),
+        LinearDetector.load(spark, data_dir),
     )
 
 

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nudgescan.jobs.sites import scan_sites
 from nudgescan.models.tabular import DetectorPair, FeatureTable, LinearDetector
 from nudgescan.plans import inputs
 from nudgescan.reports import sites
-from nudgescan.sources.tables import PAGE_RESPONSES
+from nudgescan.sources.tables import PAGE_REQUESTS, PAGE_RESPONSES, WEB_ENDPOINTS
 from nudgescan.storage.scratch import scratch_folder
 from nudgescan.streaming.responses import follow_site_alerts
 
@@ -53,3 +54,15 @@ def stream_site_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "alerts"),
         LinearDetector.load(spark, data_dir),
     )
+
+
+def scan_whole_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A verdict for every page that links lead to from the requested URLs, within their sites."""
+    return scan_sites(
+        spark,
+        PAGE_REQUESTS.path(data_dir),
+        scratch_folder(spark, "sites"),
+        LinearDetector.load(spark, data_dir),
+        WEB_ENDPOINTS.path(data_dir),
+        settings=inputs.ENDPOINT_LIMITS,
+    )

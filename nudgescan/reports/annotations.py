@@ -1,22 +1,31 @@
 """How keywords, features and detectors fare on a clean annotated corpus."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nudgescan.functions.expressions import constant_rows
+from nudgescan.functions.expressions import constant_rows, with_costly_column
 from nudgescan.functions.keywords import (
     BUILT_IN_ENTRIES,
+    BUILT_IN_KEYWORDS,
     ENTRY_SCHEMA,
+    keyword_score,
     matched_entries,
     occurs_as_word,
 )
-from nudgescan.functions.labels import normalized_category
+from nudgescan.functions.labels import NO_CATEGORY, normalized_category
+from nudgescan.functions.text import phrases
 from nudgescan.models.tabular import DetectorPair, LinearDetector
+from nudgescan.operators.corpus import categorized
 from nudgescan.operators.features import KEYWORD_SCORES, SCALAR_FEATURES, add_text_features
 from nudgescan.operators.metrics import for_every_key
 from nudgescan.operators.skew import top_per_group
 
 MISTAKES_PER_KIND = 100
+SUGGESTIONS_PER_CATEGORY = 50
+MAX_PHRASE_TOKENS = 3
+# A suggested term is in so many rows of its category, and in so many times fewer of all others.
+MIN_HIT_ROWS = 2
+MIN_HIT_RATIO = 3
 
 
 def keyword_hit_rates(corpus: DataFrame) -> DataFrame:
@@ -83,3 +92,27 @@ def confident_mistakes(
     return top_per_group(mistakes, "mistake", order, count).select(
         "text_id", "mistake", "place", "text", "label_index", "margin"
     )
+
+
+def keyword_suggestions(corpus: DataFrame, count: int = SUGGESTIONS_PER_CATEGORY) -> DataFrame:
+    """Per kind of manipulative wording, its most frequent telling terms that the lists miss.
+
+    A term is a token or a short phrase. ``hit_rows`` counts the rows of the category that have it,
+    and ``other_rows`` those of all other categories, the harmless one included.
+    """
+    lengths = range(1, MAX_PHRASE_TOKENS + 1)
+    terms = F.array_distinct(F.concat(*(phrases(F.col("lowered"), length) for length in lengths)))
+    hits, others = F.col("hit_rows"), F.col("other_rows")
+    telling = (
+        categorized(corpus)
+        .select("category", F.lower("text").alias("lowered"))
+        .select("category", F.explode(terms).alias("term"))
+        .groupBy("term", "category")
+        .agg(F.count("*").alias("hit_rows"))
+        .withColumn("other_rows", F.sum(hits).over(Window.partitionBy("term")) - hits)
+        .where((hits >= MIN_HIT_ROWS) & (hits >= MIN_HIT_RATIO * others))
+        .where(F.col("category") != NO_CATEGORY)
+    )
+    known = with_costly_column(telling, "known", keyword_score(F.col("term"), BUILT_IN_KEYWORDS))
+    best = top_per_group(known.where("known = 0"), "category", [hits.desc(), F.col("term")], count)
+    return best.select("category", "place", "term", "hit_rows", "other_rows")

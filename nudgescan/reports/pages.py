@@ -1,14 +1,27 @@
 """What was found on each page of a response log, and why it was flagged."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nudgescan.functions.keywords import matched_entries, occurrences
+from nudgescan.functions.labels import NO_CATEGORY
+from nudgescan.models.categories import CategoryModel
 from nudgescan.models.detector import Detector
 from nudgescan.models.tabular import LinearDetector
-from nudgescan.operators.pages import once_per_response, page_passages, readable_pages
+from nudgescan.operators.pages import (
+    RESPONSE_KEYS,
+    once_per_response,
+    one_row_per_response,
+    page_passages,
+    readable_pages,
+    with_passages,
+)
 from nudgescan.operators.skew import changed_rows
+from nudgescan.operators.verdicts import FAILURE
 from nudgescan.sentiment.model import SentimentModel
+from nudgescan.sources.recorded_web import RecordedWeb
 
 FEATURES_PER_PAGE = 5
 
@@ -73,7 +86,50 @@ def page_sentiments(responses: DataFrame, sentiment_model: SentimentModel) -> Da
     Here copies are dropped first. A transformer costs far more than shuffling a text, and its
     logits vary in the last bits with the other texts of a batch, so copies would not stay equal.
     """
-    pages = once_per_response(readable_pages(responses), "url", "text")
+    pages = one_row_per_response(readable_pages(responses), "url", "text")
     return sentiment_model.label(pages).select(
         "response_id", "url", "negative_logit", "positive_logit", "sentiment", "truncated"
     )
+
+
+def page_patterns(
+    urls: DataFrame, web: RecordedWeb, detector: Detector, categories: CategoryModel
+) -> DataFrame:
+    """Per distinct ``url`` and kind of wording on its page: how many passages, and the first.
+
+    Every row has the ``score`` of the whole page, or else an ``error``. A URL without a flagged
+    passage gets one row of the category 'none'.
+    """
+    pages = web.digest(urls, partial(_find_patterns, detector, categories))
+    return pages.select("url", "score", F.inline_outer("patterns")).select(
+        "url",
+        F.coalesce("category", F.lit(NO_CATEGORY)).alias("category"),
+        F.coalesce("passages", F.lit(0)).cast("int").alias("passages"),
+        "example",
+        "score",
+        F.when(F.col("score").isNull(), FAILURE).alias("error"),
+    )
+
+
+def _find_patterns(detector: Detector, categories: CategoryModel, pages: DataFrame) -> DataFrame:
+    # The whole text is scored along with the passages, as number 0, and then sheds its words.
+    is_page = F.col("passage_no") == 0
+    texts = F.posexplode(F.array_prepend("passages", F.array_join("passages", " ")))
+    units = with_passages(pages).select(*RESPONSE_KEYS, texts.alias("passage_no", "text"))
+    flagged = detector.classify(units).where(is_page | F.col("prediction"))
+    score = F.when(is_page & (F.col("text") != ""), F.col("probability")).alias("score")
+    text = F.when(~is_page, F.col("text")).alias("text")
+    classified = categories.classify(flagged.select(*RESPONSE_KEYS, "passage_no", score, text))
+    pattern = F.when(F.col("category").isNotNull(), F.struct("category", "passages", "example"))
+    return (
+        classified.repartition("response_id")
+        .dropDuplicates(["response_id", "passage_no"])
+        .groupBy(*RESPONSE_KEYS, F.when(~is_page, F.col("predicted_category")).alias("category"))
+        .agg(
+            F.max("score").alias("score"),
+            F.count("*").alias("passages"),
+            F.min_by("text", "passage_no").alias("example"),
+        )
+        .groupBy(*RESPONSE_KEYS)
+        .agg(F.max("score").alias("score"), F.collect_list(pattern).alias("patterns"))
+    )

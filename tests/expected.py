@@ -4,17 +4,18 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
 from datetime import timedelta
-from functools import cache
+from functools import cache, cached_property
 from statistics import fmean
 from types import SimpleNamespace
+from urllib.parse import urljoin, urlsplit
 
 import pyarrow.parquet as pq
 
-from nudgescan.functions.keywords import BUILT_IN_LISTS
 from nudgescan.plans.corpus_sql import CLEAN_CORPUS
 from nudgescan.plans.evaluation_sql import MODEL_CHOICE
 from tests import by_hand
-from tests.helpers import run_sql
+from tests.by_hand import BUILT_IN_LISTS
+from tests.helpers import rows_of, run_sql, text_frame
 
 FAILURE = "Failed to retrieve data"
 REDIRECTS = (301, 302, 303, 307, 308)
@@ -37,6 +38,14 @@ def expected_for(data_dir: str) -> "Expected":
     return Expected(data_dir)
 
 
+def verdicts_by(spark, detector, data_dir: str) -> list[tuple]:
+    """Every request's id, and what a detector says of the text that plain Python scrapes for it."""
+    texts = {row[0]: row[2] for row in expected_for(data_dir).scrape_requested_pages()}
+    classified = detector.classify(text_frame(spark, filter(None, set(texts.values()))))
+    verdicts = dict(rows_of(classified.select("text", "prediction")))
+    return [(request_id, verdicts.get(text)) for request_id, text in texts.items()]
+
+
 class Expected:
     """A data folder in memory. A method that is named like a query yields that query's rows."""
 
@@ -111,6 +120,51 @@ class Expected:
             url = page.redirect_url
         return nothing
 
+    @cached_property
+    def endpoints(self) -> dict[str, SimpleNamespace]:
+        return {row.url: row for row in self.table("web_endpoints")}
+
+    def ask(self, url: str | None) -> SimpleNamespace | str:
+        """The endpoint that answers a request in the end, or the error."""
+        if not (url or "").lower().startswith(("http://", "https://")):
+            return "invalid_url"
+        cookies = set()
+        for _ in range(31):
+            if not (server := self.endpoints.get(url)):
+                return "unreachable"
+            if server.resets >= 3 or server.delay_ms > 10_000:
+                return "connection_error" if server.resets >= 3 else "timeout"
+            if server.consent_url is not None and server.host not in cookies:
+                url = server.consent_url
+                continue
+            cookies |= {server.host} if server.sets_cookie else set()
+            if server.status not in REDIRECTS or server.redirect_url is None:
+                return "body_too_large" if len(server.content or b"") > 2**20 else server
+            url = server.redirect_url
+        return "too_many_redirects"
+
+    def rehearse_live_fetch(self):
+        for request in self.requests:
+            end = self.ask(request.url)
+            answer = (None, None, end) if isinstance(end, str) else (end.status, end.content, None)
+            yield request.request_id, request.url, *answer
+
+    def scan_whole_sites(self):
+        queue = [(url, 0) for url in {request.url for request in self.requests} - {None}]
+        seen = {url for url, _ in queue}
+        for url, depth in queue:
+            page = self.ask(url)
+            is_page = not isinstance(page, str) and page.status == 200
+            html = by_hand.decode(page.content or b"")[1] if is_page else ""
+            text = " ".join(by_hand.passages(html))
+            yield (url, depth, self.margin(text) > 0, None) if text else (url, depth, None, FAILURE)
+            for link in {urljoin(page.url, href).partition("#")[0] for href in by_hand.hrefs(html)}:
+                parts = urlsplit(link)
+                on_site = parts.scheme in ("http", "https") and parts.netloc == page.host
+                if on_site and link not in seen:
+                    seen.add(link)
+                    queue.append((link, depth + 1))
+
     def unknown_tokens(self, pages: Iterable) -> list[str]:
         words = (token for page in pages for token in by_hand.tokens(page.text))
         return [token for token in words if token not in self.terms]

@@ -38,6 +38,8 @@ _COLUMNS = {
     "detector_nodes": "node_id:long tree_no:int node_no:int is_leaf:flag feature:text "
     "threshold:real flagged_share:real",
     "subword_pieces": "token_id:long piece:text negative_weight:real positive_weight:real",
+    "web_endpoints": "endpoint_id:long url:text host:text status:int redirect_url:text "
+    "content:bytes delay_ms:int resets:int sets_cookie:flag consent_url:text",
     "pages": "page_id:long url:text html:text",
     "documents": "doc_id:long text:text",
 }
@@ -183,6 +185,44 @@ def odd_responses() -> list[dict]:
     return rows + rows[::3] + [rows[0]] * 60
 
 
+def odd_endpoints() -> list[dict]:
+    links = (
+        b"<p>Hurry, only 2 left<A title='>' HREF=dir/../deep/1#top>a</A><a href=/a><a href=''>"
+        b'<a href="?x=1&amp;y=2"><a href="//sub.shop.test/"><a href="ftp://shop.test/">'
+        b"<!-- <a href=/hidden> --><template><a href=/hidden></template><area href=/hidden><a>"
+        b"<script>'<a href=/hidden>'</script><a href=https://shop.test/unknown>"
+    )
+
+    def to(url: str, **fields) -> dict:
+        return {"status": 302, "redirect_url": f"http://{url}", **fields}
+
+    servers = {
+        "shop.test/": {"content": links, "delay_ms": 10_000, "resets": 2},
+        "shop.test/deep/1": {"content": b"<a href=2>shipping</a><a href=/>"},
+        "shop.test/deep/2": to("brief.test/moved/"),
+        "brief.test/moved/": {"content": b"<a href=./3><a href=http://shop.test/hidden>"},
+        "brief.test/moved/3": {"status": 404, "content": b"<a href=/hidden>"},
+        "shop.test/a": {"content": PUSHY, "consent_url": "http://shop.test/agree"},
+        "shop.test/agree": to("shop.test/a", sets_cookie=True),
+        "shop.test/b": {"content": PUSHY, "consent_url": "http://consent.shop.test/"},
+        "consent.shop.test/": to("shop.test/b", sets_cookie=True),
+        "shop.test/c": {"content": PUSHY, "consent_url": "http://brief.test/", "sets_cookie": True},
+        "brief.test/": {"content": CALM},
+        "down.test/1": {"content": CALM, "delay_ms": 10_001},
+        "down.test/2": to("shop.test/", resets=3),
+        "down.test/3": {"content": b" " * 2**20 + b"x"},
+        "go.test/nowhere": {"status": 302},
+        "go.test/dead": to("go.test/unknown"),
+        "go.test/live1": to("brief.test/"),
+        **{f"go.test/live{n}": to(f"go.test/live{n - 1}") for n in range(2, 34)},
+    }
+    usual = {"status": 200, "delay_ms": 0, "resets": 0, "sets_cookie": False}
+    return [
+        {"endpoint_id": number, "url": f"http://{url}", "host": url.split("/")[0]} | usual | fields
+        for number, (url, fields) in enumerate(servers.items())
+    ]
+
+
 def odd_requests() -> list[dict]:
     urls = sorted({row["url"] for row in odd_responses()})
     urls += [None, "", " http://shop.test/", "http://shop.test/ ", "shop.test", "http://loud.test/"]
@@ -231,6 +271,7 @@ def _data_tables() -> dict[str, list]:
     return {
         "page_requests": odd_requests(),
         "page_responses": odd_responses(),
+        "web_endpoints": odd_endpoints(),
         "labeled_texts": [
             (number, number % 5 or None, text, label, CATEGORIES[number % len(CATEGORIES)])
             for number, (text, label) in enumerate(annotations)

@@ -3,9 +3,10 @@
 import pytest
 
 from nudgescan.cli import JOBS, main
+from nudgescan.models.loading import load_detector
 from nudgescan.plans import inputs
 from nudgescan.storage.results import read_current
-from tests.expected import expected_for
+from tests.expected import expected_for, verdicts_by
 from tests.helpers import assert_same_rows
 from tests.odd_tables import START, write_table
 
@@ -39,7 +40,9 @@ def test_the_scoring_job_takes_what_the_training_job_saved(spark, small_dir, tmp
     answers = spark.read.parquet(str(tmp_path / "answers"))
     expected = expected_for(small_dir).analyze_requested_pages()
     assert_same_rows(answers.drop("prediction"), [row[:2] + row[3:] for row in expected])
-    assert answers.where("(prediction IS NULL) = (error IS NULL)").isEmpty()
+    verdicts = verdicts_by(spark, load_detector(spark, str(tmp_path / "detector")), small_dir)
+    assert {prediction for _, prediction in verdicts} == {True, False, None}
+    assert_same_rows(answers.select("request_id", "prediction"), verdicts)
 
 
 def test_files_with_other_columns_are_preprocessed(spark, tmp_path):

@@ -1,12 +1,15 @@
 """Crawling, against a made-up web."""
 
+from collections import Counter
 from datetime import UTC, datetime
-from itertools import pairwise
+from itertools import islice, pairwise
 
 import pytest
 
+from nudgescan.jobs.sites import scan_sites
 from nudgescan.models.tabular import LinearDetector
 from nudgescan.sources import live_web
+from nudgescan.sources.cookies import cookie_header, with_cookies
 from nudgescan.sources.http_client import FetchSettings, HttpClient
 from nudgescan.sources.live_web import crawl
 from nudgescan.sources.recorded_web import RecordedWeb
@@ -46,7 +49,8 @@ def test_every_url_ends_in_a_response_or_a_named_failure(spark, tmp_path, web):
         (None, None, None, "invalid_url"),
     ]
     requests = url_frame(spark, [row[0] for row in expected])
-    log = crawl(requests.union(requests), str(tmp_path), settings_for(web, max_body_bytes=1000))
+    settings = settings_for(web, max_body_bytes=1000, tries=1)
+    log = crawl(requests.union(requests), str(tmp_path), settings)
     assert_same_rows(RecordedWeb(log).fetch(requests), expected)
     asked = [url for *_, url in web.requests()]
     assert len(asked) == len(set(asked)) == log.select("response_id").distinct().count()
@@ -77,6 +81,63 @@ def test_requests_to_one_host_keep_their_distance(web):
     assert all(later[0] - earlier[1] >= 0.099 for earlier, later in pairwise(web.requests()))
 
 
+def test_a_hot_host_delays_no_other_in_a_task(web):
+    hosts = ["hot.test" if number % 10 == 0 else f"{number}.test" for number in range(200)]
+    targets = [
+        {"url": f"http://{host}/{number}", "host": host} for number, host in enumerate(hosts)
+    ]
+    exchanges = HttpClient(settings_for(web, pause_seconds=60)).exchanges(targets)
+    assert {exchange["host"] for exchange in islice(exchanges, 181)} == set(hosts)
+
+
+def test_a_hot_host_gets_extra_steps_and_no_step_reads_the_log(spark, tmp_path, web, monkeypatch):
+    reads, read_log = [], live_web._read_log
+    monkeypatch.setattr(live_web, "_read_log", lambda *args: reads.append(1) or read_log(*args))
+    monkeypatch.setattr(live_web, "URLS_PER_CONNECTION", 2)
+    urls = [f"http://hot.test/{number}" for number in range(40)] + ["http://a.test/moved"]
+    log = crawl(url_frame(spark, urls), str(tmp_path), settings_for(web))
+    assert log.select("response_id").distinct().count() == 43
+    assert all("hot.test" in url for *_, url in web.requests()[-8:])
+    assert len(reads) == 2
+
+
+def test_transient_errors_are_tried_again_in_a_run_and_by_the_next(spark, tmp_path, web):
+    requests = url_frame(
+        spark, [f"http://a.test/{path}" for path in ("flaky", "slow", "certificate")]
+    )
+    for tries in (3, 1):
+        log = crawl(requests, str(tmp_path), settings_for(web, tries=tries))
+    asked = Counter(url.rpartition("/")[2] for *_, url in web.requests())
+    assert asked == {"flaky": 3, "slow": 4, "certificate": 1}
+    assert log.where("status = 200").count() == 1
+
+
+def test_cookies_are_carried_along_a_chain(spark, tmp_path, web):
+    requests = url_frame(spark, ["http://a.test/guarded"])
+    fetched = RecordedWeb(crawl(requests, str(tmp_path), settings_for(web))).fetch(requests)
+    assert_same_rows(fetched.drop("url"), [(200, b"<p>hurry</p>", None)])
+
+
+def test_a_cookie_goes_only_where_its_host_may_send_it():
+    jar = with_cookies(
+        None, "a.test", ["own=1; Path=/", "b=2; Domain=b.test", "wide=3; domain=.A.test"]
+    )
+    owed = {"a.test": "wide=3; own=1", "www.a.test": "wide=3", "b.test": "", "sofa.test": ""}
+    assert {host: cookie_header(jar, host) for host in owed} == owed
+
+
+def test_a_site_is_scanned_from_the_web(spark, odd_dir, tmp_path, web):
+    write_table(
+        tmp_path / "in.parquet", "page_requests", [(1, "http://a.test/index", START, START)]
+    )
+    locations = str(tmp_path / "in.parquet"), str(tmp_path / "out")
+    scanned = scan_sites(
+        spark, *locations, LinearDetector.load(spark, odd_dir), settings=settings_for(web)
+    )
+    expected = [("http://a.test/index", 0, False, None), ("http://a.test/moved", 1, True, None)]
+    assert_same_rows(scanned, expected)
+
+
 def test_a_slow_body_runs_into_the_deadline(web):
     client = HttpClient(settings_for(web, deadline_seconds=0.001))
     (exchange,) = client.exchanges([{"url": "http://a.test/", "host": "a.test"}])

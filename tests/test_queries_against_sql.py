@@ -44,6 +44,7 @@ STATEMENTS = {
     evaluation.detection_by_category: evaluation_sql.DETECTION_BY_CATEGORY,
     evaluation.worst_mistakes: evaluation_sql.CONFIDENT_MISTAKES,
     evaluation.keyword_precision: evaluation_sql.KEYWORD_HIT_RATES,
+    evaluation.suggest_keywords: evaluation_sql.KEYWORD_SUGGESTIONS,
     evaluation.feature_profile_by_label: evaluation_sql.FEATURE_PROFILE,
     requested_urls.resolve_redirects: requested_urls_sql.REDIRECT_OUTCOMES,
     requested_urls.fetch_pages: requested_urls_sql.FETCHED_PAGES,

@@ -26,6 +26,7 @@ EXACT_QUERIES = [
     pages.rescore_stored_pages,
     pages.refresh_verdict_table,
     pages.analyze_response_stream,
+    requested_urls.rehearse_live_fetch,
     requested_urls.scrape_requested_pages,
     requested_urls.analyze_requested_pages,
     requested_urls.analyze_request_stream,
@@ -37,6 +38,7 @@ EXACT_QUERIES = [
     sites.model_disagreement,
     sites.vocabulary_coverage,
     sites.stream_site_alerts,
+    sites.scan_whole_sites,
     monitoring.sentiment_by_verdict,
     monitoring.weekly_feature_drift,
     monitoring.stream_hourly_verdicts,

@@ -4,10 +4,12 @@ import os
 import random
 from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from nudgescan.jobs import archive, requested_urls
+from nudgescan.jobs import archive, requested_urls, sites
 from nudgescan.models.tabular import DetectorPair
 from nudgescan.plans import inputs
 from nudgescan.plans.corpus_sql import FILE_VOCABULARY
@@ -42,6 +44,17 @@ def deliveries(rows: list[dict]) -> list[list[dict]]:
     return [shuffled[part::3] + shuffled[:25] for part in range(3)]
 
 
+def counting(spark, detector) -> SimpleNamespace:
+    """A detector that counts the ``texts`` it classifies."""
+    texts = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: texts.add(1) or text).asNondeterministic()
+    return SimpleNamespace(
+        texts=texts, classify=lambda rows: detector.classify(
+            rows.withColumn("text", counted("text"))
+        )
+    )
+
+
 def forget_last_commit(output: Path) -> None:
     """Leave the checkpoint as a crash would between writing a batch and recording that."""
     commits = output / "_checkpoint" / "commits"
@@ -102,6 +115,10 @@ def test_late_pages_move_alerts_earlier(spark, sample_dir, tmp_path, either_tabl
     rows = [vars(row) for row in expected.table("page_responses")]
     result = run_with_a_crash(tmp_path, "page_responses", rows, job)
     assert_same_rows(result, expected.stream_site_alerts())
+    state = spark.read.format("statestore").load(str(tmp_path / "out" / "_checkpoint"))
+    assert state.count() == len(
+        {(page.host, page.url) for page in expected.readable if page.flagged}
+    )
 
 
 def test_no_annotation_file_is_counted_twice(spark, odd_dir, tmp_path, either_table_layout):
@@ -126,23 +143,63 @@ def test_verdicts_merge_in_any_order(spark, odd_dir, tmp_path, detectors, either
 
 def test_an_older_response_that_lands_late_replaces_nothing(spark, odd_dir, tmp_path, detectors):
     def job(source: str, output: str):
-        return responses.follow_verdicts(spark, source, output, detectors.linear)
+        return archive.refresh_verdicts(spark, source, output, detectors.linear)
 
     result = run_with_a_crash(tmp_path, "page_responses", odd_responses(), job)
     assert_same_rows(result, expected_for(odd_dir).refresh_verdict_table())
 
 
-def test_a_refresh_scores_only_what_is_new(spark, tmp_path, detectors):
-    log, output = tmp_path / "log.parquet", str(tmp_path / "out")
-
-    def refresh(*bodies: bytes):
-        rows = [response(n, f"http://a.test/{n}", body) for n, body in enumerate(bodies, 1)]
-        write_table(log, "page_responses", rows)
-        return archive.refresh_verdicts(spark, str(log), output, detectors.linear)
-
-    refresh(b"hurry", b"hurry")
-    result = refresh(b"rewritten behind the job's back", b"hurry", b"shipping")
-    assert_same_rows(result.select("response_id", "prediction"), [(1, True), (2, True), (3, False)])
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_refresh_merges_files_of_any_times(spark, sample_dir, tmp_path, order):
+    expected, detector = expected_for(sample_dir), DetectorPair.load(spark, sample_dir).linear
+    for parity in order:
+        rows = [
+            vars(row) for row in expected.table("page_responses") if row.response_id % 2 == parity
+        ]
+        write_table(tmp_path / "in" / f"{parity}.parquet", "page_responses", rows)
+        result = archive.refresh_verdicts(
+            spark, str(tmp_path / "in"), str(tmp_path / "out"), detector
+        )
+    assert_same_rows(result, expected.refresh_verdict_table())
+
+
+def test_a_refresh_scores_only_what_is_new_even_if_stored_at_the_same_time(
+    spark, tmp_path, detectors
+):
+    detector = counting(spark, detectors.linear)
+    for number, body in enumerate([b"hurry", b"shipping"], 1):
+        row = response(number, f"http://a.test/{number}", body, stored_at=START)
+        write_table(tmp_path / "in" / f"{number}.parquet", "page_responses", [row])
+        result = archive.refresh_verdicts(
+            spark, f"{tmp_path}/in/*.parquet", f"{tmp_path}/out", detector
+        )
+        assert detector.texts.value == number
+    assert_same_rows(result.select("response_id", "prediction"), [(1, True), (2, False)])
+
+
+def test_a_page_is_scored_when_it_is_first_requested_and_never_again(spark, tmp_path, detectors):
+    detector, log = counting(spark, detectors.linear), tmp_path / "log.parquet"
+    write_table(
+        log, "page_responses", [response(n, f"http://a.test/{n}", b"hurry") for n in range(50)]
+    )
+    for run, (pages, scored) in enumerate([([1, 2, 2], 2), ([2, 3], 3), ([1], 3)]):
+        rows = [
+            (10 * run + n, f"http://a.test/{page}", START, START) for n, page in enumerate(pages)
+        ]
+        write_table(tmp_path / "in" / f"{run}.parquet", "page_requests", rows)
+        answers = follow_requests(spark, f"{tmp_path}/in", str(log), f"{tmp_path}/out", detector)
+        assert detector.texts.value == scored
+    assert answers.where("prediction").count() == 6
+
+
+def test_a_site_scan_goes_on_after_its_last_depth(spark, odd_dir, tmp_path, detectors):
+    arguments = tables.PAGE_REQUESTS.path(odd_dir), str(tmp_path), detectors.linear
+    web = {"endpoints": tables.WEB_ENDPOINTS.path(odd_dir), "settings": inputs.ENDPOINT_LIMITS}
+    whole = list(expected_for(odd_dir).scan_whole_sites())
+    shallow = sites.scan_sites(spark, *arguments, max_depth=1, **web)
+    assert_same_rows(shallow, [row for row in whole if row[1] <= 1])
+    assert max(row[1] for row in whole) == 3
+    assert_same_rows(sites.scan_sites(spark, *arguments, **web), whole)
 
 
 def test_a_rerun_fetches_only_the_missing_requests(spark, tmp_path):

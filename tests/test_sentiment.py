@@ -5,16 +5,16 @@ import sys
 from dataclasses import replace
 
 import numpy as np
+import onnxruntime
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import cloudpickle
-from tokenizers import BertWordPieceTokenizer
+from tokenizers import BertWordPieceTokenizer, Tokenizer
 
 from nudgescan.jobs.archive import label_archive
-from nudgescan.plans import inputs
-from nudgescan.sentiment import transformer
+from nudgescan.plans import inputs, pages
 from nudgescan.sentiment.loading import load_sentiment_model
 from nudgescan.sentiment.pieces import WordPieceEncoder, piece_model
 from nudgescan.sources.tables import PAGE_RESPONSES, SUBWORD_PIECES
@@ -39,6 +39,14 @@ def test_batches_are_encoded_like_single_texts(texts):
     assert truncated.tolist() == [len(row) > 6 for row in pieces]
 
 
+def test_rare_ideographs_are_words_and_a_final_sigma_is_lower_cased_as_such():
+    pieces = [*PIECES, "οδος"]
+    texts = ["a\U0002b820a", "a\U0002ceb0a", "a\U00030000a", "ΟΔΟΣ!", "ΟΔΟ\x00Σ"]
+    ids, _ = WordPieceEncoder(pieces, np.arange(len(pieces))).encode(pa.array(texts))
+    found = [" ".join(pieces[one] for one in row[1:-1]) for row in ids.to_pylist()]
+    assert found == ["a [UNK] a"] * 3 + ["οδος !", "οδος"]
+
+
 def test_a_vocabulary_needs_the_special_pieces():
     with pytest.raises(ValueError, match=r"lacks \[CLS\], \[SEP\]"):
         WordPieceEncoder(PIECES[:2], np.arange(2))
@@ -107,7 +115,23 @@ def test_copies_of_a_response_get_one_row_even_from_an_unsteady_model(spark, odd
     assert_same_rows(labeled.select("response_id"), readable)
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, transformer_folder, monkeypatch):
-    monkeypatch.setattr(transformer, "MAX_FILE_BYTES", 10)
+def test_a_model_too_large_to_broadcast_is_refused(spark, transformer_folder, small_dir):
     with pytest.raises(ValueError, match="too large to broadcast"):
-        load_sentiment_model(spark, transformer_folder[0])
+        load_sentiment_model(spark, transformer_folder[0], max_file_bytes=10)
+    with pytest.raises(ValueError, match="more than 10 rows"):
+        load_sentiment_model(spark, SUBWORD_PIECES.path(small_dir), max_pieces=10)
+
+
+def test_pages_get_the_logits_that_the_supplied_transformer_gives_each_alone(spark, small_dir):
+    expected = expected_for(small_dir)
+    files = {row.file_name: row.content for row in expected.table("sentiment_model_files")}
+    tokenizer = Tokenizer.from_buffer(files["tokenizer.json"])
+    model = onnxruntime.InferenceSession(files["model.onnx"])
+    rows = {row.response_id: row for row in pages.transformer_sentiment(spark, small_dir).collect()}
+    assert len(rows) == len(expected.readable)
+    for page in expected.readable:
+        row, (*first, last) = rows[page.response_id], tokenizer.encode(page.text).ids
+        ids = np.array([[*first[:511], last]])
+        ((logits,),) = model.run(None, {"input_ids": ids, "attention_mask": np.ones_like(ids)})
+        assert [row.negative_logit, row.positive_logit] == pytest.approx(logits, abs=1e-4)
+        assert row.truncated == (len(first) > 511)

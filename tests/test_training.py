@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 
 from nudgescan.functions.keywords import BUILT_IN_LISTS
-from nudgescan.jobs.corpus import train_from_files
+from nudgescan.jobs.corpus import train_from_files, train_tables
+from nudgescan.jobs.requested_urls import train_and_analyze
 from nudgescan.models.export import feature_table, node_table
 from nudgescan.models.inspection import keyword_coefficients
 from nudgescan.models.loading import load_detector
@@ -17,9 +18,10 @@ from nudgescan.models.vocabulary import EmptyVocabularyError
 from nudgescan.operators.features import SCALAR_FEATURES
 from nudgescan.operators.splits import split_by_key
 from nudgescan.plans import corpus_sql, inputs, requested_urls, texts_sql, training
+from nudgescan.sources.tables import PAGE_REQUESTS, PAGE_RESPONSES
 from nudgescan.storage.results import read_current
 from tests import by_hand
-from tests.expected import expected_for, grouped
+from tests.expected import FAILURE, expected_for, grouped, verdicts_by
 from tests.helpers import assert_same_rows, rows_of, run_sql, text_frame
 
 EXAMPLES = "text_id long, text string, label_index int, side string"
@@ -81,6 +83,20 @@ def test_the_whole_application_answers_every_request(spark, odd_dir):
     assert answers.select("model").distinct().count() == 1
 
 
+def test_the_whole_application_gives_the_verdicts_of_the_detector_it_saved(
+    spark, small_dir, tmp_path
+):
+    sources = PAGE_REQUESTS.path(small_dir), PAGE_RESPONSES.path(small_dir)
+    answers = train_and_analyze(
+        spark, inputs.corpus_folder(spark, small_dir), *sources, str(tmp_path)
+    )
+    expected = verdicts_by(spark, load_detector(spark, str(tmp_path / "detector")), small_dir)
+    assert {prediction for _, prediction in expected} == {True, False, None}
+    assert_same_rows(answers.select("request_id", "prediction"), expected)
+    ready_made = requested_urls.train_and_analyze_requests(spark, small_dir)
+    assert_same_rows(ready_made.select("request_id", "prediction"), expected)
+
+
 def test_reloaded_detectors_score_odd_texts_like_the_originals(spark, odd_dir):
     rows = training.save_and_reload_detector(spark, odd_dir).collect()
     documents = expected_for(odd_dir).table("documents")
@@ -122,6 +138,20 @@ def test_newly_written_detector_tables_do_well_on_held_out_rows(spark, sample_di
     assert all(row.auroc >= 0.75 for row in rows)
 
 
+def test_detector_tables_are_trained_again_after_a_stop_between_their_writes(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    corpus = inputs.corpus_folder(spark, small_dir)
+    broken = spark.sql("SELECT int(raise_error('stop')) AS node_id")
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="stop"):
+        patched.setattr("nudgescan.jobs.corpus.node_table", lambda *_: broken)
+        train_tables(spark, corpus, str(tmp_path))
+    assert train_tables(spark, corpus, str(tmp_path)).count() == 2
+    assert load_detector(spark, str(tmp_path), "random_forest").nodes
+    with pytest.raises(ValueError, match="more than 5 rows"):
+        ForestDetector.load(spark, str(tmp_path), max_nodes=5)
+
+
 def test_features_can_be_fitted_on_the_training_side_alone(spark):
     rows = [(n, *(("seen", 0, "train"), ("hidden", 1, "test"))[n % 2]) for n in range(6)]
     examples = spark.createDataFrame(rows, EXAMPLES)
@@ -144,6 +174,30 @@ def test_categories_are_learned(spark, sample_dir):
     assert fmean(row.category == row.predicted_category for row in predicted.collect()) >= 0.75
 
 
+@pytest.mark.parametrize("data_dir", ["large_dir", "odd_dir"], indirect=True)
+def test_a_report_sorts_all_flagged_passages_into_learned_kinds(spark, data_dir, large_dir):
+    expected = expected_for(data_dir)
+    rows = requested_urls.report_page_patterns(spark, data_dir).collect()
+    assert {row.url for row in rows} == {request.url for request in expected.requests} - {None}
+    assert len({(row.url, row.category) for row in rows}) == len(rows)
+    kinds = {row.example: row.category for row in rows}
+    for url, own in grouped(rows, lambda row: row.url):
+        page = expected.visit(url)
+        flagged = [text for text in page.passages if expected.margin(text) > 0] if page.text else []
+        score = np.exp(-np.logaddexp(0, -expected.margin(page.text))) if page.text else None
+        assert sum(row.passages for row in own) == len(flagged)
+        for row in own:
+            assert (row.score, row.error) == (pytest.approx(score), None if page.text else FAILURE)
+            assert row.example == next((x for x in flagged if kinds.get(x) == row.category), None)
+            assert (row.category == "none") == (not flagged)
+    if data_dir == large_dir:
+        sql = f"SELECT text, lower(trim(category, ' ')) AS kind FROM ({corpus_sql.CLEAN_CORPUS})"
+        taught = set(rows_of(run_sql(f"{sql} WHERE kind NOT IN ('', 'none')", data_dir)))
+        texts = {text for text, _ in taught}
+        known = [row for row in rows if row.example in texts]
+        assert fmean((row.example, row.category) in taught for row in known) >= 0.8
+
+
 def test_cross_validation_covers_every_row_once(spark, sample_dir, buckets):
     fold_rows = Counter(bucket // 20 for bucket in buckets.values())
     result = training.cross_validate_detectors(spark, sample_dir).collect()
