@@ -34,6 +34,7 @@ TILE_ROWS = 4096
 # The pivots go to every task, so they have at most this many components in all.
 _MAX_PIVOT_VALUES = 2**22
 _MAX_CELLS = 2**16
+_SPARE_PIVOTS = 64
 _VISITING_TILES_PER_TASK = 8
 _ROWS_PER_PRODUCT = 256
 _ROUTING_SLACK = 1e-6
@@ -91,7 +92,9 @@ def _routed(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
     count, longest = distinct.agg(F.count("*"), F.max(F.size("vector"))).first()
     width = longest or 1
     cells = max(min(count // tile_rows, _MAX_CELLS, _MAX_PIVOT_VALUES // width), 1)
-    sample = distinct.orderBy(F.xxhash64("node")).select("vector").limit(cells).toArrow()
+    lot = F.pmod(F.xxhash64("node"), F.lit(max(count, 1)))
+    drawn = distinct.where(lot < 2 * cells + _SPARE_PIVOTS)
+    sample = drawn.orderBy(lot, "node").select("vector").limit(cells).toArrow()
     pivots = _unit_rows(sample["vector"].combine_chunks(), width)
     schema = f"{distinct.schema.toDDL()}, home int, visits array<int>"
     return stored(map_partitions(distinct, partial(_route, pivots, threshold), schema))

@@ -40,6 +40,7 @@ _CLEANED = (
 )
 # Hits on one source at one shift are fetched as one excerpt per so many words.
 _EXCERPT_WORDS = 1024
+_EXCERPTS_PER_BATCH = 2048
 
 
 def searchable(docs: DataFrame) -> DataFrame:
@@ -48,12 +49,12 @@ def searchable(docs: DataFrame) -> DataFrame:
 
 
 def chain_hits(hits: dict) -> dict:
-    """Merge hits of one length that overlap the one before and agree in all other columns."""
+    """Merge hits that overlap the one before and agree in all other columns."""
     start, end = hits["start"], hits["end"]
     begins = changes(*(values for name, values in hits.items() if name not in ("start", "end")))
     begins[1:] |= (start[1:] > end[:-1]) | (start[1:] < start[:-1])
     chained = {name: values[begins] for name, values in hits.items()}
-    return chained | {"end": end[np.roll(begins, -1)]}
+    return chained | {"end": np.maximum.reduceat(end, np.flatnonzero(begins))}
 
 
 def remove_repeats(docs: DataFrame, hits: DataFrame, min_words: int) -> DataFrame:
@@ -141,14 +142,14 @@ def _excerpts(batch: pa.RecordBatch) -> Iterator[dict]:
     words = Words(batch["text"])
     row, order = _flattened(batch["orders"])
     starts, ends = (_word_numbers(words, row, order[x] + order["shift"]) for x in ("start", "end"))
-    real = starts < ends
-    data = words.data.tobytes()
-    cuts = zip(words.starts[starts[real]].tolist(), words.ends[ends[real] - 1].tolist())
-    yield {
-        "doc_id": order["doc_id"][real],
-        "start": (starts - words.first[row] - order["shift"])[real],
-        "text": [data[low:high] for low, high in cuts],
-    }
+    real, data = np.flatnonzero(starts < ends), words.data.tobytes()
+    for some in np.array_split(real, len(real) // _EXCERPTS_PER_BATCH + 1):
+        cuts = zip(words.starts[starts[some]].tolist(), words.ends[ends[some] - 1].tolist())
+        yield {
+            "doc_id": order["doc_id"][some],
+            "start": starts[some] - words.first[row[some]] - order["shift"][some],
+            "text": [data[low:high] for low, high in cuts],
+        }
 
 
 def _clean(length: int, texts: pa.Array, excerpts: pa.Array) -> dict:

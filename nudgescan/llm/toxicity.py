@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from nudgescan.llm.batches import map_partitions, spare_name, with_computed
 from nudgescan.llm.word_grams import FEATURE_COUNT, hashed_features
-from nudgescan.operators.skew import top_per_group
 from nudgescan.storage.scratch import stored, temporary_folder
 
 THRESHOLD = 0.5
@@ -95,9 +94,15 @@ def train_toxicity(
     so that a much-copied text is not learned by heart. Sample and order come from hashes, so reruns
     agree. With no examples, the model holds everything to be harmless.
     """
-    usable = labels.select("doc_id", "toxic").dropna().where(F.col("toxic").isin(0, 1)).distinct()
-    sample = top_per_group(usable, "toxic", [F.xxhash64("doc_id")], settings.max_examples_per_class)
-    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(sample), "doc_id")
+    usable = labels.select("doc_id", "toxic").dropna().distinct()
+    harmless, toxic = (
+        usable.where(F.col("toxic") == label)
+        .orderBy(F.xxhash64("doc_id"))
+        .limit(settings.max_examples_per_class)
+        for label in (0, 1)
+    )
+    sample = F.broadcast(harmless.union(toxic))
+    texts = docs.select("doc_id", "text").dropna().join(sample, "doc_id")
     with temporary_folder(docs.sparkSession, "examples") as folder:
         examples = stored(texts.select("text", "toxic").distinct(), folder)
         if not (count := examples.count()):
