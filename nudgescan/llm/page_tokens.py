@@ -52,6 +52,7 @@ _FURNITURE_NAME = re.compile(
     ) s? (?![a-z])""",
     re.VERBOSE,
 )
+_ARTICLE_NAME = re.compile("article|entry|post|story")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _MARKUP = re.compile(
     rf"""<(?:
@@ -165,7 +166,7 @@ def _open(name: str, rest: str, parent: _Element, is_block: bool) -> _Element:
 
 
 def _find_furniture(elements: list[_Element]) -> None:
-    """Total up every element, and pass furniture down, but not from what wraps the page's body."""
+    """Pass furniture down, but not from the article's own header or from what wraps the article."""
     root, *others = elements
     for element in reversed(others):
         element.has_main |= element.name == "article" and element.has_headline
@@ -173,11 +174,11 @@ def _find_furniture(elements: list[_Element]) -> None:
         element.parent.has_headline |= element.has_headline
         element.parent.has_main |= element.has_main
     for element in others:
-        is_header = element.name == "header" or "header" in element.classes
-        if is_header and element.parent.name == "article" or element.has_main:
-            element.furniture = False
-        elif element.has_headline and not is_header and 2 * element.words > root.words:
-            element.furniture = False
+        if element.name == "header" or "header" in element.classes:
+            belongs = _ARTICLE_NAME.search(f"{element.parent.name} {element.classes}")
+        else:
+            belongs = element.has_headline and 2 * element.words > root.words
+        element.furniture &= not (belongs or element.has_main)
         element.furniture |= element.parent.furniture
 
 

@@ -30,7 +30,8 @@ LAYOUTS = [
     f"</header><p>{ONE}<aside>{LINKS}</aside><p>{TWO}<div class='ad-slot'>Buy</div><p>End."
     f"<footer>Share</footer><article>{CHATTER}</article></article></main><footer>Legal</footer>",
     f"<div id=cookieNotice><p>{CHATTER}</div><div class='page has-sidebar'><div class=post>"
-    f"<h1>The title</h1>{BODY}</div><div id=comments>{f'<p>{CHATTER}</p>' * 9}</div></div>",
+    f"<div class=entry-header><h1>The title</h1></div>{BODY}</div>"
+    f"<div id=comments>{f'<p>{CHATTER}</p>' * 9}</div></div>",
     f"<div>{LINKS}</div><div><h1>The title</h1><div class=x1>{BODY}</div></div>"
     f"<div>{f'<div><b>Name</b><p>{CHATTER}</p></div>' * 4}</div><div>All rights reserved</div>",
     f"<form><table><tr><td>{LINKS}<td><h1>The title</h1>{ONE}<br><br>{TWO}<br>End.<td>Ad</table>",
