@@ -36,7 +36,7 @@ class MixSettings:
     size_exponent: float = 0.5
     # A sample's number of documents is fixed but its words are not. Of so many independent samples
     # of a source, the one nearest to the target is used.
-    draws: int = 8
+    draws: int = 32
     seed: int = 42
 
 

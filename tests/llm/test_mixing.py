@@ -47,6 +47,8 @@ def test_the_sample_corpus(spark, sample_dir):
     mix = source_mix(spark, sample_dir)
     assert_meets_targets(mix, table_rows(sample_dir, "documents", "doc_id", "text", "source"))
     assert mix.where("taken != size * copies").isEmpty()
+    for _, target, taken in rows_of(mix.groupBy("source", "target").sum("taken")):
+        assert taken == pytest.approx(target, rel=0.05)
 
 
 def test_odd_rows_and_small_sources_that_reach_their_cap(spark, as_if_large):
