@@ -9,7 +9,7 @@ from nudgescan.storage import merged
 from nudgescan.storage.files import publishing
 from nudgescan.storage.merged import MergedTable
 from nudgescan.storage.results import append_batch, append_missing, read_current, replace_table
-from nudgescan.storage.scratch import scratch_folder, shared_folder
+from nudgescan.storage.scratch import scratch_folder, shared_folder, stored
 from tests.helpers import assert_same_rows
 
 
@@ -56,8 +56,8 @@ def test_publishing_never_touches_what_is_already_there(spark, tmp_path):
 def test_what_a_killed_write_left_behind_is_not_committed_later(spark, tmp_path):
     for leftover in ("_temporary/0/task_202501010000_0001_m_000000", "_staging-0123"):
         ones(spark, 2).write.parquet(str(tmp_path / leftover))
-    stored = append_missing(ones(spark, 2), "key", str(tmp_path), lambda missing: missing)
-    assert_same_rows(stored, [(0, 1), (1, 1)])
+    table = append_missing(ones(spark, 2), "key", str(tmp_path), lambda missing: missing)
+    assert_same_rows(table, [(0, 1), (1, 1)])
 
 
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
@@ -107,6 +107,12 @@ def test_scratch_folders_are_fresh_and_inside_the_shared_folder(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_stored_rows_are_computed_once_into_the_shared_folder(spark):
+    rows = stored(ones(spark, 5).withColumn("draw", F.expr("uuid()")))
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in rows.inputFiles())
+    assert rows.union(rows).distinct().count() == 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, settings: dict) -> SimpleNamespace:
         context = SimpleNamespace(
