@@ -63,7 +63,7 @@ def remove_repeats(docs: DataFrame, hits: DataFrame, min_words: int) -> DataFram
     # A key that is never null spreads the rows without an id, and lets all three joins with the
     # texts read the same shuffle.
     keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
-    texts = keyed.select(key, "doc_id", "text")
+    texts = keyed.select("doc_id", "text", key)
 
     paired = _pair_crowded(hits.where("source_id IS NULL"), texts, key, min_words)
     fetched = _fetch_excerpts(hits.dropna(subset="source_id").unionByName(paired), texts, key)

@@ -1,6 +1,7 @@
 """Both searches for repeated text give exactly what comparing all windows gives."""
 
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -107,7 +108,8 @@ def test_windows_of_the_sample_corpus(spark, sample_dir):
 def test_the_three_joins_share_one_shuffle_of_the_texts(spark, small_dir, as_if_large):
     cleaned = substring_dedup(spark, small_dir)
     cleaned.collect()
-    assert physical_plan(cleaned).split("Initial Plan")[0].count("ReusedExchange") == 2
+    final_plan = physical_plan(cleaned).split("Initial Plan")[0]
+    assert len(re.findall(r"ReusedExchange .*hashpartitioning\(key", final_plan)) == 2
 
 
 def test_minimisers_are_the_first_smallest_of_each_window():
