@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nudgescan.concurrency import task_count
 from nudgescan.llm.arrays import changes, ranges, run_lengths
-from nudgescan.llm.batches import BATCH_BYTES, map_groups, map_texts
+from nudgescan.llm.batches import map_groups, map_texts
 from nudgescan.llm.parcels import PARCELS, pack, unpack
 from nudgescan.llm.repeats import HITS, chain_hits, remove_repeats, searchable
 from nudgescan.llm.words import Fingerprints, Words
@@ -28,7 +28,7 @@ MAX_VARIANTS = 4
 
 # An anchor that one batch holds more often is hot: the batch sends a notice in place of its probes.
 _MAX_PROBES_PER_BATCH = 8
-_MIN_BUCKETS_PER_TASK = 4
+_TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _BLOCK, _PROBE, _HOT_ANCHOR, _CROWDED_PLACE = range(4)
 
 
@@ -51,9 +51,12 @@ def remove_repeated_windows(
         raise ValueError("window_words must be at least 1")
     texts = searchable(docs)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(text_bytes // BATCH_BYTES, _MIN_BUCKETS_PER_TASK * task_count(docs.sparkSession))
+    tasks = task_count(docs.sparkSession)
+    buckets = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
     search = _AnchorSearch(window_words, (window_words + 1) // 2, max_variants, buckets)
-    hits = map_groups(map_texts(texts, search.post, PARCELS), ["bucket"], search.probe, HITS)
+    # Hashing so few keys would load the tasks unevenly, so the buckets are dealt out in turn.
+    parcels = map_texts(texts, search.post, PARCELS).repartitionById(tasks, "bucket")
+    hits = map_groups(parcels, ["bucket"], search.probe, HITS)
     return remove_repeats(docs, stored(hits), window_words)
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from nudgescan.llm.arrays import byte_strings, changes, flat_bytes
 
 # "floors" has the smallest value of each field, and "widths" the bytes it takes in a record.
-PARCELS = "bucket bigint, kind tinyint, floors binary, widths binary, records binary"
+PARCELS = "bucket int, kind tinyint, floors binary, widths binary, records binary"
 
 
 def pack(kind: int, buckets: np.ndarray, fields: Sequence[np.ndarray]) -> dict:
