@@ -124,7 +124,8 @@ def _design(sizes: DataFrame, weight: Column, settings: MixSettings) -> DataFram
     targets = targets.withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
 
     pull = words * F.pow("size", settings.size_exponent)
-    leveled = _with_level(counts.join(targets, "key"), ["key"], F.col("rest"), pull, words)
+    targeted = counts.join(targets.hint("merge"), "key")
+    leveled = _with_level(targeted, ["key"], F.col("rest"), pull, words)
     certain = _chance(settings) == 1
     return leveled.groupBy("key", "source_size", "target", "whole", "level").agg(
         F.sum("count").alias("documents"),
