@@ -71,10 +71,15 @@ def embedding_groups(
     found = stored(compared)
     counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     components = connected_components(found.where("parent < node"))
-    results = distinct.join(counts, "node", "left").join(components, "node", "left")
+    # The results find their rows by 128 bits of hash, so that no vector is shuffled again.
+    hashes = F.struct(*(F.xxhash64(F.lit(seed), "vector") for seed in (0, 1)))
+    digest = F.when(F.col("vector").isNotNull(), hashes).alias("digest")
+    results = distinct.select(digest, "node", "rows")
+    results = results.join(counts, "node", "left").join(components, "node", "left")
+    members = rows.select("vec_id", digest)
 
     component_id = F.coalesce("parent", "node", "vec_id")
-    return per_distinct_key(rows, "vector", lambda keys: keys.join(results, "vector")).select(
+    return per_distinct_key(members, "digest", lambda keys: keys.join(results, "digest")).select(
         "vec_id",
         (F.coalesce("n_links", F.lit(0)) + F.coalesce("rows", F.lit(1)) - 1).alias("n_links"),
         component_id.alias("component_id"),
