@@ -56,17 +56,15 @@ def label_by_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Da
     marked = pages.select("html").where(F.col("html").rlike("<(?i)article"))
     hashed = marked.withColumn("lot", F.xxhash64("html"))
     lots = hashed.select("lot").distinct().orderBy("lot").limit(max_pages)
-    sample = hashed.where(F.col("lot") <= F.lit(lots.agg(F.max("lot")).first()[0]))
+    last_lot = lots.agg(F.max("lot")).first()[0]
+    sample = hashed.where(F.col("lot") <= F.lit(last_lot)).select("html").distinct()
 
     def label(html: pa.Array) -> dict:
-        articles = (
-            [x for x in page_tokens(page) if x.zone == "article"] for page in html.to_pylist()
-        )
-        return {"main_text": [_text_of(tokens) for tokens in articles]}
+        parsed = map(page_tokens, html.to_pylist())
+        return {"main_text": [_text_of(x for x in page if x.zone == "article") for page in parsed]}
 
-    return with_computed(
-        sample.select("html").distinct(), lambda: label, ["html"], "main_text string"
-    )
+    labelled = with_computed(sample, lambda: label, ["html"], "main_text string")
+    return labelled.where("main_text != ''")
 
 
 def fit_token_weights(labelled: DataFrame) -> TokenWeights:

@@ -65,6 +65,8 @@ _MARKUP = re.compile(
 )
 # How much more the words of an element count if the page's headline is in it.
 _HEADLINE_BONUS = 3
+# An article without a headline is only a teaser if so many times its words stand elsewhere.
+_TEASER_RATIO = 3
 
 
 class Token(NamedTuple):
@@ -185,12 +187,12 @@ def _find_furniture(elements: list[_Element]) -> None:
 def _assign_zones(elements: list[_Element], pieces: list[tuple]) -> None:
     candidates = [element for element in elements if not element.furniture]
     articles = [element for element in candidates if element.name == "article" and element.words]
-    if articles:
-        inside, outside = "article", "outside"
-        core = {max(articles, key=lambda x: (x.has_headline, x.words))}
-    else:
-        inside, outside = "dense", "sparse"
-        core = _densest(candidates, pieces)
+    article = max(articles, key=lambda x: (x.has_headline, x.words), default=None)
+    inside, outside, core = "article", "outside", {article}
+    if not (article and article.has_headline):
+        dense = _densest(candidates, pieces)
+        if not article or _TEASER_RATIO * article.words < sum(x.running_text for x in dense):
+            inside, outside, core = "dense", "sparse", dense
 
     headline = None
     for element in candidates:

@@ -36,6 +36,7 @@ LAYOUTS = [
     f"<div>{f'<div><b>Name</b><p>{CHATTER}</p></div>' * 4}</div><div>All rights reserved</div>",
     f"<form><table><tr><td>{LINKS}<td><h1>The title</h1>{ONE}<br><br>{TWO}<br>End.<td>Ad</table>",
     f"<h1>The title</h1><div class=part><p>{ONE}</div><div class=part><p>{TWO}<p>End.</div>{LINKS}",
+    f"<div><h2>The title</h2>{BODY}</div><div><article><p>Also worth a look</article></div>",
 ]
 
 
