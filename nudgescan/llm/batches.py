@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 
 from nudgescan.llm.arrays import changes, offsets_of
 
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -51,7 +51,7 @@ def with_computed(
             yield pa.concat_arrays([_typed(part, fields).to_struct_array() for part in parts])
 
     # Spark computes a deterministic function once more for every filter on its result.
-    once = F.arrow_udf(compute, struct).asNondeterministic()
+    once = F.arrow_udf(_releasing_memory(compute), struct).asNondeterministic()
     result = spare_name(rows, "result")
     computed = rows.withColumn(result, once(F.struct(*inputs)))
     return computed.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
@@ -79,7 +79,8 @@ def map_partitions(
     """``mapInArrow`` for a function that yields columns by name, in any type that can be cast."""
     _ask_for_small_batches(rows.sparkSession)
     fields = list(to_arrow_schema(DataType.fromDDL(schema)))
-    return rows.mapInArrow(lambda batches: (_typed(x, fields) for x in function(batches)), schema)
+    typed = _releasing_memory(lambda batches: (_typed(x, fields) for x in function(batches)))
+    return rows.mapInArrow(typed, schema)
 
 
 def map_groups(
@@ -119,6 +120,17 @@ def _ask_for_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES * 15 // 16)
 
 
+def _releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A worker outlives its task, and its allocators would hold on to all that the task freed."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def _bounded(batch: pa.RecordBatch, texts: pa.Array) -> Iterator[pa.RecordBatch]:
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
