@@ -16,6 +16,7 @@ from nudgescan.functions.expressions import with_costly_column
 from nudgescan.operators.skew import LookupTable
 from nudgescan.sources.tables import stream_options
 from nudgescan.storage.files import join_path
+from nudgescan.storage.scratch import stored
 
 FIELDS = ("page_id", "text", "label", "category")
 REQUIRED_FIELDS = ("text", "label")
@@ -24,6 +25,7 @@ MAX_LINES_PER_PIECE = 1_000_000
 
 # Only the CSV source can skip a header. With line ends as its only signs, it cuts nothing.
 _WHOLE_LINES = {"schema": "value string", "header": True, "sep": "\r", "quote": "\n"}
+_NOT_BLANK = r"[^\x00-\x20]"
 _QUOTED = r'"((?:[^"\\]++|\\["\\]?+)*+)'
 _FIELD = rf"\G\t((?:{_QUOTED})?+[^\t]*+)"
 _NAMES_A_FIELD = rf"(?i)(?:\A|\t)\W*+(?:{'|'.join(REQUIRED_FIELDS)})[ \"]*+(?:\t|\z)"
@@ -86,7 +88,7 @@ class Headers:
         # The lines that name no required field fold into one row per file before the shuffle.
         candidate = F.when(F.col("value").rlike(_NAMES_A_FIELD), F.col("value")).otherwise("")
         first_lines = (
-            lines.where((F.col("file_block_start") == 0) & F.col("value").rlike(r"[^\x00-\x20]"))
+            lines.where((F.col("file_block_start") == 0) & F.col("value").rlike(_NOT_BLANK))
             .select(
                 "file_path", candidate.alias("line"), F.monotonically_increasing_id().alias("n")
             )
@@ -147,21 +149,23 @@ def write_annotation_files(lines: DataFrame, folder: str) -> None:
     numbered = lines.select("file_name", piece_no.alias("piece_no"), "line_no", "raw_line")
     piece = F.concat_ws("_", "piece_no", F.md5("file_name")).alias(_PIECE)
 
+    first_lines = lines.where((F.col("line_no") == 1) & F.col("raw_line").rlike(_NOT_BLANK))
+    header = F.coalesce("raw_line", F.lit("\t".join(FIELDS))).alias("raw_line")
     pieces = numbered.select("file_name", "piece_no").distinct()
-    first_lines = lines.where((F.col("line_no") == 1) & F.col("raw_line").rlike(r"[^\x00-\x20]"))
-    headers = pieces.join(first_lines.select("file_name", "raw_line"), "file_name", "left")
+    pieces = pieces.join(first_lines, "file_name", "left").select(piece, "file_name", header)
+    headers = stored(pieces, join_path(folder, _NAMES_TABLE)).drop("file_name")
     (
         numbered.where("line_no != 1")
-        .unionByName(headers.fillna({"raw_line": "\t".join(FIELDS)}), allowMissingColumns=True)
         .select(piece, "line_no", "raw_line")
+        .unionByName(headers, allowMissingColumns=True)
         .repartition(tasks, _PIECE)
         .sortWithinPartitions(_PIECE, F.asc_nulls_first("line_no"))
         .drop("line_no")
         .write.partitionBy(_PIECE)
         .option("maxRecordsPerFile", 0)  # A file that Spark cut would have no header.
+        .mode("append")
         .text(folder)
     )
-    pieces.select(piece, "file_name").write.parquet(join_path(folder, _NAMES_TABLE))
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
