@@ -4,10 +4,15 @@ Every document is cut into blocks of half a window, which do not overlap. Any wi
 block, so it is enough to index the blocks and to probe them with the block-sized run of words at
 every position. The index is spread over buckets by fingerprint, and their number grows with the
 corpus, so a task always holds about as much. ``repeats`` extends the hits over the real words.
+
+A frequent anchor would still overfill its bucket, so it is declared *hot*: by a batch that has it
+often, or else by the bucket, which counts while it reads. The places of a hot anchor are not held
+but passed on as crowded.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +22,8 @@ from pyspark.sql import functions as F
 
 from nudgescan.concurrency import task_count
 from nudgescan.llm.arrays import changes, ranges, run_lengths
-from nudgescan.llm.batches import map_groups, map_texts
-from nudgescan.llm.parcels import PARCELS, pack, unpack
+from nudgescan.llm.batches import map_texts, stream_groups
+from nudgescan.llm.parcels import PARCELS, delivered, loads, pack, spans_for, unpack
 from nudgescan.llm.repeats import HITS, chain_hits, remove_repeats, searchable
 from nudgescan.llm.words import Fingerprints, Words
 from nudgescan.storage.scratch import stored
@@ -28,6 +33,8 @@ MAX_VARIANTS = 4
 
 # An anchor that one batch holds more often is hot: the batch sends a notice in place of its probes.
 _MAX_PROBES_PER_BATCH = 8
+# So is one that reaches its bucket more often, from however many batches.
+_MAX_PROBES_PER_BUCKET = 4096
 _TEXT_BYTES_PER_BUCKET = 4 * 2**20
 _BLOCK, _PROBE, _HOT_ANCHOR, _CROWDED_PLACE = range(4)
 
@@ -54,9 +61,8 @@ def remove_repeated_windows(
     tasks = task_count(docs.sparkSession)
     buckets = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
     search = _AnchorSearch(window_words, (window_words + 1) // 2, max_variants, buckets)
-    # Hashing so few keys would load the tasks unevenly, so the buckets are dealt out in turn.
-    parcels = map_texts(texts, search.post, PARCELS).repartitionById(tasks, "bucket")
-    hits = map_groups(parcels, ["bucket"], search.probe, HITS)
+    parcels = delivered(map_texts(texts, search.post, PARCELS), buckets)
+    hits = stream_groups(parcels, ["bucket"], search.probe, HITS)
     return remove_repeats(docs, stored(hits), window_words)
 
 
@@ -79,17 +85,16 @@ class _AnchorSearch:
         # One half of a fingerprint picks the bucket, so only the other half has to travel.
         bucket, anchor = (prints >> 32) * np.uint64(self.buckets) >> 32, prints & 0xFFFFFFFF
 
-        ordered = np.sort(prints)
-        later = ordered[_MAX_PROBES_PER_BATCH:]
-        hot = _is_in(prints, np.unique(later[later == ordered[: len(later)]]))
+        send = partial(pack, span=spans_for(self.buckets)[0])
+        hot = _is_in(prints, _frequent(prints, _MAX_PROBES_PER_BATCH))
         notices = np.flatnonzero(hot)[np.unique(prints[hot], return_index=True)[1]]
-        yield pack(_HOT_ANCHOR, bucket[notices], [anchor[notices]])
+        yield send(_HOT_ANCHOR, bucket[notices], [anchor[notices]])
         crowded = chain_hits(self._reach(doc_id[hot], place[hot]))
-        yield pack(_CROWDED_PLACE, crowded["doc_id"] % self.buckets, list(crowded.values()))
+        yield send(_CROWDED_PLACE, crowded["doc_id"] % self.buckets, list(crowded.values()))
 
         aligned = place % self.block_words == 0
         probe, block = ~hot & ~aligned, ~hot & aligned
-        yield pack(_PROBE, bucket[probe], [anchor[probe], doc_id[probe], place[probe]])
+        yield send(_PROBE, bucket[probe], [anchor[probe], doc_id[probe], place[probe]])
         reach = self._reach(doc_id[block], at[block])
         surroundings = fingerprints.of(
             np.maximum(reach["start"], words.first[row[block]]),
@@ -97,14 +102,31 @@ class _AnchorSearch:
         )
         # Equal words around a block at the very start would not put it in the same position.
         surroundings += place[block] == 0
-        yield pack(
+        yield send(
             _BLOCK, bucket[block], [anchor[block], doc_id[block], place[block], surroundings]
         )
 
-    def probe(self, parcels: pa.Table) -> Iterator[dict]:
-        """Index the blocks of a bucket and look every probe up."""
-        blocks = unpack(parcels, _BLOCK, 4)
-        anchor, doc_id, place = np.hstack([unpack(parcels, _PROBE, 3), blocks[:3]])
+    def probe(self, bucket: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """The hits of a bucket. Only records of anchors that are not hot are held to its end."""
+        blocks, probes = np.zeros((4, 0), np.int64), np.zeros((3, 0), np.int64)
+        hot = np.zeros(0, np.int64)
+        for parcels in loads(bucket):
+            places = unpack(parcels, _CROWDED_PLACE, 3)
+            yield dict(zip(("doc_id", "start", "end"), places, strict=True))
+            new_blocks = unpack(parcels, _BLOCK, 4)
+            blocks = np.hstack([blocks, new_blocks])
+            probes = np.hstack([probes, unpack(parcels, _PROBE, 3), new_blocks[:3]])
+            hot = np.union1d(hot, unpack(parcels, _HOT_ANCHOR, 1))
+            hot = np.union1d(hot, _frequent(probes[0], _MAX_PROBES_PER_BUCKET))
+            crowded = _is_in(probes[0], hot)
+            yield self._reach(*probes[1:].compress(crowded, axis=1))
+            probes = probes.compress(~crowded, axis=1)
+            blocks = blocks.compress(~_is_in(blocks[0], hot), axis=1)
+        yield from self._look_up(blocks, probes)
+
+    def _look_up(self, blocks: np.ndarray, probes: np.ndarray) -> Iterator[dict]:
+        """Index the blocks and look every probe up."""
+        anchor, doc_id, place = probes
 
         # Of blocks in equal surroundings, the earliest gives all that the others could.
         indexed, source_id, _, surroundings = blocks
@@ -115,10 +137,8 @@ class _AnchorSearch:
         entry = pc.index_in(anchor, pa.array(indexed[begins])).fill_null(-1).to_numpy()
         variants = np.append(run_lengths(begins), 0)[entry]
 
-        hot = _is_in(anchor, unpack(parcels, _HOT_ANCHOR, 1)[0])
-        crowded = hot | (variants > self.max_variants)
+        crowded = variants > self.max_variants
         yield self._reach(doc_id[crowded], place[crowded])
-        yield dict(zip(("doc_id", "start", "end"), unpack(parcels, _CROWDED_PLACE, 3), strict=True))
 
         found = np.flatnonzero(~crowded & (variants > 0))
         block = ranges(np.flatnonzero(begins)[entry[found]], variants[found])
@@ -134,5 +154,12 @@ class _AnchorSearch:
         return {"doc_id": doc_id, "start": start, "end": place + self.window_words}
 
 
+def _frequent(values: np.ndarray, limit: int) -> np.ndarray:
+    """The distinct values that occur more than ``limit`` times."""
+    ordered = np.sort(values)
+    later = ordered[limit:]
+    return np.unique(later[later == ordered[: len(later)]])
+
+
 def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return pc.is_in(values, pa.array(wanted)).to_numpy(zero_copy_only=False)

@@ -98,6 +98,22 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(each, schema)
 
 
+def stream_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]],
+    schema: str,
+) -> DataFrame:
+    """``map_groups`` for groups of any size, which the function reads a batch at a time."""
+    _ask_for_small_batches(rows.sparkSession)
+    fields = list(to_arrow_schema(DataType.fromDDL(schema)))
+
+    def each(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_typed(x, fields) for x in function(group))
+
+    return rows.groupBy(*keys).applyInArrow(each, schema)
+
+
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:

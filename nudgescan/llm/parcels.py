@@ -2,24 +2,75 @@
 
 A Spark row per word would take several times the size of the text. A parcel is one row that holds
 all records which a batch sends to one bucket, each field cut to the bytes that its range needs.
+
+With millions of buckets, a parcel would hold a single record again. So a sender writes to a bounded
+number of addresses, each of which stands for a *span* of buckets. Relays gather the parcels of an
+address and pack them anew for narrower spans, until a span is one bucket.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from nudgescan.concurrency import task_count
 from nudgescan.llm.arrays import byte_strings, changes, flat_bytes
+from nudgescan.llm.batches import map_partitions
 
 # "floors" has the smallest value of each field, and "widths" the bytes it takes in a record.
 PARCELS = "bucket int, kind tinyint, floors binary, widths binary, records binary"
+# Beyond so many addresses, the parcels' own fields would cost a batch more than a relay does.
+MAX_ADDRESSES = 2**15
+# A task unpacks about this much at a time.
+LOAD_BYTES = 12 * 2**20
+
+
+def spans_for(buckets: int) -> list[int]:
+    """The buckets per address in each of the shuffles that lead to so many; 1 in the last."""
+    shuffles = max(math.ceil(math.log(buckets, MAX_ADDRESSES)), 1)
+    addresses = math.ceil(buckets ** (1 / shuffles))
+    return [addresses**later for later in reversed(range(shuffles))]
+
+
+def delivered(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Bring parcels packed for the first of ``spans_for(buckets)`` to the tasks of their buckets."""
+    tasks = task_count(parcels.sparkSession)
+    for span, narrower in pairwise(spans_for(buckets)):
+        # A relay needs many parcels of an address but not all, so several tasks can share one.
+        relays = math.ceil(tasks * span / buckets)
+        relay = F.col("bucket") * relays + F.spark_partition_id() % relays
+        gathered = parcels.withColumn("relay", relay).repartitionById(tasks, "relay")
+        ordered = gathered.drop("relay").sortWithinPartitions("bucket")
+        parcels = map_partitions(ordered, partial(_repack, narrower), PARCELS)
+    # Hashing so few keys would load the tasks unevenly, so the buckets are dealt out in turn.
+    return parcels.repartitionById(tasks, "bucket")
 
 
-def pack(kind: int, buckets: np.ndarray, fields: Sequence[np.ndarray]) -> dict:
+def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """A stream of parcels as tables of about ``LOAD_BYTES``."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= LOAD_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def pack(kind: int, buckets: np.ndarray, fields: Sequence[np.ndarray], span: int = 1) -> dict:
     """The columns of ``PARCELS`` for records of 64-bit integers, given field by field."""
     if not len(buckets):
         return {"bucket": buckets}
+    if span > 1:
+        buckets, fields = buckets // span, [*fields, buckets]
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
     floors = np.array([field.view(np.int64).min() for field in fields])
     parts = []
@@ -54,3 +105,10 @@ def unpack(parcels: pa.Table, kind: int, field_count: int) -> np.ndarray:
         floors = np.repeat(floors.reshape(-1, field_count).T, sizes, axis=1)
         found.append(padded.view("<i8")[:, :, 0] + floors)
     return np.hstack(found)
+
+
+def _repack(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for parcels in loads(batches):
+        for kind, row in zip(*np.unique(parcels["kind"], return_index=True), strict=True):
+            *fields, buckets = unpack(parcels, kind, len(parcels["widths"][row].as_py()))
+            yield pack(kind, buckets, fields, span)

@@ -2,14 +2,16 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from nudgescan.llm import anchor_dedup
 from nudgescan.llm.anchor_dedup import remove_repeated_windows
-from nudgescan.llm.parcels import pack, unpack
+from nudgescan.llm.parcels import MAX_ADDRESSES, pack, spans_for, unpack
 from nudgescan.llm.queries import passage_dedup, substring_dedup
 from nudgescan.llm.queries_sql import WORDS_LEFT_BY_EARLIER_WINDOWS
 from nudgescan.llm.suffix_dedup import minimisers, remove_repeated_passages
@@ -95,6 +97,42 @@ def test_empty_table(spark, remove):
     assert remove(documents(spark, [])).collect() == []
 
 
+def test_relays_and_anchors_that_turn_hot_in_mid_bucket_lose_nothing(spark, set_conf, monkeypatch):
+    monkeypatch.setattr("nudgescan.llm.parcels.MAX_ADDRESSES", 4)
+    monkeypatch.setattr("nudgescan.llm.parcels.LOAD_BYTES", 1000)
+    monkeypatch.setattr(anchor_dedup, "_TEXT_BYTES_PER_BUCKET", 3000)
+    monkeypatch.setattr(anchor_dedup, "_MAX_PROBES_PER_BUCKET", 3)
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    docs = patchwork(5, 300, 13)
+    assert len(spans_for(sum(len(text) for _, text in docs) // 3000)) == 3
+    assert_as_by_hand(remove_repeated_windows(documents(spark, docs, 6)), docs, 13)
+
+
+def test_a_bucket_does_not_hold_an_anchor_that_every_batch_sends(monkeypatch):
+    monkeypatch.setattr("nudgescan.llm.parcels.LOAD_BYTES", 2**16)
+    count, same = 10_000, np.zeros(10_000, np.int64)
+    parcels = (
+        pa.record_batch(pack(anchor_dedup._PROBE, same, [same, np.arange(count) + first, same]))
+        for first in range(0, 200 * count, count)
+    )
+    tracemalloc.start()
+    try:
+        hits = sum(len(x["doc_id"]) for x in anchor_dedup._AnchorSearch(13, 7, 4, 1).probe(parcels))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert hits == 200 * count
+    assert peak_bytes < 4 * hits
+
+
+@pytest.mark.parametrize("buckets", [1, 8, MAX_ADDRESSES, MAX_ADDRESSES + 1, 25_000_000])
+def test_parcels_stay_full_however_many_buckets_there_are(buckets):
+    wanted = np.random.default_rng(5).integers(0, buckets, 400_000)
+    spans = spans_for(buckets)
+    assert len(spans) == 1 + (buckets > MAX_ADDRESSES)
+    assert len(pack(1, wanted, [wanted], spans[0])["bucket"]) <= MAX_ADDRESSES
+
+
 def test_passages_of_the_sample_corpus(spark, sample_dir):
     docs = table_rows(sample_dir, "documents", "doc_id", "text")
     assert_as_by_hand(passage_dedup(spark, sample_dir), docs, 50)
