@@ -24,7 +24,7 @@ from nudgescan.concurrency import task_count
 from nudgescan.llm.arrays import changes, ranges, run_lengths
 from nudgescan.llm.batches import map_texts, stream_groups
 from nudgescan.llm.parcels import PARCELS, delivered, loads, pack, spans_for, unpack
-from nudgescan.llm.repeats import HITS, chain_hits, remove_repeats, searchable
+from nudgescan.llm.repeats import HITS, chain_hits, in_fixed_order, remove_repeats, searchable
 from nudgescan.llm.words import Fingerprints, Words
 from nudgescan.storage.scratch import stored
 
@@ -61,7 +61,7 @@ def remove_repeated_windows(
     tasks = task_count(docs.sparkSession)
     buckets = tasks * (text_bytes // (tasks * _TEXT_BYTES_PER_BUCKET) + 1)
     search = _AnchorSearch(window_words, (window_words + 1) // 2, max_variants, buckets)
-    parcels = delivered(map_texts(texts, search.post, PARCELS), buckets)
+    parcels = delivered(map_texts(in_fixed_order(texts), search.post, PARCELS), buckets)
     hits = stream_groups(parcels, ["bucket"], search.probe, HITS)
     return remove_repeats(docs, stored(hits), window_words)
 

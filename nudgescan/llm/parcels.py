@@ -39,7 +39,7 @@ def spans_for(buckets: int) -> list[int]:
 
 
 def delivered(parcels: DataFrame, buckets: int) -> DataFrame:
-    """Bring parcels packed for the first of ``spans_for(buckets)`` to the tasks of their buckets."""
+    """Bring parcels packed for the first of ``spans_for(buckets)`` to their buckets' tasks."""
     tasks = task_count(parcels.sparkSession)
     for span, narrower in pairwise(spans_for(buckets)):
         # A relay needs many parcels of an address but not all, so several tasks can share one.

@@ -48,6 +48,16 @@ def searchable(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
 
 
+def in_fixed_order(texts: DataFrame) -> DataFrame:
+    """The rows of each partition in an order that a task which is run again will repeat.
+
+    Where a step sends a record may depend on what else is in its batch. After the loss of an
+    executor, some receivers have read the first attempt and others read the second, so a record
+    that changed its way between the two would reach neither.
+    """
+    return texts.sortWithinPartitions("doc_id", "text")
+
+
 def chain_hits(hits: dict) -> dict:
     """Merge hits that overlap the one before and agree in all other columns."""
     start, end = hits["start"], hits["end"]
@@ -82,7 +92,7 @@ def _pair_crowded(crowded: DataFrame, texts: DataFrame, key: str, length: int) -
         F.collect_list(F.struct("start", "end")).alias("places")
     )
     windows = map_texts(
-        texts.join(places.hint("merge"), key),
+        in_fixed_order(texts.join(places.hint("merge"), key)),
         partial(_pair_within_batch, length),
         f"{HITS}, fingerprint bigint",
     )

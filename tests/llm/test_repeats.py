@@ -108,6 +108,22 @@ def test_relays_and_anchors_that_turn_hot_in_mid_bucket_lose_nothing(spark, set_
     assert_as_by_hand(remove_repeated_windows(documents(spark, docs, 6)), docs, 13)
 
 
+def test_a_task_sends_the_same_parcels_in_whatever_order_its_rows_arrive(
+    spark, set_conf, monkeypatch
+):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    docs, attempts = patchwork(6, 100, 13), []
+
+    def intercept(parcels, _):
+        attempts.append(rows_of(parcels))
+        return parcels.limit(0)
+
+    monkeypatch.setattr(anchor_dedup, "delivered", intercept)
+    for arrival in (docs, docs[::-1]):
+        remove_repeated_windows(documents(spark, arrival, parts=1))
+    assert attempts[0] == attempts[1] != []
+
+
 def test_a_bucket_does_not_hold_an_anchor_that_every_batch_sends(monkeypatch):
     monkeypatch.setattr("nudgescan.llm.parcels.LOAD_BYTES", 2**16)
     count, same = 10_000, np.zeros(10_000, np.int64)
