@@ -3,10 +3,13 @@
 A token's *zone* says what the markup around it suggests:
 
 - ``article`` and ``outside``: in and out of the page's main ``<article>``, if it has one;
-- ``dense`` and ``sparse``: otherwise, in and out of the element with the most running text;
+- ``dense`` and ``sparse``: otherwise, in and out of the element with the most running text,
+  though all beyond the page's ``<main>`` is still ``outside``;
 - ``headline``: in the last ``<h1>`` before that article or element;
 - ``furniture``: in a menu, advert, comment or the like, by its tag, role, class or id;
 - ``inset``: in furniture that interrupts the article or the dense element.
+
+A list of links counts as part of the article or element only if it stands between its other words.
 """
 
 import re
@@ -44,14 +47,21 @@ _ENDS = {
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _FURNITURE_NAME = re.compile(
     r"""(?<![a-z]) (?<!has[-_]) (?<!with[-_]) (?<!no[-_])
-    (?: ad | advert(?:isement|ising)? | alert | banner | breadcrumb | comment(?:list)?
+    (?: ad | advert(?:isement|ising)? | alert | banner | brand | breadcrumb | comment(?:list)?
       | complementary | consent | contentinfo | cookie | dialog | foot(?:er)? | gdpr | header
-      | masthead | menu(?:bar)? | modal | nav(?:bar|igation)? | newsletter | notice | pager
+      | logo | masthead | menu(?:bar)? | modal | nav(?:bar|igation)? | newsletter | notice | pager
       | pagination | popup | promo | related | repl(?:y|ie) | search | share | side(?:bar)?
-      | signup | social | sponsor(?:ed)? | subscribe | toolbar | topbar | widget
+      | signup | site[-_](?:name|title) | social | sponsor(?:ed)? | subscribe | toolbar | topbar
+      | widget
     ) s? (?![a-z])""",
     re.VERBOSE,
 )
+# Blogs list a post's topics among its classes, and a topic may be any word.
+_TOPIC_CLASS = re.compile(r"(?<!\S)(?:category|tag)-\S+")
+# The heading of a comment section in English, French, German or Spanish, perhaps with a count.
+_COMMENTS_HEADING = re.compile(
+    r"[\W\d]*+(?:comments?|commentaires?|kommentare?|comentarios?|replies)[\W\d]*+", re.IGNORECASE
+)
 _ARTICLE_NAME = re.compile("article|entry|post|story")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _MARKUP = re.compile(
@@ -67,6 +77,8 @@ _MARKUP = re.compile(
 _HEADLINE_BONUS = 3
 # An article without a headline is only a teaser if so many times its words stand elsewhere.
 _TEASER_RATIO = 3
+# A container is a list of links if they hold at least this share of its words.
+_LINK_LIST_SHARE = 0.6
 
 
 class Token(NamedTuple):
@@ -87,14 +99,23 @@ class _Element:
     # The nearest block, which may be the element itself.
     block: "_Element | None" = None
     classes: str = ""
+    words_before: int = 0
     in_link: bool = False
+    in_link_list: bool = False
+    in_main: bool = False
     furniture: bool = False
     # Totals over all that the element holds.
     words: int = 0
+    linked_words: int = 0
     has_headline: bool = False
     has_main: bool = False
+    has_menu: bool = False
+    # Totals that leave out the furniture in it: words outside links, and an <h1> or <h2>.
+    own_words: int = 0
+    has_own_heading: bool = False
     running_text: float = 0
     zone: str = ""
+    is_whole_text: bool = False
 
 
 def page_tokens(html: str) -> list[Token]:
@@ -102,14 +123,14 @@ def page_tokens(html: str) -> list[Token]:
     elements, pieces = _parse(html)
     _find_furniture(elements)
     _assign_zones(elements, pieces)
-    return [Token(element.zone, *rest) for element, *rest in pieces]
+    return _with_zones(pieces)
 
 
 def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
     """The elements in page order, and the tokens with their element in place of a zone."""
     current = root = _Element("")
     root.block = root
-    elements, pieces, open_counts, block_no = [root], [], Counter(), 0
+    elements, pieces, open_counts, block_no, words_so_far = [root], [], Counter(), 0, 0
 
     def close(name: str) -> _Element:
         nonlocal current
@@ -133,6 +154,7 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
                 while is_block and current.block.name in ("p", *_ENDS.get(name, ())):
                     close(current.block.name)
                 current = element = _open(name, rest, current, is_block)
+                element.words_before = words_so_far
                 elements.append(element)
                 open_counts[name] += 1
             kind = f"<{name}>" if is_block or name == "a" else "<inline>"
@@ -141,29 +163,41 @@ def _parse(html: str) -> tuple[list[_Element], list[tuple]]:
             text = decode_references(text)
             words = len(text.split())
             current.words += words
+            current.linked_words += words * current.in_link
+            current.own_words += words * (not current.in_link)
+            if current.block.name in ("h2", "h3", "h4") and _COMMENTS_HEADING.fullmatch(text):
+                section = current.block.parent
+                if section.name in ("div", "section") and section.words_before == words_so_far:
+                    section.furniture = True
+            words_so_far += words
             kind = f"{current.block.name} a" if current.in_link else current.block.name
             pieces.append((current, kind, block_no, words, text))
     return elements, pieces
 
 
 def _open(name: str, rest: str, parent: _Element, is_block: bool) -> _Element:
-    element = _Element(name, parent, parent.block, in_link=parent.in_link or name == "a")
+    element = _Element(name, parent, parent.block, in_link=parent.in_link)
     if is_block:
         element.block = element
     element.furniture = name in _FURNITURE_TAGS
     element.has_headline, element.has_main = name == "h1", name == "main"
+    element.has_own_heading = name in ("h1", "h2")
     if len(rest) > 1 and name not in ("html", "body"):
         attributes = tag_attributes(rest)
-        element.classes = attributes.get("class", "")
+        element.in_link |= name == "a" and "href" in attributes
+        element.has_main |= attributes.get("role") == "main"
+        element.classes = _TOPIC_CLASS.sub("", attributes.get("class", ""))
         names = f"{element.classes} {attributes.get('role', '')}"
         # The id of a heading is usually made of its own words.
         if name not in _TEXT_BLOCKS:
             names += f" {attributes.get('id', '')}"
         element.furniture |= (
             "hidden" in attributes
+            or attributes.get("aria-hidden") == "true"
             or "display:none" in attributes.get("style", "").replace(" ", "")
             or bool(names.strip() and _FURNITURE_NAME.search(_CAMEL_HUMP.sub("-", names).lower()))
         )
+    element.in_main = parent.in_main or element.has_main
     return element
 
 
@@ -172,18 +206,33 @@ def _find_furniture(elements: list[_Element]) -> None:
     root, *others = elements
     for element in reversed(others):
         element.has_main |= element.name == "article" and element.has_headline
-        element.parent.words += element.words
-        element.parent.has_headline |= element.has_headline
-        element.parent.has_main |= element.has_main
+        parent = element.parent
+        parent.words += element.words
+        parent.linked_words += element.linked_words
+        parent.has_headline |= element.has_headline
+        parent.has_main |= element.has_main
+        parent.has_menu |= element.has_menu or element.name in ("aside", "nav")
+        if not element.furniture:
+            parent.own_words += element.own_words
+            parent.has_own_heading |= element.has_own_heading
     for element in others:
         if element.name == "header" or "header" in element.classes:
             belongs = _ARTICLE_NAME.search(f"{element.parent.name} {element.classes}")
         else:
-            belongs = element.has_headline and 2 * element.words > root.words
+            belongs = element.furniture and _wraps_page(element, root)
         element.furniture &= not (belongs or element.has_main)
         element.furniture |= element.parent.furniture
 
 
+def _wraps_page(element: _Element, root: _Element) -> bool:
+    """Whether an element only looks like furniture, as a form around the whole page does."""
+    if element.has_headline:
+        return 2 * element.words > root.words
+    has_only_heading = element.has_own_heading and not (root.has_own_heading or root.has_main)
+    has_most_text = 2 * element.own_words > root.words - root.linked_words
+    return element.has_menu and has_only_heading and has_most_text
+
+
 def _assign_zones(elements: list[_Element], pieces: list[tuple]) -> None:
     candidates = [element for element in elements if not element.furniture]
     articles = [element for element in candidates if element.name == "article" and element.words]
@@ -203,19 +252,53 @@ def _assign_zones(elements: list[_Element], pieces: list[tuple]) -> None:
     if any(element.has_headline for element in core):
         headline = None
 
+    has_main = any(element.in_main for element in core)
     for element in elements:
         above = element.parent.zone if element.parent else outside
         # An article within the article is, by the HTML standard, a comment on it.
         if element.furniture or element.name == above == "article":
             element.zone = "inset" if above in (inside, "inset") else "furniture"
         elif element in core:
-            element.zone = inside
+            element.zone, element.is_whole_text = inside, len(core) == 1 and headline is None
+        elif element is headline:
+            element.zone = "headline"
+        elif above in ("outside", "sparse"):
+            element.zone = "outside" if has_main and not element.in_main else outside
         else:
-            element.zone = "headline" if element is headline else above
+            element.zone = above
+            if above == inside:
+                element.in_link_list = element.parent.in_link_list or _is_link_list(element)
+
+
+def _is_link_list(element: _Element) -> bool:
+    is_container = element.block is element and element.name not in _TEXT_BLOCKS
+    mostly_links = element.linked_words >= _LINK_LIST_SHARE * element.words > 0
+    return is_container and mostly_links and not (element.has_headline or element.has_own_heading)
+
+
+def _with_zones(pieces: list[tuple]) -> list[Token]:
+    """The tokens in the zones of their elements, but for what only borders on the text.
+
+    The tags around the whole text must not teach that tags of their name within it mark its end.
+    """
+    tokens = [
+        Token("sparse" if x.is_whole_text and kind == f"<{x.name}>" else x.zone, kind, *rest)
+        for x, kind, *rest in pieces
+    ]
+    listed = {at for at, piece in enumerate(pieces) if piece[0].in_link_list}
+    inside = (at for at, x in enumerate(tokens) if x.words and x.zone in ("article", "dense"))
+    if listed and (prose := [at for at in inside if at not in listed]):
+        for at in listed:
+            if not prose[0] < at < prose[-1]:
+                tokens[at] = tokens[at]._replace(zone="sparse")
+    return tokens
 
 
 def _densest(candidates: list[_Element], pieces: list[tuple]) -> set[_Element]:
-    """The element whose own paragraphs have the most words, and its siblings of the same class."""
+    """The element whose own paragraphs have the most words, and its siblings of the same sort.
+
+    If any paragraph is in the page's ``<main>``, so is that element.
+    """
     for element, _, _, words, _ in pieces:
         if words and not element.in_link and not element.furniture:
             holder = element.block
@@ -227,6 +310,12 @@ def _densest(candidates: list[_Element], pieces: list[tuple]) -> set[_Element]:
                 holder = holder.parent.block
             holder.running_text += words
     titled = {element.parent.block for element in candidates if element.name == "h1"}
-    best = max(candidates, key=lambda x: x.running_text * (_HEADLINE_BONUS if x in titled else 1))
-    alike = (x for x in candidates if x.parent is best.parent and x.classes == best.classes)
-    return set(alike) if best.classes else {best}
+    rivals = [x for x in candidates if x.in_main and x.running_text] or candidates
+    best = max(rivals, key=lambda x: x.running_text * (_HEADLINE_BONUS if x in titled else 1))
+    alike = {x for x in candidates if x.parent is best.parent and x.classes == best.classes}
+    if best.classes:
+        return alike
+    # Without a class to go by, only the parts that share a container with the headline are alike.
+    if best.parent in titled and best.parent.name not in ("", "html", "body"):
+        return {best} | {x for x in alike if x.name == best.name and x.running_text}
+    return {best}

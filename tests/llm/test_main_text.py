@@ -25,6 +25,7 @@ ONE, TWO, CHATTER = "first part " * 30 + "ends.", "second part " * 20 + "too.",
 ARTICLE = f"The title\n{ONE}\n{TWO}\nEnd."
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>End.</p>"
 LINKS = "<ul>" + "<li><a href=/x>some other story to read</a>" * 9 + "</ul>"
+H1, H2 = "<h1>The title</h1>", "<h2>The title</h2>"
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>The title</h1>"
     f"</header><p>{ONE}<aside>{LINKS}</aside><p>{TWO}<div class='ad-slot'>Buy</div><p>End."
@@ -37,6 +38,23 @@ LAYOUTS = [
     f"<form><table><tr><td>{LINKS}<td><h1>The title</h1>{ONE}<br><br>{TWO}<br>End.<td>Ad</table>",
     f"<h1>The title</h1><div class=part><p>{ONE}</div><div class=part><p>{TWO}<p>End.</div>{LINKS}",
     f"<div><h2>The title</h2>{BODY}</div><div><article><p>Also worth a look</article></div>",
+    f"<h1 class=site-title>Site</h1><article class='post tag-social'>{H2}{BODY}</article>",
+    f"<form><nav>{LINKS}</nav><div>{H2}{BODY}</div><footer>Legal</footer></form>",
+    f"<header><h1>Site</h1></header><div class='layout sidebar-right'><div>{H2}{BODY}</div>"
+    f"<aside>{LINKS}</aside></div><footer>Legal</footer>",
+    f"<div class=nav-open><nav>{LINKS}</nav><div role=main>{H2}{BODY}</div></div>",
+    f"<div>{H1}{BODY}</div><section><h2>Comments</h2>{f'<article>{CHATTER}</article>' * 3}",
+    f"<article>{H1}{BODY}<section><h2>3 Kommentare</h2><p>{CHATTER}</section></article>",
+    f"<article>{H1}{BODY}{LINKS}</article>",
+    f"<div>{LINKS}{H1}{BODY}{LINKS}</div>",
+    f"<body><div><a href=/>Home</a> | <a href=/a>About</a></div>{H1}{BODY}<div><a href=/p>Privacy",
+    f"<main>{H1}<section><p>{ONE}</section><section><p>{TWO}<p>End.</section></main>{LINKS}",
+    f"{LINKS}<div>{H1}<div>{ONE}</div><div>{TWO}</div><div>End.</div></div><div>Legal</div>",
+    f"<div>{H1}<div><p>{ONE}</div><div><p>{TWO}</div><div><p>End.</div></div><div>Legal</div>",
+    f"<div>{LINKS}</div><a name=top><div>{H1}{BODY}</div><div>All rights reserved</div>",
+    f"<article>{H1}<p>{ONE}<div aria-hidden=true>Buy now</div><p>{TWO}<p>End.</article>",
+    f"<main>{H1}{BODY}</main><div>{f'<p>{CHATTER}' * 9}</div>",
+    f"<article><div><h1><a href=/self>The title</a></h1></div>{BODY}</article>",
 ]
 
 
@@ -69,6 +87,13 @@ def test_other_layouts(weights, page):
     assert main_text(page, weights) == main_text(page, TokenWeights()) == ARTICLE
 
 
+def test_what_only_resembles_furniture_stays_in_the_article(weights):
+    contents = "<ul><li><a href=#a>Syntax</a><li><a href=#b>Comments</a></ul>"
+    page = f"<article>{H1}{contents}<p>{ONE}<h2>Comments</h2><p>{TWO}<p><a href=/s>Source</a>"
+    lines = ["The title", "Syntax", "Comments", ONE, "Comments", TWO, "Source"]
+    assert main_text(page, weights) == main_text(page, TokenWeights()) == "\n".join(lines)
+
+
 def test_words_score_above_zero_and_tags_below(weights):
     assert all((score < 0) == kind.startswith("<") for (_, kind), score in weights.scores.items())
 
