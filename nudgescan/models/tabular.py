@@ -5,7 +5,8 @@ and equal texts get bit-equal scores.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -69,10 +70,12 @@ class FeatureTable:
         return [*self.terms, *self.scalars]
 
     def featurize(self, rows: DataFrame) -> DataFrame:
-        """Add the text features and ``word_counts``, which the models' expressions read."""
-        # Spark refuses an empty vocabulary, but accepts a term that no token can equal.
-        terms = [row.feature for row in self.terms] or [""]
-        return term_counter(terms).transform(add_text_features(rows))
+        """Add the text features and ``word_counts``, which the linear model reads."""
+        return self.count_terms(add_text_features(rows), "word_counts")
+
+    def count_terms(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add the vector of the terms' counts to rows that have the text features."""
+        return term_counter([row.feature for row in self.terms], column).transform(rows)
 
     def with_unknown_words(self, rows: DataFrame) -> DataFrame:
         """Add the text features and ``unknown_words``: the tokens that are no term, in order."""
@@ -186,11 +189,19 @@ class ForestDetector:
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Add the features, ``probability`` and ``prediction`` for ``text``."""
-        scored = with_costly_column(self.features.featurize(rows), "probability", self.score())
+        counted = self.with_tested_counts(add_text_features(rows))
+        scored = with_costly_column(counted, "probability", self.score())
         return scored.withColumn("prediction", F.col("probability") > self.cutoff)
 
+    def with_tested_counts(self, rows: DataFrame) -> DataFrame:
+        """Add ``tested_counts`` to rows that have the text features.
+
+        Only the terms that some node tests are counted, so a larger vocabulary costs a row nothing.
+        """
+        return self._tested.count_terms(rows, "tested_counts")
+
     def score(self) -> Column:
-        """The mean ``flagged_share`` of the leaves that a featurized row reaches.
+        """The mean ``flagged_share`` of the leaves that a row with ``tested_counts`` reaches.
 
         The trees are data that one small expression walks, so the generated code does not grow
         with the forest.
@@ -198,13 +209,13 @@ class ForestDetector:
         nodes = constant_array(self._linked_nodes(), _NODE_TYPE)
         roots = [at for at, node in enumerate(self.nodes) if node.node_no == 1]
         depth = max(node.node_no for node in self.nodes).bit_length() - 1
-        first_scalar = len(self.features.terms)
+        first_scalar = len(self._tested.terms)
 
         def total_share(row: Column) -> Column:
             def descend(node: Column, _: Column) -> Column:
                 place = node["place"]
                 value = F.when(place < first_scalar, row["counts"][place] * node["idf"]).otherwise(
-                    row["scalars"][place - first_scalar]
+                    F.get(row["scalars"], place - first_scalar)
                 )
                 return nodes[
                     F.when(value <= node["threshold"], node["low"]).otherwise(node["high"])
@@ -218,16 +229,21 @@ class ForestDetector:
             )
 
         values = F.struct(
-            vector_to_array(F.col("word_counts")).alias("counts"),
+            vector_to_array(F.col("tested_counts")).alias("counts"),
             self.features.scalar_values().alias("scalars"),
         )
         return bind(values, total_share) / len(roots)
 
+    @cached_property
+    def _tested(self) -> FeatureTable:
+        names = {node.feature for node in self.nodes}
+        return replace(self.features, terms=[x for x in self.features.terms if x.feature in names])
+
     def _linked_nodes(self) -> list[dict]:
         """The nodes with the positions of their children; a leaf leads back to itself."""
         positions = {(node.tree_no, node.node_no): at for at, node in enumerate(self.nodes)}
-        places = {row.feature: place for place, row in enumerate(self.features.by_place)}
-        idf = {row.feature: row.idf for row in self.features.terms}
+        places = {row.feature: place for place, row in enumerate(self._tested.by_place)}
+        idf = {row.feature: row.idf for row in self._tested.terms}
 
         def child(node: Row, side: int) -> int:
             node_no = node.node_no if node.is_leaf else 2 * node.node_no + side
@@ -269,7 +285,7 @@ class DetectorPair:
             (self.linear.score() > self.linear.cutoff).alias("linear_flags"),
             (self.forest.score() > self.forest.cutoff).alias("forest_flags"),
         )
-        return self.linear.features.featurize(rows).select("*", F.inline(F.array(flags)))
+        return self._featurize(rows).select("*", F.inline(F.array(flags)))
 
     def scored(self, rows: DataFrame) -> DataFrame:
         """Every row once per ``model``, with its ``score`` and the ``predicted`` class."""
@@ -282,8 +298,11 @@ class DetectorPair:
             for model in (self.linear, self.forest)
         ]
         return (
-            self.linear.features.featurize(rows)
+            self._featurize(rows)
             .select(*rows.columns, F.inline(F.array(*scores)))
             .withColumn("predicted", F.expr("int(score > cutoff)"))
             .drop("cutoff")
         )
+
+    def _featurize(self, rows: DataFrame) -> DataFrame:
+        return self.forest.with_tested_counts(self.linear.features.featurize(rows))

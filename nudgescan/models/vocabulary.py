@@ -119,6 +119,7 @@ class Vocabulary:
         )
 
 
-def term_counter(terms: list[str]) -> CountVectorizerModel:
-    """A stage that counts the given terms of ``words_array`` into the vector ``word_counts``."""
-    return CountVectorizerModel.from_vocabulary(terms, "words_array", "word_counts")
+def term_counter(terms: list[str], column: str = "word_counts") -> CountVectorizerModel:
+    """A stage that counts the given terms of ``words_array`` into a vector."""
+    # Spark refuses an empty vocabulary, but accepts a term that no token can equal.
+    return CountVectorizerModel.from_vocabulary(terms or [""], "words_array", column)

@@ -5,6 +5,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from nudgescan.functions.keywords import BUILT_IN_LISTS
 from nudgescan.jobs.corpus import train_from_files, train_tables
@@ -132,6 +133,19 @@ def test_exported_tables_score_like_the_fitted_models(spark, small_dir):
         assert_same_rows(exported.classify(corpus).select(*columns), expected)
 
 
+def test_a_forest_counts_only_the_terms_that_it_tests(spark):
+    features = FeatureTable([Row(feature=f"w{n}", idf=2.0) for n in range(50_000)], [], 0.0)
+    node = Row("tree_no", "node_no", "is_leaf", "feature", "threshold", "flagged_share")
+    low, high = node(0, 2, True, "", 0.0, 0.25), node(0, 3, True, "", 0.0, 0.75)
+    forest = ForestDetector(features, [node(0, 1, False, "w777", 3.0, 0.5), low, high])
+    texts = text_frame(spark, ["w1 w777", "w777 w2 w777", None])
+    scored = forest.classify(texts).collect()
+    assert [row.probability for row in scored] == [0.25, 0.75, 0.25]
+    assert {row.tested_counts.size for row in scored} == {1}
+    bare = ForestDetector(features, [node(0, 1, True, "", 0.0, 0.5)])
+    assert_same_rows(bare.classify(texts).select("probability"), [(0.5,)] * 3)
+
+
 def test_newly_written_detector_tables_do_well_on_held_out_rows(spark, sample_dir):
     rows = training.train_detector_tables(spark, sample_dir).collect()
     assert sorted(row.selected for row in rows) == [False, True]
