@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
 from nudgescan.concurrency import task_count
-from nudgescan.storage.scratch import checkpointed
+from nudgescan.storage.scratch import checkpointed, checkpointed_with_sum
 
 SLICE = "_slice"
 # Every task reports the salts it saw for a hot key to one other task, so their number is limited.
@@ -63,8 +63,8 @@ class LookupTable:
     @classmethod
     def build(cls, rows: DataFrame, key: str) -> "LookupTable":
         """Store rows and hold their measured size against the session's broadcast threshold."""
-        stored = checkpointed(rows)
-        return cls(stored, key, _measured_bytes(stored) <= _broadcast_bytes(rows.sparkSession))
+        stored, size = checkpointed_with_sum(rows, _row_bytes(rows))
+        return cls(stored, key, size <= _broadcast_bytes(rows.sparkSession))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Left-join the table to distinct rows: by broadcast if it fits, else by a salted join.
@@ -131,12 +131,12 @@ def _left_join(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     return rows.join(other, keys, "left").select(*rows.columns, *added)
 
 
-def _measured_bytes(rows: DataFrame) -> int:
+def _row_bytes(rows: DataFrame) -> Column:
     row_bytes = F.lit(_FIELD_OVERHEAD_BYTES * len(rows.columns)).cast("bigint")
     for field in rows.schema:
         if isinstance(field.dataType, StringType | BinaryType):
             row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return row_bytes
 
 
 def _broadcast_bytes(spark: SparkSession) -> int:

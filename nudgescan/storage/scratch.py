@@ -5,7 +5,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nudgescan.session import changed_setting
 from nudgescan.storage.files import OwnedFolder, join_path
@@ -57,6 +58,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpointed_with_sum(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """:func:`checkpointed` rows and the sum of an integer expression, taken in the same pass."""
+    observed = rows.observe("sum", F.coalesce(F.sum(amount), F.lit(0)))
+    kept = checkpointed(observed)
+    # An Observation would wait for a listener event, which a busy application may drop.
+    return kept, observed._jdf.queryExecution().observedMetrics().apply("sum").getLong(0)
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a Parquet table, at a new path or else in a scratch folder.
 

@@ -40,6 +40,18 @@ def test_a_lookup_table_is_broadcast_only_below_the_threshold(spark, set_conf):
         assert_same_rows(table.attach(rows), expected)
 
 
+def test_a_lookup_table_is_measured_in_the_job_that_stores_it(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "lookup")
+    try:
+        LookupTable.build(spark.range(100), "id")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("lookup")) == 1
+    for nothing in (spark.range(0), spark.range(9).limit(0), spark.range(9).where("id < 0")):
+        assert LookupTable.build(nothing.groupBy("id").count(), "id").fits_broadcast
+
+
 def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(skew, "BLOOM_WORDS", 256)
     kept = bloom_filter(spark.range(100_000), spark.range(0, 100_000, 100), "id")
