@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A megabyte of pages is seconds of work, so small partitions are still worth a task each.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
+    # One job generates more classes than the 100 that Spark keeps, and would compile them again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
