@@ -6,10 +6,12 @@ have no row in it yet.
 
 from collections.abc import Sequence
 from datetime import datetime
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nudgescan.concurrency import map_concurrently
 from nudgescan.functions.labels import NO_CATEGORY
 from nudgescan.jobs.corpus import train_from_files
 from nudgescan.models.categories import MAX_CATEGORIES, CategoryModel
@@ -107,9 +109,13 @@ def train_and_analyze(
     Publishes the next versions of ``detector``, ``metrics`` and ``results`` in ``output``. A new
     detector answers all requests anew, so one version never mixes two models.
     """
-    detector = train_from_files(spark, corpus, output, fields=fields).detector
+    independent_steps = (
+        lambda: train_from_files(spark, corpus, output, fields=fields).detector,
+        lambda: _recorded_web(spark, responses),
+    )
+    detector, web = map_concurrently(spark, call, independent_steps)
     wanted = _distinct_requests(spark, requests).withColumn("model", F.lit(detector.name))
-    answers = answer_requests(wanted, _recorded_web(spark, responses), detector, sentiment_model)
+    answers = answer_requests(wanted, web, detector, sentiment_model)
     return replace_table(answers, join_path(output, "results"))
 
 
