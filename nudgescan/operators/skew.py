@@ -16,8 +16,12 @@ SLICE = "_slice"
 MAX_SALTS = 2048
 # A Bloom filter has at most so many 64-bit words, which tell some 20 million keys from the rest.
 BLOOM_WORDS = 2**21
+# Up to so many ids are named in a scan's own filter.
+MAX_LISTED_IDS = 512
 
 _SALT = "_salt"
+# Parquet holds only the smallest and largest value of a longer list against a row group's range.
+_IDS_PER_LIST = 10
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -52,6 +56,20 @@ def bloom_filter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(words), all_set, "left_semi")
 
 
+def seek_ids(
+    rows: DataFrame, wanted: DataFrame, key: str, max_listed: int = MAX_LISTED_IDS
+) -> DataFrame:
+    """:func:`bloom_filter` for an integer key, which does not scan a whole table for a few rows.
+
+    Up to ``max_listed`` ids are pushed into the scan. It then skips the row groups whose range
+    holds none of them, which is nearly all in a log that was written in the order of its ids.
+    """
+    ids = sorted(row[0] for row in wanted.select(key).dropna().limit(max_listed + 1).collect())
+    if len(ids) > max_listed:
+        return bloom_filter(rows, wanted, key)
+    return rows.where(_is_any_of(F.col(key), ids))
+
+
 @dataclass(frozen=True)
 class LookupTable:
     """A checkpointed table of one row per key, measured so that it can be joined the right way."""
@@ -126,6 +144,13 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: i
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _is_any_of(key: Column, ids: list[int]) -> Column:
+    if len(ids) <= _IDS_PER_LIST:
+        return key.isin(ids)
+    half = len(ids) // 2
+    return _is_any_of(key, ids[:half]) | _is_any_of(key, ids[half:])
+
+
 def _left_join(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     added = [column for column in other.columns if column not in keys]
     return rows.join(other, keys, "left").select(*rows.columns, *added)

@@ -12,7 +12,7 @@ from nudgescan.operators.pages import (
     with_text,
 )
 from nudgescan.operators.redirects import redirect_chains, with_final_url
-from nudgescan.operators.skew import LookupTable, bloom_filter, per_distinct_key
+from nudgescan.operators.skew import LookupTable, bloom_filter, per_distinct_key, seek_ids
 from nudgescan.sources.tables import spread_if_small
 from nudgescan.storage.results import append_missing
 from nudgescan.storage.scratch import checkpointed
@@ -66,13 +66,14 @@ class RecordedWeb:
         """:meth:`read` for many batches of requests, which keeps its digests in a keyed table.
 
         A page is digested when it is first asked for and never again, not even after a restart.
+        A batch with few new pages reads only the row groups of the log that may hold them.
         """
         latest = latest_per_url(self._responses, "response_id")
         current = LookupTable.build(latest.withColumnRenamed("url", "final_url"), "final_url")
 
         def compute(missing: DataFrame) -> DataFrame:
             missing = checkpointed(missing)
-            pages = bloom_filter(spread_if_small(self._responses), missing, "response_id")
+            pages = seek_ids(spread_if_small(self._responses), missing, "response_id")
             digests = digest(with_text(pages).select("response_id", "text"))
             return digests.dropDuplicates(["response_id"]).join(missing, "response_id", "left_semi")
 

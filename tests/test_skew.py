@@ -3,13 +3,21 @@
 import random
 from itertools import pairwise
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from nudgescan.operators import skew
 from nudgescan.operators.custom_keywords import score_keyword_lists
 from nudgescan.operators.pages import current_digests, page_passages, readable_pages
-from nudgescan.operators.skew import LookupTable, bloom_filter, changed_rows, per_distinct_key
+from nudgescan.operators.skew import (
+    LookupTable,
+    bloom_filter,
+    changed_rows,
+    per_distinct_key,
+    seek_ids,
+)
 from nudgescan.plans import inputs, requested_urls, sites
 from nudgescan.plans.requested_urls_sql import FETCHED_PAGES, REDIRECT_OUTCOMES
 from nudgescan.sources.tables import KEYWORD_LISTS, PAGE_RESPONSES, collect_bounded
@@ -120,3 +128,22 @@ def test_an_oversized_model_table_is_refused(spark):
     assert len(collect_bounded(spark.range(5), 5, "the table")) == 5
     with pytest.raises(ValueError, match="the table has more than 5 rows"):
         collect_bounded(spark.range(6), 5, "the table")
+
+
+@pytest.mark.parametrize("count", [1, 11, skew.MAX_LISTED_IDS])
+def test_a_few_ids_are_sought_in_their_own_row_groups_only(spark, tmp_path, count):
+    log, group_rows = str(tmp_path / "log.parquet"), 20
+    pq.write_table(pa.table({"id": range(40_000)}), log, row_group_size=group_rows)
+    ids = random.Random(count).sample(range(40_000), count)
+    found = seek_ids(spark.read.parquet(log), spark.createDataFrame(pa.table({"id": ids})), "id")
+    assert sorted(row.id for row in found.collect()) == sorted(ids)
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert count <= scan.metrics().apply("numOutputRows").value() <= count * group_rows
+
+
+@pytest.mark.parametrize("ids", [[], [None], [3, None, 3, -2], [*range(-5, 60, 2), 2**40]])
+@pytest.mark.parametrize("max_listed", [0, 3, 100])
+def test_seeking_finds_the_same_rows_on_both_sides_of_its_bound(spark, ids, max_listed):
+    wanted = spark.createDataFrame([(one,) for one in ids], "id long")
+    found = seek_ids(spark.range(-3, 50), wanted, "id", max_listed)
+    assert_same_rows(found, [(one,) for one in range(-3, 50) if one in ids])
