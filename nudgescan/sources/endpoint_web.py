@@ -13,7 +13,8 @@ from nudgescan.operators.redirects import MAX_REDIRECTS, redirect_target
 from nudgescan.operators.skew import LookupTable
 from nudgescan.sources.http_client import FetchSettings
 from nudgescan.sources.recorded_web import RecordedWeb
-from nudgescan.storage.scratch import checkpointed
+from nudgescan.storage.files import join_path
+from nudgescan.storage.scratch import stored, temporary_folder
 
 # Joins with a broadcast table need no shuffle, so several of them share one pass.
 _BROADCAST_HOPS_PER_PASS = 8
@@ -42,19 +43,24 @@ def endpoint_web(endpoints: DataFrame, settings: FetchSettings) -> RecordedWeb:
 
 
 def _chains(gates: LookupTable) -> LookupTable:
-    """For each ``url`` that may redirect, the ``final_url`` of its walk and its ``hops``."""
+    """For each ``url`` that may redirect, the ``final_url`` of its walk and its ``hops``.
+
+    Every pass is stored as a table. A checkpoint would hand on the planner's size estimate, which
+    each salted join squares: after thirty hops that one number would take gigabytes.
+    """
     walks = gates.rows.selectExpr(
         "url AS start", "url", "0 AS hops", "CAST(array() AS array<string>) AS cookies"
     )
     ended, hops = [], 0
-    while hops <= MAX_REDIRECTS and not walks.isEmpty():
-        for _ in range(_BROADCAST_HOPS_PER_PASS if gates.fits_broadcast else 1):
-            walks, hops = _hop(gates.attach(walks)), hops + 1
-        walks = checkpointed(walks)
-        ended.append(walks.where(F.col("hops") < hops))
-        walks = walks.where(F.col("hops") == hops)
-    chains = reduce(DataFrame.union, ended, walks)
-    return LookupTable.build(chains.selectExpr("start AS url", "url AS final_url", "hops"), "url")
+    with temporary_folder(walks.sparkSession, "walks") as folder:
+        while hops <= MAX_REDIRECTS and not walks.isEmpty():
+            for _ in range(_BROADCAST_HOPS_PER_PASS if gates.fits_broadcast else 1):
+                walks, hops = _hop(gates.attach(walks)), hops + 1
+            walks = stored(walks, join_path(folder, f"hop-{hops}"))
+            ended.append(walks.where(F.col("hops") < hops))
+            walks = walks.where(F.col("hops") == hops)
+        ends = reduce(DataFrame.union, ended, walks)
+        return LookupTable.build(ends.selectExpr("start AS url", "url AS final_url", "hops"), "url")
 
 
 def _hop(walks: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from nudgescan.operators.skew import (
 )
 from nudgescan.plans import inputs, requested_urls, sites
 from nudgescan.plans.requested_urls_sql import FETCHED_PAGES, REDIRECT_OUTCOMES
-from nudgescan.sources.tables import KEYWORD_LISTS, PAGE_RESPONSES, collect_bounded
+from nudgescan.sources.endpoint_web import endpoint_web
+from nudgescan.sources.tables import KEYWORD_LISTS, PAGE_RESPONSES, WEB_ENDPOINTS, collect_bounded
 from tests.expected import expected_for
 from tests.helpers import assert_same_rows, partition_sizes, physical_plan, rows_of, run_sql
 
@@ -116,6 +117,19 @@ def test_redirects_and_requests_resolve_without_any_broadcast(spark, odd_dir, as
     assert_same_rows(streamed, expected_for(odd_dir).analyze_request_stream())
 
 
+def test_the_size_estimate_of_a_redirect_walk_does_not_compound(spark, as_if_large):
+    # A chain of eight redirects on a site that is made up for the test.
+    urls = [f"http://a.test/{number}" for number in range(9)]
+    rows = [
+        (number, url, "a.test", 302 if target else 200, target, url.encode(), 0, 0, False, None)
+        for number, (url, target) in enumerate(pairwise([*urls, None]))
+    ]
+    web = endpoint_web(spark.createDataFrame(rows, WEB_ENDPOINTS.schema), inputs.ENDPOINT_LIMITS)
+    chains = web._chains.rows
+    assert_same_rows(chains, [(url, urls[-1], 8 - number) for number, url in enumerate(urls[:-1])])
+    assert chains._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**20
+
+
 def test_keyword_lists_too_large_for_one_pass_give_the_same_scores(spark, odd_dir):
     pages = readable_pages(inputs.responses(spark, odd_dir))
     lists = KEYWORD_LISTS.load(spark, odd_dir)
