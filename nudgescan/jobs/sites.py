@@ -51,11 +51,16 @@ def scan_sites(
         seen = spark.read.schema(_SCHEMA).parquet(output)
         if depth == max_depth:
             break
-        linked = seen.where(F.col("depth") == depth).select(F.explode("links").alias("url"))
-        frontier = linked.distinct().join(seen.select("url"), "url", "left_anti")
+        frontier = _unseen_links(seen, depth)
     return seen.select("url", "depth", "prediction", "error")
 
 
+def _unseen_links(seen: DataFrame, depth: int) -> DataFrame:
+    linked = seen.where(F.col("depth") == depth).select(F.explode("links").alias("url"))
+    # Addresses compress so well that Spark would take a great many for few, and broadcast them.
+    return linked.distinct().join(seen.select("url").hint("merge"), "url", "left_anti")
+
+
 def _web(
     spark: SparkSession, endpoints: str | None, settings: FetchSettings, output: str
 ) -> Callable[[DataFrame], RecordedWeb]:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from nudgescan.jobs import sites as site_scan
 from nudgescan.models.tabular import DetectorPair
 from nudgescan.operators.features import add_text_features
 from nudgescan.operators.pages import with_text
@@ -11,7 +12,7 @@ from nudgescan.operators.verdicts import analyze_texts, answer_requests
 from nudgescan.plans import evaluation, inputs, monitoring, pages, requested_urls, sites
 from nudgescan.sources import tables
 from nudgescan.sources.recorded_web import RecordedWeb
-from tests.helpers import physical_plan
+from tests.helpers import assert_same_rows, physical_plan
 
 PAGE_QUERIES = [
     pages.decode_page_bytes,
@@ -103,6 +104,16 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, query):
     assert re.search("WindowGroupLimit .* Partial", physical_plan(query(spark, small_dir)))
 
 
+def test_the_visited_urls_of_a_site_scan_are_not_broadcast(spark, tmp_path):
+    # The addresses are made up for the test.
+    rows = [("http://a.test/", ["http://a.test/", "http://a.test/new"], 0)]
+    folder = str(tmp_path / "seen")
+    spark.createDataFrame(rows, "url string, links array<string>, depth int").write.parquet(folder)
+    frontier = site_scan._unseen_links(spark.read.parquet(folder), 0)
+    assert "Broadcast" not in physical_plan(frontier)
+    assert_same_rows(frontier, [("http://a.test/new",)])
+
+
 def test_only_small_inputs_are_shuffled_to_use_all_cores(spark, small_dir, monkeypatch):
     assert "Exchange" in physical_plan(tables.DOCUMENTS.load(spark, small_dir, spread=True))
     monkeypatch.setattr(tables, "ROW_GROUP_BYTES", 100)
