@@ -9,17 +9,14 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+from nudgescan.batches import BATCH_BYTES, ask_for_small_batches
 from nudgescan.llm.arrays import changes, offsets_of
 
-BATCH_BYTES = 2 * 2**20
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the table's columns has."""
@@ -40,7 +37,7 @@ def with_computed(
     Every task calls ``start`` once to load what it needs. The function it returns gets an Arrow
     array per input, the first being strings or bytes, and returns the new columns by name.
     """
-    _ask_for_small_batches(rows.sparkSession)
+    ask_for_small_batches(rows.sparkSession)
     struct = DataType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -77,7 +74,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields columns by name, in any type that can be cast."""
-    _ask_for_small_batches(rows.sparkSession)
+    ask_for_small_batches(rows.sparkSession)
     fields = list(to_arrow_schema(DataType.fromDDL(schema)))
     typed = _releasing_memory(lambda batches: (_typed(x, fields) for x in function(batches)))
     return rows.mapInArrow(typed, schema)
@@ -105,7 +102,7 @@ def stream_groups(
     schema: str,
 ) -> DataFrame:
     """``map_groups`` for groups of any size, which the function reads a batch at a time."""
-    _ask_for_small_batches(rows.sparkSession)
+    ask_for_small_batches(rows.sparkSession)
     fields = list(to_arrow_schema(DataType.fromDDL(schema)))
 
     def each(group: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,13 +126,6 @@ def whole_groups(
         yield held
 
 
-def _ask_for_small_batches(spark: SparkSession) -> None:
-    """Spare both ends of the socket Spark's far larger default, unless the user has set a size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        # Spark closes a batch only after it has passed the size.
-        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES * 15 // 16)
-
-
 def _releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
     """A worker outlives its task, and its allocators would hold on to all that the task freed."""
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nudgescan.batches import ask_for_small_batches
 from nudgescan.functions.expressions import with_costly_column
 from nudgescan.functions.markup import body_passages, body_text, decode_body, html_text
 from nudgescan.functions.urls import OK_STATUS
@@ -44,6 +45,7 @@ def decoded_pages(responses: DataFrame) -> DataFrame:
 
 def with_html_text(pages: DataFrame) -> DataFrame:
     """Replace the already decoded ``html`` by its ``text``."""
+    ask_for_small_batches(pages.sparkSession)
     return with_costly_column(pages, "text", html_text(F.col("html"))).drop("html")
 
 

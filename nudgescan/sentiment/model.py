@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import Protocol
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nudgescan.batches import ask_for_small_batches, bounded_parts
 from nudgescan.functions.expressions import with_costly_column
 
 # The input length of the model, special tokens included.
@@ -38,12 +40,14 @@ class SentimentModel:
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``input_ids``, ``attention_mask`` and ``truncated`` for the column ``text``."""
+        ask_for_small_batches(rows.sparkSession)
         encoder = self.encoder
 
         @F.arrow_udf("input_ids array<bigint>, truncated boolean")
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            ids, truncated = encoder.encode(texts.fill_null(""))
-            return pa.StructArray.from_arrays([ids, truncated], ["input_ids", "truncated"])
+        def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in chain.from_iterable(map(bounded_parts, batches)):
+                ids, truncated = encoder.encode(texts.fill_null(""))
+                yield pa.StructArray.from_arrays([ids, truncated], ["input_ids", "truncated"])
 
         return (
             with_costly_column(rows, "_encoded", encode_texts("text"))
@@ -56,12 +60,13 @@ class SentimentModel:
 
         A tie is 'Negative'. The ids never leave the Python worker.
         """
+        ask_for_small_batches(rows.sparkSession)
         encoder, scorer = self.encoder, self.scorer
 
         @F.arrow_udf("negative_logit double, positive_logit double, truncated boolean")
         def score_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             logits_of = scorer.open()
-            for texts in batches:
+            for texts in chain.from_iterable(map(bounded_parts, batches)):
                 ids, truncated = encoder.encode(texts.fill_null(""))
                 yield pa.StructArray.from_arrays(
                     [*logits_of(ids).astype(np.float64).T, truncated],
