@@ -33,12 +33,14 @@ def page_body() -> Column:
 
 def with_text(responses: DataFrame) -> DataFrame:
     """Replace ``content`` by ``text``: null unless the status is 200, '' for a page without any."""
+    ask_for_small_batches(responses.sparkSession)
     texts = _unless_copy(F.array(body_text(page_body())))
     return responses.withColumn("text", F.explode(texts)).drop("content")
 
 
 def decoded_pages(responses: DataFrame) -> DataFrame:
     """The responses that have a body, whatever their status, with its ``encoding`` and ``html``."""
+    ask_for_small_batches(responses.sparkSession)
     decoded = _unless_copy(F.array(decode_body(F.col("content"))))
     return responses.dropna(subset="content").select("*", F.inline(decoded)).drop("content")
 
@@ -56,12 +58,14 @@ def readable_pages(responses: DataFrame) -> DataFrame:
 
 def with_passages(responses: DataFrame) -> DataFrame:
     """Replace ``content`` by the list of its ``passages``; none unless the status is 200."""
+    ask_for_small_batches(responses.sparkSession)
     lists = _unless_copy(F.array(body_passages(F.coalesce(page_body(), F.lit(b"")))))
     return responses.withColumn("passages", F.explode(lists)).drop("content")
 
 
 def page_passages(responses: DataFrame) -> DataFrame:
     """One row per passage of every readable page: its ``passage_no`` from 1 and its ``text``."""
+    ask_for_small_batches(responses.sparkSession)
     passages = _unless_copy(body_passages(page_body()))
     return (
         responses.where(F.col("status") == OK_STATUS)
