@@ -1,5 +1,6 @@
 """Keeping all cores of the cluster busy."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -19,6 +20,12 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def even_task_count(spark: SparkSession) -> int:
+    """:func:`task_count`, raised so that every core gets the same number of tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(task_count(spark) / cores) * cores
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nudgescan.concurrency import even_task_count
 from nudgescan.functions.keywords import matched_entries, occurrences
 from nudgescan.functions.labels import NO_CATEGORY
 from nudgescan.models.categories import CategoryModel
@@ -13,7 +14,6 @@ from nudgescan.models.tabular import LinearDetector
 from nudgescan.operators.pages import (
     RESPONSE_KEYS,
     once_per_response,
-    one_row_per_response,
     page_passages,
     readable_pages,
     with_passages,
@@ -85,8 +85,14 @@ def page_sentiments(responses: DataFrame, sentiment_model: SentimentModel) -> Da
 
     Here copies are dropped first. A transformer costs far more than shuffling a text, and its
     logits vary in the last bits with the other texts of a batch, so copies would not stay equal.
+    The number of tasks is fixed: merged by their bytes, a few long ones would leave cores idle.
     """
-    pages = one_row_per_response(readable_pages(responses), "url", "text")
+    pages = (
+        readable_pages(responses)
+        .select("response_id", "url", "text")
+        .repartition(even_task_count(responses.sparkSession), "response_id")
+        .dropDuplicates(["response_id"])
+    )
     return sentiment_model.label(pages).select(
         "response_id", "url", "negative_logit", "positive_logit", "sentiment", "truncated"
     )

@@ -1,6 +1,6 @@
 """A sentiment model given as a pretrained two-class transformer, exported to ONNX."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -20,7 +20,8 @@ ship_with_tasks(__name__)
 MODEL_FILE = "model.onnx"
 TOKENIZER_FILE = "tokenizer.json"
 MAX_FILE_BYTES = 900 * 2**20
-TEXTS_PER_CALL = 32
+# Attention takes the square of a text's length; larger calls fall out of the processor's cache.
+TOKENS_PER_CALL = 1024
 
 _INPUT_TYPES = {"tensor(int64)": np.int64, "tensor(int32)": np.int32}
 
@@ -54,7 +55,9 @@ class PretrainedEncoder:
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Each text's ids, and whether it had more tokens than fit."""
         ids, truncated = [], []
-        for encoding in map(self._tokenizer.encode, texts.to_pylist()):
+        for text in texts.to_pylist():
+            # This call tracks no offsets; given one text, it keeps to the task's own core.
+            (encoding,) = self._tokenizer.encode_batch_fast([text])
             ids.append(encoding.ids)
             truncated.append(bool(encoding.overflowing))
         return pa.array(ids, pa.list_(pa.int64())), np.array(truncated, bool)
@@ -78,10 +81,8 @@ class OnnxScorer:
 
 def _logits(session: onnxruntime.InferenceSession, ids: pa.ListArray) -> np.ndarray:
     lengths = ids.value_lengths().to_numpy()
-    by_length = np.argsort(lengths, kind="stable")
     logits = np.empty((len(ids), 2))
-    for start in range(0, len(ids), TEXTS_PER_CALL):
-        chosen = by_length[start : start + TEXTS_PER_CALL]
+    for chosen in _calls(lengths):
         mask = np.arange(lengths[chosen].max()) < lengths[chosen, None]
         padded = np.zeros(mask.shape, np.int64)
         padded[mask] = ids.take(chosen).flatten().to_numpy()
@@ -101,6 +102,15 @@ def _logits(session: onnxruntime.InferenceSession, ids: pa.ListArray) -> np.ndar
     return logits
 
 
+def _calls(lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """The positions of texts of similar length, as many as fill ``TOKENS_PER_CALL`` when padded."""
+    waiting = np.argsort(-lengths, kind="stable")
+    while len(waiting):
+        count = max(TOKENS_PER_CALL // max(lengths[waiting[0]], 1), 1)
+        yield waiting[:count]
+        waiting = waiting[count:]
+
+
 def _content(files: DataFrame, name: str, max_bytes: int) -> bytes:
     within_limit = F.when(F.length("content") <= max_bytes, F.col("content"))
     found = files.where(F.col("file_name") == name).select(within_limit).first()

@@ -3,6 +3,7 @@
 import subprocess
 import sys
 from dataclasses import replace
+from types import SimpleNamespace
 
 import numpy as np
 import onnxruntime
@@ -15,12 +16,14 @@ from tokenizers import BertWordPieceTokenizer, Tokenizer
 
 from nudgescan.jobs.archive import label_archive
 from nudgescan.plans import inputs, pages
+from nudgescan.reports.pages import page_sentiments
+from nudgescan.sentiment import transformer
 from nudgescan.sentiment.loading import load_sentiment_model
 from nudgescan.sentiment.pieces import WordPieceEncoder, piece_model
 from nudgescan.sources.tables import PAGE_RESPONSES, SUBWORD_PIECES
 from tests import by_hand
 from tests.expected import expected_for
-from tests.helpers import assert_same_rows, text_frame
+from tests.helpers import assert_same_rows, partition_sizes, text_frame
 from tests.onnx_model import attention_graph, attention_logits
 
 PIECES = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "good", "bad", "a", "ab", "##a", "##b", "e", "!", "木"]
@@ -104,6 +107,30 @@ def test_padded_batches_give_each_text_its_own_logits(spark, transformer_folder)
         assert row.truncated == (len(pieces) > 510)
 
 
+def test_a_call_of_the_transformer_is_bounded_by_its_tokens():
+    shapes = []
+
+    def run(_, given):
+        shapes.append(given["attention_mask"].shape)
+        return [given["attention_mask"].sum(axis=1, keepdims=True).repeat(2, axis=1)]
+
+    mask = SimpleNamespace(name="attention_mask", type="tensor(int64)")
+    session = SimpleNamespace(run=run, get_inputs=lambda: [mask])
+    lengths = [8, 512] * 40
+    logits = transformer._logits(session, pa.array([[1] * length for length in lengths]))
+    assert logits[:, 0].tolist() == lengths
+    assert sorted(shapes) == [(2, 512)] * 20 + [(40, 8)]
+
+
+def test_every_core_labels_the_same_number_of_partitions(spark, odd_dir, set_conf):
+    set_conf({"spark.sql.shuffle.partitions": "5"})
+    responses = spark.range(400).selectExpr(
+        "id AS response_id", "'' AS url", "200 AS status", "binary('<p>good') AS content"
+    )
+    sizes = partition_sizes(page_sentiments(responses, inputs.sentiment_model(spark, odd_dir)))
+    assert (len(sizes), sum(sizes)) == (2 * spark.sparkContext.defaultParallelism, 400)
+
+
 def test_copies_of_a_response_get_one_row_even_from_an_unsteady_model(spark, odd_dir, tmp_path):
     class Unsteady:
         def open(self):
