@@ -27,13 +27,16 @@ def even_task_count(spark: SparkSession) -> int:
 
 
 def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    action: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> list[Result]:
     """``action`` of every item, in order.
 
     An iterative fit leaves the cluster idle between its steps; another fit fills those gaps. The
     jobs stay in the caller's job group, so cancelling it cancels them all.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]

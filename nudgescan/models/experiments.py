@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nudgescan.concurrency import map_concurrently
+from nudgescan.concurrency import MAX_CONCURRENT_ACTIONS, map_concurrently
 from nudgescan.functions.expressions import constant_rows
 from nudgescan.models.training import (
     CLASSIFIERS,
@@ -32,6 +32,8 @@ from nudgescan.operators.terms import add_up_statistics, term_statistics
 from nudgescan.storage.scratch import cached, checkpointed
 
 FOLDS = 5
+# A forest caches every training row as a dense array of bins, 4 KB for a thousand terms.
+FOREST_ROWS_PER_CORE = 150_000
 FIRST_VALIDATION_BUCKET = 60
 VOCABULARY_LIMITS = (250, 1000, 4000)
 # L2 strengths, weakest first.
@@ -48,6 +50,7 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Measure both classifiers on every fold, with all that they use fitted on the other folds.
 
     Terms are counted once per fold; each vocabulary is ranked from the sums of the other folds.
+    Folds are fitted side by side only while their forests do not push each other out of memory.
     """
     fold = F.floor(F.col("bucket") * folds / BUCKETS).cast("int")
     with _featurized(examples.withColumn("fold", fold)) as rows:
@@ -64,7 +67,8 @@ def cross_validate(examples: DataFrame, folds: int = FOLDS) -> DataFrame:
             scored = _fit_and_score(vectors, held_out, classifiers, "model")
             return scored.withColumn("fold", F.lit(number))
 
-        scored = _all_rows(rows.sparkSession, score_fold, fold_rows)
+        at_once = _forests_at_once(rows.sparkSession, sum(fold_rows.values()))
+        scored = _all_rows(rows.sparkSession, score_fold, fold_rows, at_once)
     return accuracy_and_auroc(scored, ["model", "fold"]).selectExpr(
         "model",
         "fold",
@@ -145,10 +149,18 @@ def _featurized(examples: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
+def _forests_at_once(spark: SparkSession, row_count: int) -> int:
+    room = FOREST_ROWS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(max(room // row_count, 1), MAX_CONCURRENT_ACTIONS)
+
+
 def _all_rows(
-    spark: SparkSession, trial: Callable[[int], DataFrame], settings: Iterable[int]
+    spark: SparkSession,
+    trial: Callable[[int], DataFrame],
+    settings: Iterable[int],
+    at_once: int = MAX_CONCURRENT_ACTIONS,
 ) -> DataFrame:
-    return reduce(DataFrame.union, map_concurrently(spark, trial, settings))
+    return reduce(DataFrame.union, map_concurrently(spark, trial, settings, at_once))
 
 
 def _fit_and_score(

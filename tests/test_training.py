@@ -2,6 +2,7 @@
 
 from collections import Counter
 from statistics import fmean
+from threading import get_ident
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import Row
 from nudgescan.functions.keywords import BUILT_IN_LISTS
 from nudgescan.jobs.corpus import train_from_files, train_tables
 from nudgescan.jobs.requested_urls import train_and_analyze
+from nudgescan.models import experiments
 from nudgescan.models.export import feature_table, node_table
 from nudgescan.models.inspection import keyword_coefficients
 from nudgescan.models.loading import load_detector
@@ -222,6 +224,26 @@ def test_cross_validation_covers_every_row_once(spark, sample_dir, buckets):
         assert fmean(row.auroc for row in rows) >= 0.75
 
 
+def test_folds_too_large_to_share_the_memory_are_fitted_in_turn(spark, monkeypatch):
+    examples = spark.range(200).selectExpr(
+        "id AS text_id",
+        "if(id % 2 = 0, 'plain words', 'hurry now') AS text",
+        "int(id % 2) AS label_index",
+        "int(id % 100) AS bucket",
+    )
+    threads, fit_and_score = set(), experiments._fit_and_score
+
+    def recorded(*arguments):
+        threads.add(get_ident())
+        return fit_and_score(*arguments)
+
+    monkeypatch.setattr(experiments, "_fit_and_score", recorded)
+    monkeypatch.setattr(experiments, "FOREST_ROWS_PER_CORE", 10)
+    result = experiments.cross_validate(examples, folds=2).drop("model")
+    assert len(threads) == 1
+    assert_same_rows(result, [(fold, 100, 100, 1.0, 1.0) for fold in (0, 1)] * 2)
+
+
 def test_the_search_selects_the_simplest_of_the_most_accurate(spark, sample_dir, buckets):
     rows = training.tune_logistic_regression(spark, sample_dir).collect()
     penalties = ["none", "light", "strong"]
